@@ -49,18 +49,18 @@ def lookup_join(
         wanted = rows.groupBy(key_hash.alias("key")).agg(F.count("*").alias("hits"))
         sizes = dictionary.groupBy(key_hash.alias("key")).agg(F.sum(entry_bytes).alias("size"))
         demand = materialize(wanted.join(sizes, "key", "left"), "key-demand")
-    hot_keys = F.broadcast(_hot_keys(demand, budget))
+    hot = F.broadcast(hot_keys(demand, budget))
 
     def part(table: DataFrame, side: str) -> DataFrame:
-        return table.join(hot_keys, key_hash == F.col("hot_key"), side)
+        return table.join(hot, key_hash == F.col("hot_key"), side)
 
     common = part(rows, "left_semi").join(F.broadcast(part(dictionary, "left_semi")), keys, how)
     rare = part(rows, "left_anti").join(dictionary.hint("merge"), keys, how)
     return common.unionByName(rare)
 
 
-def _hot_keys(demand: DataFrame, budget: int) -> DataFrame:
-    """The keys whose share of all hits is at least their share of the budget.
+def hot_keys(demand: DataFrame, budget: int) -> DataFrame:
+    """Of ``key, hits, size`` rows, the keys whose share of all hits is at least their share of the budget.
 
     Shares of hits add up to one, so the chosen entries take at most ``budget`` bytes. Each other key has
     less than ``size / budget`` of the rows: about a millionth for a word at the default budget.

@@ -44,9 +44,10 @@ def frequent_terms(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     n_reported = math.ceil(2 / min_share)
     n_tracked = math.ceil(16 / min_share)
-    lanes = term_occurrences(documents).groupBy(_merge_lane()).agg(
-        F.count("*").alias("n_terms"), F.expr(f"approx_top_k_accumulate(term, {n_tracked})").alias("sketch")
-    )
+    occurrences = term_occurrences(documents)
+    fill = [F.count("*").alias("n_terms"), F.expr(f"approx_top_k_accumulate(term, {n_tracked}) AS sketch")]
+    # Spark cannot combine zero sketches, so an empty one always takes part.
+    lanes = occurrences.groupBy(_merge_lane()).agg(*fill).drop("lane").union(occurrences.limit(0).agg(*fill))
     merged = lanes.agg(
         F.sum("n_terms").alias("n_terms"), F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch")
     )

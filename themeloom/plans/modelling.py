@@ -146,5 +146,6 @@ def _overlaps(model: TopicModel) -> DataFrame:
         topic, other = np.indices(overlaps.shape, np.int32).reshape(2, -1)
         yield pa.record_batch({"topic": topic, "other": other, "overlap": overlaps.ravel()})
 
-    partial = model.terms.select(model.probabilities()).mapInArrow(multiply, "topic int, other int, overlap double")
+    probabilities = model.terms.select(model.probabilities().alias("probabilities"))
+    partial = probabilities.mapInArrow(multiply, "topic int, other int, overlap double")
     return partial.groupBy("topic", "other").agg(F.sum("overlap").alias("overlap"))

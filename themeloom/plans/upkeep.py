@@ -55,11 +55,12 @@ class DocumentStore:
         newer = changes.join(stored, "doc_id", "left").where(F.isnull("stored") | (change_order() > F.col("stored")))
         self._batches[version + 1].commit(newer.select(*columns))
         if version + 1 - self._bases.latest_version() >= self._compact_after:
-            self._bases[version + 1].commit(self._all_rows())
+            self._bases[version + 1].commit(self._all_rows(version + 1))
 
-    def read(self) -> DataFrame:
-        """The surviving documents, each with its winning ``change_id``, or null if it is untouched."""
-        return self._all_rows().where(~F.col("deleted")).drop("changed_at", "deleted")
+    def read(self, version: int | None = None) -> DataFrame:
+        """The surviving documents, now or as of a version. ``change_id`` is null for untouched ones."""
+        rows = self._all_rows(self.version() if version is None else version)
+        return rows.where(~F.col("deleted")).drop("changed_at", "deleted")
 
     def difference(self, version: int, columns: Sequence[str]) -> DataFrame:
         """``columns`` of the documents that a batch brought in (``sign`` 1) and took out (``sign`` -1)."""
@@ -76,8 +77,8 @@ class DocumentStore:
         batches = self._batches.read(range(start + 1, version + 1)) if version > start else None
         return self._bases[start].read(), batches
 
-    def _all_rows(self) -> DataFrame:
-        base, batches = self._layers(self.version())
+    def _all_rows(self, version: int) -> DataFrame:
+        base, batches = self._layers(version)
         if batches is None:
             return base
         return base.join(batches, "doc_id", "left_anti").unionByName(newest_per_document(batches))
@@ -124,8 +125,9 @@ class WeightStore:
 
     def tf_idf(self) -> DataFrame:
         """``doc_id, term, tf, df, tfidf``, equal to a fresh run on the changed corpus."""
-        table = self._frequencies[self._counts.version()]
-        counts = unpack_bags(self._counts.read().select("doc_id", "bag"))
+        version = self._frequencies.latest_version()
+        table = self._frequencies[version]
+        counts = unpack_bags(self._counts.read(version).select("doc_id", "bag"))
         return weigh_counts(counts, table.read(), table.facts()["n_docs"])
 
     def _count_terms(self, corpus: DataFrame) -> DataFrame:
