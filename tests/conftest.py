@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_library
-from themeloom.models.matrix import BLOCK_ENTRIES_SETTING
+from themeloom.models.matrix import BLOCK_CELLS_SETTING
 from themeloom.operators.lookup import BROADCAST_BYTES_SETTING
 from themeloom.operators.stop_lists import StopLists
 
@@ -18,6 +18,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        # The inputs are tiny, so the time goes into planning and compiling. These settings shorten both.
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a date taken in the session's zone would be noticed.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -69,5 +74,5 @@ def settings(spark):
 @pytest.fixture
 def as_if_huge(settings):
     """Budgets so small that tiny inputs take the paths meant for huge ones."""
-    with settings({BROADCAST_BYTES_SETTING: 300, BLOCK_ENTRIES_SETTING: 60, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings({BROADCAST_BYTES_SETTING: 300, BLOCK_CELLS_SETTING: 1500, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

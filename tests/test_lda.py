@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import assert_ranked_topics, assert_same_rows, corpus_of, documents_of, topic_matrix
 from themeloom.models.lda import Lda, LdaRun, exp_digamma, mixture_rows, train_lda
-from themeloom.models.matrix import BLOCK_ENTRIES_SETTING
+from themeloom.models.matrix import BLOCK_CELLS_SETTING
 from themeloom.operators.vectors import count_features, tf_idf_features
 from themeloom.operators.vocabulary import EmptyVocabularyError
 from themeloom.plans import modelling
@@ -48,9 +48,9 @@ def test_planted_topics_are_recovered(spark):
 def test_blocks_row_order_and_company_do_not_change_a_model(spark, settings):
     texts, lda = planted("abc"), Lda(n_topics=3, iterations=4)
     alone = train_lda(count_features(documents_of(spark, texts)), lda)
-    with settings({BLOCK_ENTRIES_SETTING: 100}):
+    with settings({BLOCK_CELLS_SETTING: 1000}):
         features = count_features(documents_of(spark, dict(reversed(texts.items()))).repartition(3))
-        together = LdaRun.on(features, [Lda(3, 4, seed=7), lda]).model(features)
+        together = LdaRun.on(features, [Lda(3, 4, seed=7), lda]).model(features.vocabulary)
     first, second = (np.array([row.topic_weights for row in model.terms.sort("term").collect()]) for model in (alone, together))
     np.testing.assert_allclose(second[:, 3:], first, rtol=1e-3)
     assert not np.allclose(second[:, :3], first, rtol=1e-3)
@@ -131,7 +131,7 @@ def test_a_reloaded_model_gives_the_mixtures_of_the_unsaved_one(spark, stop_list
     texts = planted() | {"mixed": ["a1", "a2", "b1"], "termless": []}
     features = tf_idf_features(documents_of(spark, texts))
     run = LdaRun.on(features, [Lda(n_topics=2, iterations=4)])
-    modelling.save_model(run.model(features), str(tmp_path / "model"))
+    modelling.save_model(run.model(features.vocabulary), str(tmp_path / "model"))
     corpus = corpus_of(spark, [(doc, None, " ".join(terms)) for doc, terms in texts.items()])
     reloaded = modelling.apply_saved_model(corpus, stop_lists, str(tmp_path / "model"), str(tmp_path / "mixtures"))
     before, after = ({(row.doc_id, row.topic): row.share for row in rows.collect()} for rows in (mixture_rows(run.scores()), reloaded))

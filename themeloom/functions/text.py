@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space plus the separators U+001C to U+001F. Java's \s covers only part of these.
-SEPARATORS = r"[\t-\r\x1c-\x20\x85\p{Z}]+"
+SEPARATORS = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\p{Z}]"
 
 # The look-behind keeps the search linear in tokens with long inner runs of punctuation.
 OUTER_PUNCTUATION = r"\A\p{P}++|(?<!\p{P})\p{P}++\z"

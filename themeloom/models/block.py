@@ -1,6 +1,6 @@
 """A slice of the document-term matrix as one task sees it, with the sparse products that models need.
 
-Dense matrices here have one row per topic, cluster or axis. A *document matrix* has a column for each
+Dense matrices here have one column per topic, cluster or axis. A *document matrix* has a row for each
 document of the block and a *term matrix* one for each of its ``keys``.
 """
 
@@ -8,83 +8,139 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_MAX_STRIP_LENGTH = 32
+
 
 @dataclass(frozen=True)
 class Block:
-    """Documents in compressed sparse row form, each with at least one entry.
+    """Documents with at least one entry each.
+
+    Each document's entries are cut into *strips* of equal length, the last padded with zero weights, so
+    that a product over all documents is one batched matrix multiplication.
 
-    ``keys`` are the term indices that occur in the block, plus one negative key per corpus. The column
-    of such a key carries that corpus's totals, so totals are summed across blocks just as terms are.
+    ``keys`` are the term indices that occur in the block, plus one negative key per corpus. The row of
+    such a key carries that corpus's totals, so totals are summed across blocks just as terms are.
     """
 
     keys: np.ndarray
-    offsets: np.ndarray
-    columns: np.ndarray
+    # Per strip: each entry's row in a term matrix, each entry's weight, and the strip's document.
+    term_rows: np.ndarray
     weights: np.ndarray
-    total_columns: np.ndarray
+    owners: np.ndarray
+    # Per document.
+    first_strips: np.ndarray
+    n_entries: np.ndarray
+    total_rows: np.ndarray
     vocabulary_sizes: np.ndarray
 
+    @classmethod
+    def of(
+        cls,
+        n_entries: np.ndarray,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        corpora: np.ndarray,
+        vocabulary_sizes: np.ndarray,
+        n_shards: int,
+    ) -> "Block":
+        """Build a block from the documents' concatenated entries. Keys are ordered by their shard."""
+        keys, rows = np.unique(np.concatenate([terms, -1 - corpora]), return_inverse=True)
+        by_shard = np.argsort(keys % n_shards, kind="stable")
+        rows = np.argsort(by_shard)[rows]
+
+        length = int(np.clip(n_entries.mean() / 2, 2, _MAX_STRIP_LENGTH))
+        n_strips = -(-n_entries // length)
+        owners = np.repeat(np.arange(len(n_entries)), n_strips)
+        first_strips, ends = np.cumsum(n_strips) - n_strips, np.cumsum(n_entries)
+        starts = (ends - n_entries)[owners] + (np.arange(len(owners)) - first_strips[owners]) * length
+        slots = starts[:, None] + np.arange(length)
+        entries = np.minimum(slots, ends[owners, None] - 1)
+        return cls(
+            keys=keys[by_shard],
+            term_rows=rows[entries],
+            weights=weights[entries] * (slots == entries),
+            owners=owners,
+            first_strips=first_strips,
+            n_entries=n_entries,
+            total_rows=rows[len(terms) :],
+            vocabulary_sizes=vocabulary_sizes[:, None],
+        )
+
     @property
     def n_docs(self) -> int:
-        return len(self.offsets) - 1
+        return len(self.n_entries)
 
-    def per_entry(self, doc_values: np.ndarray) -> np.ndarray:
-        return np.repeat(doc_values, np.diff(self.offsets))
+    def rows_of(self, terms: np.ndarray) -> np.ndarray:
+        """Where terms of the block stand in a term matrix."""
+        ascending = np.argsort(self.keys)
+        return ascending[np.searchsorted(self.keys[ascending], terms)]
 
-    def sum_per_document(self, entry_values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(entry_values, self.offsets[:-1])
+    def per_entry(self, term_matrix: np.ndarray) -> np.ndarray:
+        """Each entry's row of a term matrix: the form that `mix` and `to_documents` take."""
+        return term_matrix.take(self.term_rows, axis=0)
+
+    def mix(self, doc_matrix: np.ndarray, entry_rows: np.ndarray) -> np.ndarray:
+        """For each entry, the dot product of its document's row and its term's."""
+        return (entry_rows @ doc_matrix[self.owners, :, None])[:, :, 0]
 
-    def to_documents(self, term_matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each document, the weighted sum of its terms' columns."""
-        return np.stack([self.sum_per_document(row[self.columns] * weights) for row in term_matrix])
+    def to_documents(self, entry_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each document, the weighted sum of its terms' rows."""
+        return np.add.reduceat((weights[:, None] @ entry_rows)[:, 0], self.first_strips)
 
     def to_terms(self, doc_matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each term, the weighted sum of its documents' columns."""
-        n_keys = len(self.keys)
-        return np.stack([np.bincount(self.columns, self.per_entry(row) * weights, n_keys) for row in doc_matrix])
+        """For each term, the weighted sum of its documents' rows."""
+        rows, columns = self.term_rows.ravel(), doc_matrix[self.owners].T[:, :, None]
+        return np.stack([np.bincount(rows, (column * weights).ravel(), len(self.keys)) for column in columns]).T
 
-    def mix(self, doc_matrix: np.ndarray, term_matrix: np.ndarray) -> np.ndarray:
-        """For each entry, the dot product of its document's column and its term's."""
-        mixed = np.zeros(len(self.columns))
-        for doc_row, term_row in zip(doc_matrix, term_matrix, strict=True):
-            mixed += self.per_entry(doc_row) * term_row[self.columns]
-        return mixed
+    def project(self, term_matrix: np.ndarray) -> np.ndarray:
+        """The documents' vectors multiplied by a term matrix."""
+        return self.to_documents(self.per_entry(term_matrix), self.weights)
+
+    def sum_per_document(self, entry_values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(entry_values.sum(axis=1), self.first_strips)
 
     def add_totals(self, term_matrix: np.ndarray, doc_matrix: np.ndarray) -> np.ndarray:
-        """Add each document's column to the totals column of its corpus, in place."""
-        np.add.at(term_matrix.T, self.total_columns, doc_matrix.T)
+        """Add each document's row to the totals row of its corpus, in place."""
+        np.add.at(term_matrix, self.total_rows, doc_matrix.astype(term_matrix.dtype))
         return term_matrix
 
     def totals(self, term_matrix: np.ndarray) -> np.ndarray:
-        """For each document, the totals column of its corpus."""
-        return term_matrix[:, self.total_columns]
+        """For each document, the totals row of its corpus."""
+        return term_matrix[self.total_rows]
 
 
 class Allocation:
-    """Every entry's weight divided among the topics, in proportion to ``shares * topics``.
+    """Divides every entry's weight among the topics, in proportion to ``shares * topics``.
 
-    This is the expectation step that LDA and PLSA have in common.
+    This is the expectation step that LDA and PLSA have in common. It works in the precision of ``topics``.
     """
 
-    def __init__(self, block: Block, shares: np.ndarray, topics: np.ndarray):
-        self._block, self._shares, self._topics = block, shares, topics
-        self._ratios = block.weights / (block.mix(shares, topics) + 1e-200)
-        self.per_document = shares * block.to_documents(topics, self._ratios)
+    def __init__(self, block: Block, topics: np.ndarray):
+        self._block, self._topics = block, topics
+        self._entry_topics = block.per_entry(topics)
+        self._weights = block.weights.astype(topics.dtype)
+
+    def per_document(self, shares: np.ndarray) -> np.ndarray:
+        """How much of each document every topic receives."""
+        return shares * self._block.to_documents(self._entry_topics, self._ratios(shares))
+
+    def per_term(self, shares: np.ndarray, per_document: np.ndarray) -> np.ndarray:
+        """How much of each term every topic receives, and in total."""
+        received = self._topics * self._block.to_terms(shares, self._ratios(shares))
+        return self._block.add_totals(received, per_document)
 
-    def per_term(self) -> np.ndarray:
-        """What each topic received of each term, and in total."""
-        received = self._topics * self._block.to_terms(self._shares, self._ratios)
-        return self._block.add_totals(received, self.per_document)
+    def _ratios(self, shares: np.ndarray) -> np.ndarray:
+        return self._weights / self._block.mix(shares.astype(self._weights.dtype), self._entry_topics)
 
 
-def keyed_uniform(keys: np.ndarray, n_rows: int, seed: int) -> np.ndarray:
-    """``n_rows`` numbers in (0, 1) per key that depend on the key and the seed alone.
+def keyed_uniform(keys: np.ndarray, n_columns: int, seed: int) -> np.ndarray:
+    """``n_columns`` numbers in (0, 1) per key that depend on the key and the seed alone.
 
     Blocks that share a term thus agree on its random start without talking, however documents are split.
     """
-    salts = np.random.default_rng(seed).integers(1 << 63, size=(n_rows, 1), dtype=np.uint64)
+    salts = np.random.default_rng(seed).integers(1 << 63, size=n_columns, dtype=np.uint64)
     # The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
-    bits = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + salts
+    bits = keys.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + salts
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2.0**52

@@ -20,62 +20,62 @@ def cluster_documents(
     ``distance`` is the squared distance to the mean of the document's final cluster. The run ends early
     once no more than the share ``tolerance`` of the documents changes cluster.
     """
-    with DocumentMatrix(unit_vectors(features.vectors), features.count_entries()) as matrix:
+    with DocumentMatrix(unit_vectors(features.vectors), n_clusters, features.count_entries()) as matrix:
         lots = matrix.document_table(lambda block, *_: {"lot": _draw_lots(block, seed)}, None, "lot double")
         winning_lots = [row.lot for row in lots.select("lot").distinct().orderBy("lot").take(n_clusters)]
-        sums = matrix.iterate(partial(_place_seeds, winning_lots, seed), None, summarize=_summarize)
+        sums = matrix.iterate([partial(_place_seeds, winning_lots, seed)], None, _summarize)
         squared_lengths, sizes, n_moved = _read_summary(sums.summary())
         for _ in range(max_iterations):
-            sums = matrix.iterate(partial(_reassign, squared_lengths, sizes), sums, summarize=_summarize)
+            sums = matrix.iterate([partial(_reassign, squared_lengths, sizes)], sums, _summarize)
             squared_lengths, sizes, n_moved = _read_summary(sums.summary())
             if n_moved <= tolerance * matrix.n_docs:
                 break
 
     def readout(block: Block, cluster_sums: np.ndarray, clusters: np.ndarray) -> dict[str, np.ndarray]:
-        distances = _distances(block, cluster_sums, squared_lengths, sizes)
-        return {"cluster_id": clusters.astype(np.int32), "distance": distances[clusters, np.arange(block.n_docs)]}
+        distances = _distances(block, cluster_sums, squared_lengths, sizes)[np.arange(block.n_docs), clusters]
+        return {"cluster_id": clusters.astype(np.int32), "distance": distances}
 
     return matrix.document_table(readout, sums, "cluster_id int, distance double")
 
 
 def _draw_lots(block: Block, seed: int) -> np.ndarray:
     """A random number per document that equal vectors share, so copies cannot seed two clusters."""
-    projection = block.to_documents(keyed_uniform(block.keys, 1, seed), block.weights)[0]
-    return keyed_uniform(np.rint(projection * 1e12).astype(np.int64), 1, seed)[0]
+    projection = block.project(keyed_uniform(block.keys, 1, seed))[:, 0]
+    return keyed_uniform(np.rint(projection * 1e12).astype(np.int64), 1, seed)[:, 0]
 
 
 def _place_seeds(winning_lots: list[float], seed: int, block: Block, *_) -> tuple[np.ndarray, np.ndarray]:
-    wins = _draw_lots(block, seed) == np.array(winning_lots)[:, None]
-    clusters = np.where(wins.any(axis=0), wins.argmax(axis=0), _UNASSIGNED)
+    wins = _draw_lots(block, seed)[:, None] == winning_lots
+    clusters = np.where(wins.any(axis=1), wins.argmax(axis=1), _UNASSIGNED)
     return _cluster_sums(block, clusters, clusters, len(winning_lots)), clusters
 
 
 def _reassign(
     squared_lengths: np.ndarray, sizes: np.ndarray, block: Block, sums: np.ndarray, before: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    # Rounding lets the smaller cluster number win a tie, such as between centres that share no term.
-    clusters = _distances(block, sums, squared_lengths, sizes).round(12).argmin(axis=0)
+    # Dropping the last digits lets the smaller cluster number win what is really a tie.
+    clusters = _distances(block, sums, squared_lengths, sizes).round(12).argmin(axis=1)
     return _cluster_sums(block, clusters, before, len(sizes)), clusters
 
 
 def _cluster_sums(block: Block, clusters: np.ndarray, before: np.ndarray, n_clusters: int) -> np.ndarray:
-    """A row per cluster with its vector sum and size, and a last one whose total counts the moves."""
-    members = (clusters == np.arange(n_clusters + 1)[:, None]).astype(float)
+    """A column per cluster with its vector sum and size, and a last one whose total counts the moves."""
+    members = (clusters[:, None] == np.arange(n_clusters + 1)).astype(float)
     sums = block.to_terms(members, block.weights)
-    members[-1] = clusters != before
+    members[:, -1] = clusters != before
     return block.add_totals(sums, members)
 
 
 def _summarize(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    return np.stack([(sums[:, keys >= 0] ** 2).sum(axis=1), sums[:, keys < 0].sum(axis=1)])
+    return np.stack([(sums[keys >= 0] ** 2).sum(axis=0), sums[keys < 0].sum(axis=0)])
 
 
 def _read_summary(summary: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     squared_lengths, totals = np.split(summary, 2)
-    return squared_lengths[:-1, None], totals[:-1, None], totals[-1:].sum()
+    return squared_lengths[:-1], totals[:-1], totals[-1:].sum()
 
 
 def _distances(block: Block, sums: np.ndarray, squared_lengths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     divisors = np.maximum(sizes, 1)
-    distances = 1 - 2 * block.to_documents(sums[:-1], block.weights) / divisors + squared_lengths / divisors**2
+    distances = 1 - 2 * block.project(sums)[:, :-1] / divisors + squared_lengths / divisors**2
     return np.where(sizes > 0, np.maximum(distances, 0), np.inf)

@@ -4,7 +4,7 @@ MLlib's online LDA keeps the whole topic-term matrix in one process and copies i
 vectors have 32-bit indices. Here the matrix stays partitioned (see `themeloom.models.matrix`), and every
 iteration sees every document. Weights may be fractional, as TF-IDF is.
 
-The result depends on the data and the seed, not on partitioning or row order, up to float rounding.
+The result depends on the data and the seed, not on partitioning or row order, up to float precision.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from themeloom.models.block import Allocation, Block, keyed_uniform
 from themeloom.models.matrix import DocumentMatrix, TermSums
 from themeloom.models.topic_model import TopicModel
 from themeloom.operators.vectors import Features
+from themeloom.operators.vocabulary import Vocabulary
 
 # A document's rare terms vote for whichever topic the random start gave it, and so freeze that start.
 # Heavy smoothing mutes them at first; it then fades, reaching the prior after this share of the run.
@@ -30,6 +31,8 @@ _START_SMOOTHING_IN_MEAN_WEIGHTS = 4.0
 _TRAINING_PASSES = 5
 _INFERENCE_PASSES = 30
 _PRIOR_SPREAD = 0.02
+# exp(digamma(0.04)) is about 1e-11. Smaller amounts count as this, so no product underflows a float32.
+_SMALLEST_AMOUNT = 0.04
 _SCORES_SCHEMA = "n_entries bigint, weight double, shares array<double>, log_likelihoods array<double>"
 
 
@@ -52,7 +55,7 @@ class Lda:
 
 def train_lda(features: Features, lda: Lda) -> TopicModel:
     """Train one model. Raises `EmptyVocabularyError` if there are no terms."""
-    return LdaRun.on(features, [lda]).model(features)
+    return LdaRun.on(features, [lda]).model(features.vocabulary)
 
 
 class LdaRun:
@@ -64,38 +67,61 @@ class LdaRun:
     def __init__(self, matrix: DocumentMatrix, settings: Sequence[Lda]):
         if len({lda.iterations for lda in settings}) != 1:
             raise ValueError("models that are trained together need the same number of iterations")
-        self._matrix, self._settings = matrix, tuple(settings)
-        self._sums: TermSums | None = None
+        self._matrix, self._settings = matrix, settings
+        steps = [partial(_train, settings, number, matrix.mean_weight) for number in range(settings[0].iterations)]
         with matrix:
-            for iteration in range(settings[0].iterations):
-                step = partial(_train, self._settings, iteration, matrix.mean_weight)
-                self._sums = matrix.iterate(step, self._sums, np.float32)
+            self._sums = matrix.iterate(steps, None, partial(_topic_totals, settings))
 
     @classmethod
     def on(cls, features: Features, settings: Sequence[Lda]) -> "LdaRun":
         features.vocabulary.require_terms()
-        return cls(DocumentMatrix(features.vectors, features.count_entries()), settings)
+        width = sum(lda.n_topics for lda in settings)
+        return cls(DocumentMatrix(features.vectors, width, features.count_entries()), settings)
 
-    def term_weights(self) -> DataFrame:
-        """``term_index, topic_weights`` for the terms that occur in the vectors."""
-        table = self._matrix.term_table(self._sums, partial(_add_priors, self._settings))
-        return table.withColumnRenamed("weights", "topic_weights")
+    def term_weights(self, heaviest: int | None = None) -> DataFrame:
+        """``term_index, topic_weights`` for the terms that occur in the vectors.
 
-    def model(self, features: Features) -> TopicModel:
-        """The trained weights next to the terms, ``df`` and ``idf`` of the features' vocabulary."""
-        terms = features.vocabulary.terms.join(self.term_weights(), "term_index")
-        return TopicModel.materialize(terms, sum(lda.n_topics for lda in self._settings))
+        :param heaviest: leave out terms that cannot be among so many heaviest of any topic.
+        """
+        settings = self._settings
+
+        def finish(terms: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            weights = _add_priors(settings, terms, sums)
+            if heaviest and heaviest < len(terms):
+                kept = (weights >= np.partition(weights, -heaviest, axis=0)[-heaviest]).any(axis=1)
+                return terms[kept], weights[kept]
+            return terms, weights
+
+        return self._matrix.term_table(self._sums, finish).withColumnRenamed("weights", "topic_weights")
+
+    def model(self, vocabulary: Vocabulary) -> TopicModel:
+        """The trained weights next to the vocabulary's terms, ``df`` and ``idf``."""
+        return self._model_of(vocabulary, self.term_weights())
+
+    def top_terms(self, vocabulary: Vocabulary, n: int) -> DataFrame:
+        """The same as the model's `TopicModel.top_terms`, without joining its whole vocabulary."""
+        return self._model_of(vocabulary, self.term_weights(n)).top_terms(n)
 
     def scores(self) -> DataFrame:
         """What `score_vectors` gives, for the training documents."""
         sizes = [lda.n_topics for lda in self._settings]
-        priors = np.repeat([lda.prior for lda in self._settings], sizes)[:, None]
+        priors = np.repeat([lda.prior for lda in self._settings], sizes)
 
         def readout(block: Block, sums: np.ndarray, _) -> dict[str, np.ndarray]:
             return _score(block, sums + priors, block.totals(sums) + priors * block.vocabulary_sizes, sizes)
 
         return self._matrix.document_table(readout, self._sums, _SCORES_SCHEMA)
 
+    def overlaps(self) -> np.ndarray:
+        """For every two topics, the sum over all terms of the root of the amounts that both received."""
+        return self._matrix.total_over_terms(lambda sums: np.sqrt(sums).T @ np.sqrt(sums), self._sums).reshape(
+            sum(lda.n_topics for lda in self._settings), -1
+        )
+
+    def _model_of(self, vocabulary: Vocabulary, weights: DataFrame) -> TopicModel:
+        totals = tuple(self._sums.summary().tolist())
+        return TopicModel(vocabulary.terms.join(weights.hint("merge"), "term_index"), vocabulary.size, totals)
+
 
 def score_vectors(vectors: DataFrame, model: TopicModel, sizes: Sequence[int] | None = None) -> DataFrame:
     """Infer each non-empty vector's topics: ``doc_id, n_entries, weight, shares, log_likelihoods``.
@@ -105,8 +131,8 @@ def score_vectors(vectors: DataFrame, model: TopicModel, sizes: Sequence[int] |
 
     :param sizes: the numbers of topics, if ``model`` holds several models side by side.
     """
-    sizes, totals = sizes or [model.n_topics], np.array(model.totals)[:, None]
-    matrix = DocumentMatrix(vectors)
+    sizes, totals = sizes or [model.n_topics], np.array([model.totals])
+    matrix = DocumentMatrix(vectors, model.n_topics)
     return matrix.document_table(
         lambda block, weights, _: _score(block, weights, totals, sizes), _load(matrix, model), _SCORES_SCHEMA
     )
@@ -121,8 +147,10 @@ def mixture_rows(scores: DataFrame) -> DataFrame:
 
 def untrained_terms(numbered_terms: DataFrame, lda: Lda) -> DataFrame:
     """The table of a model that has seen no document: the prior, varied a little by the seed."""
-    noise = [F.xxhash64("term_index", F.lit(topic), F.lit(lda.seed)) / 2.0**64 for topic in range(lda.n_topics)]
-    weights = F.array(*[lda.prior * (1 + _PRIOR_SPREAD * value) for value in noise])
+    weights = F.transform(
+        F.sequence(F.lit(1), F.lit(lda.n_topics)),
+        lambda topic: lda.prior * (1 + _PRIOR_SPREAD * F.xxhash64("term_index", topic, F.lit(lda.seed)) / 2.0**64),
+    )
     return numbered_terms.withColumn("topic_weights", weights)
 
 
@@ -132,19 +160,20 @@ def updated_terms(model: TopicModel, matrix: DocumentMatrix) -> DataFrame:
     This is streaming variational Bayes (Broderick et al., 2013): the old posterior is the new prior, so
     neither earlier documents nor the size of the corpus are needed.
     """
-    totals = np.array(model.totals)[:, None]
+    totals = np.array([model.totals])
 
     def step(block: Block, weights: np.ndarray, _) -> tuple[np.ndarray, None]:
-        return _infer(block, weights, totals, _INFERENCE_PASSES).per_term(), None
+        allocation = _allocation(block, weights)
+        return allocation.per_term(*_settle(block, allocation, totals, _INFERENCE_PASSES)), None
 
-    learnt = matrix.term_table(matrix.iterate(step, _load(matrix, model)))
-    summed = F.coalesce(F.zip_with("topic_weights", "weights", lambda old, new: old + new), "topic_weights")
-    return model.terms.join(learnt, "term_index", "left").withColumn("topic_weights", summed).drop("weights")
+    learnt = matrix.term_table(matrix.iterate([step], _load(matrix, model)))
+    summed = F.zip_with("topic_weights", "weights", lambda old, new: old + new)
+    terms = model.terms.join(learnt, "term_index", "left")
+    return terms.withColumn("topic_weights", F.coalesce(summed, "topic_weights")).drop("weights")
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
     """``exp(digamma(x))`` to five digits: three steps of its recurrence, then its asymptotic series."""
-    x = np.maximum(x, 1e-100)
     shifted = x + 2.5
     series = shifted + (1 / 24 - 37 / 5760 / shifted**2) / shifted
     return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
@@ -158,19 +187,27 @@ def _spans(sizes: Sequence[int]) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise(accumulate(sizes, initial=0))]
 
 
-def _allocate(block: Block, topics: np.ndarray, scale: np.ndarray | float, passes: int, start) -> Allocation:
-    """Alternate between each document's topic amounts and the allocation of its entries."""
-    prior = 1 / len(topics)
-    amounts = np.ones((len(topics), block.n_docs)) if start is None else start
-    for _ in range(passes):
-        allocation = Allocation(block, exp_digamma(amounts + prior) * scale, topics)
-        amounts = allocation.per_document
-    return allocation
+def _expected(amounts: np.ndarray) -> np.ndarray:
+    return exp_digamma(np.maximum(amounts, _SMALLEST_AMOUNT, dtype=np.float32))
 
 
-def _infer(block: Block, weights: np.ndarray, totals: np.ndarray, passes: int, start=None) -> Allocation:
-    # Totals divide the documents' side, because documents know their corpus and term columns do not.
-    return _allocate(block, exp_digamma(weights), 1 / exp_digamma(totals), passes, start)
+def _allocation(block: Block, weights: np.ndarray) -> Allocation:
+    return Allocation(block, _expected(weights))
+
+
+def _settle(
+    block: Block, allocation: Allocation, totals: np.ndarray, passes: int, start: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Alternate between the documents' shares and the amounts that the topics receive; return both."""
+    # The topics' totals divide the shares, because a document knows its corpus and a term's row does not.
+    scale = 1 / _expected(totals)
+    scale /= scale.max(axis=1, keepdims=True)
+    n_topics = totals.shape[1]
+    amounts = np.ones((block.n_docs, n_topics)) if start is None else start
+    for _ in range(passes):
+        shares = _expected(amounts + 1 / n_topics) * scale
+        amounts = allocation.per_document(shares)
+    return shares, amounts
 
 
 def _train(
@@ -179,39 +216,48 @@ def _train(
     mean_weight: float,
     block: Block,
     sums: np.ndarray | None,
-    amounts: np.ndarray | None,
+    last_amounts: np.ndarray | None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    allocations = []
-    for lda, rows in zip(settings, _spans([lda.n_topics for lda in settings]), strict=True):
+    per_term, per_document = [], []
+    for lda, span in zip(settings, _spans([lda.n_topics for lda in settings]), strict=True):
+        warmth = max(0.0, 1 - (iteration - 1) / (_WARM_UP_SHARE * lda.iterations))
         if sums is None:
             random_topics = -np.log(keyed_uniform(block.keys, lda.n_topics, lda.seed))
-            allocations.append(_allocate(block, random_topics, 1.0, _TRAINING_PASSES, None))
-            continue
-        warmth = max(0.0, 1 - (iteration - 1) / (_WARM_UP_SHARE * lda.iterations))
-        smoothing = lda.prior * max(1.0, _START_SMOOTHING_IN_MEAN_WEIGHTS * mean_weight / lda.prior) ** warmth
-        totals = block.totals(sums[rows]) + smoothing * block.vocabulary_sizes
-        start = None if warmth else amounts[rows]
-        allocations.append(_infer(block, sums[rows] + smoothing, totals, _TRAINING_PASSES, start))
-    return np.vstack([one.per_term() for one in allocations]), np.vstack([one.per_document for one in allocations])
+            allocation, totals = Allocation(block, random_topics.astype(np.float32)), np.ones((1, lda.n_topics))
+        else:
+            smoothing = lda.prior * max(1.0, _START_SMOOTHING_IN_MEAN_WEIGHTS * mean_weight / lda.prior) ** warmth
+            allocation = _allocation(block, sums[:, span] + smoothing)
+            totals = block.totals(sums)[:, span] + smoothing * block.vocabulary_sizes
+        start = None if warmth else last_amounts[:, span]
+        shares, amounts = _settle(block, allocation, totals, _TRAINING_PASSES, start)
+        per_term.append(allocation.per_term(shares, amounts))
+        per_document.append(amounts)
+    return np.hstack(per_term, dtype=np.float32), np.hstack(per_document)
 
 
 def _add_priors(settings: Sequence[Lda], terms: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Add the prior, varied a little by the seed so that even topics that no document uses differ."""
-    noise = [keyed_uniform(terms, lda.n_topics, lda.seed) - 0.5 for lda in settings]
-    priors = [lda.prior * (1 + _PRIOR_SPREAD * values) for lda, values in zip(settings, noise, strict=True)]
-    return sums + np.vstack(priors)
+    priors = [
+        lda.prior * (1 + _PRIOR_SPREAD * (keyed_uniform(terms, lda.n_topics, lda.seed) - 0.5)) for lda in settings
+    ]
+    return sums + np.hstack(priors)
+
+
+def _topic_totals(settings: Sequence[Lda], keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    return _add_priors(settings, keys[keys >= 0], sums[keys >= 0]).sum(axis=0)
 
 
 def _score(block: Block, weights: np.ndarray, totals: np.ndarray, sizes: Sequence[int]) -> dict[str, np.ndarray]:
     shares, log_likelihoods = [], []
-    for n_topics, rows in zip(sizes, _spans(sizes), strict=True):
-        amounts = _infer(block, weights[rows], totals[rows], _INFERENCE_PASSES).per_document + 1 / n_topics
-        shares.append(amounts / amounts.sum(axis=0))
-        probabilities = block.mix(shares[-1] / totals[rows], weights[rows])
+    for n_topics, span in zip(sizes, _spans(sizes), strict=True):
+        _, amounts = _settle(block, _allocation(block, weights[:, span]), totals[:, span], _INFERENCE_PASSES)
+        amounts = amounts.astype(np.float64) + 1 / n_topics
+        shares.append(amounts / amounts.sum(axis=1, keepdims=True))
+        probabilities = block.mix(shares[-1] / totals[:, span], block.per_entry(weights[:, span]))
         log_likelihoods.append(block.sum_per_document(block.weights * np.log(probabilities)))
     return {
-        "n_entries": np.diff(block.offsets).astype(np.int64),
+        "n_entries": block.n_entries,
         "weight": block.sum_per_document(block.weights),
-        "shares": np.vstack(shares),
-        "log_likelihoods": np.stack(log_likelihoods),
+        "shares": np.hstack(shares),
+        "log_likelihoods": np.column_stack(log_likelihoods),
     }

@@ -1,42 +1,52 @@
 """The document-term matrix, cut into blocks for iterative training.
 
-A model has a column per term, and an unpruned vocabulary outgrows any one machine. So the model is never
+A model has a row per term, and an unpruned vocabulary outgrows any one machine. So the model is never
 collected or broadcast. One iteration is two grouped Arrow steps, much as in alternating least squares:
 
-1. each *block* of documents computes partial sums for the terms it holds, one column per term;
+1. each *block* of documents computes partial sums for the terms it holds;
 2. each *shard* of the vocabulary adds up its terms' partial sums and returns them to the blocks.
 
-A term thus travels once per block, however common it is, and a task holds one block or one shard. Each
-iteration's result is written to the shared folder, so a lost executor costs at most that iteration.
+A term thus travels once per block, however common it is, and a task holds one block or one shard at a
+time. Every few iterations the result is written to the shared folder, which cuts the lineage: a lost
+executor costs no more than those few.
 """
 
 import math
-import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.models.block import Block
+from themeloom.models.exchange import (
+    SUMS_SCHEMA,
+    pack_block,
+    receive,
+    reply,
+    send,
+    shard_terms,
+    to_arrow,
+    unpack_block,
+)
 from themeloom.operators.lookup import lookup_join
 from themeloom.sources.scratch import ScratchTable
 
-BLOCK_ENTRIES_SETTING = "spark.themeloom.blockEntries"
-DEFAULT_BLOCK_ENTRIES = 2_000_000
+# A block's entries times the model's width. It bounds the dense arrays that a task works on.
+BLOCK_CELLS_SETTING = "spark.themeloom.blockCells"
+DEFAULT_BLOCK_CELLS = 40_000_000
 
+_MIN_WIDTH = 8
 _MIN_ENTRIES_PER_TASK = 25_000
 _MAX_PARTITIONS = 20_000
-_SUMS_SCHEMA = "block int, shard int, keys binary, sums binary, state binary, summary array<double>"
+_ITERATIONS_PER_WRITE = 5
 
-# (block, the term matrix summed in the last iteration, its own last state) -> (partial sums, new state)
+# Both take a block, the term matrix summed in the last iteration and the block's own state from then.
+# A step returns its partial sums and its new state; a readout returns results with a row per document.
 Step = Callable[[Block, np.ndarray | None, np.ndarray | None], tuple[np.ndarray, np.ndarray | None]]
-# (block, the summed term matrix, its own last state) -> named arrays with a column per document
 Readout = Callable[[Block, np.ndarray | None, np.ndarray | None], dict[str, np.ndarray]]
-# (a shard's keys, their summed term matrix) -> an array
-ShardFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -44,11 +54,10 @@ class TermSums:
     """A term matrix, in rows addressed to the blocks that need them."""
 
     rows: DataFrame
-    dtype: type = np.float64
     table: ScratchTable | None = None
 
     def summary(self) -> np.ndarray:
-        """The sum over all shards of what the iteration's ``summarize`` function returned."""
+        """The sum over all shards of what the last iteration's ``summarize`` function returned."""
         return _add_summaries(self.rows)
 
 
@@ -57,10 +66,11 @@ class DocumentMatrix:
 
     :param vectors: ``doc_id, vocabulary_size, indices, weights``. An optional ``corpus`` number, from 0,
         separates corpora that have disjoint term indices and totals of their own.
+    :param width: the number of topics, clusters or axes to be computed.
     :param n_entries: about how many entries the vectors have, if known. It saves storing them first.
     """
 
-    def __init__(self, vectors: DataFrame, n_entries: int | None = None):
+    def __init__(self, vectors: DataFrame, width: int, n_entries: int | None = None):
         vectors = vectors.where(F.size("indices") > 0)
         if "corpus" not in vectors.columns:
             vectors = vectors.withColumn("corpus", F.lit(0))
@@ -68,19 +78,18 @@ class DocumentMatrix:
             stored = ScratchTable(vectors, "vectors", n_entries=F.sum(F.size("indices")))
             vectors, n_entries = stored.rows, stored.metrics["n_entries"] or 0
 
-        self.n_blocks = n_blocks = _count_blocks(vectors.sparkSession, n_entries)
+        self.n_blocks = n_blocks = _count_blocks(vectors.sparkSession, n_entries, width)
         self._id_type = vectors.schema["doc_id"].dataType.simpleString()
         placed = vectors.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int"))
-        packed = self._spread(placed, "block").groupBy("block").applyInArrow(
-            lambda rows: _pack(rows, n_blocks),
-            f"block int, packed binary, doc_ids array<{self._id_type}>, terms array<bigint>, "
-            "n_entries bigint, weight double",
-        )
+        schema = f"block int, packed binary, doc_ids array<{self._id_type}>, terms array<bigint>"
+        groups = self._spread(placed, "block").groupBy("block")
         table = ScratchTable(
-            packed, "blocks", n_docs=F.sum(F.size("doc_ids")), size=F.sum("n_entries"), weight=F.sum("weight")
+            groups.applyInArrow(lambda rows: pack_block(rows, n_blocks), f"{schema}, n_entries long, weight double"),
+            "blocks",
+            n_docs=F.sum(F.size("doc_ids")),
+            mean_weight=F.try_divide(F.sum("weight"), F.sum("n_entries")),
         )
-        self.n_docs = table.metrics["n_docs"] or 0
-        self.mean_weight = table.metrics["weight"] / table.metrics["size"] if self.n_docs else 0.0
+        self.n_docs, self.mean_weight = table.metrics["n_docs"] or 0, table.metrics["mean_weight"] or 0.0
         self._terms = table.rows.select("block", F.explode("terms").alias("term_index"))
         self._blocks = self._spread(table.rows.select("block", "packed", "doc_ids"), "block")
 
@@ -91,92 +100,97 @@ class DocumentMatrix:
     def __exit__(self, *exception) -> None:
         self._blocks.unpersist()
 
-    def iterate(
-        self,
-        step: Step,
-        previous: TermSums | None,
-        dtype: type = np.float64,
-        summarize: ShardFunction | None = None,
-    ) -> TermSums:
-        """Run ``step`` on every block and sum the results per term. This uses up ``previous``.
-
-        :param dtype: the precision in which sums travel.
-        :param summarize: reduces a shard to a few numbers, which `TermSums.summary` adds up.
-        """
-        n_shards, previous_dtype = self.n_blocks, previous and previous.dtype
-
-        def run_step(row: pa.Table, inbox: pa.Table | None) -> pa.Table:
-            block = _unpack(row)
-            partial, state = step(block, *_receive(block, inbox, previous_dtype))
-            return _send(row["block"][0].as_py(), block.keys, partial.astype(dtype), state, n_shards)
+    def iterate(self, steps: Sequence[Step], sums: TermSums | None, summarize: Callable | None = None) -> TermSums:
+        """Run each step on every block and sum its results per term. This uses up the starting ``sums``.
 
-        partials = self._on_blocks(run_step, previous, _SUMS_SCHEMA, "packed")
-        sums = self._spread(partials, "shard").groupBy("shard").applyInArrow(
-            lambda inbox: _reply(inbox, dtype, summarize), _SUMS_SCHEMA
-        )
-        table = ScratchTable(sums, "term-sums")
-        if previous and previous.table:
-            previous.table.discard()
-        return TermSums(table.rows, dtype, table)
+        :param summarize: reduces a shard's final keys and sums to a few numbers, for `TermSums.summary`.
+        """
+        written = sums and sums.table
+        for number, step in enumerate(steps, start=1):
+            is_last = number == len(steps)
+            sums = TermSums(self._iteration(step, sums, summarize if is_last else None))
+            if is_last or number % _ITERATIONS_PER_WRITE == 0:
+                superseded, written = written, ScratchTable(sums.rows, "term-sums")
+                sums = TermSums(written.rows, written)
+                if superseded:
+                    superseded.discard()
+        return sums
 
     def load(self, term_weights: DataFrame) -> TermSums:
         """Hand each block its part of a stored ``term_index, weights`` table that covers all its terms."""
         return TermSums(lookup_join(self._terms, term_weights, ["term_index"]))
 
-    def term_table(self, sums: TermSums, finish: ShardFunction | None = None) -> DataFrame:
-        """``term_index, weights`` for every term of the matrix, optionally passed through ``finish``."""
-        dtype = sums.dtype
+    def term_table(self, sums: TermSums, finish: Callable | None = None) -> DataFrame:
+        """``term_index, weights`` for every term of the matrix.
+
+        :param finish: maps a shard's terms and sums to the terms and weights to return.
+        """
 
         def export(replies: pa.Table) -> pa.Table:
-            keys, values = _keys_and_values(replies, dtype)
-            keys, first = np.unique(keys, return_index=True)
-            terms, matrix = keys[keys >= 0], values[first[keys >= 0]].T.astype(np.float64)
-            return pa.table({"term_index": terms, "weights": _to_arrow(finish(terms, matrix) if finish else matrix)})
+            terms, weights = finish(*shard_terms(replies)) if finish else shard_terms(replies)
+            return pa.table({"term_index": terms, "weights": to_arrow(weights)})
 
-        shards = self._spread(sums.rows.select("shard", "keys", "sums"), "shard").groupBy("shard")
-        return shards.applyInArrow(export, "term_index bigint, weights array<double>")
+        return self._shards(sums).applyInArrow(export, "term_index bigint, weights array<double>")
 
     def document_table(self, readout: Readout, sums: TermSums | None, schema: str) -> DataFrame:
         """``doc_id`` and the columns of ``schema``, which ``readout`` computes for each block."""
-        dtype = sums and sums.dtype
 
         def read_out(row: pa.Table, inbox: pa.Table | None) -> pa.Table:
-            block = _unpack(row)
-            results = readout(block, *_receive(block, inbox, dtype))
-            columns = {name: _to_arrow(values) for name, values in results.items()}
+            block = unpack_block(row)
+            columns = {name: to_arrow(values) for name, values in readout(block, *receive(block, inbox)).items()}
             return pa.table({"doc_id": row["doc_ids"][0].values, **columns})
 
-        return self._on_blocks(read_out, sums, f"doc_id {self._id_type}, {schema}", "packed", "doc_ids")
+        return self._on_blocks(read_out, sums, f"doc_id {self._id_type}, {schema}", "doc_ids")
 
-    def total(self, measure: Callable[..., np.ndarray], sums: TermSums) -> np.ndarray:
-        """The sum over all blocks of the few numbers that ``measure``, called like a step, returns."""
-        dtype = sums.dtype
+    def total_over_blocks(self, measure: Callable[[Block, np.ndarray], np.ndarray], sums: TermSums) -> np.ndarray:
+        """The sum over all blocks of the few numbers that ``measure`` makes of a block and its term matrix."""
 
         def measure_block(row: pa.Table, inbox: pa.Table) -> pa.Table:
-            block = _unpack(row)
-            return pa.table({"summary": [measure(block, *_receive(block, inbox, dtype)).ravel()]})
+            block = unpack_block(row)
+            return pa.table({"summary": [measure(block, receive(block, inbox)[0]).ravel()]})
 
-        return _add_summaries(self._on_blocks(measure_block, sums, "summary array<double>", "packed"))
+        return _add_summaries(self._on_blocks(measure_block, sums, "summary array<double>"))
 
-    def probe(
-        self, questions: DataFrame, answer: Callable[[Block, pa.Table], pa.Table], schema: str, n_portions: int
-    ) -> DataFrame:
-        """Bring each row of ``questions`` to the blocks that hold its ``term_index``, and ``answer`` there.
+    def total_over_terms(self, measure: Callable[[np.ndarray], np.ndarray], sums: TermSums) -> np.ndarray:
+        """The sum over all shards of the few numbers that ``measure`` makes of a shard's term matrix."""
+        summaries = self._shards(sums).applyInArrow(
+            lambda replies: pa.table({"summary": [measure(shard_terms(replies)[1]).ravel()]}), "summary array<double>"
+        )
+        return _add_summaries(summaries)
+
+    def probe(self, questions: DataFrame, answer: Callable, schema: str, n_portions: int) -> DataFrame:
+        """Bring each row of ``questions`` to the blocks that hold its ``term_index``, and answer it there.
 
-        A block receives its questions in ``n_portions`` separate groups, which bounds their size.
+        ``answer`` maps a block and an Arrow table of questions to one of ``schema``. A block receives its
+        questions in ``n_portions`` separate groups, which bounds their size.
         """
         portion = F.pmod(F.xxhash64(*questions.columns), n_portions).cast("int")
         routed = lookup_join(self._terms, questions, ["term_index"]).withColumn("portion", portion)
         portions = F.explode(F.sequence(F.lit(0), F.lit(n_portions - 1))).alias("portion")
         blocks = self._blocks.select(F.col("block").alias("block"), portions, "packed")
         groups = blocks.groupBy("block", "portion").cogroup(routed.groupBy("block", "portion"))
-        return groups.applyInArrow(lambda row, rows: answer(_unpack(row), rows), schema)
+        return groups.applyInArrow(lambda row, rows: answer(unpack_block(row), rows), schema)
+
+    def _iteration(self, step: Step, sums: TermSums | None, summarize: Callable | None) -> DataFrame:
+        n_shards = self.n_blocks
+
+        def run_step(row: pa.Table, inbox: pa.Table | None) -> pa.Table:
+            block = unpack_block(row)
+            return send(row["block"][0].as_py(), block.keys, *step(block, *receive(block, inbox)), n_shards)
+
+        shards = self._spread(self._on_blocks(run_step, sums, SUMS_SCHEMA), "shard").groupBy("shard")
+        return shards.applyInArrow(lambda inbox: reply(inbox, summarize), SUMS_SCHEMA)
 
     def _on_blocks(self, function: Callable, sums: TermSums | None, schema: str, *columns: str) -> DataFrame:
-        blocks = self._blocks.select(F.col("block").alias("block"), *columns).groupBy("block")
+        # The alias gives the key a new identity; the other side of the cogroup may stem from the blocks too.
+        blocks = self._blocks.select(F.col("block").alias("block"), "packed", *columns).groupBy("block")
         if sums is None:
             return blocks.applyInArrow(lambda row: function(row, None), schema)
-        return blocks.cogroup(self._spread(sums.rows, "block").groupBy("block")).applyInArrow(function, schema)
+        inboxes = self._spread(sums.rows, "block").groupBy("block")
+        return blocks.cogroup(inboxes).applyInArrow(function, schema)
+
+    def _shards(self, sums: TermSums) -> GroupedData:
+        return self._spread(sums.rows.drop("state", "summary"), "shard").groupBy("shard")
 
     def _spread(self, rows: DataFrame, number: str) -> DataFrame:
         # Hashing so few numbers would leave some tasks with several blocks and others with none.
@@ -188,108 +202,8 @@ def _add_summaries(rows: DataFrame) -> np.ndarray:
     return np.array([value for _, value in sorted(sums.collect())])
 
 
-def _count_blocks(spark: SparkSession, n_entries: int) -> int:
+def _count_blocks(spark: SparkSession, n_entries: int, width: int) -> int:
     """Enough blocks to bound their size, in whole waves of tasks, but not many tiny ones."""
-    max_entries = int(spark.conf.get(BLOCK_ENTRIES_SETTING, str(DEFAULT_BLOCK_ENTRIES)))
+    max_cells = int(spark.conf.get(BLOCK_CELLS_SETTING, str(DEFAULT_BLOCK_CELLS)))
     wave = max(1, min(spark.sparkContext.defaultParallelism, n_entries // _MIN_ENTRIES_PER_TASK))
-    return wave * max(1, math.ceil(n_entries / (wave * max_entries)))
-
-
-def _pack(rows: pa.Table, n_shards: int) -> pa.Table:
-    rows = rows.sort_by("doc_id")
-    indices = rows["indices"].combine_chunks()
-    terms = indices.flatten().to_numpy()
-    keys, columns = np.unique(np.concatenate([terms, -1 - rows["corpus"].to_numpy()]), return_inverse=True)
-    # With the keys in shard order, what goes to a shard is one slice of a term matrix.
-    by_shard = np.argsort(keys % n_shards, kind="stable")
-    columns = np.argsort(by_shard).astype(np.int32)[columns]
-    arrays = {
-        "keys": keys[by_shard],
-        "offsets": indices.offsets.to_numpy(),
-        "columns": columns[: len(terms)],
-        "weights": rows["weights"].combine_chunks().flatten().to_numpy(),
-        "total_columns": columns[len(terms) :],
-        "vocabulary_sizes": rows["vocabulary_size"].to_numpy(),
-    }
-    return pa.table(
-        {
-            "block": rows["block"][:1],
-            "packed": [pickle.dumps(arrays)],
-            "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks()),
-            "terms": [keys[keys >= 0]],
-            "n_entries": [len(terms)],
-            "weight": [arrays["weights"].sum()],
-        }
-    )
-
-
-def _unpack(row: pa.Table) -> Block:
-    arrays = pickle.loads(row["packed"][0].as_buffer())
-    return Block(**arrays | {"columns": arrays["columns"].astype(np.intp)})
-
-
-def _send(block: int, keys: np.ndarray, partial: np.ndarray, state: np.ndarray | None, n_shards: int) -> pa.Table:
-    """One row per shard with the block's partial sums. The first also carries the state there and back."""
-    shards, starts = np.unique(keys % n_shards, return_index=True)
-    return pa.table(
-        {
-            "block": np.full(len(shards), block, np.int32),
-            "shard": shards.astype(np.int32),
-            "keys": _slices(keys, starts[1:]),
-            "sums": _slices(partial.T, starts[1:]),
-            "state": _first_only(pickle.dumps(state), len(shards), pa.binary()),
-            "summary": pa.nulls(len(shards), pa.list_(pa.float64())),
-        }
-    )
-
-
-def _reply(inbox: pa.Table, dtype: type, summarize: ShardFunction | None) -> pa.Table:
-    """The rows that a shard received, with each partial sum replaced by the sum over all blocks."""
-    inbox = inbox.sort_by("block")
-    keys, values = _keys_and_values(inbox, dtype)
-    distinct, positions = np.unique(keys, return_inverse=True)
-    sums = np.stack([np.bincount(positions, row) for row in values.T])
-    cuts = np.cumsum([part.as_buffer().size // keys.itemsize for part in inbox["keys"]])[:-1]
-    summary = summarize(distinct, sums).ravel() if summarize else None
-    replaced = {
-        "sums": _slices(np.ascontiguousarray(sums.T, dtype)[positions], cuts),
-        "summary": _first_only(summary, len(inbox), pa.list_(pa.float64())),
-    }
-    return pa.table({name: inbox[name] for name in inbox.column_names} | replaced)
-
-
-def _receive(block: Block, inbox: pa.Table | None, dtype: type) -> tuple[np.ndarray | None, np.ndarray | None]:
-    """The block's term matrix and state, from the shards' replies or from the rows of a loaded table."""
-    if inbox is None:
-        return None, None
-    if "term_index" in inbox.column_names:
-        values = inbox["weights"].combine_chunks().flatten().to_numpy().reshape(len(inbox), -1)
-        ascending = np.argsort(block.keys)
-        columns = ascending[np.searchsorted(block.keys[ascending], inbox["term_index"].to_numpy())]
-        matrix = np.zeros((values.shape[1], len(block.keys)))
-        matrix[:, columns] = values.T
-        return matrix, None
-    inbox = inbox.sort_by("shard")
-    _, values = _keys_and_values(inbox, dtype)
-    return np.ascontiguousarray(values.T, np.float64), pickle.loads(inbox["state"][0].as_buffer())
-
-
-def _keys_and_values(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.int64)
-    return keys, np.frombuffer(b"".join(rows["sums"].to_pylist()), dtype).reshape(len(keys), -1)
-
-
-def _slices(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.array([part.tobytes() for part in np.split(np.ascontiguousarray(values), cuts)], pa.binary())
-
-
-def _first_only(value, n_rows: int, kind: pa.DataType) -> pa.Array:
-    return pa.array([value] + [None] * (n_rows - 1), kind)
-
-
-def _to_arrow(values: np.ndarray) -> pa.Array:
-    """One Arrow value per column of ``values``: a number for a vector, a list for a matrix."""
-    if values.ndim == 1:
-        return pa.array(values)
-    offsets = np.arange(values.shape[1] + 1, dtype=np.int32) * len(values)
-    return pa.ListArray.from_arrays(offsets, values.T.ravel())
+    return wave * max(1, math.ceil(n_entries * max(width, _MIN_WIDTH) / (wave * max_cells)))

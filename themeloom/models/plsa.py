@@ -21,9 +21,9 @@ def fold_in(documents: DataFrame, model: TopicModel, iterations: int = 20) -> Da
     """``doc_id, topic, share``: each document's mixture of the model's topics, which stay as they are."""
 
     def readout(block: Block, topics: np.ndarray, _) -> dict[str, np.ndarray]:
-        shares = _equal_shares(block, topics)
+        allocation, shares = Allocation(block, topics), _equal_shares(block, topics)
         for _ in range(iterations):
-            shares = _shares_of(Allocation(block, shares, topics))
+            shares = _normalized(allocation.per_document(shares))
         return {"shares": shares}
 
     matrix, topics = _prepare(documents, model)
@@ -31,8 +31,8 @@ def fold_in(documents: DataFrame, model: TopicModel, iterations: int = 20) -> Da
     return mixtures.select("doc_id", F.posexplode("shares").alias("topic", "share"))
 
 
-def refine(documents: DataFrame, model: TopicModel, iterations: int = 10, smoothing: float = 0.1) -> DataFrame:
-    """The model's table after ``iterations`` updates of both the topics and the documents' shares.
+def refine(documents: DataFrame, model: TopicModel, iterations: int = 10, smoothing: float = 0.1) -> TopicModel:
+    """The model after ``iterations`` updates of both the topics and the documents' shares.
 
     A term's new weight in a topic is the amount of it that the topic received, plus ``smoothing``.
     """
@@ -42,30 +42,33 @@ def refine(documents: DataFrame, model: TopicModel, iterations: int = 10, smooth
 
     def step(is_first: bool, block: Block, sums: np.ndarray, shares: np.ndarray | None):
         if is_first:
-            allocation = Allocation(block, _equal_shares(block, sums), sums)
+            allocation, shares = Allocation(block, sums), _equal_shares(block, sums)
         else:
-            allocation = Allocation(block, shares / (block.totals(sums) + prior_total), sums + smoothing)
-        return allocation.per_term(), _shares_of(allocation)
+            allocation, shares = Allocation(block, sums + smoothing), shares / (block.totals(sums) + prior_total)
+        amounts = allocation.per_document(shares)
+        return allocation.per_term(shares, amounts), _normalized(amounts)
 
     matrix, sums = _prepare(documents, model)
     with matrix:
-        for iteration in range(iterations):
-            sums = matrix.iterate(partial(step, iteration == 0), sums)
+        steps = [partial(step, number == 0) for number in range(iterations)]
+        sums = matrix.iterate(steps, sums, summarize=lambda keys, amounts: amounts[keys < 0].sum(axis=0))
+    totals = prior_total + (sums.summary() if matrix.n_docs else np.zeros(model.n_topics))
     received = F.coalesce("weights", F.array_repeat(F.lit(0.0), model.n_topics))
     weights = F.transform(received, lambda amount: amount + smoothing)
     terms = model.terms.join(matrix.term_table(sums), "term_index", "left")
-    return terms.select("term", "term_index", weights.alias("topic_weights"))
+    terms = terms.select("term", "term_index", weights.alias("topic_weights"))
+    return TopicModel(terms, model.n_terms, tuple(totals.tolist()))
 
 
 def _prepare(documents: DataFrame, model: TopicModel) -> tuple[DocumentMatrix, TermSums]:
     vocabulary = Vocabulary(model.terms.select("term", "term_index"), model.n_terms)
-    matrix = DocumentMatrix(vectorize(documents, vocabulary))
+    matrix = DocumentMatrix(vectorize(documents, vocabulary), model.n_topics)
     return matrix, matrix.load(model.terms.select("term_index", model.probabilities().alias("weights")))
 
 
 def _equal_shares(block: Block, topics: np.ndarray) -> np.ndarray:
-    return np.full((len(topics), block.n_docs), 1 / len(topics))
+    return _normalized(np.ones((block.n_docs, topics.shape[1])))
 
 
-def _shares_of(allocation: Allocation) -> np.ndarray:
-    return allocation.per_document / allocation.per_document.sum(axis=0)
+def _normalized(amounts: np.ndarray) -> np.ndarray:
+    return amounts / amounts.sum(axis=1, keepdims=True)

@@ -1,13 +1,13 @@
 """A topic model as a table, whether it was trained here or saved earlier."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.operators.ranking import top_k
 from themeloom.operators.vocabulary import Vocabulary
-from themeloom.sources.scratch import ScratchTable
+from themeloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,9 @@ class TopicModel:
             raise ValueError("a topic model needs terms, each with one weight for every topic")
         return cls(terms, topics[0].n, tuple(topic.total for topic in sorted(topics)))
 
-    @classmethod
-    def materialize(cls, terms: DataFrame, n_topics: int) -> "TopicModel":
-        """Compute a model once, taking its totals on the way."""
-        totals = {f"topic_{topic}": F.sum(F.col("topic_weights")[topic]) for topic in range(n_topics)}
-        table = ScratchTable(terms, "model", n_terms=F.count("*"), **totals)
-        return cls(table.rows, table.metrics["n_terms"], tuple(table.metrics[name] for name in totals))
+    def stored(self) -> "TopicModel":
+        """This model with its table computed once, for callers that read it several times."""
+        return replace(self, terms=materialize(self.terms, "model"))
 
     @property
     def n_topics(self) -> int:

@@ -39,7 +39,7 @@ def topic_coherence(
     )
     pairs = ScratchTable(_listed_pairs(topics, keys, n), "term-pairs", n_pairs=F.count("term_index"))
 
-    matrix = DocumentMatrix(vectors.rows, vectors.metrics["n_entries"] or 0)
+    matrix = DocumentMatrix(vectors.rows, width=1, n_entries=vectors.metrics["n_entries"] or 0)
     wanted = materialize(pairs.rows.select("term_index", "partner").dropna().distinct(), "wanted-pairs")
     n_portions = max(1, math.ceil(pairs.metrics["n_pairs"] / _PAIRS_PER_TASK))
     per_block = matrix.probe(wanted, _count_together, "term_index bigint, partner bigint, n bigint", n_portions)
@@ -73,17 +73,13 @@ def _listed_pairs(topics: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
 
 def _count_together(block: Block, pairs: pa.Table) -> pa.Table:
     """For each pair, the block's documents holding both terms, counted as bits 64 documents at a time."""
-    ascending = np.argsort(block.keys)
-    pairs = pairs.filter(np.isin(pairs["partner"].to_numpy(), block.keys))
-    first, second = (
-        ascending[np.searchsorted(block.keys, pairs[name].to_numpy(), sorter=ascending)]
-        for name in ("term_index", "partner")
-    )
-    bits = block.per_entry(np.uint64(1) << (np.arange(block.n_docs, dtype=np.uint64) % _WORD_BITS))
+    pairs = pairs.filter(np.isin(pairs["partner"].to_numpy(), block.keys)).select(["term_index", "partner"])
+    first, second = (block.rows_of(terms.to_numpy()) for terms in pairs.columns)
+    bits = np.uint64(1) << (block.owners % _WORD_BITS).astype(np.uint64)[:, None]
+    cuts = block.first_strips[_WORD_BITS::_WORD_BITS]
     counts = np.zeros(len(pairs), np.int64)
-    for start in range(0, block.n_docs, _WORD_BITS):
-        entries = slice(block.offsets[start], block.offsets[min(start + _WORD_BITS, block.n_docs)])
+    for term_rows, doc_bits in zip(np.split(block.term_rows, cuts), np.split(bits, cuts), strict=True):
         holders = np.zeros(len(block.keys), np.uint64)
-        np.bitwise_or.at(holders, block.columns[entries], bits[entries])
+        np.bitwise_or.at(holders, term_rows, doc_bits)
         counts += np.bitwise_count(holders[first] & holders[second])
-    return pa.table({"term_index": pairs["term_index"], "partner": pairs["partner"], "n": counts}).filter(counts > 0)
+    return pairs.append_column("n", pa.array(counts)).filter(counts > 0)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from themeloom.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.themeloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 _ROW_OVERHEAD_BYTES = 24
 _SLOT_BYTES = 8
@@ -63,7 +63,7 @@ def hot_keys(demand: DataFrame, budget: int) -> DataFrame:
     """Of ``key, hits, size`` rows, the keys whose share of all hits is at least their share of the budget.
 
     Shares of hits add up to one, so the chosen entries take at most ``budget`` bytes. Each other key has
-    less than ``size / budget`` of the rows: about a millionth for a word at the default budget.
+    less than ``size / budget`` of the rows: under a millionth for a word at the default budget.
     """
     total_hits = demand.agg(F.sum("hits")).first()[0] or 1
     size = F.coalesce("size", F.lit(_ROW_OVERHEAD_BYTES))
@@ -80,6 +80,8 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
         content = F.octet_length(value)
     elif isinstance(kind, T.StructType):
         content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = F.array_size(value) * _SLOT_BYTES
     elif isinstance(kind, T.ArrayType):
         empty = F.lit(0).cast("bigint")
         content = F.aggregate(value, empty, lambda size, item: size + _value_bytes(item, kind.elementType))

@@ -68,15 +68,15 @@ class StopLists:
             return None
         if not rows:
             return F.col("tokens")
-        lists = defaultdict(set)
-        for lang, word in rows:
-            lists[lang].add(word)
+        lists = defaultdict(list)
+        for lang, word in sorted(set(rows)):
+            lists[lang].append(word)
         # One parsed expression is much cheaper to hand to the JVM than a literal Column per word.
         cases = " ".join(
-            f"WHEN {_literal(lang)} THEN token NOT IN ({', '.join(map(_literal, sorted(words)))})"
-            for lang, words in sorted(lists.items())
+            f"WHEN {_literal(lang)} THEN filter(tokens, t -> t NOT IN ({', '.join(map(_literal, words))}))"
+            for lang, words in lists.items()
         )
-        return F.expr(f"filter(tokens, token -> CASE lang {cases} ELSE true END)")
+        return F.expr(f"CASE lang {cases} ELSE tokens END")
 
 
 def _literal(text: str) -> str:

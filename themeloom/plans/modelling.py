@@ -1,11 +1,10 @@
 """Jobs around topic models: saving and applying them, and comparing several."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.numbers import best_position, weighted_sum
@@ -65,7 +64,7 @@ def topics_per_language(documents: DataFrame, lda: Lda, n_terms: int = 10, min_d
     entries = lookup_join(term_counts(documents), dictionary, ["lang", "term"], hits="df")
     vectors = lookup_join(assemble_vectors(entries, F.col("tf") * F.col("idf"), "lang"), languages.rows, ["lang"])
 
-    run = LdaRun(DocumentMatrix(vectors, languages.metrics["n_entries"] or 0), [lda])
+    run = LdaRun(DocumentMatrix(vectors, lda.n_topics, languages.metrics["n_entries"] or 0), [lda])
     model = materialize(terms.join(run.term_weights(), "term_index"), "model")
     totals = model.groupBy("lang").agg(weighted_sum(F.col("topic_weights"), F.lit(1), lda.n_topics).alias("totals"))
     cells = model.select("lang", "term", "n_docs", F.posexplode("topic_weights").alias("topic", "raw_weight"))
@@ -83,7 +82,8 @@ def compare_topic_counts(
     documents, each under its own inferred mixture. The smallest is best; fewer topics win a tie.
     """
     sizes = sorted(set(topic_counts))
-    models = LdaRun.on(features, [replace(lda, n_topics=size) for size in sizes]).model(features)
+    run = LdaRun.on(features, [replace(lda, n_topics=size) for size in sizes])
+    models = run.model(features.vocabulary).stored()
     scores = score_vectors(vectorize(held_out, features.vocabulary), models, sizes)
     totals = scores.agg(
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("test_weight"),
@@ -106,46 +106,28 @@ def compare_seeds(
 
     Gives ``seed, topic, top_terms, corpus_share, similarity, n_recurrences, is_stable``. Each topic is
     matched with the closest topic of every other run by the Bhattacharyya coefficient of their whole term
-    distributions, which runs from 0 to 1. ``similarity`` is the mean over those runs, ``n_recurrences``
+    distributions before smoothing, which runs from 0 to 1. ``similarity`` is the mean over those runs, ``n_recurrences``
     counts the runs that reach ``min_similarity``, and a topic is stable if all do.
     """
     if len(set(seeds)) != len(seeds) or len(seeds) < 2:
         raise ValueError(f"comparing runs needs at least two different seeds, got {seeds}")
-    models = LdaRun.on(features, [replace(lda, seed=seed) for seed in seeds]).model(features)
-    run, other_run = (F.floor(F.col(name) / lda.n_topics).cast("int") for name in ("topic", "other"))
-    closest = _overlaps(models).where(run != other_run).groupBy("topic", other_run).agg(F.max("overlap").alias("best"))
-    recurrence = closest.groupBy("topic").agg(
-        F.avg("best").alias("similarity"), F.count_if(F.col("best") >= min_similarity).alias("n_recurrences")
-    )
-    return recurrence.join(gather_descriptions(models.top_terms(n_terms)), "topic").select(
-        F.lit(list(seeds))[run].alias("seed"),
+    runs = LdaRun.on(features, [replace(lda, seed=seed) for seed in seeds])
+    overlaps = runs.overlaps()
+    amounts = np.maximum(overlaps.diagonal(), 1e-300)
+    coefficients = overlaps / np.sqrt(amounts) / np.sqrt(amounts)[:, None]
+    closest = coefficients.reshape(len(seeds), lda.n_topics, len(seeds), lda.n_topics).max(axis=3)
+    elsewhere = np.concatenate([np.delete(topics, run, axis=1) for run, topics in enumerate(closest)])
+
+    def per_topic(values: np.ndarray) -> Column:
+        return F.lit(values.tolist())[F.col("topic")]
+
+    n_recurrences = per_topic((elsewhere >= min_similarity).sum(axis=1))
+    return gather_descriptions(runs.top_terms(features.vocabulary, n_terms)).select(
+        per_topic(np.repeat(seeds, lda.n_topics)).alias("seed"),
         (F.col("topic") % lda.n_topics).alias("topic"),
         F.col("term_words").alias("top_terms"),
-        F.lit(_corpus_shares(models, lda))[F.col("topic")].alias("corpus_share"),
-        "similarity",
-        "n_recurrences",
-        (F.col("n_recurrences") == len(seeds) - 1).alias("is_stable"),
+        per_topic(amounts / amounts.sum() * len(seeds)).alias("corpus_share"),
+        per_topic(elsewhere.mean(axis=1).clip(max=1)).alias("similarity"),
+        n_recurrences.alias("n_recurrences"),
+        (n_recurrences == len(seeds) - 1).alias("is_stable"),
     )
-
-
-def _corpus_shares(models: TopicModel, lda: Lda) -> list[float]:
-    """The part of the corpus's weight that each topic received within its own run."""
-    received = np.maximum(np.reshape(models.totals, (-1, lda.n_topics)) - lda.prior * models.n_terms, 1e-12)
-    return (received / received.sum(axis=1, keepdims=True)).ravel().tolist()
-
-
-def _overlaps(model: TopicModel) -> DataFrame:
-    """``topic, other, overlap``: the sum of ``sqrt(p * q)`` over all terms, added up within each task first."""
-    n_topics = model.n_topics
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overlaps = np.zeros((n_topics, n_topics))
-        for batch in batches:
-            roots = np.sqrt(batch[0].flatten().to_numpy().reshape(-1, n_topics))
-            overlaps += roots.T @ roots
-        topic, other = np.indices(overlaps.shape, np.int32).reshape(2, -1)
-        yield pa.record_batch({"topic": topic, "other": other, "overlap": overlaps.ravel()})
-
-    probabilities = model.terms.select(model.probabilities().alias("probabilities"))
-    partial = probabilities.mapInArrow(multiply, "topic int, other int, overlap double")
-    return partial.groupBy("topic", "other").agg(F.sum("overlap").alias("overlap"))

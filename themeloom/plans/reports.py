@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from themeloom.functions.csv_lines import field_named, join_fields
 from themeloom.functions.paths import matches_pattern
 from themeloom.operators.lookup import lookup_join
+from themeloom.sources.files import few_listing_tasks
 from themeloom.sources.filesystem import escape_glob
 from themeloom.sources.reports import (
     GOOD,
@@ -75,7 +76,8 @@ def merge_reports(spark: SparkSession, root: str, target: str, folders: str = "*
 def read_merged_reports(spark: SparkSession, path: str) -> DataFrame:
     """``folder`` and the report's columns from all merged files below ``path``."""
     reader = spark.read.schema(f"{REPORT_SCHEMA}, folder string").options(header=True, escape='"', lineSep="\n")
-    return reader.csv(escape_glob(path)).select("folder", *REPORT_COLUMNS)
+    with few_listing_tasks(spark):
+        return reader.csv(escape_glob(path)).select("folder", *REPORT_COLUMNS)
 
 
 def load_reports(spark: SparkSession, root: str, target: str, folders: str = "*") -> LoadedReports:
@@ -113,7 +115,9 @@ def _merged_lines(folders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _write_one_file_per_folder(lines: DataFrame, path: str) -> None:
     """One file needs one writer: a folder's lines stream through a single task's spilling sort."""
-    ordered = lines.repartition("folder").sortWithinPartitions("folder", "topic", "line").select("folder", "line")
+    # The cost lies in opening files, so the tasks are not coalesced by their few bytes.
+    by_folder = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "folder")
+    ordered = by_folder.sortWithinPartitions("folder", "topic", "line").select("folder", "line")
     # Headers differ by folder, so lines come formatted. None holds a line feed, and with that as the
     # separator the CSV writer passes them through unquoted.
     ordered.write.partitionBy("folder").csv(path, mode="overwrite", sep="\n", escapeQuotes=False)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from themeloom.models.lda import Lda, train_lda
+from themeloom.models.lda import Lda, LdaRun
 from themeloom.operators.descriptions import gather_descriptions
 from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import first_documents, preprocess
@@ -95,11 +95,11 @@ def trial_run(
 
 
 def _run(corpus: DataFrame, stop_lists: StopLists, output: str, lda: Lda, n_terms: int, started: float) -> TopicRun:
-    model = train_lda(tf_idf_features(preprocess(corpus, stop_lists)), lda)
-    top_terms = materialize(model.top_terms(n_terms), "top-terms")
+    features = tf_idf_features(preprocess(corpus, stop_lists))
+    top_terms = materialize(LdaRun.on(features, [lda]).top_terms(features.vocabulary, n_terms), "top-terms")
     seconds = time.monotonic() - started
 
     report_folder = f"{output}/{REPORT_FOLDER}"
     write_report(shape_report(gather_descriptions(top_terms)).sortWithinPartitions("topic"), report_folder)
     Location(corpus.sparkSession, f"{output}/duration.txt").write_text(DURATION_FORMAT.format(seconds))
-    return TopicRun(top_terms, report_folder, corpus.count(), model.n_terms, seconds)
+    return TopicRun(top_terms, report_folder, corpus.count(), features.vocabulary.size, seconds)

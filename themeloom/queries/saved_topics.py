@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.models import plsa
-from themeloom.models.topic_model import TopicModel
 from themeloom.operators import coherence, descriptions, topic_usage
 from themeloom.plans.modelling import load_model, save_model
 from themeloom.queries.inputs import SAVED_TOPIC_KEYS, Library, as_books
@@ -155,7 +154,7 @@ def infer_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_saved_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved topics adapted to the books and stored as a new model. Topics keep their numbers."""
     library = Library(spark, data_dir)
-    terms = plsa.refine(library.book_terms, library.saved_model, iterations=10, smoothing=0.1)
+    refined = plsa.refine(library.book_terms, library.saved_model, iterations=10, smoothing=0.1)
     folder = library.output_folder("refined-model")
-    save_model(TopicModel.materialize(terms, library.saved_model.n_topics), folder)
+    save_model(refined, folder)
     return load_model(spark, folder).matrix().select("topic", "term", "probability")

@@ -6,6 +6,7 @@ Patterns are relative too, such as ``texts/*/*.txt``; see `themeloom.functions.p
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice
 
@@ -20,15 +21,33 @@ from themeloom.sources.filesystem import Location, escape_glob
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64())])
 _LISTING_BATCH_ROWS = 10_000
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FAN_OUT_LEVELS = 3
 
 # A stream skips files that are older than its newest by more than this. No file is too old for us.
 ANY_FILE_AGE = "365000d"
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, have Spark list paths in one task per core instead of one task per path.
+
+    A session that sets the number itself is left alone.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """``file_path, file_bytes`` of the matching files that are neither hidden nor empty."""
-    return _load(spark, spark.read, root, pattern)
+    with few_listing_tasks(spark):
+        return _load(spark, spark.read, root, pattern)
 
 
 def stream_files(spark: SparkSession, root: str, pattern: str, max_files_per_batch: int | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ class OnlineTopics:
         if result.is_committed():
             return
         model, n_docs = self.model(), self.n_docs()
-        matrix = DocumentMatrix(vectorize(preprocess(corpus, self._stop_lists), model.vocabulary))
+        matrix = DocumentMatrix(vectorize(preprocess(corpus, self._stop_lists), model.vocabulary), model.n_topics)
         terms = updated_terms(model, matrix) if n_docs else self._first_topics(model, matrix)
         result.commit(terms, n_docs=n_docs + matrix.n_docs)
 
