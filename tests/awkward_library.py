@@ -107,6 +107,7 @@ RAW_FILES = [
 ]
 
 HEADER = "topic,termWordsStr,termWeightsStr"
+BROKEN_LINES = ['1,"open,0.5', '2,a"b,1', '3,"a"b,1', "4,short", "5,a,1,long", "#6,a,1", "2147483648,a,1"]
 
 REPORT_FILES = [
     ("whole", "part-00000.csv", f'{HEADER}\n1,"кот,,say\\",a\\\\","0.5,2.5E-4"\n0,plain,1.0\n'),
@@ -116,7 +117,7 @@ REPORT_FILES = [
     ("whole", "_SUCCESS", ""),
     ("whole", ".part-00000.csv.crc", "crc\0\0\0\2\0stale"),
     ("whole", "part-00009.csv.tmp", f"{HEADER}\n9,a,1\n"),
-    ("broken", "part-0.csv", f'{HEADER}\n1,"open,0.5\n2,a"b,1\n3,"a"b,1\n4,short\n5,a,1,long\n#6,a,1\n2147483648,a,1\n7,ok,1\n'),
+    ("broken", "part-0.csv", "\n".join([HEADER, *BROKEN_LINES, "7,ok,1"])),
     ("k=10 50%", "part-0.csv", 'termWeightsStr,topic,termWordsStr\n"0.1",2,"a,b"\n'),
     ("k=10 50%", "part-1.csv", f"{HEADER},remark,remark\n3,c,0.2,first,second\n"),
     ("k=10 50%", "part-2 (1).csv", "topic,termWordsStr\n2,d\n"),
@@ -129,7 +130,7 @@ REPORT_FILES = [
 
 def write(folder: Path) -> None:
     text, long, time = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
-    doubles = pa.list_(pa.float64())
+    ints, doubles = pa.list_(pa.int32()), pa.list_(pa.float64())
     weights = np.random.default_rng(1).integers(1, 6, (len(SAVED_TERMS), 10)).astype(float) ** 3
     documents = [(n, body, ("en", "ru", None)[n % 3]) for n, (_, body, _) in enumerate(BOOKS)]
 
@@ -139,11 +140,12 @@ def write(folder: Path) -> None:
 
     table("books", BOOKS, file_path=text, text=text, author=text)
     table("new_books", NEW_BOOKS, file_path=text, text=text, written_at=time, received_at=time)
-    table("book_changes", BOOK_CHANGES, change_id=long, file_path=text, change_kind=text, text=text, changed_at=time, received_at=time)
+    change = {"change_id": long, "file_path": text, "change_kind": text, "text": text}
+    table("book_changes", BOOK_CHANGES, **change, changed_at=time, received_at=time)
     table("stop_words", STOP_WORDS, lang=text, word=text)
     model = [(term, index, weights[index]) for index, term in enumerate(SAVED_TERMS)]
     table("saved_model", model, term=text, term_index=long, topic_weights=doubles)
-    table("saved_topics", SAVED_TOPICS, run_id=long, topic=pa.int32(), term_indices=pa.list_(pa.int32()), term_weights=doubles)
+    table("saved_topics", SAVED_TOPICS, run_id=long, topic=pa.int32(), term_indices=ints, term_weights=doubles)
     table("saved_searches", SAVED_SEARCHES, search_id=long, lang=text, query_text=text)
     table("documents", documents, doc_id=long, text=text, lang=text)
     files = [(*row, at(n)) for n, row in enumerate(RAW_FILES)]

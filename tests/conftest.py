@@ -15,12 +15,12 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        # The inputs are tiny, so the time goes into planning and compiling. These settings shorten both.
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        # The inputs are tiny, so the time goes into starting each job. These settings shorten that.
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a date taken in the session's zone would be noticed.
@@ -31,6 +31,16 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session with budgets so small that tiny inputs take the paths meant for huge ones."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, 300)
+    session.conf.set(BLOCK_CELLS_SETTING, 1500)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
@@ -69,10 +79,3 @@ def settings(spark):
                 spark.conf.unset(key)
 
     return changed
-
-
-@pytest.fixture
-def as_if_huge(settings):
-    """Budgets so small that tiny inputs take the paths meant for huge ones."""
-    with settings({BROADCAST_BYTES_SETTING: 300, BLOCK_CELLS_SETTING: 1500, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        yield

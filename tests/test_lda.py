@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -51,7 +52,8 @@ def test_blocks_row_order_and_company_do_not_change_a_model(spark, settings):
     with settings({BLOCK_CELLS_SETTING: 1000}):
         features = count_features(documents_of(spark, dict(reversed(texts.items()))).repartition(3))
         together = LdaRun.on(features, [Lda(3, 4, seed=7), lda]).model(features.vocabulary)
-    first, second = (np.array([row.topic_weights for row in model.terms.sort("term").collect()]) for model in (alone, together))
+    first = np.array([row.topic_weights for row in alone.terms.sort("term").collect()])
+    second = np.array([row.topic_weights for row in together.terms.sort("term").collect()])
     np.testing.assert_allclose(second[:, 3:], first, rtol=1e-3)
     assert not np.allclose(second[:, :3], first, rtol=1e-3)
 
@@ -114,7 +116,9 @@ def test_books_of_one_language_have_similar_mixtures(spark, small_dir):
     rows = training.book_topic_mixtures(spark, small_dir).collect()
     assert_languages_cluster(rows)
     paths, _ = brute_force.books(small_dir).unit_vectors()
-    largest = [max((row for row in rows if row.file_path == path), key=lambda row: (row.share, -row.topic)) for path in paths]
+    books = groupby(sorted(rows), key=lambda row: row.file_path)
+    largest = [max(shares, key=lambda row: row.share) for _, shares in books]
+    assert [row.file_path for row in largest] == paths
     assert sorted(row for row in rows if row.is_main) == largest
 
 
@@ -134,7 +138,8 @@ def test_a_reloaded_model_gives_the_mixtures_of_the_unsaved_one(spark, stop_list
     modelling.save_model(run.model(features.vocabulary), str(tmp_path / "model"))
     corpus = corpus_of(spark, [(doc, None, " ".join(terms)) for doc, terms in texts.items()])
     reloaded = modelling.apply_saved_model(corpus, stop_lists, str(tmp_path / "model"), str(tmp_path / "mixtures"))
-    before, after = ({(row.doc_id, row.topic): row.share for row in rows.collect()} for rows in (mixture_rows(run.scores()), reloaded))
+    before = {(row.doc_id, row.topic): row.share for row in mixture_rows(run.scores()).collect()}
+    after = {(row.doc_id, row.topic): row.share for row in reloaded.collect()}
     assert after == pytest.approx(before, abs=0.005)
 
 

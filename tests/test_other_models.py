@@ -11,15 +11,14 @@ from themeloom.operators.vectors import tf_idf_features
 from themeloom.queries import saved_topics, training
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def data_dir(request):
-    """The small library as it is, and the awkward one cut into many blocks."""
-    if request.param == "awkward_dir":
-        request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=[("spark", "small_dir"), ("cramped_spark", "awkward_dir")], ids="-".join)
+def library(request):
+    """A session and a data folder: the small library as it is, or the awkward one cut into many blocks."""
+    return tuple(map(request.getfixturevalue, request.param))
 
 
-def test_mixtures_of_saved_topics(spark, data_dir):
+def test_mixtures_of_saved_topics(library):
+    spark, data_dir = library
     new, (terms, topics) = brute_force.books(data_dir, "new_books"), brute_force.saved_topics(data_dir)
     counts = new.count_matrix(terms)
     kept = np.flatnonzero(counts.sum(axis=1))
@@ -28,14 +27,17 @@ def test_mixtures_of_saved_topics(spark, data_dir):
     assert_same_rows(saved_topics.infer_topic_mixtures(spark, data_dir), expected)
 
 
-def test_refined_topics(spark, data_dir):
+def test_refined_topics(library):
+    spark, data_dir = library
     terms, topics = brute_force.saved_topics(data_dir)
     counts = brute_force.books(data_dir).count_matrix(terms)
     expected = brute_force.refine(counts[counts.sum(axis=1) > 0], topics, 10)
-    np.testing.assert_allclose(topic_matrix(saved_topics.refine_saved_topics(spark, data_dir), terms), expected, rtol=1e-9)
+    refined = topic_matrix(saved_topics.refine_saved_topics(spark, data_dir), terms)
+    np.testing.assert_allclose(refined, expected, rtol=1e-9)
 
 
-def test_books_lie_nearest_to_the_mean_of_their_cluster(spark, data_dir):
+def test_books_lie_nearest_to_the_mean_of_their_cluster(library):
+    spark, data_dir = library
     paths, vectors = brute_force.books(data_dir).unit_vectors()
     rows = sorted(training.cluster_books(spark, data_dir).collect())
     assert [row.file_path for row in rows] == paths
@@ -48,7 +50,8 @@ def test_books_lie_nearest_to_the_mean_of_their_cluster(spark, data_dir):
     assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.98
 
 
-def test_latent_axes_are_the_singular_vectors(spark, data_dir):
+def test_latent_axes_are_the_singular_vectors(library):
+    spark, data_dir = library
     paths, vectors = brute_force.books(data_dir).unit_vectors()
     rows = sorted(training.latent_semantic_axes(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [(path, axis) for path in paths for axis in range(10)]

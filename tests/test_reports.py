@@ -67,7 +67,8 @@ def test_a_merge_keeps_good_records_and_reports_the_rest(spark, root, tmp_path):
     assert_same_rows(merged.bad_records.select("folder", "file_name", "line"), BAD)
     assert_same_rows(merged.errors.select("folder"), [("no parts",), ("nothing at all",)])
 
-    files = {path.parent.name: list(csv.reader(path.read_text().splitlines())) for path in tmp_path.glob("target/merged/*/*.csv")}
+    paths = tmp_path.glob("target/merged/*/*.csv")
+    files = {path.parent.name: list(csv.reader(path.read_text().splitlines())) for path in paths}
     assert len(files) == len(list(tmp_path.glob("target/merged/*/part-*"))) == 5
     assert files["folder=whole"][4] == ["1", 'кот,,say",a\\', "0.5,2.5E-4"]
     assert files["folder=k%3D10 50%25"] == [

@@ -63,7 +63,7 @@ def test_document_frequencies(spark, data_dir):
 def test_a_crowded_sketch_stays_small_and_between_truth_and_corpus_size(spark, tmp_path):
     documents = documents_of(spark, {str(doc): [f"w{n}" for n in range(doc * 100)] for doc in range(4)})
     sketches.FrequencySketch(spark, str(tmp_path / "sketch")).build(documents, width=8, depth=2)
-    assert spark.read.parquet(str(tmp_path / "sketch")).count() <= 16
+    assert spark.read.parquet(str(tmp_path / "sketch/counters")).count() <= 16
     reopened = sketches.FrequencySketch(spark, str(tmp_path / "sketch"))
     assert_same_rows(reopened.estimate(frame(spark, [("w0",)], "term string")), [("w0", 4, 600)])
 

@@ -70,7 +70,8 @@ def test_a_stop_during_a_merge_leaves_the_corpus_as_it_was(spark, tmp_path):
 
 def test_refreshed_weights_equal_a_fresh_run_despite_stops_and_repeats(spark, stop_lists, tmp_path):
     changes = random_changes(2)
-    first, second = (frame(spark, half, CHANGES_SCHEMA).withColumn("lang", F.lit("English")) for half in (changes[:12], changes[12:]))
+    halves = (frame(spark, half, CHANGES_SCHEMA) for half in (changes[:12], changes[12:]))
+    first, second = (half.withColumn("lang", F.lit("English")) for half in halves)
     store = WeightStore(spark, str(tmp_path), stop_lists).create(corpus_of(spark, BOOKS))
 
     def weights():
@@ -100,7 +101,8 @@ def test_a_restart_reuses_finished_stages_and_redoes_half_written_ones(spark, st
 
 
 def test_a_vocabulary_grows_without_moving_an_index(spark, tmp_path):
-    vocabulary = GrowingVocabulary(spark, str(tmp_path)).create(frame(spark, [("m", 7)], "term string, term_index bigint"))
+    saved = frame(spark, [("m", 7)], "term string, term_index bigint")
+    vocabulary = GrowingVocabulary(spark, str(tmp_path)).create(saved)
     documents = documents_of(spark, {"a": ["z", "m", "b"]})
     assert [vocabulary.extend(documents), vocabulary.extend(documents)] == [2, 0]
     vocabulary.extend(documents_of(spark, {"b": ["a", "z"]}))

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward_library import NEW_BOOKS, RAW_FILES, REPORT_FILES
-from tests.helpers import Stop, assert_same_rows, frame, stop_before_commit, topic_matrix, write_result_folders, write_tree
+from tests.helpers import (
+    Stop,
+    assert_same_rows,
+    frame,
+    stop_before_commit,
+    topic_matrix,
+    write_result_folders,
+    write_tree,
+)
 from themeloom.operators.keywords import top_keywords
 from themeloom.operators.profiles import language_terms
 from themeloom.operators.terms import preprocess
@@ -91,7 +99,8 @@ def test_file_intake_counts_every_file_however_old(spark, library, folder, tmp_p
 
     job = run_with_stops(lambda: FileIntake(spark, folder, library.stop_lists), deliver, "term_counts")
     weights = brute_force.Corpus.of_texts(brute_force.tree_texts(RAW_FILES), library.data_dir).weights()
-    assert_same_rows(job.term_counts(), [(path, brute_force.language(path), term, tf) for path, term, tf, *_ in weights])
+    expected = [(path, brute_force.language(path), term, tf) for path, term, tf, *_ in weights]
+    assert_same_rows(job.term_counts(), expected)
 
 
 def test_report_parts_are_collected_once(spark, folder, tmp_path):
@@ -147,7 +156,8 @@ def test_topic_trends_count_each_dated_book_once(library, folder, tmp_path):
 def test_online_topics_learn_from_each_book_once(spark, small_dir, folder, tmp_path):
     library = Library(spark, small_dir)
     deliver = alternate_rows(library, "new_books", tmp_path / "inbox")
-    job = run_with_stops(lambda: OnlineTopics(folder, library.stop_lists, library.table("saved_model")), deliver, "model")
+    vocabulary = library.table("saved_model")
+    job = run_with_stops(lambda: OnlineTopics(folder, library.stop_lists, vocabulary), deliver, "model")
     terms, _ = brute_force.saved_topics(small_dir)
     counts = brute_force.books(small_dir, "new_books").count_matrix(terms)
     counts = counts[counts.sum(axis=1) > 0]

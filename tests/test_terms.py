@@ -21,7 +21,8 @@ TEXTS = st.none() | st.text(WHITE_SPACE + "abAB.,'İΣσßЖ\u200b\ufeff\u0301\U
 @settings(max_examples=12, deadline=None, database=None)
 @given(st.lists(TEXTS, min_size=20, max_size=40))
 def test_counts_equal_those_of_python_strings(spark, stop_lists, texts):
-    counts = term_counts(preprocess(corpus_of(spark, [(str(n), None, text) for n, text in enumerate(texts)]), stop_lists))
+    books = corpus_of(spark, [(str(n), None, text) for n, text in enumerate(texts)])
+    counts = term_counts(preprocess(books, stop_lists))
     bags = [Counter((text or "").lower().split()) for text in texts]
     assert_same_rows(counts.drop("lang"), [(str(n), *entry) for n, bag in enumerate(bags) for entry in bag.items()])
 
@@ -44,10 +45,11 @@ def test_language_is_the_parent_folder(spark):
 
 @pytest.mark.parametrize("max_inline_entries", [100, 1], ids=["inlined", "joined"])
 def test_stop_words_go_by_language_and_whole_token(spark, max_inline_entries):
-    entries = [("English", "the"), ("English", "the"), ("English", "it's"), ("O'Dd \\", "a\\"), (None, "cat"), ("English", None)]
+    entries = [("English", word) for word in ("the", "the", "it's", None)] + [("O'Dd \\", "a\\"), (None, "cat")]
     lists = StopLists(frame(spark, entries, "lang string, word string"), max_inline_entries)
     text = "The cat the, it's a\\ cat"
-    books = corpus_of(spark, [("a", "English", text), ("b", "english", "the"), ("c", None, "the cat"), ("d", "O'Dd \\", "a\\ a"), ("e", "English", "the")])
+    others = [("b", "english", "the"), ("c", None, "the cat"), ("d", "O'Dd \\", "a\\ a"), ("e", "English", "the")]
+    books = corpus_of(spark, [("a", "English", text), *others])
     expected = [("a", ["cat", "the,", "a\\", "cat"]), ("b", ["the"]), ("c", ["the", "cat"]), ("d", ["a"]), ("e", [])]
     assert_same_rows(preprocess(books, lists).select("doc_id", "terms"), expected)
 

@@ -62,7 +62,7 @@ def test_the_topic_job_writes_a_fresh_report_and_its_duration(spark, root, stop_
     top_terms = sorted(run.top_terms.collect())
     for topic, words, weights in (report := sorted(read_report(spark, run.report_folder).collect())):
         assert words == ",".join(row.term for row in top_terms if row.topic == topic)
-        assert [float(weight) for weight in weights.split(",")] == [row.weight for row in top_terms if row.topic == topic]
+        assert list(map(float, weights.split(","))) == [row.weight for row in top_terms if row.topic == topic]
     assert [row.topic for row in report] == [0, 1, 2]
     assert all(part.read_text().startswith(HEADER + "\n") for part in Path(run.report_folder).glob("part-*.csv"))
     assert re.fullmatch(r"Pipeline duration: \d+\.\d\d seconds\n", Path(output, "duration.txt").read_text())

@@ -48,7 +48,8 @@ def test_a_termless_document_counts_but_has_no_vector(features):
 
 def test_unknown_terms_score_zero_and_leave_an_empty_vector(spark, features):
     new = documents_of(spark, {"z": ["zebra"], "termless": []})
-    assert_same_rows(score_documents(new, features.vocabulary.terms).select("term", "known", "tfidf"), [("zebra", False, 0.0)])
+    scores = score_documents(new, features.vocabulary.terms)
+    assert_same_rows(scores.select("term", "known", "tfidf"), [("zebra", False, 0.0)])
     assert_same_rows(vectorize(new, features.vocabulary), [("z", 10, [], [])])
 
 

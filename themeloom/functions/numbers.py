@@ -3,6 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The decimals at which each kind of score is compared when ranking.
+WEIGHT_DECIMALS = 6
+LOG_DECIMALS = 6
+COSINE_DECIMALS = 9
+PROBABILITY_DECIMALS = 12
+
 SECONDS_PER_DAY = 86_400
 
 

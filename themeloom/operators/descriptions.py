@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import best_position, weighted_sum
+from themeloom.functions.numbers import COSINE_DECIMALS, best_position, weighted_sum
 from themeloom.models.topic_model import TopicModel
 from themeloom.operators.lookup import lookup_join
-from themeloom.operators.search import COSINE_DECIMALS
 
 # What an index that the vocabulary lacks is shown as.
 UNKNOWN_TERM_FORMAT = "<unk_%d>"

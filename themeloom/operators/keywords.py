@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import comparable, idf_of
+from themeloom.functions.numbers import WEIGHT_DECIMALS, comparable, idf_of
 from themeloom.operators.lookup import lookup_join
 from themeloom.operators.profiles import language_terms, with_language_size
 from themeloom.operators.ranking import top_k
@@ -12,8 +12,6 @@ from themeloom.operators.terms import term_counts, tokenize
 from themeloom.operators.weights import weigh_counts
 from themeloom.sources.scratch import materialize
 
-WEIGHT_DECIMALS = 6
-
 
 def top_keywords(weights: DataFrame, n: int = 10, per: str = "doc_id", weight: str = "tfidf") -> DataFrame:
     """The ``n`` heaviest terms for each value of ``per``, with their ``rank``. Ties go by term."""

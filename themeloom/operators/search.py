@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import comparable
+from themeloom.functions.numbers import COSINE_DECIMALS, comparable
 from themeloom.operators.lookup import lookup_join
 from themeloom.operators.ranking import number_rows, top_k
 from themeloom.operators.terms import distinct_terms, term_counts
 from themeloom.operators.weights import inverse_document_frequency
 from themeloom.sources.scratch import materialize
 
-COSINE_DECIMALS = 9
-
 
 def inverted_index(documents: DataFrame, block_size: int = 128) -> DataFrame:
     """``term, block, df, doc_ids, counts``: each term's documents in id order, ``block_size`` to a row.

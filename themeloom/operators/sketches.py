@@ -73,7 +73,7 @@ class FrequencySketch:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = CommittedTable(spark, path)
+        self._table = CommittedTable(spark, f"{path}/counters")
 
     def build(self, documents: DataFrame, width: int = 1 << 19, depth: int = 3) -> "FrequencySketch":
         """Summarize the documents.

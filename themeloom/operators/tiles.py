@@ -1,0 +1,73 @@
+"""Comparing two tiles of sparse unit vectors inside one task, for `themeloom.operators.similarity`."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from themeloom.functions.numbers import COSINE_DECIMALS
+
+_SPARSE_PARTNERS = 16
+_DENSE_COLUMNS = 2048
+
+
+class _Tile(NamedTuple):
+    """The profiles of a tile, and the row, term and weight of each of their entries, ordered by term."""
+
+    profiles: np.ndarray
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
+def best_matches(meeting: pa.Table, n: int, min_cosine: float) -> pa.Table:
+    """``profile, other, cosine``: for each profile of the tiles ``low`` and ``high``, its best in the other."""
+    meeting = meeting.sort_by("profile")
+    left, right = (_tile_of(meeting.filter(pc.equal(meeting["tile"], meeting[side]))) for side in ("low", "high"))
+    cosines = _multiply(left, right)
+    cosines[left.profiles[:, None] == right.profiles] = 0
+    sides = ((cosines, left.profiles, right.profiles), (cosines.T, right.profiles, left.profiles))
+    return pa.concat_tables(_best_per_row(*side, n, min_cosine) for side in sides)
+
+
+def _tile_of(vectors: pa.Table) -> _Tile:
+    rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["indices"]).to_numpy())
+    terms, weights = (pc.list_flatten(vectors[column]).to_numpy() for column in ("indices", "weights"))
+    order = np.argsort(terms)
+    return _Tile(vectors["profile"].to_numpy(), rows[order], terms[order], weights[order])
+
+
+def _multiply(left: _Tile, right: _Tile) -> np.ndarray:
+    """All dot products: by matrix multiplication over terms that many hold, else entry by entry."""
+    first, last = (np.searchsorted(right.terms, left.terms, side) for side in ("left", "right"))
+    is_common = last - first > _SPARSE_PARTNERS
+
+    n_partners = np.where(is_common, 0, last - first)
+    mine = np.repeat(np.arange(len(left.terms)), n_partners)
+    theirs = np.arange(len(mine)) + (last - np.cumsum(n_partners))[mine]
+    products = np.zeros((len(left.profiles), len(right.profiles)))
+    np.add.at(products, (left.rows[mine], right.rows[theirs]), left.weights[mine] * right.weights[theirs])
+
+    common = np.unique(left.terms[is_common])
+    for start in range(0, len(common), _DENSE_COLUMNS):
+        columns = common[start : start + _DENSE_COLUMNS]
+        products += _dense(left, columns) @ _dense(right, columns).T
+    return products
+
+
+def _dense(tile: _Tile, columns: np.ndarray) -> np.ndarray:
+    places = np.minimum(np.searchsorted(columns, tile.terms), len(columns) - 1)
+    used = columns[places] == tile.terms
+    matrix = np.zeros((len(tile.profiles), len(columns)))
+    matrix[tile.rows[used], places[used]] = tile.weights[used]
+    return matrix
+
+
+def _best_per_row(cosines: np.ndarray, ids: np.ndarray, others: np.ndarray, n: int, min_cosine: float) -> pa.Table:
+    matched = (cosines >= min_cosine).any(axis=1)
+    cosines, ids = cosines[matched], ids[matched]
+    best = np.argsort(-np.rint(cosines * 10.0**COSINE_DECIMALS), axis=1, kind="stable")[:, :n]
+    values = np.take_along_axis(cosines, best, axis=1)
+    rows, ranks = np.nonzero(values >= min_cosine)
+    return pa.table({"profile": ids[rows], "other": others[best[rows, ranks]], "cosine": values[rows, ranks]})

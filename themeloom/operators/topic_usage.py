@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import best_position, comparable, weighted_sum
+from themeloom.functions.numbers import LOG_DECIMALS, PROBABILITY_DECIMALS, best_position, comparable, weighted_sum
 from themeloom.models.topic_model import TopicModel
 from themeloom.operators.lookup import lookup_join
 from themeloom.operators.ranking import top_k
@@ -11,8 +11,6 @@ from themeloom.operators.terms import term_counts, term_occurrences
 from themeloom.sources.scratch import ScratchTable
 
 NO_TOPIC = -1
-LOG_DECIMALS = 6
-PROBABILITY_DECIMALS = 12
 
 
 def assign_topics(documents: DataFrame, model: TopicModel) -> DataFrame:

@@ -11,7 +11,7 @@ from themeloom.operators.vectors import Features, vectorize_counts
 from themeloom.operators.vocabulary import Vocabulary, build_vocabulary, number_unseen_terms
 from themeloom.operators.weights import document_frequency, weigh_counts, with_idf
 from themeloom.sources.committed import CommittedTable, VersionedTable
-from themeloom.sources.scratch import scratch_folder, scratch_scope
+from themeloom.sources.scratch import scratch_path, scratch_scope
 from themeloom.sources.tables import write_table
 from themeloom.sources.text_tree import DEFAULT_PATTERN, import_text_tree
 
@@ -21,11 +21,12 @@ def tf_idf_from_files(
 ) -> DataFrame:
     """Weigh a text tree, replacing the tables ``idf`` and ``tf_idf`` in ``output``. Returns the latter."""
     with scratch_scope(spark):
-        corpus = import_text_tree(spark, root, str(scratch_folder(spark, "corpus")), pattern)
+        corpus = import_text_tree(spark, root, scratch_path(spark, "corpus"), pattern)
         documents, n_docs = preprocess(corpus, stop_lists), corpus.count()
-        idf = write_table(with_idf(document_frequency(documents), n_docs), f"{output}/idf")
+        idf = write_table(with_idf(document_frequency(documents), n_docs), f"{output}/idf", replace=True)
         weights = weigh_counts(term_counts(documents), idf, n_docs)
-        return write_table(weights.select("doc_id", "lang", "term", "tf", "df", "tfidf"), f"{output}/tf_idf")
+        columns = ["doc_id", "lang", "term", "tf", "df", "tfidf"]
+        return write_table(weights.select(columns), f"{output}/tf_idf", replace=True)
 
 
 class FeatureTables:

@@ -22,22 +22,24 @@ from themeloom.sources.committed import CommittedTable
 from themeloom.sources.scratch import ScratchTable, materialize, scratch_scope
 from themeloom.sources.tables import write_table
 
+_MODEL_TABLE = "topic_model"
+
 
 def save_model(model: TopicModel, path: str, lda: Lda | None = None) -> None:
     """Store a model as one table, so its weights cannot be separated from its vocabulary and IDF."""
-    table = CommittedTable(model.terms.sparkSession, path)
+    table = CommittedTable(model.terms.sparkSession, f"{path}/{_MODEL_TABLE}")
     table.commit(model.terms, n_terms=model.n_terms, totals=model.totals, settings=lda and asdict(lda))
 
 
 def load_model(spark: SparkSession, path: str) -> TopicModel:
     """Load what `save_model` stored. Raises ``FileNotFoundError`` if that did not finish."""
-    table = CommittedTable(spark, path)
+    table = CommittedTable(spark, f"{path}/{_MODEL_TABLE}")
     facts = table.facts()
     return TopicModel(table.read(), facts["n_terms"], tuple(facts["totals"]))
 
 
 def apply_saved_model(corpus: DataFrame, stop_lists: StopLists, model_path: str, output: str) -> DataFrame:
-    """Write ``doc_id, topic, n_known, share`` for new documents to ``output`` and return that table.
+    """Write ``doc_id, topic, n_known, share`` for a corpus as a new table at ``output``; return it.
 
     Documents are weighted as the training documents were. ``n_known`` counts their distinct terms that
     the model has; documents without any weight get no rows.
@@ -106,8 +108,8 @@ def compare_seeds(
 
     Gives ``seed, topic, top_terms, corpus_share, similarity, n_recurrences, is_stable``. Each topic is
     matched with the closest topic of every other run by the Bhattacharyya coefficient of their whole term
-    distributions before smoothing, which runs from 0 to 1. ``similarity`` is the mean over those runs, ``n_recurrences``
-    counts the runs that reach ``min_similarity``, and a topic is stable if all do.
+    distributions before smoothing, which runs from 0 to 1. ``similarity`` is the mean over those runs,
+    ``n_recurrences`` counts the runs that reach ``min_similarity``, and a topic is stable if all do.
     """
     if len(set(seeds)) != len(seeds) or len(seeds) < 2:
         raise ValueError(f"comparing runs needs at least two different seeds, got {seeds}")

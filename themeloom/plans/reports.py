@@ -23,7 +23,7 @@ from themeloom.sources.reports import (
     read_report_lines,
 )
 from themeloom.sources.scratch import ScratchTable, materialize, scratch_scope
-from themeloom.sources.tables import write_table
+from themeloom.sources.tables import spread, write_table
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +68,8 @@ def merge_reports(spark: SparkSession, root: str, target: str, folders: str = "*
         partless = found.rows.where(~F.col("has_parts")).select("folder", F.lit("no part files").alias("error"))
         return MergedReports(
             records=read_merged_reports(spark, f"{target}/merged"),
-            bad_records=write_table(bad_records(lines), f"{target}/bad_records"),
-            errors=write_table(partless, f"{target}/errors"),
+            bad_records=write_table(bad_records(lines), f"{target}/bad_records", replace=True),
+            errors=write_table(partless, f"{target}/errors", replace=True),
         )
 
 
@@ -90,9 +90,9 @@ def load_reports(spark: SparkSession, root: str, target: str, folders: str = "*"
         accepted = F.col("header") == ",".join(REPORT_COLUMNS)
         rejected = lines.where(~accepted & (F.col("status") == HEADER)).select("folder", "file_name", "header")
         return LoadedReports(
-            records=write_table(good_records(lines.where(accepted)), f"{target}/records"),
-            bad_records=write_table(bad_records(lines.where(accepted)), f"{target}/bad_records"),
-            rejected_parts=write_table(rejected, f"{target}/rejected_parts"),
+            records=write_table(good_records(lines.where(accepted)), f"{target}/records", replace=True),
+            bad_records=write_table(bad_records(lines.where(accepted)), f"{target}/bad_records", replace=True),
+            rejected_parts=write_table(rejected, f"{target}/rejected_parts", replace=True),
         )
 
 
@@ -115,9 +115,7 @@ def _merged_lines(folders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _write_one_file_per_folder(lines: DataFrame, path: str) -> None:
     """One file needs one writer: a folder's lines stream through a single task's spilling sort."""
-    # The cost lies in opening files, so the tasks are not coalesced by their few bytes.
-    by_folder = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "folder")
-    ordered = by_folder.sortWithinPartitions("folder", "topic", "line").select("folder", "line")
+    ordered = spread(lines, "folder").sortWithinPartitions("folder", "topic", "line").select("folder", "line")
     # Headers differ by folder, so lines come formatted. None holds a line feed, and with that as the
     # separator the CSV writer passes them through unquoted.
     ordered.write.partitionBy("folder").csv(path, mode="overwrite", sep="\n", escapeQuotes=False)

@@ -20,7 +20,7 @@ from themeloom.operators.vectors import tf_idf_features
 from themeloom.plans.reports import merge_reports
 from themeloom.sources.filesystem import Location
 from themeloom.sources.reports import shape_report, write_report
-from themeloom.sources.scratch import materialize, scratch_folder
+from themeloom.sources.scratch import materialize, scratch_path
 from themeloom.sources.tables import checked_corpus
 from themeloom.sources.text_tree import DEFAULT_PATTERN, import_text_tree
 
@@ -54,7 +54,7 @@ def topics_from_files(
 ) -> TopicRun:
     """Find the topics of the text files that match ``pattern`` below ``root``. Each file is read once."""
     started = time.monotonic()
-    corpus = import_text_tree(spark, root, str(scratch_folder(spark, "corpus")), pattern)
+    corpus = import_text_tree(spark, root, scratch_path(spark, "corpus"), pattern)
     return _run(corpus, stop_lists, output, lda, n_terms, started)
 
 

@@ -1,5 +1,6 @@
 """A book library's tables, in the shapes that operators take."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from themeloom.models.topic_model import TopicModel
 from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import preprocess
-from themeloom.sources.scratch import scratch_folder
+from themeloom.sources.scratch import scratch_path
 from themeloom.sources.tables import corpus_by_path, read_table
 
 SAVED_TOPIC_KEYS = ("run_id", "topic")
@@ -27,11 +28,11 @@ class Library:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
 
-    def table(self, name: str, spread_by: str | None = None) -> DataFrame:
+    def table(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, spread_by)
 
     def output_folder(self, label: str) -> str:
-        return str(scratch_folder(self.spark, label))
+        return scratch_path(self.spark, label)
 
     @cached_property
     def stop_lists(self) -> StopLists:
@@ -39,7 +40,7 @@ class Library:
 
     @cached_property
     def books(self) -> DataFrame:
-        return corpus_by_path(self.table("books", spread_by="file_path"))
+        return corpus_by_path(self.table("books", spread_by=["file_path"]))
 
     @cached_property
     def book_terms(self) -> DataFrame:
@@ -48,7 +49,7 @@ class Library:
     @cached_property
     def new_books(self) -> DataFrame:
         """Each new book once, however often it was delivered."""
-        deliveries = self.table("new_books", spread_by="file_path").select("file_path", "text")
+        deliveries = self.table("new_books", spread_by=["file_path"]).select("file_path", "text")
         return corpus_by_path(deliveries.dropDuplicates(["file_path"]))
 
     @cached_property
@@ -65,7 +66,7 @@ class Library:
 
     @cached_property
     def saved_topics(self) -> DataFrame:
-        return self.table("saved_topics").dropDuplicates(list(SAVED_TOPIC_KEYS))
+        return self.table("saved_topics", spread_by=SAVED_TOPIC_KEYS).dropDuplicates(list(SAVED_TOPIC_KEYS))
 
 
 def as_books(rows: DataFrame, *columns: str) -> DataFrame:

@@ -52,7 +52,7 @@ FROM weights GROUP BY lang, term QUALIFY rank <= 20"""
 
 def documents_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten keywords for each row of ``documents``, with stop lists derived from the table itself."""
-    corpus = Library(spark, data_dir).table("documents", spread_by="doc_id")
+    corpus = Library(spark, data_dir).table("documents", spread_by=["doc_id"])
     return keywords.keywords_without_stop_lists(corpus).select("doc_id", "rank", "term", "tfidf")
 
 

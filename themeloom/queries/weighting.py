@@ -96,6 +96,6 @@ FROM new_counts LEFT JOIN vocabulary USING (term)"""
 
 def documents_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of the ``documents`` table under the built-in stop lists, as a run without own lists has it."""
-    corpus = Library(spark, data_dir).table("documents", spread_by="doc_id")
+    corpus = Library(spark, data_dir).table("documents", spread_by=["doc_id"])
     weighted = weights.tf_idf(terms.preprocess(corpus, StopLists.builtin(spark)))
     return weighted.select("doc_id", "term", "tf", "df", "tfidf")

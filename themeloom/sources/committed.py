@@ -26,7 +26,9 @@ class CommittedTable:
         return self._marker().exists()
 
     def commit(self, rows: DataFrame, **facts) -> None:
-        """Write ``rows`` over whatever an earlier attempt left, then the marker."""
+        """Write ``rows`` over what an unfinished attempt left, then the marker. A complete table stays."""
+        if self.is_committed():
+            raise FileExistsError(f"there is a complete table at {self.path} already")
         rows.write.parquet(self.path, mode="overwrite")
         self._marker().publish_text(json.dumps({"schema": rows.schema.jsonValue(), "facts": facts}))
 

@@ -103,7 +103,9 @@ def arrow_filesystem(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return filesystem, prefix.rstrip("/") + path
 
 
-def _open_folders(root: str, names: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folders(
+    root: str, names: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace each folder by those of its entries whose name matches. Files pass through."""
     filesystem, base = arrow_filesystem(root)
 

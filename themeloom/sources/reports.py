@@ -29,6 +29,9 @@ REPORT_SCHEMA = "topic int, termWordsStr string, termWeightsStr string"
 PART_NAMES = "part-*.csv"
 SUCCESS_MARKER = "_SUCCESS"
 
+RECORD_SCHEMA = f"folder string, file_name string, {REPORT_SCHEMA}"
+BAD_RECORD_SCHEMA = "folder string, file_name string, line_number int, status string, line string"
+
 HEADER = "header"
 GOOD = "good"
 
@@ -90,9 +93,10 @@ def parse_report_parts(parts: DataFrame) -> DataFrame:
     names = F.when(is_well_quoted(header), split_fields(header))
     headed = split.withColumns({"header": header, "columns": names})
     headed = headed.withColumn("columns", distinct_names(F.col("columns")))
-    lines = headed.select("folder", "file_name", "header", "columns", F.posexplode_outer("lines").alias("index", "line"))
+    lines = headed.select("*", F.posexplode_outer("lines").alias("index", "line")).drop("lines")
+    lines = lines.where((F.col("index") == 0) | (F.col("line") != ""))
 
-    parsed = lines.where((F.col("index") == 0) | (F.col("line") != "")).withColumn("fields", split_fields(F.col("line")))
+    parsed = lines.withColumn("fields", split_fields(F.col("line")))
     parsed = parsed.withColumn("topic", strict_int(field_named("topic", F.col("columns"), F.col("fields"))))
     status = (
         F.when(F.col("index") == 0, HEADER)
@@ -106,14 +110,13 @@ def parse_report_parts(parts: DataFrame) -> DataFrame:
 
 def good_records(lines: DataFrame) -> DataFrame:
     """``folder, file_name`` and the report's columns, found by name. Absent and empty values are null."""
-    values = [field_named(name, F.col("columns"), F.col("fields")).alias(name) for name in REPORT_COLUMNS[1:]]
-    return lines.where(F.col("status") == GOOD).select("folder", "file_name", "topic", *values)
+    values = {name: field_named(name, F.col("columns"), F.col("fields")) for name in REPORT_COLUMNS[1:]}
+    return lines.where(F.col("status") == GOOD).withColumns(values).to(StructType.fromDDL(RECORD_SCHEMA))
 
 
 def bad_records(lines: DataFrame) -> DataFrame:
     """``folder, file_name, line_number, status, line`` of the lines that are no valid record."""
-    bad = lines.where(~F.col("status").isin(HEADER, GOOD))
-    return bad.select("folder", "file_name", "line_number", "status", "line")
+    return lines.where(~F.col("status").isin(HEADER, GOOD)).to(StructType.fromDDL(BAD_RECORD_SCHEMA))
 
 
 def _origin() -> list[Column]:

@@ -34,6 +34,11 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, _scope_folder.get() or _application_folder(spark), label)
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in a new `scratch_folder` at which nothing exists yet."""
+    return f"{scratch_folder(spark, label)}/output"
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)

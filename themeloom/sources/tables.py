@@ -1,5 +1,7 @@
 """The Parquet tables of a book library, with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,23 +30,30 @@ CORPUS_SCHEMA = "doc_id string, lang string, text string"
 _ROW_GROUP_BYTES = 128 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
     Tokenizing costs far more than scanning, so a table with fewer row groups than there are cores is
-    hash-partitioned by the column ``spread_by``. A larger one is never shuffled.
+    hash-partitioned by the columns ``spread_by``. A larger one is never shuffled.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(escape_glob(path))
     cores = spark.sparkContext.defaultParallelism
     if spread_by and Location(spark, path).total_bytes() < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores, spread_by)
+        return table.repartition(cores, *spread_by)
     return table
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, replacing an earlier one, and return that table."""
-    rows.write.parquet(path, mode="overwrite")
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows whose cost lies in the work on them, which Spark would coalesce by their bytes."""
+    spark = rows.sparkSession
+    n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_partitions, *keys)
+
+
+def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write ``rows`` as a Parquet table and return that. An existing ``path`` is an error unless ``replace``."""
+    rows.write.parquet(path, mode="overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -35,7 +35,7 @@ def stream_text_tree(
 
 
 def import_text_tree(spark: SparkSession, root: str, target: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Pack a tree's many small files into a Parquet corpus at ``target``, replacing it, and return that."""
+    """Pack a tree's many small files into a new Parquet corpus at ``target`` and return that."""
     corpus = read_text_tree(spark, root, pattern).to(StructType.fromDDL(CORPUS_SCHEMA))
     return write_table(corpus.hint("rebalance", "doc_id"), target)
 

@@ -8,7 +8,7 @@ from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import preprocess, term_counts
 from themeloom.operators.weights import score_documents
 from themeloom.sources.committed import VersionedTable
-from themeloom.sources.reports import REPORT_SCHEMA, bad_records, good_records, stream_report_lines
+from themeloom.sources.reports import BAD_RECORD_SCHEMA, RECORD_SCHEMA, bad_records, good_records, stream_report_lines
 from themeloom.sources.text_tree import DEFAULT_PATTERN, stream_text_tree
 from themeloom.streaming.feeds import first_deliveries, start_batches
 
@@ -74,7 +74,7 @@ class ReportCollector:
         self._records.commit_once(batch_number, good_records(lines))
 
     def records(self) -> DataFrame:
-        return self._records.read_all(f"folder string, file_name string, {REPORT_SCHEMA}")
+        return self._records.read_all(RECORD_SCHEMA)
 
     def bad_records(self) -> DataFrame:
-        return self._bad_records.read_all("folder string, file_name string, line_number int, status string, line string")
+        return self._bad_records.read_all(BAD_RECORD_SCHEMA)
