@@ -21,7 +21,7 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("budget", [0, 1000, 10**6])
+@pytest.mark.parametrize("budget", [0, 1000, 10_000, 10**6])
 def test_lookup_join_equals_a_plain_join(skewed, settings, how, budget):
     rows, dictionary = skewed
     with settings({BROADCAST_BYTES_SETTING: budget}):
@@ -34,10 +34,22 @@ def test_only_a_dictionary_within_the_budget_is_broadcast_whole(skewed, settings
         assert "SortMergeJoin" in plan_of(lookup_join(*skewed, ["key"]))
 
 
+def test_a_small_batch_does_not_shuffle_a_large_dictionary(skewed, settings):
+    rows, dictionary = skewed
+    with settings({BROADCAST_BYTES_SETTING: 1000}):
+        assert "SortMergeJoin" not in plan_of(lookup_join(rows.where("id > 890"), dictionary, ["key"]))
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(frame(spark, [(1,)], "id int"), spark.range(3), ["id"])
+
+
 @pytest.mark.parametrize("budget", [500, 5_000, 50_000])
 def test_hot_keys_fit_the_budget_and_leave_no_heavy_key(spark, budget):
     demand = [(key, 10**9 // key, 40 + key % 30) for key in range(1, 3000)]
-    chosen = {row[0] for row in hot_keys(frame(spark, demand, "key long, hits long, size long"), budget).collect()}
+    hot = hot_keys(frame(spark, demand, "key_hash long, hits long, size long"), budget)
+    chosen = {row.key_hash for row in hot.collect()}
     total = sum(hits for _, hits, _ in demand)
     assert 0 < sum(size for key, _, size in demand if key in chosen) <= budget
     assert max(hits for key, hits, _ in demand if key not in chosen) / total < 70 / budget

@@ -72,7 +72,7 @@ def test_refreshed_weights_equal_a_fresh_run_despite_stops_and_repeats(spark, st
     changes = random_changes(2)
     halves = (frame(spark, half, CHANGES_SCHEMA) for half in (changes[:12], changes[12:]))
     first, second = (half.withColumn("lang", F.lit("English")) for half in halves)
-    store = WeightStore(spark, str(tmp_path), stop_lists).create(corpus_of(spark, BOOKS))
+    store = WeightStore(spark, str(tmp_path), stop_lists, compact_after=2).create(corpus_of(spark, BOOKS))
 
     def weights():
         return store.tf_idf().select("doc_id", "term", "tf", "df", "tfidf")

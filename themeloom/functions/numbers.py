@@ -29,7 +29,7 @@ def best_position(scores: Column, decimals: int | None = None) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
-def weighted_sum(vector: Column, weight: Column, length: int) -> Column:
+def vector_sum(vector: Column, length: int, weight: Column | float = 1.0) -> Column:
     """Aggregate ``weight * vector`` element by element, as plain sums that combine before a shuffle."""
     return F.array(*[F.sum(vector[position] * weight) for position in range(length)])
 

@@ -106,9 +106,14 @@ def _ordered(rows: pa.Table, column: str) -> pa.Table:
 
 
 def _keys_and_sums(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, sums = (b"".join(part.as_buffer() for part in rows[column]) for column in ("keys", "sums"))
-    keys = np.frombuffer(keys, np.int64)
-    return keys, np.frombuffer(sums, rows["dtype"][0].as_py()).reshape(len(keys), -1)
+    keys = np.frombuffer(_joined(rows["keys"]), np.int64)
+    return keys, np.frombuffer(_joined(rows["sums"]), rows["dtype"][0].as_py()).reshape(len(keys), -1)
+
+
+def _joined(column: pa.ChunkedArray) -> pa.Buffer:
+    """The bytes of all values of a binary column, one after another."""
+    parts = pa.ListArray.from_arrays([0, len(column)], column.combine_chunks())
+    return pc.binary_join(parts, pa.scalar(b"", column.type))[0].as_buffer()
 
 
 def _slices(values: np.ndarray, cuts: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import COSINE_DECIMALS, best_position, weighted_sum
+from themeloom.functions.numbers import COSINE_DECIMALS, best_position, vector_sum
 from themeloom.models.topic_model import TopicModel
 from themeloom.operators.lookup import lookup_join
 
@@ -62,7 +62,7 @@ def match_descriptions(descriptions: DataFrame, model: TopicModel, keys: Sequenc
     entries = slots.groupBy(*keys, "term_index").agg(F.sum("term_weights").alias("weight"))
     joined = lookup_join(entries, model.terms.select("term_index", directions), ["term_index"], "left")
     products = joined.groupBy(*keys).agg(
-        weighted_sum(F.col("directions"), F.col("weight"), model.n_topics).alias("products"),
+        vector_sum(F.col("directions"), model.n_topics, F.col("weight")).alias("products"),
         F.sqrt(F.sum(F.when(F.isnotnull("directions"), F.col("weight") ** 2))).alias("norm"),
     )
     cosines = F.when(F.col("norm") > 0, F.transform("products", lambda product: product / F.col("norm")))

@@ -29,45 +29,57 @@ def lookup_join(
     """Equi-join ``rows`` to ``dictionary``, keeping broadcasts bounded and hot keys out of the shuffle.
 
     The dictionary is measured first, so it should be cheap to scan. If it fits the byte budget in
-    ``spark.themeloom.broadcastBytes`` it is broadcast. Otherwise only the entries of its hot keys are,
-    and just the rows with rare keys are shuffled.
+    ``spark.themeloom.broadcastBytes`` it is broadcast, and so is the part that a small batch of rows needs.
+    Otherwise only the entries of the hot keys are, and just the rows with rare keys are shuffled.
 
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param hits: a dictionary column that counts the rows with its key, such as ``df``. It saves the
         pass that would count them, and requires one dictionary row for each key of ``rows``.
     """
     keys = list(keys)
+    if any(dict(rows.dtypes)[name] != dict(dictionary.dtypes)[name] for name in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides, because they are hashed")
     budget = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    entry_bytes = _row_bytes(dictionary)
-    if (dictionary.agg(F.sum(entry_bytes)).first()[0] or 0) <= budget:
+    if _fits(dictionary, budget):
         return rows.join(F.broadcast(dictionary), keys, how)
 
-    key_hash = F.xxhash64(*keys)
+    key = F.xxhash64(*keys).alias("key_hash")
     if hits:
-        demand = dictionary.select(key_hash.alias("key"), F.col(hits).alias("hits"), entry_bytes.alias("size"))
+        demand = dictionary.select(key, F.col(hits).alias("hits"), _row_bytes(dictionary).alias("size"))
     else:
-        wanted = rows.groupBy(key_hash.alias("key")).agg(F.count("*").alias("hits"))
-        sizes = dictionary.groupBy(key_hash.alias("key")).agg(F.sum(entry_bytes).alias("size"))
-        demand = materialize(wanted.join(sizes, "key", "left"), "key-demand")
-    hot = F.broadcast(hot_keys(demand, budget))
-
-    def part(table: DataFrame, side: str) -> DataFrame:
-        return table.join(hot, key_hash == F.col("hot_key"), side)
-
-    common = part(rows, "left_semi").join(F.broadcast(part(dictionary, "left_semi")), keys, how)
-    rare = part(rows, "left_anti").join(dictionary.hint("merge"), keys, how)
+        wanted = materialize(rows.groupBy(key).agg(F.count("*").alias("hits")), "wanted-keys")
+        if _fits(wanted, budget):
+            dictionary = materialize(_by_key_hash(dictionary, keys, wanted, "left_semi"), "wanted-entries")
+            if _fits(dictionary, budget):
+                return rows.join(F.broadcast(dictionary), keys, how)
+        sizes = dictionary.groupBy(key).agg(F.sum(_row_bytes(dictionary)).alias("size"))
+        demand = materialize(wanted.join(sizes, "key_hash", "left"), "key-demand")
+
+    hot = hot_keys(demand, budget)
+    hot_entries = F.broadcast(_by_key_hash(dictionary, keys, hot, "left_semi"))
+    common = _by_key_hash(rows, keys, hot, "left_semi").join(hot_entries, keys, how)
+    rare = _by_key_hash(rows, keys, hot, "left_anti").join(dictionary.hint("merge"), keys, how)
     return common.unionByName(rare)
 
 
 def hot_keys(demand: DataFrame, budget: int) -> DataFrame:
-    """Of ``key, hits, size`` rows, the keys whose share of all hits is at least their share of the budget.
+    """Of ``key_hash, hits, size`` rows, the keys whose share of all hits is at least their share of the budget.
 
     Shares of hits add up to one, so the chosen entries take at most ``budget`` bytes. Each other key has
     less than ``size / budget`` of the rows: under a millionth for a word at the default budget.
     """
     total_hits = demand.agg(F.sum("hits")).first()[0] or 1
     size = F.coalesce("size", F.lit(_ROW_OVERHEAD_BYTES))
-    return demand.where(F.col("hits") / total_hits * budget >= size).select(F.col("key").alias("hot_key"))
+    return demand.where(F.col("hits") / total_hits * budget >= size).select("key_hash")
+
+
+def _by_key_hash(table: DataFrame, keys: list[str], few_hashes: DataFrame, side: str) -> DataFrame:
+    """Split a table by the hash of its keys. Null keys have one too, and a collision only costs a little work."""
+    return table.join(F.broadcast(few_hashes), F.xxhash64(*keys) == F.col("key_hash"), side)
+
+
+def _fits(table: DataFrame, budget: int) -> bool:
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= budget
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -24,7 +24,7 @@ def vocabulary_size_estimates(documents: DataFrame, precision_bits: int = 15) ->
     ``n_terms`` is exact. ``n_distinct`` comes from HyperLogLog sketches, with a standard error of about
     ``1.04 / sqrt(2 ** precision_bits)``: 0.6% by default.
     """
-    occurrences = documents.select("lang", F.explode_outer("terms").alias("term"))
+    occurrences = term_occurrences(documents, keep_termless=True)
     lanes = occurrences.groupBy("lang", _merge_lane()).agg(
         F.count("term").alias("n_terms"), F.hll_sketch_agg("term", precision_bits).alias("sketch")
     )

@@ -27,11 +27,11 @@ def preprocess(corpus: DataFrame, stop_lists: StopLists, keep_punctuation: bool
     return stop_lists.remove_from(tokenize(corpus, keep_punctuation))
 
 
-def term_occurrences(documents: DataFrame) -> DataFrame:
-    """Replace ``terms`` by one ``term`` row per occurrence."""
+def term_occurrences(documents: DataFrame, keep_termless: bool = False) -> DataFrame:
+    """Replace ``terms`` by one ``term`` row per occurrence. A termless document gives none, or a null one."""
     # For a plain explode Catalyst infers a size filter, which would tokenize every text again.
     occurrences = documents.withColumn("term", F.explode_outer("terms")).drop("terms")
-    return occurrences.where(F.col("term").isNotNull())
+    return occurrences if keep_termless else occurrences.where(F.col("term").isNotNull())
 
 
 def distinct_terms(documents: DataFrame) -> DataFrame:
@@ -59,12 +59,11 @@ def term_bags(documents: DataFrame) -> DataFrame:
     )
 
 
-def unpack_bags(bags: DataFrame, keep_termless: bool = False) -> DataFrame:
-    """Replace ``bag`` by ``term, tf`` rows. A termless document gives no row, or one of nulls."""
-    counts = bags.select("*", F.inline_outer("bag")).drop("bag")
-    return counts if keep_termless else counts.where(F.col("term").isNotNull())
+def unpack_bags(bags: DataFrame) -> DataFrame:
+    """Replace ``bag`` by ``term, tf`` rows."""
+    return bags.select("*", F.inline_outer("bag")).drop("bag").where(F.col("term").isNotNull())
 
 
-def term_counts(documents: DataFrame, keep_termless: bool = False) -> DataFrame:
+def term_counts(documents: DataFrame) -> DataFrame:
     """Replace ``terms`` by one ``term, tf`` row per distinct term, ``tf`` being its raw count."""
-    return unpack_bags(term_bags(documents), keep_termless)
+    return unpack_bags(term_bags(documents))

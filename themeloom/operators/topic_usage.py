@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import LOG_DECIMALS, PROBABILITY_DECIMALS, best_position, comparable, weighted_sum
+from themeloom.functions.numbers import LOG_DECIMALS, PROBABILITY_DECIMALS, best_position, comparable, vector_sum
 from themeloom.models.topic_model import TopicModel
 from themeloom.operators.lookup import lookup_join
 from themeloom.operators.ranking import top_k
-from themeloom.operators.terms import term_counts, term_occurrences
+from themeloom.operators.terms import term_occurrences
 from themeloom.sources.scratch import ScratchTable
 
 NO_TOPIC = -1
@@ -65,7 +65,7 @@ def _sum_over_terms(documents: DataFrame, model: TopicModel, values: Column) ->
     """Replace ``terms`` by their number and the per-topic ``sums`` of ``values``, null if none is known."""
     others = [name for name in documents.columns if name != "terms"]
     dictionary = model.terms.select("term", values.alias("values"))
-    counts = lookup_join(term_counts(documents, keep_termless=True), dictionary, ["term"], "left")
-    return counts.groupBy(*others).agg(
-        F.sum("tf").alias("n_terms"), weighted_sum(F.col("values"), F.col("tf"), model.n_topics).alias("sums")
+    occurrences = lookup_join(term_occurrences(documents, keep_termless=True), dictionary, ["term"], "left")
+    return occurrences.groupBy(*others).agg(
+        F.count("term").alias("n_terms"), vector_sum(F.col("values"), model.n_topics).alias("sums")
     )

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import best_position, weighted_sum
+from themeloom.functions.numbers import best_position, vector_sum
 from themeloom.models.lda import Lda, LdaRun, score_vectors
 from themeloom.models.matrix import DocumentMatrix
 from themeloom.models.topic_model import TopicModel
@@ -68,7 +68,7 @@ def topics_per_language(documents: DataFrame, lda: Lda, n_terms: int = 10, min_d
 
     run = LdaRun(DocumentMatrix(vectors, lda.n_topics, languages.metrics["n_entries"] or 0), [lda])
     model = materialize(terms.join(run.term_weights(), "term_index"), "model")
-    totals = model.groupBy("lang").agg(weighted_sum(F.col("topic_weights"), F.lit(1), lda.n_topics).alias("totals"))
+    totals = model.groupBy("lang").agg(vector_sum(F.col("topic_weights"), lda.n_topics).alias("totals"))
     cells = model.select("lang", "term", "n_docs", F.posexplode("topic_weights").alias("topic", "raw_weight"))
     top = lookup_join(top_k(cells, ["lang", "topic"], [F.desc("raw_weight"), "term"], n_terms), totals, ["lang"])
     weight = F.col("raw_weight") / F.col("totals")[F.col("topic")]
@@ -89,7 +89,7 @@ def compare_topic_counts(
     scores = score_vectors(vectorize(held_out, features.vocabulary), models, sizes)
     totals = scores.agg(
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("test_weight"),
-        weighted_sum(F.col("log_likelihoods"), F.lit(1), len(sizes)).alias("log_likelihoods"),
+        vector_sum(F.col("log_likelihoods"), len(sizes)).alias("log_likelihoods"),
     )
     rows = totals.select("*", F.posexplode(F.lit(sizes)).alias("model", "n_topics"))
     return rows.select(

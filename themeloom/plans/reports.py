@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from themeloom.functions.csv_lines import field_named, join_fields
 from themeloom.functions.paths import matches_pattern
 from themeloom.operators.lookup import lookup_join
-from themeloom.sources.files import few_listing_tasks
+from themeloom.sources.files import many_small_files
 from themeloom.sources.filesystem import escape_glob
 from themeloom.sources.reports import (
     GOOD,
@@ -56,7 +56,7 @@ def merge_reports(spark: SparkSession, root: str, target: str, folders: str = "*
     - ``bad_records/``: the lines that are no valid record, with their file and what is wrong.
     - ``errors/``: the folders that have no parts. They do not keep the others from being merged.
     """
-    with scratch_scope(spark):
+    with scratch_scope(spark), many_small_files(spark):
         has_parts = F.count_if(matches_pattern("file_name", PART_NAMES)) > 0
         listing = list_result_files(spark, root, folders).groupBy("folder").agg(has_parts.alias("has_parts"))
         found = ScratchTable(listing, "result-folders", n_partless=F.count_if(~F.col("has_parts")))
@@ -76,7 +76,7 @@ def merge_reports(spark: SparkSession, root: str, target: str, folders: str = "*
 def read_merged_reports(spark: SparkSession, path: str) -> DataFrame:
     """``folder`` and the report's columns from all merged files below ``path``."""
     reader = spark.read.schema(f"{REPORT_SCHEMA}, folder string").options(header=True, escape='"', lineSep="\n")
-    with few_listing_tasks(spark):
+    with many_small_files(spark):
         return reader.csv(escape_glob(path)).select("folder", *REPORT_COLUMNS)
 
 
@@ -85,7 +85,7 @@ def load_reports(spark: SparkSession, root: str, target: str, folders: str = "*"
 
     Replaces ``records``, ``bad_records`` and ``rejected_parts``, those with another header, in ``target``.
     """
-    with scratch_scope(spark):
+    with scratch_scope(spark), many_small_files(spark):
         lines = materialize(read_report_lines(spark, root, folders), "report-lines")
         accepted = F.col("header") == ",".join(REPORT_COLUMNS)
         rejected = lines.where(~accepted & (F.col("status") == HEADER)).select("folder", "file_name", "header")

@@ -1,10 +1,11 @@
 """Keeping a stored corpus and its weights current while documents are added, edited and deleted.
 
-A merge writes only the changed documents, next to what is stored, so its cost follows the size of the
-change and a stop at any point leaves the previous state readable.
+A merge writes only what changed, next to what is stored. So a large corpus is not rewritten for a few
+edits, and a stop at any point leaves the previous state readable.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +14,21 @@ from themeloom.operators.changes import change_order, latest_changes, newest_per
 from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import preprocess, term_bags, unpack_bags
 from themeloom.operators.weights import weigh_counts, with_idf
-from themeloom.sources.committed import VersionedTable
-from themeloom.sources.scratch import ScratchTable, scratch_scope
+from themeloom.sources.committed import LayeredTable
+from themeloom.sources.scratch import ScratchTable, materialize, scratch_scope
+
+COMPACT_AFTER = 32
 
 
 class DocumentStore:
-    """Rows keyed by ``doc_id``: a base table and the numbered batches of changes merged since.
+    """Stored rows keyed by ``doc_id``, into which changes are merged.
 
     A deleted document stays as a marker, so a late, older put cannot revive it. Changes may therefore be
-    merged twice, or in any batches and order, with the same result. After ``compact_after`` batches a new
-    base is written; older bases and batches are then no longer read.
+    merged twice, or in any batches and order, with the same result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
-        self._bases = VersionedTable(spark, f"{path}/base")
-        self._batches = VersionedTable(spark, f"{path}/changes")
-        self._compact_after = compact_after
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
+        self._table = LayeredTable(spark, path, _replace_documents, compact_after)
 
     def create(self, documents: DataFrame) -> "DocumentStore":
         """Store the initial documents, unless the store exists already."""
@@ -37,34 +37,34 @@ class DocumentStore:
             "change_id": F.lit(None).cast("bigint"),
             "deleted": F.lit(False),
         }
-        self._bases.commit_once(0, documents.withColumns(untouched))
+        if not self._table.exists():
+            self._table[0].commit(documents.withColumns(untouched))
         return self
 
     def version(self) -> int:
         """The number of batches merged so far."""
-        return max(self._batches.versions(), default=0)
+        return self._table.version()
 
     def merge(self, changes: DataFrame) -> None:
         """Apply those of `latest_changes` that are newer than what is stored.
 
         A column that the changes lack keeps its stored value, even through a delete.
         """
-        version, columns = self.version(), self._bases.latest().schema().names
+        version = self.version()
+        columns = self._table[version].schema().names
         kept = [name for name in columns if name not in changes.columns]
         stored = self._rows_of(changes, version, kept).select("doc_id", change_order().alias("stored"), *kept)
         newer = changes.join(stored, "doc_id", "left").where(F.isnull("stored") | (change_order() > F.col("stored")))
-        self._batches[version + 1].commit(newer.select(*columns))
-        if version + 1 - self._bases.latest_version() >= self._compact_after:
-            self._bases[version + 1].commit(self._all_rows(version + 1))
+        self._table.append(version + 1, newer.select(*columns))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The surviving documents, now or as of a version. ``change_id`` is null for untouched ones."""
-        rows = self._all_rows(self.version() if version is None else version)
+        rows = self._table.read(self.version() if version is None else version)
         return rows.where(~F.col("deleted")).drop("changed_at", "deleted")
 
     def difference(self, version: int, columns: Sequence[str]) -> DataFrame:
         """``columns`` of the documents that a batch brought in (``sign`` 1) and took out (``sign`` -1)."""
-        batch = self._batches[version].read()
+        batch = self._table[version].read()
         replaced = self._rows_of(batch, version - 1, ["deleted", *columns])
         added, removed = (
             rows.where(~F.col("deleted")).select(F.lit(sign).alias("sign"), *columns)
@@ -72,21 +72,9 @@ class DocumentStore:
         )
         return added.unionByName(removed)
 
-    def _layers(self, version: int) -> tuple[DataFrame, DataFrame | None]:
-        start = max(base for base in self._bases.versions() if base <= version)
-        batches = self._batches.read(range(start + 1, version + 1)) if version > start else None
-        return self._bases[start].read(), batches
-
-    def _all_rows(self, version: int) -> DataFrame:
-        base, batches = self._layers(version)
-        if batches is None:
-            return base
-        return base.join(batches, "doc_id", "left_anti").unionByName(newest_per_document(batches))
-
     def _rows_of(self, wanted: DataFrame, version: int, columns: Sequence[str]) -> DataFrame:
-        base, batches = self._layers(version)
-        rows = base if batches is None else base.unionByName(batches)
-        rows = rows.select("doc_id", "changed_at", "change_id", *columns)
+        history = reduce(DataFrame.unionByName, self._table.layers(version))
+        rows = history.select("doc_id", "changed_at", "change_id", *columns)
         return newest_per_document(rows.join(wanted.select("doc_id"), "doc_id", "left_semi"))
 
 
@@ -96,16 +84,16 @@ class WeightStore:
     The weights themselves are not stored, because one new document changes all of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stop_lists: StopLists):
+    def __init__(self, spark: SparkSession, path: str, stop_lists: StopLists, compact_after: int = COMPACT_AFTER):
         self._spark, self._stop_lists = spark, stop_lists
-        self._counts = DocumentStore(spark, f"{path}/term_counts")
-        self._frequencies = VersionedTable(spark, f"{path}/frequencies")
+        self._counts = DocumentStore(spark, f"{path}/term_counts", compact_after)
+        self._frequencies = LayeredTable(spark, f"{path}/frequencies", _adjust_frequencies, compact_after)
 
     def create(self, corpus: DataFrame) -> "WeightStore":
         """Count the initial corpus, unless the store exists already."""
         self._counts.create(self._count_terms(corpus.select("doc_id", "lang", "text")))
-        if not self._frequencies.versions():
-            bags = self._counts.read()
+        if not self._frequencies.exists():
+            bags = self._counts.read(0)
             frequencies = unpack_bags(bags).groupBy("term").agg(F.count("*").alias("df"))
             self._frequencies[0].commit(frequencies, n_docs=bags.count())
         return self
@@ -113,31 +101,41 @@ class WeightStore:
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of raw changes. This also finishes what an interrupted call left undone."""
         self._counts.merge(self._count_terms(latest_changes(changes)))
-        for version in range(self._frequencies.latest_version() + 1, self._counts.version() + 1):
+        for version in range(self._frequencies.version() + 1, self._counts.version() + 1):
             with scratch_scope(self._spark):
-                self._advance_frequencies(version)
+                self._update_frequencies(version)
 
     def idf(self) -> DataFrame:
         """``term, df, n_docs, idf`` of the surviving documents."""
-        table = self._frequencies.latest()
-        n_docs = table.facts()["n_docs"]
-        return with_idf(table.read().withColumn("n_docs", F.lit(n_docs).cast("bigint")), n_docs)
+        version = self._frequencies.version()
+        n_docs = self._n_docs(version)
+        return with_idf(self._frequencies.read(version).withColumn("n_docs", F.lit(n_docs).cast("bigint")), n_docs)
 
     def tf_idf(self) -> DataFrame:
         """``doc_id, term, tf, df, tfidf``, equal to a fresh run on the changed corpus."""
-        version = self._frequencies.latest_version()
-        table = self._frequencies[version]
+        version = self._frequencies.version()
         counts = unpack_bags(self._counts.read(version).select("doc_id", "bag"))
-        return weigh_counts(counts, table.read(), table.facts()["n_docs"])
+        return weigh_counts(counts, materialize(self._frequencies.read(version), "frequencies"), self._n_docs(version))
+
+    def _n_docs(self, version: int) -> int:
+        return self._frequencies[version].facts()["n_docs"]
 
     def _count_terms(self, corpus: DataFrame) -> DataFrame:
         return term_bags(preprocess(corpus, self._stop_lists)).drop("lang")
 
-    def _advance_frequencies(self, version: int) -> None:
-        previous = self._frequencies[version - 1]
+    def _update_frequencies(self, version: int) -> None:
         difference = self._counts.difference(version, ["bag"]).select("sign", F.col("bag.term").alias("terms"))
         signed = ScratchTable(difference, "difference", growth=F.sum("sign"))
-        steps = signed.rows.select(F.explode("terms").alias("term"), F.col("sign").alias("df"))
-        frequencies = previous.read().unionByName(steps).groupBy("term").agg(F.sum("df").alias("df"))
-        n_docs = previous.facts()["n_docs"] + (signed.metrics["growth"] or 0)
-        self._frequencies[version].commit(frequencies.where(F.col("df") > 0), n_docs=n_docs)
+        steps = signed.rows.select(F.explode("terms").alias("term"), "sign")
+        adjustments = steps.groupBy("term").agg(F.sum("sign").alias("df")).where(F.col("df") != 0)
+        n_docs = self._n_docs(version - 1) + (signed.metrics["growth"] or 0)
+        self._frequencies.append(version, adjustments, n_docs=n_docs)
+
+
+def _replace_documents(base: DataFrame, batches: DataFrame) -> DataFrame:
+    return base.join(batches, "doc_id", "left_anti").unionByName(newest_per_document(batches))
+
+
+def _adjust_frequencies(base: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Add up the adjustments, removing the terms that no document holds any more."""
+    return base.unionByName(adjustments).groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") > 0)

@@ -21,7 +21,6 @@ from themeloom.sources.filesystem import Location, escape_glob
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64())])
 _LISTING_BATCH_ROWS = 10_000
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FAN_OUT_LEVELS = 3
 
 # A stream skips files that are older than its newest by more than this. No file is too old for us.
@@ -29,24 +28,32 @@ ANY_FILE_AGE = "365000d"
 
 
 @contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Meanwhile, have Spark list paths in one task per core instead of one task per path.
-
-    A session that sets the number itself is left alone.
-    """
-    if spark.conf.get(_LISTING_TASKS_SETTING, None):
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Tune the session meanwhile for scans of many small files. What the session sets itself is left alone."""
+    changed = {key: value for key, value in _small_file_settings(spark).items() if spark.conf.get(key, None) is None}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def _small_file_settings(spark: SparkSession) -> dict:
+    return {
+        # One listing task per core instead of one per path.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # Up to a thousand files per task instead of 32.
+        "spark.sql.files.openCostInBytes": 128 << 10,
+        # Looking for a stream's log behind a wildcard finds nothing, but logs a stack trace.
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": True,
+    }
 
 
 def read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """``file_path, file_bytes`` of the matching files that are neither hidden nor empty."""
-    with few_listing_tasks(spark):
+    with many_small_files(spark):
         return _load(spark, spark.read, root, pattern)
 
 

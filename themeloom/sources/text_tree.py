@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from themeloom.functions.paths import is_hidden, language_of
 from themeloom.functions.text import decode_utf8
-from themeloom.sources.files import list_entries, read_files, stream_files
+from themeloom.sources.files import list_entries, many_small_files, read_files, stream_files
 from themeloom.sources.tables import CORPUS_SCHEMA, write_table
 
 DEFAULT_PATTERN = "texts/*/*.txt"
@@ -37,7 +37,8 @@ def stream_text_tree(
 def import_text_tree(spark: SparkSession, root: str, target: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Pack a tree's many small files into a new Parquet corpus at ``target`` and return that."""
     corpus = read_text_tree(spark, root, pattern).to(StructType.fromDDL(CORPUS_SCHEMA))
-    return write_table(corpus.hint("rebalance", "doc_id"), target)
+    with many_small_files(spark):
+        return write_table(corpus.hint("rebalance", "doc_id"), target)
 
 
 def _as_corpus(files: DataFrame) -> DataFrame:

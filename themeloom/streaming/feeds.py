@@ -3,6 +3,7 @@
 Every job keeps its stream checkpoint in ``<folder>/checkpoint`` next to its tables. After a stop Spark
 replays the last batch under the same number, and each job either skips a number that it has committed or
 merges in a way that a repeat does not change. So nothing is lost and nothing counts twice.
+Checkpoint and tables belong together: to start over, use a new folder.
 """
 
 from collections.abc import Callable
