@@ -112,3 +112,11 @@ def test_an_audit_covers_every_folder(spark, root):
         ("nothing at all", 0, 0, 0, False, [0, 1, 2, 3], []),
     ]
     assert_same_rows(audit_result_folders(spark, root, n_topics=4), expected)
+
+
+def test_control_characters_in_a_field_survive_a_merge(spark, tmp_path):
+    words = ["a\rb", "\r", "\x00", "a\u2028b\x85", "\ta "]
+    part = "\n".join([HEADER, *(f'{topic},"{word}","{word}"' for topic, word in enumerate(words))])
+    root = write_result_folders(tmp_path / "results", [("run", "part-0.csv", part)])
+    merged = merge_reports(spark, root, str(tmp_path / "target"))
+    assert_same_rows(merged.records, [("run", topic, word, word) for topic, word in enumerate(words)])

@@ -73,6 +73,10 @@ def test_first_documents(spark, n, expected):
     assert_same_rows(first_documents(books, n).select("doc_id"), [(doc,) for doc in expected])
 
 
+def test_a_subset_is_a_filter_in_the_scan(spark, small_dir):
+    assert "LessThanOrEqual(file_path" in plan_of(corpus.corpus_subset(spark, small_dir))
+
+
 def test_counting_terms_needs_no_shuffle_and_reads_only_its_columns(spark, small_dir, stop_lists):
     books = corpus_by_path(read_table(spark, small_dir, "books"))
     plan = plan_of(term_counts(preprocess(books, stop_lists)).select("doc_id", "term", "tf"))

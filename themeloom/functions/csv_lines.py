@@ -28,16 +28,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
 
 
-def join_fields(fields: Column) -> Column:
-    """One RFC 4180 line, as spreadsheets read it: quotes are doubled and null is an empty field."""
-    return F.array_join(F.transform(fields, _quote), ",", null_replacement="")
-
-
-def _quote(field: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.rlike(r'[",\x00-\x20]'), quoted).otherwise(field)
-
-
 def field_named(name: Column | str, columns: Column, fields: Column) -> Column:
     """The field under the header ``name``, or null if it is empty or the header lacks that name."""
     position = F.array_position(columns, F.lit(name)).cast("int") - 1

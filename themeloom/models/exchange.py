@@ -43,7 +43,11 @@ def unpack_block(row: pa.Table) -> Block:
 
 
 def send(number: int, keys: np.ndarray, partial: np.ndarray, state: np.ndarray | None, n_shards: int) -> pa.Table:
-    """One row per shard with a block's partial sums. The first also carries its state there and back."""
+    """One row per shard with a block's partial sums.
+
+    One of them also carries the block's state there and back. Which one varies by block, so that the
+    states of all documents do not meet in one shard.
+    """
     shards, starts = np.unique(keys % n_shards, return_index=True)
     return pa.table(
         {
@@ -52,7 +56,7 @@ def send(number: int, keys: np.ndarray, partial: np.ndarray, state: np.ndarray |
             "keys": _slices(keys, starts[1:]),
             "sums": _slices(partial, starts[1:]),
             "dtype": pa.repeat(partial.dtype.char, len(shards)),
-            "state": _first_only(pickle.dumps(state), len(shards), pa.binary()),
+            "state": _only_at(number % len(shards), len(shards), pickle.dumps(state), pa.binary()),
             "summary": pa.nulls(len(shards), pa.list_(pa.float64())),
         }
     )
@@ -68,7 +72,7 @@ def reply(rows: pa.Table, summarize: Callable | None) -> pa.Table:
     summary = summarize(distinct, sums).ravel() if summarize else None
     replaced = {
         "sums": _slices(sums.take(positions, axis=0), cuts),
-        "summary": _first_only(summary, len(rows), pa.list_(pa.float64())),
+        "summary": _only_at(0, len(rows), summary, pa.list_(pa.float64())),
     }
     return pa.table({name: rows[name] for name in rows.column_names} | replaced)
 
@@ -83,7 +87,7 @@ def receive(block: Block, rows: pa.Table | None) -> tuple[np.ndarray | None, np.
         matrix[block.rows_of(rows["term_index"].to_numpy())] = values
         return matrix, None
     rows = _ordered(rows, "shard")
-    return _keys_and_sums(rows)[1], pickle.loads(rows["state"][0].as_buffer())
+    return _keys_and_sums(rows)[1], pickle.loads(rows["state"].drop_null()[0].as_buffer())
 
 
 def shard_terms(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -123,5 +127,5 @@ def _slices(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) + 1, buffers)
 
 
-def _first_only(value, n_rows: int, kind: pa.DataType) -> pa.Array:
-    return pa.array([value] + [None] * (n_rows - 1), kind)
+def _only_at(row: int, n_rows: int, value, kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays([pa.nulls(row, kind), pa.array([value], kind), pa.nulls(n_rows - row - 1, kind)])

@@ -86,6 +86,7 @@ class DocumentMatrix:
         table = ScratchTable(
             groups.applyInArrow(lambda rows: pack_block(rows, n_blocks), f"{schema}, n_entries long, weight double"),
             "blocks",
+            large_rows=True,
             n_docs=F.sum(F.size("doc_ids")),
             mean_weight=F.try_divide(F.sum("weight"), F.sum("n_entries")),
         )
@@ -110,7 +111,7 @@ class DocumentMatrix:
             is_last = number == len(steps)
             sums = TermSums(self._iteration(step, sums, summarize if is_last else None))
             if is_last or number % _ITERATIONS_PER_WRITE == 0:
-                superseded, written = written, ScratchTable(sums.rows, "term-sums")
+                superseded, written = written, ScratchTable(sums.rows, "term-sums", large_rows=True)
                 sums = TermSums(written.rows, written)
                 if superseded:
                     superseded.discard()

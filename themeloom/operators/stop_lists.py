@@ -3,6 +3,7 @@
 from collections import defaultdict
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,12 @@ class StopLists:
     def builtin(cls, spark: SparkSession) -> "StopLists":
         """Spark's own lists for `DEFAULT_LANGUAGES`, under both the folder name and the ISO code."""
         rows = [
-            (lang, word)
+            {"lang": lang, "word": word}
             for name, code in DEFAULT_LANGUAGES.items()
             for word in StopWordsRemover.loadDefaultStopWords(name.lower())
             for lang in (name, code)
         ]
-        return cls(spark.createDataFrame(rows, "lang string, word string"))
+        return cls(spark.createDataFrame(pa.Table.from_pylist(rows)))
 
     @property
     def entries(self) -> DataFrame:

@@ -8,10 +8,16 @@ from themeloom.operators.stop_lists import StopLists
 
 
 def first_documents(corpus: DataFrame, n: int | None) -> DataFrame:
-    """The ``n`` documents with the smallest ids, for trial runs. Zero or ``None`` means all."""
+    """The ``n`` documents with the smallest ids, for trial runs. Zero or ``None`` means all.
+
+    Only the ids are ranked. The result is a filter, with which a scan can skip most of the texts.
+    """
     if n is not None and n < 0:
         raise ValueError(f"the number of documents cannot be negative, got {n}")
-    return corpus.orderBy("doc_id").limit(n) if n else corpus
+    if not n:
+        return corpus
+    last_id = corpus.select("doc_id").orderBy("doc_id").limit(n).agg(F.max("doc_id")).first()[0]
+    return corpus.where(F.col("doc_id") <= last_id)
 
 
 def tokenize(corpus: DataFrame, keep_punctuation: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.csv_lines import field_named, join_fields
+from themeloom.functions.csv_lines import field_named
 from themeloom.functions.paths import matches_pattern
 from themeloom.operators.lookup import lookup_join
 from themeloom.sources.files import many_small_files
@@ -17,6 +17,7 @@ from themeloom.sources.reports import (
     PART_NAMES,
     REPORT_COLUMNS,
     REPORT_SCHEMA,
+    VERBATIM_FIELDS,
     bad_records,
     good_records,
     list_result_files,
@@ -64,7 +65,7 @@ def merge_reports(spark: SparkSession, root: str, target: str, folders: str = "*
             log.error("%d result folders have no part files; see %s/errors", found.metrics["n_partless"], target)
 
         lines = materialize(read_report_lines(spark, root, folders), "report-lines")
-        _write_one_file_per_folder(_merged_lines(found.rows.where("has_parts"), lines), f"{target}/merged")
+        _write_merged_files(found.rows.where("has_parts"), lines, f"{target}/merged")
         partless = found.rows.where(~F.col("has_parts")).select("folder", F.lit("no part files").alias("error"))
         return MergedReports(
             records=read_merged_reports(spark, f"{target}/merged"),
@@ -96,26 +97,28 @@ def load_reports(spark: SparkSession, root: str, target: str, folders: str = "*"
         )
 
 
-def _merged_lines(folders: DataFrame, lines: DataFrame) -> DataFrame:
-    """``folder, topic, line``: each folder's header, with a null topic, and its records in that layout."""
+def _layouts(folders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``folder, layout``: the report's columns, then all others that any part of the folder has."""
     names = lines.where(F.col("status") == HEADER).select("folder", F.explode("columns").alias("name"))
     extras = names.where(~F.col("name").isin(*REPORT_COLUMNS))
-    extra_columns = F.sort_array(F.collect_set("name"))
-    layouts = (
-        folders.unionByName(extras, allowMissingColumns=True)
-        .groupBy("folder")
-        .agg(F.concat(F.lit(list(REPORT_COLUMNS)), extra_columns).alias("layout"))
-    )
-    headers = layouts.select("folder", join_fields(F.col("layout")).alias("line"))
-    values = F.transform("layout", lambda name: field_named(name, F.col("columns"), F.col("fields")))
-    records = lookup_join(lines.where(F.col("status") == GOOD), layouts, ["folder"])
-    records = records.select("folder", "topic", join_fields(values).alias("line"))
-    return records.unionByName(headers, allowMissingColumns=True)
+    layout = F.concat(F.lit(list(REPORT_COLUMNS)), F.sort_array(F.collect_set("name")))
+    return folders.unionByName(extras, allowMissingColumns=True).groupBy("folder").agg(layout.alias("layout"))
+
 
+def _write_merged_files(folders: DataFrame, lines: DataFrame, path: str) -> None:
+    """One file needs one writer, so a folder's records stream through a single task's spilling sort.
 
-def _write_one_file_per_folder(lines: DataFrame, path: str) -> None:
-    """One file needs one writer: a folder's lines stream through a single task's spilling sort."""
-    ordered = spread(lines, "folder").sortWithinPartitions("folder", "topic", "line").select("folder", "line")
-    # Headers differ by folder, so lines come formatted. None holds a line feed, and with that as the
-    # separator the CSV writer passes them through unquoted.
-    ordered.write.partitionBy("folder").csv(path, mode="overwrite", sep="\n", escapeQuotes=False)
+    Column names differ by folder, so each header is written as a row that sorts first. One write then
+    serves all folders with the same number of columns.
+    """
+    layouts = ScratchTable(_layouts(folders, lines), "layouts", widths=F.collect_set(F.size("layout")))
+    values = F.transform("layout", lambda name: field_named(name, F.col("columns"), F.col("fields")))
+    records = lookup_join(lines.where(F.col("status") == GOOD), layouts.rows, ["folder"])
+    headers = layouts.rows.withColumnRenamed("layout", "values")
+    rows = records.select("folder", "topic", values.alias("values")).unionByName(headers, allowMissingColumns=True)
+
+    for number, width in enumerate(layouts.metrics["widths"] or [len(REPORT_COLUMNS)]):
+        ordered = spread(rows.where(F.size("values") == width), "folder").sortWithinPartitions(*rows.columns)
+        cells = ordered.select("folder", *[F.col("values")[column] for column in range(width)])
+        writer = cells.write.partitionBy("folder").options(**VERBATIM_FIELDS, escape='"')
+        writer.csv(path, mode="append" if number else "overwrite")

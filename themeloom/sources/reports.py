@@ -32,6 +32,9 @@ SUCCESS_MARKER = "_SUCCESS"
 RECORD_SCHEMA = f"folder string, file_name string, {REPORT_SCHEMA}"
 BAD_RECORD_SCHEMA = "folder string, file_name string, line_number int, status string, line string"
 
+# Spark's CSV writer trims fields unless it is told not to.
+VERBATIM_FIELDS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 HEADER = "header"
 GOOD = "good"
 
@@ -51,9 +54,7 @@ def shape_report(descriptions: DataFrame, keys: Sequence[str] = ("topic",)) -> D
 
 def write_report(report: DataFrame, folder: str) -> None:
     """Replace ``folder`` by CSV parts with headers. Quotes inside a field are escaped by a backslash."""
-    report.write.csv(
-        folder, mode="overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    report.write.options(**VERBATIM_FIELDS).csv(folder, mode="overwrite", header=True)
 
 
 def read_report(spark: SparkSession, folder: str, schema: StructType | str = REPORT_SCHEMA) -> DataFrame:

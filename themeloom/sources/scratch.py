@@ -13,6 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from themeloom.sources.filesystem import OwnFolder, escape_glob
 
+# Parquet would buffer a hundred rows before it first checks the size of a row group.
+_LARGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -66,16 +73,17 @@ class ScratchTable:
 
     ``metrics`` are aggregates taken while writing, at no extra pass. They are exact, because Spark
     counts each partition of a job's last stage once however often its task is retried.
+    ``large_rows`` is for rows of many megabytes.
     """
 
-    def __init__(self, rows: DataFrame, label: str, **metrics: Column):
+    def __init__(self, rows: DataFrame, label: str, large_rows: bool = False, **metrics: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, label)
         self.path = f"{self._folder}/rows"
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
-        rows.write.parquet(self.path)
+        rows.write.options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(self.path)
         self.metrics = observation.get if metrics else {}
         self.rows = spark.read.schema(rows.schema).parquet(escape_glob(self.path))
 

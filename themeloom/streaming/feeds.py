@@ -6,8 +6,10 @@ merges in a way that a repeat does not change. So nothing is lost and nothing co
 Checkpoint and tables belong together: to start over, use a new folder.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +29,13 @@ def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_batch:
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each ``doc_id`` once. A repeat may come at any time, so there is no watermark; the state holds ids only."""
-    return feed.dropDuplicates(["doc_id"])
+    return feed.mapInArrow(_drop_nearby_repeats, feed.schema).dropDuplicates(["doc_id"])
+
+
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every row. This keeps a flood of copies from reaching one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["doc_id"]), batch["doc_id"]))
 
 
 def start_batches(
