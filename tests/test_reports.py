@@ -86,10 +86,11 @@ def test_a_second_merge_replaces_the_first(spark, root, tmp_path):
     assert again.bad_records.isEmpty() and again.errors.isEmpty()
 
 
-def test_merging_only_a_folder_without_parts(spark, root, tmp_path):
-    merged = merge_reports(spark, root, str(tmp_path / "target"), folders="no parts")
+@pytest.mark.parametrize("folder", ["no parts", "not there"])
+def test_having_nothing_to_merge_is_reported(spark, root, tmp_path, folder):
+    merged = merge_reports(spark, root, str(tmp_path / "target"), folders=folder)
     assert merged.records.collect() == []
-    assert_same_rows(merged.errors, [("no parts", "no part files")])
+    assert_same_rows(merged.errors, [(folder, "no part files")])
 
 
 def test_a_strict_load_rejects_other_headers(spark, root, tmp_path):

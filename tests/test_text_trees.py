@@ -38,6 +38,9 @@ def test_other_patterns_and_leaving_out_empty_files(spark, root):
 
     assert paths("texts/**/*.txt", include_empty=False) == {path for path, text in TEXTS.items() if text}
     assert paths("*/English/no?e.txt") == {"notes/English/note.txt"}
+    assert paths("poems/*/*.txt") == set()
+    with pytest.raises(FileNotFoundError):
+        read_text_tree(spark, f"{root}/not there")
 
 
 def test_auditing_a_tree_agrees_with_auditing_its_table(spark, root, awkward_dir):

@@ -55,22 +55,26 @@ def merge_reports(spark: SparkSession, root: str, target: str, folders: str = "*
     - ``merged/folder=<name>/``: one file with one header and doubled quotes, sorted by topic. It has the
       report's columns and then every other column of any part. Repeated records stay.
     - ``bad_records/``: the lines that are no valid record, with their file and what is wrong.
-    - ``errors/``: the folders that have no parts. They do not keep the others from being merged.
+    - ``errors/``: the folders that have no parts, or the pattern if it matches none. The rest are merged.
     """
     with scratch_scope(spark), many_small_files(spark):
         has_parts = F.count_if(matches_pattern("file_name", PART_NAMES)) > 0
         listing = list_result_files(spark, root, folders).groupBy("folder").agg(has_parts.alias("has_parts"))
-        found = ScratchTable(listing, "result-folders", n_partless=F.count_if(~F.col("has_parts")))
-        if found.metrics["n_partless"]:
-            log.error("%d result folders have no part files; see %s/errors", found.metrics["n_partless"], target)
+        found = ScratchTable(listing, "result-folders", n_folders=F.count("*"), n_merged=F.count_if("has_parts"))
+        n_folders, n_merged = found.metrics["n_folders"], found.metrics["n_merged"]
+        partless = found.rows.where(~F.col("has_parts"))
+        if n_folders == 0:
+            partless = spark.range(1).select(F.lit(folders).alias("folder"))
+        if n_merged < max(n_folders, 1):
+            log.error("only %d of %d result folders have part files; see %s/errors", n_merged, n_folders, target)
 
         lines = materialize(read_report_lines(spark, root, folders), "report-lines")
         _write_merged_files(found.rows.where("has_parts"), lines, f"{target}/merged")
-        partless = found.rows.where(~F.col("has_parts")).select("folder", F.lit("no part files").alias("error"))
+        errors = partless.select("folder", F.lit("no part files").alias("error"))
         return MergedReports(
             records=read_merged_reports(spark, f"{target}/merged"),
             bad_records=write_table(bad_records(lines), f"{target}/bad_records", replace=True),
-            errors=write_table(partless, f"{target}/errors", replace=True),
+            errors=write_table(errors, f"{target}/errors", replace=True),
         )
 
 

@@ -12,11 +12,13 @@ from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.paths import is_hidden, matches_pattern, pattern_regex
 from themeloom.sources.filesystem import Location, escape_glob
+from themeloom.sources.tables import empty_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64())])
@@ -53,8 +55,15 @@ def _small_file_settings(spark: SparkSession) -> dict:
 
 def read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """``file_path, file_bytes`` of the matching files that are neither hidden nor empty."""
-    with many_small_files(spark):
-        return _load(spark, spark.read, root, pattern)
+    if not Location(spark, root).exists():
+        raise FileNotFoundError(f"there is no folder {root}")
+    try:
+        with many_small_files(spark):
+            return _load(spark, spark.read, root, pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_table(spark, "file_path string, file_bytes binary")
 
 
 def stream_files(spark: SparkSession, root: str, pattern: str, max_files_per_batch: int | None = None) -> DataFrame:
