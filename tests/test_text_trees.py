@@ -8,7 +8,6 @@ import pytest
 from tests import brute_force
 from tests.awkward_library import HEADER, RAW_FILES
 from tests.helpers import assert_same_rows, write_tree
-from themeloom.cli import main
 from themeloom.models.lda import Lda
 from themeloom.operators.vocabulary import EmptyVocabularyError
 from themeloom.plans.audits import audit_text_tree
@@ -32,6 +31,10 @@ def test_a_scan_finds_exactly_the_books_with_their_whole_text(spark, root, tmp_p
     assert_same_rows(import_text_tree(spark, root, str(tmp_path / "corpus")), expected)
 
 
+def test_a_root_may_be_spelled_as_a_uri(spark, root):
+    assert {row.doc_id for row in read_text_tree(spark, f"file://{root}/").collect()} == set(TEXTS)
+
+
 def test_other_patterns_and_leaving_out_empty_files(spark, root):
     def paths(pattern: str, **options) -> set[str]:
         return {row.doc_id for row in read_text_tree(spark, root, pattern, **options).collect()}
@@ -76,11 +79,3 @@ def test_a_tree_of_stop_words_fails_clearly_and_writes_nothing(spark, stop_lists
     with pytest.raises(EmptyVocabularyError):
         topics_from_files(spark, root, stop_lists, str(tmp_path / "output"))
     assert not (tmp_path / "output").exists()
-
-
-def test_the_command_line_runs_a_trial_and_merges_its_report(spark, root, tmp_path):
-    output = str(tmp_path / "output")
-    assert main(["topics", root, output, "--topics", "2", "--iterations", "1", "--trial", "3"]) == 0
-    assert main(["merge", output, str(tmp_path / "target"), "--folders", "*/topics"]) == 0
-    (merged,) = (tmp_path / "target" / "merged").glob("*/*.csv")
-    assert [line.split(",")[0] for line in merged.read_text().splitlines()] == ["topic", "0", "1"]

@@ -50,7 +50,7 @@ def test_unknown_terms_score_zero_and_leave_an_empty_vector(spark, features):
     new = documents_of(spark, {"z": ["zebra"], "termless": []})
     scores = score_documents(new, features.vocabulary.terms)
     assert_same_rows(scores.select("term", "known", "tfidf"), [("zebra", False, 0.0)])
-    assert_same_rows(vectorize(new, features.vocabulary), [("z", 10, [], [])])
+    assert_same_rows(vectorize(new, features.vocabulary, keep_empty=True), [("z", 10, [], [])])
 
 
 def test_a_term_in_every_document_stays_with_weight_zero(spark):

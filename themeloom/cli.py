@@ -1,15 +1,18 @@
-"""Command line for the batch jobs. Run it as ``python -m themeloom``, or hand it to ``spark-submit``."""
+"""Command line for the jobs. Run it as ``python -m themeloom``, or hand it to ``spark-submit``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.models.lda import Lda
 from themeloom.operators.stop_lists import StopLists
 from themeloom.plans import audits, features, reports, topics
+from themeloom.sources.files import many_small_files
 from themeloom.sources.tables import checked_corpus, write_table
 from themeloom.sources.text_tree import DEFAULT_PATTERN, read_text_tree
+from themeloom.streaming.intake import FileIntake, ReportCollector
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, results, _result_options)
     command("audit-texts", _audit_texts, tree, _tree_options, _stop_list_options)
     command("audit-reports", _audit_reports, results, _result_options)
+    command("watch-texts", _watch_texts, tree, _tree_options, _stop_list_options, _stream_options)
+    command("watch-reports", _watch_reports, results, _result_options, _stream_options)
+    command("analyse", _analyse, "folder that holds the book tables", _analysis_options)
     return parser
 
 
@@ -66,6 +72,22 @@ def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trial", type=int, metavar="N", help="use only the first N documents")
 
 
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--interval", help="keep looking this often, such as '1 minute'; else catch up and end")
+
+
+def _analysis_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("analysis", type=_analysis, help="a function of themeloom.queries, such as weighting.tf_idf")
+
+
+def _analysis(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"themeloom.queries.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no analysis {name}") from error
+
+
 def _stop_lists(spark: SparkSession, options: argparse.Namespace) -> StopLists:
     return StopLists(spark.read.parquet(options.stop_words)) if options.stop_words else StopLists.builtin(spark)
 
@@ -123,3 +145,22 @@ def _audit_texts(spark: SparkSession, options: argparse.Namespace) -> None:
 def _audit_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check result folders for lost parts, repeated topics and broken records."""
     write_table(audits.audit_result_folders(spark, options.source, options.folders), f"{options.output}/report_audit")
+
+
+def _watch_texts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the term counts of every new text file to a table."""
+    intake = FileIntake(spark, options.output, _stop_lists(spark, options))
+    with many_small_files(spark):
+        intake.start(options.source, options.pattern, options.interval).awaitTermination()
+
+
+def _watch_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the records of every new report part to a table."""
+    collector = ReportCollector(spark, options.output)
+    with many_small_files(spark):
+        collector.start(options.source, options.folders, options.interval).awaitTermination()
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made analysis and store its result as a Parquet table named after it."""
+    write_table(options.analysis(spark, options.source), f"{options.output}/{options.analysis.__name__}")

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.models.block import Block
 from themeloom.models.matrix import DocumentMatrix
 from themeloom.operators.lookup import lookup_join
-from themeloom.operators.vectors import vectorize
-from themeloom.operators.vocabulary import Vocabulary
+from themeloom.operators.terms import distinct_terms
+from themeloom.operators.vectors import assemble_vectors
+from themeloom.operators.vocabulary import Vocabulary, encode_terms
 from themeloom.sources.scratch import ScratchTable, materialize
 
 _PAIRS_PER_TASK = 2_000_000
@@ -27,7 +28,9 @@ def topic_coherence(
     Repeats, unknown indices and terms in no document are dropped; ``n_terms`` counts the rest. Coherence
     is the mean of ``ln((D(a, b) + 1) / D(a))`` over their pairs, ``a`` listed first, and null without pairs.
     """
-    vectors = ScratchTable(vectorize(documents, vocabulary), "vectors", n_entries=F.sum(F.size("indices")))
+    held = assemble_vectors(encode_terms(distinct_terms(documents), vocabulary.terms), weight=F.lit(1.0))
+    held = held.withColumn("vocabulary_size", F.lit(vocabulary.size))
+    vectors = ScratchTable(held, "vectors", n_entries=F.sum(F.size("indices")))
     postings = vectors.rows.select(F.explode("indices").alias("term_index"))
     frequencies = materialize(postings.groupBy("term_index").agg(F.count("*").alias("df")), "frequencies")
 
@@ -56,7 +59,7 @@ def _listed_pairs(topics: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     The rarer term is the pair's ``term_index``, so that the pair visits as few blocks as possible.
     """
 
-    def pair(first, second):
+    def pair(first: Column, second: Column) -> Column:
         ends = [F.struct(term["df"].alias("df"), term["term_index"].alias("index")) for term in (first, second)]
         return F.struct(
             F.least(*ends)["index"].alias("term_index"),
@@ -64,7 +67,7 @@ def _listed_pairs(topics: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
             first["df"].alias("first_df"),
         )
 
-    def pairs_led_by(first, place):
+    def pairs_led_by(first: Column, place: Column) -> Column:
         return F.transform(F.slice("terms", place + 2, n), lambda second: pair(first, second))
 
     pairs = F.flatten(F.transform("terms", pairs_led_by))

@@ -40,35 +40,37 @@ def assemble_vectors(entries: DataFrame, weight: Column, *keys: str) -> DataFram
     )
 
 
-def vectorize_counts(counts: DataFrame, vocabulary: Vocabulary, own_vocabulary: bool = False) -> DataFrame:
-    """One vector per document of ``counts``: ``tf * idf`` if the vocabulary has an ``idf``, else ``tf``.
+def vectorize(documents: DataFrame, vocabulary: Vocabulary, keep_empty: bool = False) -> DataFrame:
+    """Vectors of any documents in a given vocabulary: ``tf * idf`` if it has an ``idf``, else ``tf``.
 
-    Unknown terms are dropped, so a document with nothing else gets an empty vector.
-
-    :param own_vocabulary: the vocabulary was built from these very counts and not pruned.
+    Unknown terms are dropped. With ``keep_empty``, a document that has only such terms gets an empty
+    vector; a termless one never gets a row.
     """
-    how, hits = ("inner", "df") if own_vocabulary else ("left", None)
+    return _vectors(term_counts(documents), vocabulary, "left" if keep_empty else "inner", hits=None)
+
+
+def vectorize_own_counts(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like `vectorize` for the term counts that the vocabulary was built from, whose ``df`` it has."""
+    return _vectors(counts, vocabulary, "inner", hits="df")
+
+
+def _vectors(counts: DataFrame, vocabulary: Vocabulary, how: str, hits: str | None) -> DataFrame:
     entries = lookup_join(counts.select("doc_id", "term", "tf"), vocabulary.terms, ["term"], how, hits)
     factor = F.col("idf") if "idf" in vocabulary.terms.columns else F.lit(1.0)
     size = F.lit(vocabulary.size).cast("bigint").alias("vocabulary_size")
     return assemble_vectors(entries, F.col("tf") * factor).select("doc_id", size, "indices", "weights")
 
 
-def vectorize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Vectors of new documents in an existing vocabulary. A termless document gets no row."""
-    return vectorize_counts(term_counts(documents), vocabulary)
-
-
 def tf_idf_features(documents: DataFrame) -> Features:
     """TF-IDF vectors over all terms of the documents."""
     vocabulary = build_vocabulary(inverse_document_frequency(documents))
-    return Features(vectorize_counts(term_counts(documents), vocabulary, own_vocabulary=True), vocabulary)
+    return Features(vectorize_own_counts(term_counts(documents), vocabulary), vocabulary)
 
 
 def count_features(documents: DataFrame, min_df: int = 1) -> Features:
     """Raw count vectors over the terms held by at least ``min_df`` documents."""
     vocabulary = build_vocabulary(document_frequency(documents).where(F.col("df") >= min_df))
-    return Features(vectorize(documents, vocabulary), vocabulary)
+    return Features(vectorize_own_counts(term_counts(documents), vocabulary), vocabulary)
 
 
 def has_weight() -> Column:

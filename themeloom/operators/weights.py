@@ -14,6 +14,7 @@ from themeloom.functions.numbers import idf_of
 from themeloom.functions.text import hashed_feature
 from themeloom.operators.lookup import lookup_join
 from themeloom.operators.terms import distinct_terms, term_counts
+from themeloom.operators.vocabulary import encode_terms
 from themeloom.sources.scratch import materialize
 
 
@@ -44,6 +45,17 @@ def tf_idf(documents: DataFrame) -> DataFrame:
     return weigh_counts(term_counts(documents), frequencies, documents.count())
 
 
+def encoded_tf_idf(documents: DataFrame, numbered_terms: DataFrame) -> DataFrame:
+    """Like `tf_idf` with the ``term_index`` that ``numbered_terms`` gives in place of the term.
+
+    Other terms are dropped. That changes no remaining weight, so they go before anything is shuffled.
+    """
+    holders = encode_terms(distinct_terms(documents), numbered_terms).groupBy("term_index")
+    frequencies = numbered_terms.select("term", "term_index").join(holders.agg(F.count("*").alias("df")), "term_index")
+    weights = lookup_join(term_counts(documents), materialize(frequencies, "frequencies"), ["term"])
+    return weights.withColumn("tfidf", F.col("tf") * idf_of(F.col("df"), documents.count())).drop("term")
+
+
 def score_documents(documents: DataFrame, idf: DataFrame) -> DataFrame:
     """Weigh documents with another corpus's stored ``term, idf`` table.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import preprocess, term_bags, term_counts, unpack_bags
-from themeloom.operators.vectors import Features, vectorize_counts
+from themeloom.operators.vectors import Features, vectorize_own_counts
 from themeloom.operators.vocabulary import Vocabulary, build_vocabulary, number_unseen_terms
 from themeloom.operators.weights import document_frequency, weigh_counts, with_idf
 from themeloom.sources.committed import CommittedTable, VersionedTable
@@ -62,7 +62,7 @@ class FeatureTables:
     def features(self) -> Features:
         vocabulary = self.vocabulary()
         if self._is_due(self._vectors):
-            vectors = vectorize_counts(self.term_counts(), vocabulary, own_vocabulary=True)
+            vectors = vectorize_own_counts(self.term_counts(), vocabulary)
             self._vectors.commit(vectors, build=self._counts.facts()["build"])
         return Features(self._vectors.read(), vocabulary)
 

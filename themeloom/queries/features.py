@@ -52,7 +52,7 @@ FROM (SELECT term FROM new_counts EXCEPT SELECT term FROM saved_model)"""
 def encode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books' weights by index in the saved vocabulary. Other terms are dropped."""
     library = Library(spark, data_dir)
-    encoded = vocabularies.encode_terms(weights.tf_idf(library.book_terms), library.table("saved_model"))
+    encoded = weights.encoded_tf_idf(library.book_terms, library.table("saved_model"))
     return as_books(encoded, "file_path", "term_index", "tfidf")
 
 
@@ -76,7 +76,7 @@ def vectorize_new_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of the new books in the vocabulary and IDF of the existing ones."""
     library = Library(spark, data_dir)
     known = vocabularies.build_vocabulary(weights.inverse_document_frequency(library.book_terms))
-    new_vectors = vectors.vectorize(library.new_book_terms, known)
+    new_vectors = vectors.vectorize(library.new_book_terms, known, keep_empty=True)
     return as_books(new_vectors, "file_path", "vocabulary_size", "indices", "weights")
 
 

@@ -6,7 +6,7 @@ Patterns are relative too, such as ``texts/*/*.txt``; see `themeloom.functions.p
 import posixpath
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import islice
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.paths import is_hidden, matches_pattern, pattern_regex
+from themeloom.session import session_defaults
 from themeloom.sources.filesystem import Location, escape_glob
 from themeloom.sources.tables import empty_table
 
@@ -24,26 +25,15 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _LISTING_SCHEMA = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64())])
 _LISTING_BATCH_ROWS = 10_000
 _FAN_OUT_LEVELS = 3
+_SCHEME_AND_HOST = r"\A([^:/]+):(?://([^/]*))?"
 
 # A stream skips files that are older than its newest by more than this. No file is too old for us.
 ANY_FILE_AGE = "365000d"
 
 
-@contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
-    """Tune the session meanwhile for scans of many small files. What the session sets itself is left alone."""
-    changed = {key: value for key, value in _small_file_settings(spark).items() if spark.conf.get(key, None) is None}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in changed:
-            spark.conf.unset(key)
-
-
-def _small_file_settings(spark: SparkSession) -> dict:
-    return {
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """A context that tunes the session for scans of many small files."""
+    settings = {
         # One listing task per core instead of one per path.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         # Up to a thousand files per task instead of 32.
@@ -51,6 +41,7 @@ def _small_file_settings(spark: SparkSession) -> dict:
         # Looking for a stream's log behind a wildcard finds nothing, but logs a stack trace.
         "spark.sql.streaming.fileStreamSink.ignoreMetadata": True,
     }
+    return session_defaults(spark, settings)
 
 
 def read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
@@ -84,9 +75,10 @@ def _load(spark: SparkSession, reader, root: str, pattern: str) -> DataFrame:
         # Hadoop's checksumming layer fails on colons in names and on stale .crc files left by copying.
         reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         reader = reader.option("fs.file.impl.disable.cache", True)
-    files = reader.load(posixpath.join(escape_glob(root), folders)).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"), F.col("content").alias("file_bytes")
-    )
+    root_length = len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/"))
+    below_root = F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(root_length + 2))
+    files = reader.load(posixpath.join(escape_glob(root), folders))
+    files = files.select(below_root.alias("file_path"), F.col("content").alias("file_bytes"))
     return files.where(matches_pattern("file_path", pattern) & ~is_hidden("file_path"))
 
 
@@ -112,7 +104,7 @@ def list_entries(spark: SparkSession, root: str, pattern: str | None = None) ->
 
 def arrow_filesystem(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The ``pyarrow`` file system and path for an absolute Hadoop path, for use inside tasks."""
-    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", location).groups()
+    scheme, authority, path = re.fullmatch(f"(?s){_SCHEME_AND_HOST}(.*)", location.rstrip("/")).groups()
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), path
     filesystem, prefix = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
