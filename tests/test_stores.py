@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward_library import at
-from tests.helpers import Stop, assert_same_rows, corpus_of, documents_of, frame, stop_before_commit
+from tests.helpers import Stop, assert_same_rows, corpus_of, documents_of, frame, plan_of, stop_before_commit
 from themeloom.operators.changes import latest_changes
 from themeloom.operators.terms import preprocess
 from themeloom.operators.vectors import tf_idf_features
@@ -58,6 +58,13 @@ def test_changes_merge_in_any_batches_and_across_compactions(spark, tmp_path):
         assert_same_rows(store.read().drop("change_id"), expected)
 
 
+def test_a_few_changes_do_not_shuffle_the_stored_corpus(spark, settings, tmp_path):
+    store = DocumentStore(spark, str(tmp_path)).create(corpus_of(spark, BOOKS))
+    store.merge(latest_changes(frame(spark, random_changes(1), CHANGES_SCHEMA)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "SortMergeJoin" not in plan_of(store.read()) + plan_of(store.difference(1, ["text"]))
+
+
 def test_a_stop_during_a_merge_leaves_the_corpus_as_it_was(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path)).create(corpus_of(spark, BOOKS))
     changes = latest_changes(frame(spark, [("a", "delete", None, at(1), 1)], CHANGES_SCHEMA))

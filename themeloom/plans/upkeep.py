@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.operators.changes import change_order, latest_changes, newest_per_document
+from themeloom.operators.lookup import lookup_join
 from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import preprocess, term_bags, unpack_bags
 from themeloom.operators.weights import weigh_counts, with_idf
@@ -75,7 +76,7 @@ class DocumentStore:
     def _rows_of(self, wanted: DataFrame, version: int, columns: Sequence[str]) -> DataFrame:
         history = reduce(DataFrame.unionByName, self._table.layers(version))
         rows = history.select("doc_id", "changed_at", "change_id", *columns)
-        return newest_per_document(rows.join(wanted.select("doc_id"), "doc_id", "left_semi"))
+        return newest_per_document(lookup_join(rows, wanted.select("doc_id"), ["doc_id"], "left_semi"))
 
 
 class WeightStore:
@@ -133,7 +134,8 @@ class WeightStore:
 
 
 def _replace_documents(base: DataFrame, batches: DataFrame) -> DataFrame:
-    return base.join(batches, "doc_id", "left_anti").unionByName(newest_per_document(batches))
+    untouched = lookup_join(base, batches.select("doc_id"), ["doc_id"], "left_anti")
+    return untouched.unionByName(newest_per_document(batches))
 
 
 def _adjust_frequencies(base: DataFrame, adjustments: DataFrame) -> DataFrame:
