@@ -6,7 +6,7 @@ every occurrence of the commonest word to one task. `lookup_join` avoids both.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,7 @@ def lookup_join(
     keys = list(keys)
     if any(dict(rows.dtypes)[name] != dict(dictionary.dtypes)[name] for name in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides, because they are hashed")
-    budget = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    budget = broadcast_budget(rows.sparkSession)
     if _fits(dictionary, budget):
         return rows.join(F.broadcast(dictionary), keys, how)
 
@@ -62,6 +62,12 @@ def lookup_join(
     return common.unionByName(rare)
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes that one join may broadcast. Building a broadcast takes several times its size of the heap."""
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap // 24))))
+
+
 def hot_keys(demand: DataFrame, budget: int) -> DataFrame:
     """Of ``key_hash, hits, size`` rows, the keys whose share of all hits is at least their share of the budget.
 

@@ -37,6 +37,15 @@ class Location:
         found = self._fs.globStatus(self._to_path(f"{escape_glob(str(self))}/*/{file_name}"))
         return [status.getPath().getParent().getName() for status in found or []]
 
+    def replace_suffixes(self, old: str, new: str) -> None:
+        """Rename the files in this folder that end in ``old``, for a writer that lets no one choose their names."""
+        for status in self._fs.listStatus(self._path):
+            name = status.getPath().getName()
+            if name.endswith(old):
+                target = self._to_path(f"{self}/{name.removesuffix(old)}{new}")
+                if not self._fs.rename(status.getPath(), target):
+                    raise OSError(f"could not rename {name} in {self}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -5,12 +5,13 @@ a folder of its own, which goes when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from themeloom.session import session_defaults
 from themeloom.sources.filesystem import OwnFolder, escape_glob
 
 # Parquet would buffer a hundred rows before it first checks the size of a row group.
@@ -20,6 +21,9 @@ _LARGE_ROW_OPTIONS = {
     "parquet.column.statistics.enabled": False,
 }
 
+# Once a table is stored, its shuffle files are dead. Spark would keep them until some later garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -83,7 +87,8 @@ class ScratchTable:
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
-        rows.write.options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(self.path)
+        with session_defaults(spark, _FREE_SHUFFLE_FILES):
+            rows.write.options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(self.path)
         self.metrics = observation.get if metrics else {}
         self.rows = spark.read.schema(rows.schema).parquet(escape_glob(self.path))
 
@@ -95,3 +100,12 @@ class ScratchTable:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of the shared folder."""
     return ScratchTable(rows, label).rows
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the rows that ``steps`` returns, and remove the scratch tables that it wrote on the way to them."""
+    outer = _scope_folder.get()
+    with scratch_scope(spark):
+        rows = steps()
+        _scope_folder.set(outer)
+        return materialize(rows, label)
