@@ -29,7 +29,7 @@ def with_text_columns(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in _chunks(batch.flatten(), chunk_bytes):
+            for chunk in chunks(batch.flatten(), chunk_bytes):
                 yield record_batch(kernel(*chunk), fields).to_struct_array()
 
     # Were it declared deterministic, a filter on its result would run the kernel a second time.
@@ -48,7 +48,7 @@ def map_texts(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch.columns, chunk_bytes):
+            for chunk in chunks(batch.columns, chunk_bytes):
                 yield record_batch(kernel(*chunk), fields)
 
     inputs = [column.alias(f"input{index}") for index, column in enumerate([valid_text(text), *more])]
@@ -63,7 +63,7 @@ def record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
-def _chunks(columns: Sequence[pa.Array], chunk_bytes: int) -> Iterator[list[pa.Array]]:
+def chunks(columns: Sequence[pa.Array], chunk_bytes: int) -> Iterator[list[pa.Array]]:
     """Cut the columns between rows, so that a chunk holds at most ``chunk_bytes`` of text and one more whole text."""
     texts, *others = columns
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -6,7 +6,8 @@ taking the top k draws k documents without replacement, in proportion to their w
 """
 
 import string
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,75 +15,133 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.batches import LARGE_CHUNK_BYTES, map_texts, with_text_columns
+from themeloom.llm.batches import LARGE_CHUNK_BYTES, chunks, valid_text, with_text_columns
 from themeloom.llm.words import BETWEEN_WHITE_SPACE, Words
 from themeloom.operators.ranking import number_rows
 from themeloom.sources.scratch import ScratchTable
 
 # A run of ASCII punctuation is a token of its own.
 _TOKEN_KINDS = bytes(2 if chr(byte) in string.punctuation else kind for byte, kind in enumerate(BETWEEN_WHITE_SPACE))
+_SMOOTHING = 0.5
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, n_buckets: int = 1 << 16, smoothing: float = 1.0) -> np.ndarray:
-    """For each hash bucket, the log of its probability in ``target`` over that in ``raw``, from every ``text`` of both.
+@dataclass(frozen=True)
+class HashedGrams:
+    """The features of a text with A-Z lowercased. All bigrams that merely double a token are one feature."""
+
+    unigram_buckets: int = 1 << 18
+    bigram_buckets: int = 1 << 16
+
+    def __len__(self) -> int:
+        return self.unigram_buckets + self.bigram_buckets + 1
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket and the text of each unigram and bigram."""
+        tokens = Words(pc.ascii_lower(texts), _TOKEN_KINDS)
+        pairs = tokens.windows(2)
+        bigrams = self.unigram_buckets + _scaled(tokens.window_hashes(pairs, 2), self.bigram_buckets)
+        bigrams[tokens.hashes[pairs] == tokens.hashes[pairs + 1]] = len(self) - 1
+        unigrams = _scaled(tokens.hashes, self.unigram_buckets)
+        return np.concatenate([unigrams, bigrams]), np.concatenate([tokens.owners, tokens.owners[pairs]])
+
+    def count(self, docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """For each bucket, the sum over all ``text`` of its counts and of their roots. A task sends each bucket once."""
+
+        def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts, roots = np.zeros((2, len(self)))
+            for (texts,) in (chunk for batch in batches for chunk in chunks(batch.columns, LARGE_CHUNK_BYTES // 2)):
+                buckets, owners = self.of(texts)
+                entries, in_text = np.unique(owners << 32 | buckets, return_counts=True)
+                counts += np.bincount(buckets, minlength=len(self))
+                roots += np.bincount(entries & 0xFFFFFFFF, np.sqrt(in_text), len(self))
+            used = np.flatnonzero(counts)
+            yield pa.record_batch({"bucket": used, "count": counts[used], "roots": roots[used]})
+
+        schema = "bucket bigint, count double, roots double"
+        partial = docs.select(valid_text("text").alias("text")).mapInArrow(count_partition, schema)
+        buckets, *sums = partial.groupBy("bucket").sum("count", "roots").toArrow().columns
+        return tuple(np.bincount(buckets.to_numpy(), column.to_numpy(), len(self)) for column in sums)
 
-    Both models get the same uniform share, worth ``smoothing`` target n-grams per bucket, so a bucket of which
-    little is known has a ratio near 1. If either corpus has no token, all ratios are 1. Only ``n_buckets`` sums
-    per corpus are collected.
-    """
-    in_target, in_raw = _bucket_counts(target, n_buckets), _bucket_counts(raw, n_buckets)
-    if not in_target.any() or not in_raw.any():
-        return np.zeros(n_buckets)
-    return np.log(in_target + smoothing) - np.log(in_raw * (in_target.sum() / in_raw.sum()) + smoothing)
 
+@dataclass(frozen=True)
+class ImportanceModel:
+    """For each bucket of ``grams``, the log of its probability in the target model over that in the raw one."""
 
-def with_log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add ``n_grams`` and the importance ``log_weight`` of each whole ``text``. Both are 0 if it is null or blank."""
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
+    grams: HashedGrams
+    log_ratios: np.ndarray
+
+
+def fit_importance(
+    target: DataFrame, raw: DataFrame, grams: HashedGrams | None = None, doubt: float = 3.0
+) -> ImportanceModel:
+    """Fit both models to every ``text`` of their corpus. If either has no token, all ratios are 1.
+
+    A target is small, and most of its buckets differ from the raw ones by chance. Summed over a document, that
+    noise would drown the few that matter. So the target model follows the raw one, and moves towards its own
+    counts as the evidence for a difference grows: halfway at ``doubt`` standard deviations. The evidence of
+    one text is the root of its count, so that no single text decides.
+    """
+    grams = grams or HashedGrams()
+    (in_target, target_roots), (in_raw, raw_roots) = grams.count(target), grams.count(raw)
+    if not in_target.any() or not in_raw.any():
+        return ImportanceModel(grams, np.zeros(len(grams)))
+    expected, expected_roots = (
+        sums * (own.sum() / sums.sum()) for sums, own in ((in_raw, in_target), (raw_roots, target_roots))
+    )
+    # Divided by its dispersion a sum is much like a Poisson count, of which this transform has variance one
+    # (Anscombe 1948).
+    dispersion = (in_raw + in_target + 1) / (raw_roots + target_roots + 1)
+    deviation = 2 * (np.sqrt(target_roots / dispersion + 3 / 8) - np.sqrt(expected_roots / dispersion + 3 / 8))
+    trust = deviation**4 / (deviation**4 + doubt**4) if doubt else np.ones(len(grams))
+    pooled = ((1 - trust) @ in_target + _SMOOTHING) / ((1 - trust) @ expected + _SMOOTHING)
+
+    raw_model = expected + _SMOOTHING
+    target_model = (in_target + _SMOOTHING) ** trust * (pooled * raw_model) ** (1 - trust)
+    return ImportanceModel(grams, np.log(target_model / target_model.sum()) - np.log(raw_model / raw_model.sum()))
+
+
+def with_log_weights(docs: DataFrame, model: ImportanceModel, example_grams: int = 1024) -> DataFrame:
+    """Add ``n_grams`` and the importance ``log_weight`` of each whole ``text``. Both are 0 if it is null or blank.
+
+    Weights compare only between texts of one length, so the log ratio is scaled to ``example_grams`` n-grams.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def weigh(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        buckets, owners = _hashed_grams(len(shared.value), texts)
-        return np.bincount(owners, minlength=len(texts)), np.bincount(owners, shared.value[buckets], len(texts))
+        buckets, owners = shared.value.grams.of(texts)
+        n_grams = np.bincount(owners, minlength=len(texts))
+        log_ratio = np.bincount(owners, shared.value.log_ratios[buckets], len(texts))
+        return n_grams, log_ratio * example_grams / np.maximum(n_grams, 1)
 
     return with_text_columns(docs, weigh, "n_grams bigint, log_weight double", "text")
 
 
-def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int = 42) -> DataFrame:
-    """Draw ``share`` of the rows of ``doc_id, text``, rounded to whole rows, by Gumbel top-k.
+def draw_order(docs: DataFrame, model: ImportanceModel, seed: int = 42) -> DataFrame:
+    """Rank all rows of ``doc_id, text`` by Gumbel key, from 1. For any k, those up to ``rank`` k are a resample.
 
-    Returns ``doc_id, n_grams, log_weight, gumbel_key, rank, selected`` for every row; other columns are ignored.
-    The noise is a hash of the seed, the id and the text, so a rerun or a retried task draws the same. Texts
-    without a token rank last. Ids may be null or repeated; rows equal in id and text tie and take consecutive ranks.
-    Ranks come from a range sort of these few columns, so k may be of any size.
+    Returns ``doc_id, n_grams, log_weight, gumbel_key, rank`` for every row; other columns are ignored. The noise is
+    a hash of the seed, the id and the text, so a rerun or a retried task draws the same. Texts without a token rank
+    last. Ids may be null or repeated; rows equal in id and text tie and take consecutive ranks. Ranks come from a
+    range sort of these few columns, so k may be of any size.
     """
-    if not 0 <= share <= 1:
-        raise ValueError(f"share must be from 0 to 1, not {share}")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     key = (F.col("log_weight") - F.log(-F.log(uniform))).alias("gumbel_key")
-    keyed = ScratchTable(with_log_weights(docs, log_ratios).select("doc_id", "n_grams", "log_weight", key), "weights")
+    keyed = ScratchTable(with_log_weights(docs, model).select("doc_id", "n_grams", "log_weight", key), "weights")
 
     order = {"is_blank": F.col("n_grams") == 0, "descending": -F.col("gumbel_key")}
-    ranked, n_rows = number_rows(keyed.rows.withColumns(order), [*order, "doc_id"], "rank", start=1)
+    ranked, _ = number_rows(keyed.rows.withColumns(order), [*order, "doc_id"], "rank", start=1)
     keyed.discard()
-    return ranked.drop(*order).withColumn("selected", F.col("rank") <= round(share * n_rows))
+    return ranked.drop(*order)
 
 
-def _hashed_grams(n_buckets: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the text of each unigram and bigram."""
-    tokens = Words(pc.ascii_lower(texts), _TOKEN_KINDS)
-    pairs = tokens.windows(2)
-    hashes = np.concatenate([tokens.hashes, tokens.window_hashes(pairs, 2)])
-    buckets = (hashes >> 32) * np.uint64(n_buckets) >> 32
-    return buckets.view(np.int64), np.concatenate([tokens.owners, tokens.owners[pairs]])
+def sample_size(ranked: DataFrame, wanted: DataFrame, recall: float = 0.98) -> int:
+    """About the least k at which the top k of `draw_order` hold the share ``recall`` of the ``doc_id`` in ``wanted``.
 
-
-def _count_buckets(n_buckets: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.bincount(_hashed_grams(n_buckets, texts)[0])
-    return np.flatnonzero(counts), counts[counts > 0]
+    These should be good documents that the target model has not seen. If there are none, k takes all rows.
+    """
+    ranks = ranked.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    return ranks.agg(F.percentile_approx("rank", recall)).first()[0] or ranked.count()
 
 
-def _bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:
-    schema = "bucket int, count bigint"
-    sums = map_texts(docs, partial(_count_buckets, n_buckets), schema, "text", chunk_bytes=LARGE_CHUNK_BYTES)
-    buckets, counts = sums.groupBy("bucket").sum("count").toArrow().columns
-    return np.bincount(buckets.to_numpy(), counts.to_numpy(), n_buckets)
+def _scaled(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)

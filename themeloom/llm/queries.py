@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from themeloom.llm.bpe import BpeTokenizer, encode_texts
 from themeloom.llm.decontamination import flag_contaminated
-from themeloom.llm.importance import fit_log_ratios, resample
+from themeloom.llm.importance import draw_order, fit_importance, sample_size
 from themeloom.llm.language_id import identify_languages, train_language_model
 from themeloom.llm.main_text import extract_main_text
 from themeloom.llm.ppm import train_ppm
@@ -79,13 +79,14 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to those labelled good and not toxic, and draw a sample by the weights.
 
-    The sample takes the share of the corpus that such documents have among the labels, or all if there are none.
+    A fifth of these is held out of the target, and the sample is made just large enough to take 98% of that fifth.
     """
     docs, labels = read_texts(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    is_target = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    share = labels.agg(F.coalesce(F.avg(is_target.cast("int")), F.lit(1.0))).first()[0]
-    target = lookup_join(docs, labels.where(is_target).select("doc_id"), ["doc_id"], "left_semi")
-    return resample(docs, fit_log_ratios(target, docs), share)
+    good, held_out = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)), is_held_out(5)
+    target = lookup_join(docs, good.where(~held_out).select("doc_id"), ["doc_id"], "left_semi")
+    ranked = draw_order(docs, fit_importance(target, docs))
+    selected = F.col("rank") <= sample_size(ranked, good.where(held_out))
+    return ranked.select("doc_id", selected.alias("selected"), "log_weight", "gumbel_key", "rank", "n_grams")
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
