@@ -155,9 +155,9 @@ def _classify(elements: list[_Element]) -> None:
     for element in others:
         parent = element.parent
         wraps_page = element.tag in ("html", "body", "main") or element.has_headline and 2 * element.size > root.size
-        heads_story = parent.in_story and (element.has_headline or element.tag == "h1")
+        is_heading = element.tag == "h1" or element.has_headline and element.tag in ("header", "div")
         is_marked = element.tag in FURNITURE or element.suspect and not wraps_page
-        element.is_furniture = parent.is_furniture or is_marked and not heads_story
+        element.is_furniture = parent.is_furniture or is_marked and not (is_heading and parent.in_story)
         starts_story = element.tag == "article" and element.has_headline
         element.in_story = (parent.in_story or starts_story) and not element.is_furniture
         element.in_link = parent.in_link or element.tag == "a" and not (parent.in_story and parent.tag in ("p", "h1"))
