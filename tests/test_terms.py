@@ -43,7 +43,7 @@ def test_language_is_the_parent_folder(spark):
     assert [row[0] for row in paths.select(language_of("path")).collect()] == ["German", "Old Norse", None, ""]
 
 
-@pytest.mark.parametrize("max_inline_entries", [100, 1], ids=["inlined", "joined"])
+@pytest.mark.parametrize("max_inline_entries", [100, 1], ids=["inlined", "broadcast"])
 def test_stop_words_go_by_language_and_whole_token(spark, max_inline_entries):
     entries = [("English", word) for word in ("the", "the", "it's", None)] + [("O'Dd \\", "a\\"), (None, "cat")]
     lists = StopLists(frame(spark, entries, "lang string, word string"), max_inline_entries)
@@ -54,6 +54,22 @@ def test_stop_words_go_by_language_and_whole_token(spark, max_inline_entries):
     assert_same_rows(preprocess(books, lists).select("doc_id", "terms"), expected)
 
 
+@pytest.mark.parametrize(("session", "max_inline_entries"), [("spark", 100), ("spark", 1), ("cramped_spark", 1)])
+def test_rows_with_null_or_shared_ids_do_not_affect_each_other(request, session, max_inline_entries):
+    spark = request.getfixturevalue(session)
+    entries = [("English", "the"), ("German", "die"), ("Englis", "hx"), *(("German", f"w{n}") for n in range(15))]
+    lists = StopLists(frame(spark, entries, "lang string, word string"), max_inline_entries)
+    books = corpus_of(spark, [(None, "English", "the z"), ("a", "English", "the die x"), ("a", "German", "die w3 w14 y")])
+    expected = [(None, ["z"]), ("a", ["die", "x"]), ("a", ["y"])]
+    assert_same_rows(preprocess(books, lists).select("doc_id", "terms"), expected)
+
+
+def test_long_stop_lists_tokenize_once_and_shuffle_nothing(spark, small_dir):
+    lists = StopLists(read_table(spark, small_dir, "stop_words"), max_inline_entries=1)
+    plan = plan_of(term_counts(preprocess(corpus_by_path(read_table(spark, small_dir, "books")), lists)))
+    assert plan.count("lower(") == 1 and "Exchange" not in plan
+
+
 def test_empty_stop_lists_remove_nothing(spark):
     lists = StopLists(frame(spark, [], "lang string, word string"))
     assert preprocess(corpus_of(spark, [("a", "English", "the cat")]), lists).first().terms == ["the", "cat"]

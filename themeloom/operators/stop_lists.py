@@ -1,14 +1,18 @@
 """Per-language stop lists."""
 
+import math
 from collections import defaultdict
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.operators.lookup import lookup_join
+from themeloom.operators.lookup import broadcast_budget
+from themeloom.sources.scratch import ScratchTable, materialize
 
 # Folder names, with their ISO 639-1 codes, of the languages that have a stop list by default.
 DEFAULT_LANGUAGES = {
@@ -22,13 +26,16 @@ DEFAULT_LANGUAGES = {
 
 MAX_INLINE_ENTRIES = 10_000
 
+_ENTRY_BYTES = 32
+
 
 class StopLists:
     """The words to drop from documents of each language, given as a table of ``lang, word``.
 
     Both columns match verbatim and only whole tokens match. A language without a list loses nothing.
-    Up to ``max_inline_entries`` rows become hash sets inside the plan, so filtering needs no join;
-    longer lists are joined instead.
+    At any size of the lists, a row's terms depend only on its own ``lang`` and ``tokens``, and nothing is
+    shuffled. Up to ``max_inline_entries`` rows become hash sets inside the plan. Longer lists are measured and
+    broadcast to an Arrow filter, in as many passes over the tokens as the broadcast budget demands.
     """
 
     def __init__(self, table: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
@@ -53,14 +60,21 @@ class StopLists:
 
     def remove_from(self, tokenized: DataFrame) -> DataFrame:
         """Replace the column ``tokens`` by ``terms``: the tokens that stay, in order and with repeats."""
-        if self._inline_filter is not None:
-            return tokenized.withColumn("terms", self._inline_filter).drop("tokens")
+        *earlier, last = self._broadcast_filters if self._inline_filter is None else [self._inline_filter]
+        for portion in earlier:
+            tokenized = materialize(tokenized.withColumn("tokens", portion), "tokens")
+        return tokenized.withColumn("terms", last).drop("tokens")
 
-        words = tokenized.select("doc_id", "lang", F.explode(F.array_distinct("tokens")).alias("word"))
-        listed = lookup_join(words, self._rows, ["lang", "word"], "left_semi")
-        found = listed.groupBy("doc_id").agg(F.collect_set("word").alias("found"))
-        terms = F.filter("tokens", lambda token: F.isnull("found") | ~F.array_contains("found", token))
-        return tokenized.join(found, "doc_id", "left").withColumn("terms", terms).drop("tokens", "found")
+    @cached_property
+    def _broadcast_filters(self) -> list[Column]:
+        spark = self._rows.sparkSession
+        # The length says where the language ends and the word begins.
+        prefix = F.concat(F.length("lang").cast("string"), F.lit(":"), "lang")
+        keys = self._rows.select(F.concat(prefix, "word").alias("key")).distinct()
+        stored = ScratchTable(keys, "stop-words", size=F.sum(F.octet_length("key") + _ENTRY_BYTES))
+        n_portions = math.ceil(stored.metrics["size"] / broadcast_budget(spark))
+        portions = (stored.rows.where(F.pmod(F.hash("key"), n_portions) == number) for number in range(n_portions))
+        return [_unlisted(portion)("tokens", prefix) for portion in portions]
 
     @cached_property
     def _inline_filter(self) -> Column | None:
@@ -80,6 +94,20 @@ class StopLists:
         return F.expr(f"CASE lang {cases} ELSE tokens END")
 
 
+def _unlisted(keys: DataFrame):
+    """A column function that drops the tokens which, after their row's prefix, are one of ``keys``."""
+    shared = keys.sparkSession.sparkContext.broadcast(keys.toArrow()["key"].combine_chunks())
+
+    @F.arrow_udf("array<string>")
+    def unlisted(token_lists: pa.Array, prefixes: pa.Array) -> pa.Array:
+        tokens, rows = token_lists.flatten(), pc.list_parent_indices(token_lists)
+        stays = pc.invert(pc.is_in(pc.binary_join_element_wise(prefixes.take(rows), tokens, ""), shared.value))
+        offsets = np.searchsorted(rows.filter(stays).to_numpy(), np.arange(len(token_lists) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.filter(stays), mask=token_lists.is_null())
+
+    return unlisted
+
+
 def _literal(text: str) -> str:
     """A SQL string constant. Anything but letters and digits goes as hex, so nothing needs escaping."""
     return f"'{text}'" if text.isalnum() else f"CAST(X'{text.encode().hex()}' AS STRING)"
