@@ -1,13 +1,18 @@
 """The building blocks that keep large and skewed inputs out of single tasks."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, plan_of
+from themeloom.models.matrix import DocumentMatrix
+from themeloom.operators import coherence
 from themeloom.operators.lookup import BROADCAST_BYTES_SETTING, hot_keys, lookup_join
 from themeloom.operators.ranking import number_rows, top_k
+from themeloom.queries.inputs import Library
+from themeloom.queries.saved_topics import topic_coherence
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -75,3 +80,16 @@ def test_top_k_is_cut_before_the_shuffle(spark):
     plan = plan_of(top)
     assert "Partial" in plan[plan.index("Exchange") :]
     assert_same_rows(top.select("group", "rank", "id"), [(0, 1, 998), (0, 2, 996), (1, 1, 999), (1, 2, 997)])
+
+
+def test_repeated_topics_add_no_copies_of_the_corpus_to_coherence(spark, awkward_dir):
+    library = Library(spark, awkward_dir)
+    repeated = library.saved_topics.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40))))
+    with (
+        patch.object(coherence, "_PAIRS_PER_TASK", 100),
+        patch.object(DocumentMatrix, "probe", autospec=True, side_effect=DocumentMatrix.probe) as probe,
+    ):
+        keys = ["copy", "run_id", "topic"]
+        scores = coherence.topic_coherence(repeated, library.saved_model.vocabulary, library.book_terms, keys)
+    assert probe.call_args.args[-1] == 1
+    assert_same_rows(scores.drop("copy"), topic_coherence(spark, awkward_dir).collect() * 40)

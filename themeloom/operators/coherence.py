@@ -40,15 +40,15 @@ def topic_coherence(
     topics = lookup_join(slots, frequencies, ["term_index"], "left").groupBy(*keys).agg(
         F.sort_array(F.collect_list(listed)).alias("terms")
     )
-    pairs = ScratchTable(_listed_pairs(topics, keys, n), "term-pairs", n_pairs=F.count("term_index"))
+    pairs = materialize(_listed_pairs(topics, keys, n), "term-pairs")
 
     matrix = DocumentMatrix(vectors.rows, width=1, n_entries=vectors.metrics["n_entries"] or 0)
-    wanted = materialize(pairs.rows.select("term_index", "partner").dropna().distinct(), "wanted-pairs")
-    n_portions = max(1, math.ceil(pairs.metrics["n_pairs"] / _PAIRS_PER_TASK))
-    per_block = matrix.probe(wanted, _count_together, "term_index bigint, partner bigint, n bigint", n_portions)
+    wanted = ScratchTable(pairs.select("term_index", "partner").dropna().distinct(), "wanted-pairs", n=F.count("*"))
+    n_portions = max(1, math.ceil(wanted.metrics["n"] / _PAIRS_PER_TASK))
+    per_block = matrix.probe(wanted.rows, _count_together, "term_index bigint, partner bigint, n bigint", n_portions)
     together = materialize(per_block.groupBy("term_index", "partner").agg(F.sum("n").alias("n")), "pair-counts")
 
-    scored = lookup_join(pairs.rows, together, ["term_index", "partner"], "left")
+    scored = lookup_join(pairs, together, ["term_index", "partner"], "left")
     score = F.log((F.coalesce("n", F.lit(0)) + 1) / F.col("first_df"))
     return scored.groupBy(*keys, "n_terms").agg(F.avg(score).alias("coherence"))
 
