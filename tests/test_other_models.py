@@ -75,3 +75,9 @@ def test_zero_vectors_give_no_rows(spark, texts):
     features = tf_idf_features(documents_of(spark, texts))
     assert cluster_documents(features).collect() == []
     assert latent_axes(features).collect() == []
+
+
+def test_axes_that_have_not_settled_are_an_error(spark):
+    features = tf_idf_features(documents_of(spark, {"a": ["x", "y"], "b": ["y", "z"], "c": ["w"]}))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        latent_axes(features, max_iterations=1)
