@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from themeloom.operators.terms import preprocess
 from themeloom.operators.vectors import tf_idf_features
 from themeloom.plans.features import FeatureTables, GrowingVocabulary
 from themeloom.plans.upkeep import DocumentStore, WeightStore
+from themeloom.sources.buckets import BucketStore, KeyedTable
+from themeloom.sources.committed import MARKER
 from themeloom.sources.scratch import ScratchTable, scratch_scope, shared_folder
 
 BOOKS = [("a", "English", "the cat sat"), ("b", "English", "cat dog dog"), ("c", None, None)]
@@ -50,7 +53,7 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 def test_changes_merge_in_any_batches_and_across_compactions(spark, tmp_path):
     changes = random_changes(1)
-    store = DocumentStore(spark, str(tmp_path), compact_after=2).create(corpus_of(spark, BOOKS))
+    store = DocumentStore(spark, str(tmp_path / "run 10:00")).create(corpus_of(spark, BOOKS), n_buckets=2)
     languages = {doc: lang for doc, lang, _ in BOOKS}
     for end in range(5, 30, 5):
         store.merge(latest_changes(frame(spark, changes[end - 5 : end], CHANGES_SCHEMA)))
@@ -58,17 +61,56 @@ def test_changes_merge_in_any_batches_and_across_compactions(spark, tmp_path):
         assert_same_rows(store.read().drop("change_id"), expected)
 
 
-def test_a_few_changes_do_not_shuffle_the_stored_corpus(spark, settings, tmp_path):
-    store = DocumentStore(spark, str(tmp_path)).create(corpus_of(spark, BOOKS))
-    store.merge(latest_changes(frame(spark, random_changes(1), CHANGES_SCHEMA)))
+def put(spark, doc: str, number: int):
+    return latest_changes(frame(spark, [(doc, "put", f"edit {number}", at(number), number)], CHANGES_SCHEMA))
+
+
+def test_one_change_reads_and_writes_only_its_bucket(spark, settings, tmp_path):
+    books = [(f"doc{n}", None, "text") for n in range(200)]
+    store = DocumentStore(spark, str(tmp_path)).create(corpus_of(spark, books))
+    contents = {path: path.read_bytes() for path in files_in(tmp_path)}
+    (own,) = (path for path in contents if "doc0" in pq.ParquetFile(path).read()["doc_id"].to_pylist())
+    for path in contents.keys() - {own}:
+        path.write_bytes(b"made unreadable for the test")
+    store.merge(put(spark, "doc0", 1))
+    (written,) = files_in(tmp_path).keys() - contents.keys()
+    assert written.parent.name == own.parent.name and pq.read_metadata(written).num_rows == 1
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_same_rows(store.read().drop("change_id"), [("doc0", None, "edit 1"), *books[1:]])
     with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert "SortMergeJoin" not in plan_of(store.read()) + plan_of(store.difference(1, ["text"]))
+        assert "SortMergeJoin" not in plan_of(store.read())
+
+
+def test_many_tiny_batches_leave_few_layers_and_versions(spark, tmp_path):
+    table = KeyedTable("sums", "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    earlier_run = BucketStore(spark, str(tmp_path))
+    version = earlier_run.first_version(n_buckets=1)
+    version.add(table, spark.range(50).selectExpr("id", "0L AS n"))
+    earlier_run.commit(version)
+    first_files, store = files_in(tmp_path), BucketStore(spark, str(tmp_path))
+    for number in range(100):
+        version = store.latest()
+        version.add(table, frame(spark, [(number % 50, 1)], "id bigint, n bigint"))
+        store.commit(version)
+        assert len(version.layers()) <= 4 and len(files_in(tmp_path)) <= 9
+    assert_same_rows(table.fold(store.latest().read(table)), [(key, 2) for key in range(50)])
+    assert len(list(tmp_path.glob("manifests/*"))) == 5
+    assert first_files.items() <= files_in(tmp_path).items()
+
+
+def test_a_store_may_start_empty(spark, tmp_path):
+    store = DocumentStore(spark, str(tmp_path)).create(corpus_of(spark, []))
+    assert store.read().collect() == []
+    store.merge(put(spark, "a", 1))
+    assert_same_rows(store.read(), [("a", None, "edit 1", 1)])
 
 
 def test_a_stop_during_a_merge_leaves_the_corpus_as_it_was(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path)).create(corpus_of(spark, BOOKS))
     changes = latest_changes(frame(spark, [("a", "delete", None, at(1), 1)], CHANGES_SCHEMA))
-    with stop_before_commit("changes"), pytest.raises(Stop):
+    with stop_before_commit("manifests"), pytest.raises(Stop):
         store.merge(changes)
     assert_same_rows(store.read().drop("change_id"), BOOKS)
     store.merge(changes)
@@ -79,15 +121,17 @@ def test_refreshed_weights_equal_a_fresh_run_despite_stops_and_repeats(spark, st
     changes = random_changes(2)
     halves = (frame(spark, half, CHANGES_SCHEMA) for half in (changes[:12], changes[12:]))
     first, second = (half.withColumn("lang", F.lit("English")) for half in halves)
-    store = WeightStore(spark, str(tmp_path), stop_lists, compact_after=2).create(corpus_of(spark, BOOKS))
+    store = WeightStore(spark, str(tmp_path), stop_lists).create(corpus_of(spark, BOOKS))
 
     def weights():
         return store.tf_idf().select("doc_id", "term", "tf", "df", "tfidf")
 
-    with stop_before_commit("frequencies"), pytest.raises(Stop):
+    with stop_before_commit("manifests"), pytest.raises(Stop):
         store.apply(first)
     assert_same_rows(weights(), weights_after([]))
     store.apply(second)
+    assert_same_rows(weights(), weights_after(changes[12:]))
+    store.apply(first)
     assert_same_rows(weights(), weights_after(changes))
     store.apply(first.union(second))
     assert_same_rows(weights(), weights_after(changes))
@@ -107,6 +151,14 @@ def test_a_restart_reuses_finished_stages_and_redoes_half_written_ones(spark, st
     assert half_written and not half_written.keys() & files_in(tmp_path / "vocabulary").keys()
 
 
+def test_rebuilt_term_counts_get_later_stages_of_their_own(spark, stop_lists, tmp_path):
+    FeatureTables(corpus_of(spark, BOOKS), stop_lists, str(tmp_path)).features()
+    (tmp_path / "term_counts" / MARKER).unlink()
+    grown = corpus_of(spark, [*BOOKS, ("d", None, "ant cat")])
+    rebuilt = FeatureTables(grown, stop_lists, str(tmp_path)).features()
+    assert_same_rows(rebuilt.vectors, tf_idf_features(preprocess(grown, stop_lists)).vectors)
+
+
 def test_a_vocabulary_grows_without_moving_an_index(spark, tmp_path):
     saved = frame(spark, [("m", 7)], "term string, term_index bigint")
     vocabulary = GrowingVocabulary(spark, str(tmp_path)).create(saved)

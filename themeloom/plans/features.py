@@ -33,14 +33,12 @@ class FeatureTables:
     """Term counts, vocabulary and vectors of one corpus, stored stage by stage so that a long run resumes.
 
     Each method builds what is missing up to its stage. A finished stage is reused; a half-written one is
-    redone, and so is one that was built from other term counts than the stored ones.
+    redone. The later stages' folders are named after the build of the term counts, so new counts get new ones.
     """
 
     def __init__(self, corpus: DataFrame, stop_lists: StopLists, path: str):
         self._spark, self._corpus, self._stop_lists = corpus.sparkSession, corpus, stop_lists
-        self._counts = CommittedTable(self._spark, f"{path}/term_counts")
-        self._vocabulary = CommittedTable(self._spark, f"{path}/vocabulary")
-        self._vectors = CommittedTable(self._spark, f"{path}/vectors")
+        self._path, self._counts = path, CommittedTable(self._spark, f"{path}/term_counts")
 
     def term_counts(self) -> DataFrame:
         """``doc_id, term, tf``. This is the only stage that reads the corpus."""
@@ -50,24 +48,22 @@ class FeatureTables:
         return unpack_bags(self._counts.read())
 
     def vocabulary(self) -> Vocabulary:
-        counts = self.term_counts()
-        if self._is_due(self._vocabulary):
-            facts = self._counts.facts()
+        counts, stage = self.term_counts(), self._stage("vocabulary")
+        if not stage.is_committed():
             with scratch_scope(self._spark):
                 frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
-                built = build_vocabulary(with_idf(frequencies, facts["n_docs"]))
-                self._vocabulary.commit(built.terms, size=built.size, build=facts["build"])
-        return Vocabulary(self._vocabulary.read(), self._vocabulary.facts()["size"])
+                built = build_vocabulary(with_idf(frequencies, self._counts.facts()["n_docs"]))
+                stage.commit(built.terms, size=built.size)
+        return Vocabulary(stage.read(), stage.facts()["size"])
 
     def features(self) -> Features:
-        vocabulary = self.vocabulary()
-        if self._is_due(self._vectors):
-            vectors = vectorize_own_counts(self.term_counts(), vocabulary)
-            self._vectors.commit(vectors, build=self._counts.facts()["build"])
-        return Features(self._vectors.read(), vocabulary)
-
-    def _is_due(self, stage: CommittedTable) -> bool:
-        return not stage.is_committed() or stage.facts()["build"] != self._counts.facts()["build"]
+        vocabulary, stage = self.vocabulary(), self._stage("vectors")
+        if not stage.is_committed():
+            stage.commit(vectorize_own_counts(self.term_counts(), vocabulary))
+        return Features(stage.read(), vocabulary)
+
+    def _stage(self, name: str) -> CommittedTable:
+        return CommittedTable(self._spark, f"{self._path}/{name}/{self._counts.facts()['build']}")
 
 
 class GrowingVocabulary:

@@ -1,11 +1,11 @@
 """Keeping a stored corpus and its weights current while documents are added, edited and deleted.
 
-A merge writes only what changed, next to what is stored. So a large corpus is not rewritten for a few
-edits, and a stop at any point leaves the previous state readable.
+A merge reads and writes only the buckets of the changed documents (see `themeloom.sources.buckets`). So a large
+corpus is neither scanned nor rewritten for a few edits, and a stop at any point leaves the previous state.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,20 @@ from themeloom.operators.lookup import lookup_join
 from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import preprocess, term_bags, unpack_bags
 from themeloom.operators.weights import weigh_counts, with_idf
-from themeloom.sources.committed import LayeredTable
+from themeloom.sources.buckets import BucketStore, KeyedTable, Version
 from themeloom.sources.scratch import ScratchTable, materialize, scratch_scope
 
-COMPACT_AFTER = 32
+_DOCS_PER_BUCKET = 50_000
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 16_384
+
+
+def _add_frequencies(adjustments: DataFrame) -> DataFrame:
+    """Add up adjustments, leaving out the terms for which they cancel."""
+    return adjustments.groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") != 0)
+
+
+_DOCUMENTS = KeyedTable("documents", "doc_id", newest_per_document)
+_FREQUENCIES = KeyedTable("frequencies", "term", _add_frequencies)
 
 
 class DocumentStore:
@@ -28,55 +38,31 @@ class DocumentStore:
     merged twice, or in any batches and order, with the same result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
-        self._table = LayeredTable(spark, path, _replace_documents, compact_after)
-
-    def create(self, documents: DataFrame) -> "DocumentStore":
-        """Store the initial documents, unless the store exists already."""
-        untouched = {
-            "changed_at": F.lit(None).cast("timestamp"),
-            "change_id": F.lit(None).cast("bigint"),
-            "deleted": F.lit(False),
-        }
-        if not self._table.exists():
-            self._table[0].commit(documents.withColumns(untouched))
-        return self
+    def __init__(self, spark: SparkSession, path: str):
+        self._store = BucketStore(spark, path)
 
-    def version(self) -> int:
-        """The number of batches merged so far."""
-        return self._table.version()
+    def create(self, documents: DataFrame, n_buckets: int | None = None) -> "DocumentStore":
+        """Store the initial documents, unless the store exists already.
+
+        :param n_buckets: fixed for good, so give it if the corpus will grow manifold. By default it suits these rows.
+        """
+        if not self._store.exists():
+            self._store.commit(_first_version(self._store, documents, n_buckets))
+        return self
 
     def merge(self, changes: DataFrame) -> None:
         """Apply those of `latest_changes` that are newer than what is stored.
 
         A column that the changes lack keeps its stored value, even through a delete.
         """
-        version = self.version()
-        columns = self._table[version].schema().names
-        kept = [name for name in columns if name not in changes.columns]
-        stored = self._rows_of(changes, version, kept).select("doc_id", change_order().alias("stored"), *kept)
-        newer = changes.join(stored, "doc_id", "left").where(F.isnull("stored") | (change_order() > F.col("stored")))
-        self._table.append(version + 1, newer.select(*columns))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The surviving documents, now or as of a version. ``change_id`` is null for untouched ones."""
-        rows = self._table.read(self.version() if version is None else version)
-        return rows.where(~F.col("deleted")).drop("changed_at", "deleted")
-
-    def difference(self, version: int, columns: Sequence[str]) -> DataFrame:
-        """``columns`` of the documents that a batch brought in (``sign`` 1) and took out (``sign`` -1)."""
-        batch = self._table[version].read()
-        replaced = self._rows_of(batch, version - 1, ["deleted", *columns])
-        added, removed = (
-            rows.where(~F.col("deleted")).select(F.lit(sign).alias("sign"), *columns)
-            for rows, sign in ((batch, 1), (replaced, -1))
-        )
-        return added.unionByName(removed)
-
-    def _rows_of(self, wanted: DataFrame, version: int, columns: Sequence[str]) -> DataFrame:
-        history = reduce(DataFrame.unionByName, self._table.layers(version))
-        rows = history.select("doc_id", "changed_at", "change_id", *columns)
-        return newest_per_document(lookup_join(rows, wanted.select("doc_id"), ["doc_id"], "left_semi"))
+        version = self._store.latest()
+        with scratch_scope(self._store.spark):
+            version.add(_DOCUMENTS, materialize(_effective_changes(version, changes).drop("replaced"), "changes"))
+        self._store.commit(version)
+
+    def read(self) -> DataFrame:
+        """The surviving documents. ``change_id`` is null for untouched ones."""
+        return _surviving(self._store.latest())
 
 
 class WeightStore:
@@ -85,59 +71,82 @@ class WeightStore:
     The weights themselves are not stored, because one new document changes all of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stop_lists: StopLists, compact_after: int = COMPACT_AFTER):
-        self._spark, self._stop_lists = spark, stop_lists
-        self._counts = DocumentStore(spark, f"{path}/term_counts", compact_after)
-        self._frequencies = LayeredTable(spark, f"{path}/frequencies", _adjust_frequencies, compact_after)
+    def __init__(self, spark: SparkSession, path: str, stop_lists: StopLists):
+        self._store, self._stop_lists = BucketStore(spark, path), stop_lists
 
-    def create(self, corpus: DataFrame) -> "WeightStore":
-        """Count the initial corpus, unless the store exists already."""
-        self._counts.create(self._count_terms(corpus.select("doc_id", "lang", "text")))
-        if not self._frequencies.exists():
-            bags = self._counts.read(0)
+    def create(self, corpus: DataFrame, n_buckets: int | None = None) -> "WeightStore":
+        """Count the initial corpus, unless the store exists already. See `DocumentStore.create` for ``n_buckets``."""
+        if self._store.exists():
+            return self
+        version = _first_version(self._store, self._count_terms(corpus.select("doc_id", "lang", "text")), n_buckets)
+        bags = version.read(_DOCUMENTS)
+        with scratch_scope(self._store.spark):
             frequencies = unpack_bags(bags).groupBy("term").agg(F.count("*").alias("df"))
-            self._frequencies[0].commit(frequencies, n_docs=bags.count())
+            version.add(_FREQUENCIES, materialize(frequencies, "frequencies"))
+        version.facts["n_docs"] = bags.count()
+        self._store.commit(version)
         return self
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge a batch of raw changes. This also finishes what an interrupted call left undone."""
-        self._counts.merge(self._count_terms(latest_changes(changes)))
-        for version in range(self._frequencies.version() + 1, self._counts.version() + 1):
-            with scratch_scope(self._spark):
-                self._update_frequencies(version)
+        """Merge a batch of raw changes into counts and frequencies at once. After a stop, apply it again."""
+        version = self._store.latest()
+        adds, removes = ~F.col("deleted"), F.col("replaced.deleted").eqNullSafe(False)
+        with scratch_scope(self._store.spark):
+            effective = _effective_changes(version, self._count_terms(latest_changes(changes)), ["deleted", "bag"])
+            batch = ScratchTable(effective, "changes", growth=F.count_if(adds) - F.count_if(removes))
+            added, removed = (
+                batch.rows.where(applies).select(F.explode(terms).alias("term"), F.lit(step).alias("df"))
+                for applies, terms, step in ((adds, "bag.term", 1), (removes, "replaced.bag.term", -1))
+            )
+            version.add(_DOCUMENTS, batch.rows.drop("replaced"))
+            version.add(_FREQUENCIES, materialize(_add_frequencies(added.union(removed)), "adjustments"))
+        version.facts["n_docs"] += batch.metrics["growth"]
+        self._store.commit(version)
 
     def idf(self) -> DataFrame:
         """``term, df, n_docs, idf`` of the surviving documents."""
-        version = self._frequencies.version()
-        n_docs = self._n_docs(version)
-        return with_idf(self._frequencies.read(version).withColumn("n_docs", F.lit(n_docs).cast("bigint")), n_docs)
+        version = self._store.latest()
+        frequencies, n_docs = _add_frequencies(version.read(_FREQUENCIES)), version.facts["n_docs"]
+        return with_idf(frequencies.withColumn("n_docs", F.lit(n_docs).cast("bigint")), n_docs)
 
     def tf_idf(self) -> DataFrame:
         """``doc_id, term, tf, df, tfidf``, equal to a fresh run on the changed corpus."""
-        version = self._frequencies.version()
-        counts = unpack_bags(self._counts.read(version).select("doc_id", "bag"))
-        return weigh_counts(counts, materialize(self._frequencies.read(version), "frequencies"), self._n_docs(version))
-
-    def _n_docs(self, version: int) -> int:
-        return self._frequencies[version].facts()["n_docs"]
+        version = self._store.latest()
+        counts = unpack_bags(_surviving(version).select("doc_id", "bag"))
+        frequencies = materialize(_add_frequencies(version.read(_FREQUENCIES)), "frequencies")
+        return weigh_counts(counts, frequencies, version.facts["n_docs"])
 
     def _count_terms(self, corpus: DataFrame) -> DataFrame:
         return term_bags(preprocess(corpus, self._stop_lists)).drop("lang")
 
-    def _update_frequencies(self, version: int) -> None:
-        difference = self._counts.difference(version, ["bag"]).select("sign", F.col("bag.term").alias("terms"))
-        signed = ScratchTable(difference, "difference", growth=F.sum("sign"))
-        steps = signed.rows.select(F.explode("terms").alias("term"), "sign")
-        adjustments = steps.groupBy("term").agg(F.sum("sign").alias("df")).where(F.col("df") != 0)
-        n_docs = self._n_docs(version - 1) + (signed.metrics["growth"] or 0)
-        self._frequencies.append(version, adjustments, n_docs=n_docs)
-
-
-def _replace_documents(base: DataFrame, batches: DataFrame) -> DataFrame:
-    untouched = lookup_join(base, batches.select("doc_id"), ["doc_id"], "left_anti")
-    return untouched.unionByName(newest_per_document(batches))
-
 
-def _adjust_frequencies(base: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Add up the adjustments, removing the terms that no document holds any more."""
-    return base.unionByName(adjustments).groupBy("term").agg(F.sum("df").alias("df")).where(F.col("df") > 0)
+def _first_version(store: BucketStore, documents: DataFrame, n_buckets: int | None) -> Version:
+    n_buckets = n_buckets or min(max(math.ceil(documents.count() / _DOCS_PER_BUCKET), _MIN_BUCKETS), _MAX_BUCKETS)
+    untouched = {
+        "changed_at": F.lit(None).cast("timestamp"),
+        "change_id": F.lit(None).cast("bigint"),
+        "deleted": F.lit(False),
+    }
+    version = store.first_version(n_buckets)
+    version.add(_DOCUMENTS, documents.withColumns(untouched))
+    return version
+
+
+def _effective_changes(version: Version, changes: DataFrame, replaced: Sequence[str] = ("deleted",)) -> DataFrame:
+    """The changes that are newer than the stored rows, each with a struct of the columns that it has ``replaced``."""
+    changes = materialize(changes, "latest-changes")
+    history = version.read(_DOCUMENTS, keys=changes)
+    kept = [name for name in history.columns if name not in changes.columns]
+    needed = history.select("doc_id", "changed_at", "change_id", *replaced, *kept)
+    current = newest_per_document(lookup_join(needed, changes.select("doc_id"), ["doc_id"], "left_semi"))
+    stored = current.select("doc_id", change_order().alias("stored"), F.struct(*replaced).alias("replaced"), *kept)
+    newer = changes.join(stored, "doc_id", "left").where(F.isnull("stored") | (change_order() > F.col("stored")))
+    return newer.select(*history.columns, "replaced")
+
+
+def _surviving(version: Version) -> DataFrame:
+    """The bases are filtered by the ids of the layers above them, so that they need not be grouped."""
+    bases, changes = version.read(_DOCUMENTS, slice(1)), version.read(_DOCUMENTS, slice(1, None))
+    untouched = lookup_join(bases, changes.select("doc_id"), ["doc_id"], "left_anti")
+    rows = untouched.unionByName(newest_per_document(changes))
+    return rows.where(~F.col("deleted")).drop("changed_at", "deleted")

@@ -4,13 +4,13 @@ One writer at a time is assumed, as for any Spark output folder.
 """
 
 import json
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Collection, Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from themeloom.sources.filesystem import Location, escape_glob
+from themeloom.sources.filesystem import Location, OwnFolder, escape_glob
 from themeloom.sources.tables import empty_table
 
 MARKER = "_COMMITTED"
@@ -58,6 +58,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own: dict[int, OwnFolder] = {}
 
     def __getitem__(self, version: int) -> CommittedTable:
         return CommittedTable(self.spark, f"{self.path}/{version:010d}")
@@ -78,8 +79,15 @@ class VersionedTable:
     def commit_once(self, version: int, rows: DataFrame, **facts) -> None:
         """Commit a version unless it exists, which makes a replayed batch harmless."""
         if not self[version].is_committed():
+            with suppress(FileExistsError):
+                self._own[version] = OwnFolder(self.spark, self.path, f"{version:010d}", exact_name=True)
             self[version].commit(rows, **facts)
 
+    def expire(self, keep: Collection[int]) -> None:
+        """Remove the other versions that this object's `commit_once` made. Those of earlier runs stay."""
+        for version in self._own.keys() - keep:
+            self._own.pop(version).remove()
+
     def read(self, versions: Iterable[int]) -> DataFrame:
         """The rows of one or more versions, in one scan."""
         tables = [self[version] for version in versions]
@@ -90,44 +98,3 @@ class VersionedTable:
         """The rows of every committed version. Before the first, that is an empty table with ``schema``."""
         versions = self.versions()
         return self.read(versions) if versions else empty_table(self.spark, schema)
-
-
-class LayeredTable:
-    """A base table and the batches appended since, so that an update costs only as much as its batch.
-
-    ``fold(base, batches)`` gives the current rows. After ``compact_after`` batches they are written as a
-    new base, and the older bases and batches are no longer read.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, fold: Callable[[DataFrame, DataFrame], DataFrame], compact_after: int
-    ):
-        self._bases = VersionedTable(spark, f"{path}/base")
-        self._batches = VersionedTable(spark, f"{path}/changes")
-        self._fold, self._compact_after = fold, compact_after
-
-    def __getitem__(self, version: int) -> CommittedTable:
-        """What a version added: the first base for version 0, else a batch."""
-        return self._batches[version] if version else self._bases[0]
-
-    def exists(self) -> bool:
-        return bool(self._bases.versions())
-
-    def version(self) -> int:
-        """The number of batches appended so far."""
-        return max(self._batches.versions(), default=0)
-
-    def append(self, version: int, batch: DataFrame, **facts) -> None:
-        """Commit the batch that follows the current version."""
-        self._batches[version].commit(batch, **facts)
-        if version - self._bases.latest_version() >= self._compact_after:
-            self._bases[version].commit(self.read(version))
-
-    def layers(self, version: int) -> list[DataFrame]:
-        """The newest base as of a version, followed by the later batches in one table if there are any."""
-        start = max((base for base in self._bases.versions() if base <= version), default=0)
-        base = self._bases[start].read()
-        return [base, self._batches.read(range(start + 1, version + 1))] if version > start else [base]
-
-    def read(self, version: int) -> DataFrame:
-        return reduce(self._fold, self.layers(version))

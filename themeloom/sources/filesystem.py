@@ -32,19 +32,20 @@ class Location:
         """The size of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def entry_names(self) -> list[str]:
+        """Names of the files and subfolders directly in this folder; none if it is missing."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
+
     def subfolders_holding(self, file_name: str) -> list[str]:
         """Names of the direct subfolders that hold a file called ``file_name``."""
-        found = self._fs.globStatus(self._to_path(f"{escape_glob(str(self))}/*/{file_name}"))
-        return [status.getPath().getParent().getName() for status in found or []]
+        root = str(self)
+        return [name for name in self.entry_names() if self._fs.exists(self._to_path(f"{root}/{name}/{file_name}"))]
 
     def replace_suffixes(self, old: str, new: str) -> None:
         """Rename the files in this folder that end in ``old``, for a writer that lets no one choose their names."""
-        for status in self._fs.listStatus(self._path):
-            name = status.getPath().getName()
-            if name.endswith(old):
-                target = self._to_path(f"{self}/{name.removesuffix(old)}{new}")
-                if not self._fs.rename(status.getPath(), target):
-                    raise OSError(f"could not rename {name} in {self}")
+        for path in (f"{self}/{name}" for name in self.entry_names() if name.endswith(old)):
+            if not self._fs.rename(self._to_path(path), self._to_path(path.removesuffix(old) + new)):
+                raise OSError(f"could not rename {path}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -75,10 +76,16 @@ class Location:
 class OwnFolder(Location):
     """A folder that this object creates under a new name. Only such folders are ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str, exact_name: bool = False):
+        self.name = label if exact_name else f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        if exact_name and self.exists():
+            raise FileExistsError(f"{self} was not made by this run")
         self._fs.mkdirs(self._path)
 
+    def remove_entry(self, name: str) -> None:
+        self._fs.delete(self._to_path(f"{self}/{name}"), True)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

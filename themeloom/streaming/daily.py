@@ -30,6 +30,7 @@ class DailyCounts:
     """Running sums of ``measures`` per ``written_on`` and the other columns of ``schema``.
 
     A batch rewrites only the days that it touches, and its marker says which batch holds each day now.
+    A batch that has held no day since the one before last is removed, if this run wrote it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, measures: Sequence[str]):
@@ -44,6 +45,7 @@ class DailyCounts:
         keys = [name for name in stored.columns if name not in self._measures]
         sums = stored.unionByName(counts).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in self._measures])
         self._batches.commit_once(batch_number, sums, homes=homes | dict.fromkeys(touched, batch_number))
+        self._batches.expire(keep={batch_number, *homes.values()})
 
     def read(self) -> DataFrame:
         return self._read(self._homes())
