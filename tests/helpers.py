@@ -87,14 +87,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(actual, expected.fetchall())
 
 
-def topic_matrix(rows: DataFrame, terms: list[str], n_topics: int = 10) -> np.ndarray:
-    """``topic, term, probability`` rows as a matrix, after checking that they are distinct distributions."""
+def topic_matrix(rows: DataFrame, terms: list[str], n_topics: int = 10, min_distance: float = 0.05) -> np.ndarray:
+    """``topic, term, probability`` rows as a matrix, after checking that they are distinct distributions.
+
+    Most topics must be ``min_distance`` in total variation from all others. Noise on a prior gives under 0.01.
+    """
     cells = rows.select("topic", "term", "probability").toPandas()
     assert len(cells) == n_topics * len(terms)
     matrix = cells.pivot(index="topic", columns="term", values="probability").loc[range(n_topics), terms].to_numpy()
     assert (matrix > 0).all()
     np.testing.assert_allclose(matrix.sum(axis=1), 1, atol=1e-9)
     assert len(np.unique(matrix.round(9), axis=0)) == n_topics
+    distances = np.abs(matrix[:, None] - matrix).sum(axis=2) / 2 + np.eye(n_topics)
+    assert np.median(distances.min(axis=1)) >= min_distance, "the topics hardly differ"
     return matrix
 
 

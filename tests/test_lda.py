@@ -65,7 +65,9 @@ def test_an_empty_vocabulary_is_a_clear_error(spark):
 
 def test_one_document_has_only_zero_weights_but_still_gives_topics(spark):
     model = train_lda(tf_idf_features(documents_of(spark, {"a": ["x", "y", "z"]})), Lda(iterations=2))
-    topic_matrix(model.matrix(), ["x", "y", "z"])
+    topic_matrix(model.matrix(), ["x", "y", "z"], min_distance=0)
+    with pytest.raises(AssertionError, match="hardly differ"):
+        topic_matrix(model.matrix(), ["x", "y", "z"])
     assert_ranked_topics(model.top_terms(10).collect(), n_terms=3)
 
 
@@ -75,7 +77,22 @@ def test_many_topics_lose_no_weight_to_underflow(spark):
     assert sum(model.totals) == pytest.approx(10 * 50 + model.n_terms, rel=1e-3)
 
 
-@pytest.mark.parametrize("wrong", [{"n_topics": 1}, {"iterations": 0}, {"seed": -1}])
+def test_given_priors_smooth_terms_and_documents(spark):
+    features = count_features(documents_of(spark, planted()))
+    run = LdaRun.on(features, [Lda(n_topics=2, iterations=8, doc_prior=5, term_prior=3)])
+    assert run.model(features.vocabulary).matrix().agg({"raw_weight": "min"}).first()[0] == pytest.approx(3, rel=0.1)
+    assert min(run.scores().first().shares) == pytest.approx(5 / 60, abs=0.01)
+
+
+def test_a_learnt_prior_follows_the_themes_and_is_saved(spark, tmp_path):
+    model = train_lda(count_features(documents_of(spark, planted("aaab"))), Lda(2, 6, learn_doc_prior=True))
+    rare, common = (prior for _, prior in sorted(zip(model.totals, model.doc_priors, strict=True)))
+    assert 1.5 * rare < common and rare < 0.5
+    modelling.save_model(model, str(tmp_path))
+    assert modelling.load_model(spark, str(tmp_path)).doc_priors == model.doc_priors
+
+
+@pytest.mark.parametrize("wrong", [{"n_topics": 1}, {"iterations": 0}, {"seed": -1}, {"doc_prior": 0}])
 def test_settings_are_checked(wrong):
     with pytest.raises(ValueError, match="LDA needs"):
         Lda(**wrong)

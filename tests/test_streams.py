@@ -124,14 +124,14 @@ def test_each_book_is_tagged_once(spark, library, folder, tmp_path):
 
 def test_live_documents_equal_the_changed_corpus(spark, library, folder, tmp_path):
     deliver = alternate_rows(library, "book_changes", tmp_path / "inbox")
-    job = run_with_stops(lambda: LiveDocuments(library.books, folder, library.stop_lists), deliver, "changes")
+    job = run_with_stops(lambda: LiveDocuments(library.books, folder, library.stop_lists), deliver, "manifests")
     expected = preprocess(corpus_by_path(corpus_upsert(spark, library.data_dir)), library.stop_lists)
     assert_same_rows(job.documents(), expected.select("doc_id", "lang", "terms", "change_id"))
 
 
 def test_live_idf_equals_that_of_the_changed_corpus(spark, library, folder, tmp_path):
     deliver = alternate_rows(library, "book_changes", tmp_path / "inbox")
-    job = run_with_stops(lambda: LiveIdf(library.books, folder, library.stop_lists), deliver, "frequencies")
+    job = run_with_stops(lambda: LiveIdf(library.books, folder, library.stop_lists), deliver, "manifests")
     texts = dict(corpus_upsert(spark, library.data_dir).select("file_path", "text").collect())
     changed = brute_force.Corpus.of_texts(texts, library.data_dir)
     assert_same_rows(job.idf(), [(term, df, len(texts), changed.idf[term]) for term, df in changed.df.items()])
@@ -163,7 +163,7 @@ def test_online_topics_learn_from_each_book_once(spark, small_dir, folder, tmp_p
     counts = counts[counts.sum(axis=1) > 0]
     assert job.n_docs() == len(counts)
     assert sum(job.model().totals) - len(terms) == pytest.approx(counts.sum(), abs=1)
-    topics = topic_matrix(job.model().matrix(), terms)
+    topics = topic_matrix(job.model().matrix(), terms, min_distance=0.02)
     log_likelihood = (counts * np.log(brute_force.fold_in(counts, topics, 20) @ topics)).sum()
     assert log_likelihood > -counts.sum() * np.log(len(terms))
 
@@ -175,3 +175,21 @@ def test_online_topics_pass_over_batches_without_known_terms(library, folder):
         job.process(batch, number)
     assert job.n_docs() == 4
     assert sum(job.model().totals) - job.model().n_terms == pytest.approx(11, abs=0.1)
+    assert len(list(Path(folder, "model").iterdir())) == 2
+
+
+def test_a_first_batch_of_one_book_does_not_tie_down_the_topics(spark, medium_dir, tmp_path):
+    library = Library(spark, medium_dir)
+    terms, books = brute_force.saved_topics(medium_dir)[0], brute_force.books(medium_dir, "new_books")
+    counts = books.count_matrix(terms)
+    is_first = F.col("doc_id") == books.ids[np.flatnonzero(counts.sum(axis=1) > 20)[0]]
+
+    def gain(name: str, *batches) -> float:
+        job = OnlineTopics(str(tmp_path / name), library.stop_lists, library.table("saved_model"))
+        for number, batch in enumerate(batches):
+            job.process(batch, number)
+        return brute_force.likelihood_gain(counts, topic_matrix(job.model().matrix(), terms))
+
+    at_once = gain("at once", library.new_books)
+    one_first = gain("one first", library.new_books.where(is_first), library.new_books.where(~is_first))
+    assert at_once > 0.8 and one_first == pytest.approx(at_once, abs=0.05)

@@ -4,7 +4,7 @@ Dense matrices here have one column per topic, cluster or axis. A *document matr
 document of the block and a *term matrix* one for each of its ``keys``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -70,6 +70,19 @@ class Block:
     def n_docs(self) -> int:
         return len(self.n_entries)
 
+    def only(self, docs: np.ndarray) -> "Block":
+        """The documents that a mask selects, with the same ``keys``."""
+        strips = docs[self.owners]
+        owners = (np.cumsum(docs) - 1)[self.owners[strips]]
+        return replace(
+            self,
+            term_rows=self.term_rows[strips],
+            weights=self.weights[strips],
+            owners=owners,
+            first_strips=np.flatnonzero(np.diff(owners, prepend=-1)),
+            **{name: getattr(self, name)[docs] for name in ("n_entries", "total_rows", "vocabulary_sizes")},
+        )
+
     def rows_of(self, terms: np.ndarray) -> np.ndarray:
         """Where terms of the block stand in a term matrix."""
         ascending = np.argsort(self.keys)
@@ -120,6 +133,9 @@ class Allocation:
         self._entry_topics = block.per_entry(topics)
         self._weights = block.weights.astype(topics.dtype)
 
+    def only(self, docs: np.ndarray) -> "Allocation":
+        return Allocation(self._block.only(docs), self._topics)
+
     def per_document(self, shares: np.ndarray) -> np.ndarray:
         """How much of each document every topic receives."""
         return shares * self._block.to_documents(self._entry_topics, self._ratios(shares))

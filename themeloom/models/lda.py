@@ -5,6 +5,7 @@ vectors have 32-bit indices. Here the matrix stays partitioned (see `themeloom.m
 iteration sees every document. Weights may be fractional, as TF-IDF is.
 
 The result depends on the data and the seed, not on partitioning or row order, up to float precision.
+Inside an iteration, an amount plus its prior counts as at least 0.04, so priors below that act alike there.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import best_position
+from themeloom.functions.numbers import best_position, vector_sum
 from themeloom.models.block import Allocation, Block, keyed_uniform
 from themeloom.models.matrix import DocumentMatrix, TermSums
 from themeloom.models.topic_model import TopicModel
@@ -28,9 +29,11 @@ from themeloom.operators.vocabulary import Vocabulary
 _WARM_UP_SHARE = 0.7
 _START_SMOOTHING_IN_MEAN_WEIGHTS = 4.0
 
-_TRAINING_PASSES = 5
-_INFERENCE_PASSES = 30
+_INFERENCE_TOLERANCE = 1e-4
+_MAX_PASSES = 500
+_LEARNT_PRIORS = np.geomspace(1e-3, 1e3, 4000)
 _PRIOR_SPREAD = 0.02
+_TRACE_IN_PRIORS = 1e-4
 # exp(digamma(0.04)) is about 1e-11. Smaller amounts count as this, so no product underflows a float32.
 _SMALLEST_AMOUNT = 0.04
 _SCORES_SCHEMA = "n_entries bigint, weight double, shares array<double>, log_likelihoods array<double>"
@@ -38,19 +41,36 @@ _SCORES_SCHEMA = "n_entries bigint, weight double, shares array<double>, log_lik
 
 @dataclass(frozen=True)
 class Lda:
-    """The settings of one model. Both Dirichlet priors are symmetric, at ``1 / n_topics``."""
+    """The settings of one model.
+
+    :param doc_prior: the Dirichlet prior of each topic in a document, by default ``1 / n_topics``.
+    :param term_prior: that of each term in a topic, with the same default.
+    :param learn_doc_prior: fit one ``doc_prior`` per topic after every iteration, at the cost of one more job each.
+    :param tolerance: a document has settled when a pass moves less than this share of its weight between topics.
+    """
 
     n_topics: int = 10
     iterations: int = 20
     seed: int = 42
+    doc_prior: float | None = None
+    term_prior: float | None = None
+    learn_doc_prior: bool = False
+    tolerance: float = 0.02
 
     def __post_init__(self):
         if self.n_topics < 2 or self.iterations < 1 or self.seed < 0:
             raise ValueError(f"LDA needs at least 2 topics, 1 iteration and a seed from 0, got {self}")
+        if any(value is not None and value <= 0 for value in (self.doc_prior, self.term_prior, self.tolerance)):
+            raise ValueError(f"LDA needs positive priors and a positive tolerance, got {self}")
 
     @property
     def prior(self) -> float:
-        return 1 / self.n_topics
+        """The term prior in force."""
+        return self.term_prior or 1 / self.n_topics
+
+    @property
+    def first_doc_priors(self) -> np.ndarray:
+        return np.full(self.n_topics, self.doc_prior or 1 / self.n_topics)
 
 
 def train_lda(features: Features, lda: Lda) -> TopicModel:
@@ -68,9 +88,14 @@ class LdaRun:
         if len({lda.iterations for lda in settings}) != 1:
             raise ValueError("models that are trained together need the same number of iterations")
         self._matrix, self._settings = matrix, settings
-        steps = [partial(_train, settings, number, matrix.mean_weight) for number in range(settings[0].iterations)]
+        self._sums, self._doc_priors = None, np.concatenate([lda.first_doc_priors for lda in settings])
+        learns, numbers = any(lda.learn_doc_prior for lda in settings), range(settings[0].iterations)
         with matrix:
-            self._sums = matrix.iterate(steps, None, partial(_topic_totals, settings))
+            for stretch in [[number] for number in numbers] if learns else [numbers]:
+                steps = [partial(_train, settings, self._doc_priors, number, matrix.mean_weight) for number in stretch]
+                self._sums = matrix.iterate(steps, self._sums, partial(_topic_totals, settings))
+                if learns and matrix.n_docs:
+                    self._doc_priors = self._fit_doc_priors()
 
     @classmethod
     def on(cls, features: Features, settings: Sequence[Lda]) -> "LdaRun":
@@ -105,10 +130,10 @@ class LdaRun:
     def scores(self) -> DataFrame:
         """What `score_vectors` gives, for the training documents."""
         sizes = [lda.n_topics for lda in self._settings]
-        priors = np.repeat([lda.prior for lda in self._settings], sizes)
+        priors, doc_priors = np.repeat([lda.prior for lda in self._settings], sizes), self._doc_priors
 
         def readout(block: Block, sums: np.ndarray, _) -> dict[str, np.ndarray]:
-            return _score(block, sums + priors, block.totals(sums) + priors * block.vocabulary_sizes, sizes)
+            return _score(block, sums + priors, block.totals(sums) + priors * block.vocabulary_sizes, doc_priors, sizes)
 
         return self._matrix.document_table(readout, self._sums, _SCORES_SCHEMA)
 
@@ -119,8 +144,23 @@ class LdaRun:
         )
 
     def _model_of(self, vocabulary: Vocabulary, weights: DataFrame) -> TopicModel:
-        totals = tuple(self._sums.summary().tolist())
-        return TopicModel(vocabulary.terms.join(weights.hint("merge"), "term_index"), vocabulary.size, totals)
+        terms = vocabulary.terms.join(weights.hint("merge"), "term_index")
+        return TopicModel(terms, vocabulary.size, tuple(self._sums.summary().tolist()), tuple(self._doc_priors.tolist()))
+
+    def _fit_doc_priors(self) -> np.ndarray:
+        priors, spans = self._doc_priors, _spans([lda.n_topics for lda in self._settings])
+
+        def readout(block: Block, _, amounts: np.ndarray) -> dict[str, np.ndarray]:
+            posteriors = [amounts[:, span] + priors[span] for span in spans]
+            return {"logs": np.hstack([_digamma(part) - _digamma(part.sum(axis=1))[:, None] for part in posteriors])}
+
+        log_shares = self._matrix.document_table(readout, self._sums, "logs array<double>")
+        means = np.array(log_shares.agg(vector_sum(F.col("logs"), len(priors))).first()[0]) / self._matrix.n_docs
+        fitted = (
+            _fit_dirichlet(priors[span], means[span]) if lda.learn_doc_prior else priors[span]
+            for lda, span in zip(self._settings, spans, strict=True)
+        )
+        return np.concatenate(list(fitted))
 
 
 def score_vectors(vectors: DataFrame, model: TopicModel, sizes: Sequence[int] | None = None) -> DataFrame:
@@ -132,9 +172,10 @@ def score_vectors(vectors: DataFrame, model: TopicModel, sizes: Sequence[int] |
     :param sizes: the numbers of topics, if ``model`` holds several models side by side.
     """
     sizes, totals = sizes or [model.n_topics], np.array([model.totals])
+    priors = np.array(model.doc_priors or np.repeat(1 / np.array(sizes), sizes))
     matrix = DocumentMatrix(vectors, model.n_topics)
     return matrix.document_table(
-        lambda block, weights, _: _score(block, weights, totals, sizes), _load(matrix, model), _SCORES_SCHEMA
+        lambda block, weights, _: _score(block, weights, totals, priors, sizes), _load(matrix, model), _SCORES_SCHEMA
     )
 
 
@@ -154,19 +195,17 @@ def untrained_terms(numbered_terms: DataFrame, lda: Lda) -> DataFrame:
     return numbered_terms.withColumn("topic_weights", weights)
 
 
-def updated_terms(model: TopicModel, matrix: DocumentMatrix) -> DataFrame:
-    """The model's table after it has also learnt from the documents of ``matrix``.
+def updated_terms(model: TopicModel, matrix: DocumentMatrix, lda: Lda) -> DataFrame:
+    """The model's table after it has also learnt, in ``lda.iterations``, from the documents of ``matrix``.
 
     This is streaming variational Bayes (Broderick et al., 2013): the old posterior is the new prior, so
-    neither earlier documents nor the size of the corpus are needed.
+    neither earlier documents nor the size of the corpus are needed. Every batch gets the random start and the
+    fading smoothing of a fresh run. They hardly move a topic that has learnt much, and set idle ones to work.
     """
     totals = np.array([model.totals])
-
-    def step(block: Block, weights: np.ndarray, _) -> tuple[np.ndarray, None]:
-        allocation = _allocation(block, weights)
-        return allocation.per_term(*_settle(block, allocation, totals, _INFERENCE_PASSES)), None
-
-    learnt = matrix.term_table(matrix.iterate([step], _load(matrix, model)))
+    steps = [partial(_train_further, lda, totals, number, matrix.mean_weight) for number in range(lda.iterations)]
+    with matrix:
+        learnt = matrix.term_table(matrix.iterate(steps, _load(matrix, model)))
     summed = F.zip_with("topic_weights", "weights", lambda old, new: old + new)
     terms = model.terms.join(learnt, "term_index", "left")
     return terms.withColumn("topic_weights", F.coalesce(summed, "topic_weights")).drop("weights")
@@ -179,6 +218,19 @@ def exp_digamma(x: np.ndarray) -> np.ndarray:
     return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
 
 
+def _digamma(x: np.ndarray) -> np.ndarray:
+    return np.log(exp_digamma(x + 1)) - 1 / x
+
+
+def _fit_dirichlet(priors: np.ndarray, mean_log_shares: np.ndarray) -> np.ndarray:
+    """The likeliest Dirichlet parameters within `_LEARNT_PRIORS`, by the fixed point of Minka (2000)."""
+    digammas = _digamma(_LEARNT_PRIORS)
+    while True:
+        before, priors = priors, np.interp(_digamma(priors.sum()) + mean_log_shares, digammas, _LEARNT_PRIORS)
+        if not (np.abs(priors - before) > 1e-5 * before).any():
+            return priors
+
+
 def _load(matrix: DocumentMatrix, model: TopicModel) -> TermSums:
     return matrix.load(model.terms.select("term_index", F.col("topic_weights").alias("weights")))
 
@@ -196,22 +248,48 @@ def _allocation(block: Block, weights: np.ndarray) -> Allocation:
 
 
 def _settle(
-    block: Block, allocation: Allocation, totals: np.ndarray, passes: int, start: np.ndarray | None = None
+    block: Block,
+    allocation: Allocation,
+    totals: np.ndarray,
+    priors: np.ndarray,
+    tolerance: float,
+    start: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Alternate between the documents' shares and the amounts that the topics receive; return both."""
+    """Alternate between the documents' shares and the amounts that the topics receive; return both.
+
+    Each document stops as soon as it is within ``tolerance``, so its result does not depend on its block.
+    """
     # The topics' totals divide the shares, because a document knows its corpus and a term's row does not.
     scale = 1 / _expected(totals)
-    scale /= scale.max(axis=1, keepdims=True)
-    n_topics = totals.shape[1]
-    amounts = np.ones((block.n_docs, n_topics)) if start is None else start
-    for _ in range(passes):
-        shares = _expected(amounts + 1 / n_topics) * scale
-        amounts = allocation.per_document(shares)
-    return shares, amounts
+    scale = np.broadcast_to(scale / scale.max(axis=1, keepdims=True), (block.n_docs, len(priors)))
+    shares, amounts = np.empty(scale.shape), np.ones(scale.shape) if start is None else start.copy()
+    docs, moving = np.arange(block.n_docs), np.ones(block.n_docs, bool)
+    for _ in range(_MAX_PASSES):
+        tried = _expected(amounts[docs] + priors) * scale[docs]
+        received = allocation.per_document(tried)
+        moved = np.abs(received - amounts[docs]).sum(axis=1) / 2
+        shares[docs[moving]], amounts[docs[moving]] = tried[moving], received[moving]
+        moving &= moved > tolerance * received.sum(axis=1)
+        if not moving.any():
+            break
+        if moving.mean() < 0.5:
+            allocation, docs, moving = allocation.only(moving), docs[moving], moving[moving]
+    return shares.astype(np.float32), amounts.astype(np.float32)
+
+
+def _smoothing(lda: Lda, iteration: int, mean_weight: float) -> tuple[float, bool]:
+    """What is added to every term of every topic in an iteration, and whether that is still in the warm-up."""
+    warmth = min(1.0, max(0.0, 1 - (iteration - 1) / (_WARM_UP_SHARE * lda.iterations)))
+    return lda.prior * max(1.0, _START_SMOOTHING_IN_MEAN_WEIGHTS * mean_weight / lda.prior) ** warmth, warmth > 0
+
+
+def _random_topics(lda: Lda, block: Block) -> np.ndarray:
+    return -np.log(keyed_uniform(block.keys, lda.n_topics, lda.seed)).astype(np.float32)
 
 
 def _train(
     settings: Sequence[Lda],
+    doc_priors: np.ndarray,
     iteration: int,
     mean_weight: float,
     block: Block,
@@ -220,21 +298,45 @@ def _train(
 ) -> tuple[np.ndarray, np.ndarray]:
     per_term, per_document = [], []
     for lda, span in zip(settings, _spans([lda.n_topics for lda in settings]), strict=True):
-        warmth = max(0.0, 1 - (iteration - 1) / (_WARM_UP_SHARE * lda.iterations))
+        smoothing, is_warming = _smoothing(lda, iteration, mean_weight)
         if sums is None:
-            random_topics = -np.log(keyed_uniform(block.keys, lda.n_topics, lda.seed))
-            allocation, totals = Allocation(block, random_topics.astype(np.float32)), np.ones((1, lda.n_topics))
+            allocation, totals = Allocation(block, _random_topics(lda, block)), np.ones((1, lda.n_topics))
         else:
-            smoothing = lda.prior * max(1.0, _START_SMOOTHING_IN_MEAN_WEIGHTS * mean_weight / lda.prior) ** warmth
             allocation = _allocation(block, sums[:, span] + smoothing)
             totals = block.totals(sums)[:, span] + smoothing * block.vocabulary_sizes
-        start = None if warmth else last_amounts[:, span]
-        shares, amounts = _settle(block, allocation, totals, _TRAINING_PASSES, start)
-        per_term.append(allocation.per_term(shares, amounts))
+        start = None if is_warming else last_amounts[:, span]
+        shares, amounts = _settle(block, allocation, totals, doc_priors[span], lda.tolerance, start)
+        per_term.append(_sparse(allocation.per_term(shares, amounts), lda))
         per_document.append(amounts)
     return np.hstack(per_term, dtype=np.float32), np.hstack(per_document)
 
 
+def _train_further(
+    lda: Lda,
+    old_totals: np.ndarray,
+    iteration: int,
+    mean_weight: float,
+    block: Block,
+    sums: np.ndarray,
+    old_weights: np.ndarray | None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_train` on top of an old model. Its weights arrive as the first ``sums`` and stay as the block's state."""
+    extra = _smoothing(lda, iteration, mean_weight)[0] - lda.prior
+    totals = old_totals + extra * block.vocabulary_sizes
+    if old_weights is None:
+        old_weights = sums.astype(np.float32)
+        allocation = _allocation(block, old_weights + extra * _random_topics(lda, block))
+    else:
+        allocation, totals = _allocation(block, old_weights + sums + extra), totals + block.totals(sums)
+    shares, amounts = _settle(block, allocation, totals, lda.first_doc_priors, lda.tolerance)
+    return _sparse(allocation.per_term(shares, amounts), lda), old_weights
+
+
+def _sparse(per_term: np.ndarray, lda: Lda) -> np.ndarray:
+    """Most terms end up in one topic. Zeroing their traces in the others lets the shuffle compress them away."""
+    return per_term * (per_term > _TRACE_IN_PRIORS * lda.prior)
+
+
 def _add_priors(settings: Sequence[Lda], terms: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Add the prior, varied a little by the seed so that even topics that no document uses differ."""
     priors = [
@@ -247,11 +349,13 @@ def _topic_totals(settings: Sequence[Lda], keys: np.ndarray, sums: np.ndarray) -
     return _add_priors(settings, keys[keys >= 0], sums[keys >= 0]).sum(axis=0)
 
 
-def _score(block: Block, weights: np.ndarray, totals: np.ndarray, sizes: Sequence[int]) -> dict[str, np.ndarray]:
+def _score(
+    block: Block, weights: np.ndarray, totals: np.ndarray, priors: np.ndarray, sizes: Sequence[int]
+) -> dict[str, np.ndarray]:
     shares, log_likelihoods = [], []
-    for n_topics, span in zip(sizes, _spans(sizes), strict=True):
-        _, amounts = _settle(block, _allocation(block, weights[:, span]), totals[:, span], _INFERENCE_PASSES)
-        amounts = amounts.astype(np.float64) + 1 / n_topics
+    for span in _spans(sizes):
+        allocation = _allocation(block, weights[:, span])
+        amounts = _settle(block, allocation, totals[:, span], priors[span], _INFERENCE_TOLERANCE)[1] + priors[span]
         shares.append(amounts / amounts.sum(axis=1, keepdims=True))
         probabilities = block.mix(shares[-1] / totals[:, span], block.per_entry(weights[:, span]))
         log_likelihoods.append(block.sum_per_document(block.weights * np.log(probabilities)))

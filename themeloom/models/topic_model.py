@@ -15,11 +15,13 @@ class TopicModel:
     """``terms`` has ``term, term_index, topic_weights``: a positive raw weight for each topic.
 
     A term's probability in a topic is its weight divided by the topic's entry in ``totals``.
+    ``doc_priors`` is the Dirichlet prior of a document's topics that training used, if it is known.
     """
 
     terms: DataFrame
     n_terms: int
     totals: tuple[float, ...]
+    doc_priors: tuple[float, ...] = ()
 
     @classmethod
     def of(cls, terms: DataFrame) -> "TopicModel":

@@ -28,14 +28,15 @@ _MODEL_TABLE = "topic_model"
 def save_model(model: TopicModel, path: str, lda: Lda | None = None) -> None:
     """Store a model as one table, so its weights cannot be separated from its vocabulary and IDF."""
     table = CommittedTable(model.terms.sparkSession, f"{path}/{_MODEL_TABLE}")
-    table.commit(model.terms, n_terms=model.n_terms, totals=model.totals, settings=lda and asdict(lda))
+    facts = {"n_terms": model.n_terms, "totals": model.totals, "doc_priors": model.doc_priors}
+    table.commit(model.terms, **facts, settings=lda and asdict(lda))
 
 
 def load_model(spark: SparkSession, path: str) -> TopicModel:
     """Load what `save_model` stored. Raises ``FileNotFoundError`` if that did not finish."""
     table = CommittedTable(spark, f"{path}/{_MODEL_TABLE}")
     facts = table.facts()
-    return TopicModel(table.read(), facts["n_terms"], tuple(facts["totals"]))
+    return TopicModel(table.read(), facts["n_terms"], tuple(facts["totals"]), tuple(facts.get("doc_priors", ())))
 
 
 def apply_saved_model(corpus: DataFrame, stop_lists: StopLists, model_path: str, output: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Learning topics from a feed, one batch at a time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from themeloom.models.lda import Lda, LdaRun, untrained_terms, updated_terms
+from themeloom.models.lda import Lda, untrained_terms, updated_terms
 from themeloom.models.matrix import DocumentMatrix
 from themeloom.models.topic_model import TopicModel
 from themeloom.operators.stop_lists import StopLists
@@ -19,8 +18,8 @@ ONLINE_LDA = Lda(n_topics=10, iterations=5, seed=42)
 class OnlineTopics:
     """One LDA model over a fixed vocabulary of ``term, term_index``, updated with each batch's term counts.
 
-    The first documents are trained on for ``lda.iterations``, because later batches build on the topics
-    that they give. The model is stored after every batch, and a restart goes on from there.
+    Every batch is trained on for ``lda.iterations``, with the document prior fixed. The model is stored after every
+    batch, and a restart goes on from there. Of the models that a run stores, it keeps the last two.
     """
 
     def __init__(self, folder: str, stop_lists: StopLists, numbered_terms: DataFrame, lda: Lda = ONLINE_LDA):
@@ -32,13 +31,14 @@ class OnlineTopics:
         return start_batches(first_deliveries(feed), self._folder, self.process, interval)
 
     def process(self, corpus: DataFrame, batch_number: int) -> None:
-        result = self._models[batch_number + 1]
-        if result.is_committed():
+        version = batch_number + 1
+        if self._models[version].is_committed():
             return
-        model, n_docs = self.model(), self.n_docs()
+        model = self.model()
         matrix = DocumentMatrix(vectorize(preprocess(corpus, self._stop_lists), model.vocabulary), model.n_topics)
-        terms = updated_terms(model, matrix) if n_docs else self._first_topics(model, matrix)
-        result.commit(terms, n_docs=n_docs + matrix.n_docs)
+        terms = updated_terms(model, matrix, self._lda) if matrix.n_docs else model.terms
+        self._models.commit_once(version, terms, n_docs=self.n_docs() + matrix.n_docs)
+        self._models.expire(keep={version - 1, version})
 
     def model(self) -> TopicModel:
         return TopicModel.of(self._models.latest().read())
@@ -46,10 +46,3 @@ class OnlineTopics:
     def n_docs(self) -> int:
         """How many documents the model has learnt from: those that hold a term of its vocabulary."""
         return self._models.latest().facts()["n_docs"]
-
-    def _first_topics(self, untrained: TopicModel, matrix: DocumentMatrix) -> DataFrame:
-        if not matrix.n_docs:
-            return untrained.terms
-        trained = LdaRun(matrix, [self._lda]).term_weights().withColumnRenamed("topic_weights", "trained")
-        terms = untrained.terms.join(trained, "term_index", "left")
-        return terms.withColumn("topic_weights", F.coalesce("trained", "topic_weights")).drop("trained")
