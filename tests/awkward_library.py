@@ -95,6 +95,8 @@ RAW_FILES = [
     ("texts/English/_empty.txt", b""),
     ("texts/Old Norse/saga.txt", b"the ship"),
     ("texts/_lang=x/odd.txt", b"ship"),
+    ("texts/_old/odd.txt", b"mast"),
+    ("texts/en:old/a.txt", b"sail"),
     ("texts/Russian/повесть.txt", "кот и море".encode()),
     ("texts/English/__hidden.txt", b"hidden"),
     ("texts/English/_a=b.txt", b"hidden"),
@@ -121,6 +123,7 @@ REPORT_FILES = [
     ("k=10 50%", "part-0.csv", 'termWeightsStr,topic,termWordsStr\n"0.1",2,"a,b"\n'),
     ("k=10 50%", "part-1.csv", f"{HEADER},remark,remark\n3,c,0.2,first,second\n"),
     ("k=10 50%", "part-2 (1).csv", "topic,termWordsStr\n2,d\n"),
+    ("run-2025-03-01T10:00+01", "part-0.csv", f"{HEADER}\n4,a,1\n"),
     ("007", "part-0.csv", f"{HEADER}\n+007,a,1\n"),
     ("no topic", "part-0.csv", "termWordsStr\na\n"),
     ("no parts", "_SUCCESS", ""),

@@ -31,9 +31,21 @@ def sources(tmp_path, awkward_dir):
         ("analyse", "tables", ["weighting.document_frequency"], "document_frequency", "df"),
     ],
 )
-def test_a_command_writes_its_table(sources, tmp_path, command, source, extra, table, column):
-    assert main([command, sources[source], str(tmp_path / "output"), *extra]) == 0
-    assert len(pq.read_table(tmp_path / "output" / table)[column]) > 0
+def test_a_command_writes_its_table_and_can_be_rerun(sources, tmp_path, command, source, extra, table, column):
+    sizes = []
+    for _ in range(2):
+        assert main([command, sources[source], str(tmp_path / "output"), *extra]) == 0
+        sizes.append(len(pq.read_table(tmp_path / "output" / table)[column]))
+    assert sizes[0] == sizes[1] > 0
+
+
+@pytest.mark.parametrize(
+    ("analysis", "stored"),
+    [("saved_topics.write_topic_reports", "report/*.csv"), ("training.model_save_and_apply", "**/topic_model/*.parquet")],
+)
+def test_an_analysis_leaves_what_it_stores_in_the_output_folder(sources, tmp_path, analysis, stored):
+    assert main(["analyse", sources["tables"], str(tmp_path / "output"), analysis]) == 0
+    assert list(tmp_path.glob(f"output/*-files/run-1/{stored}"))
 
 
 @pytest.mark.parametrize(("command", "source"), [("topics", "tree"), ("table-topics", "table")])

@@ -69,7 +69,10 @@ def test_a_merge_keeps_good_records_and_reports_the_rest(spark, root, tmp_path):
 
     paths = tmp_path.glob("target/merged/*/*.csv")
     files = {path.parent.name: list(csv.reader(path.read_text().splitlines())) for path in paths}
-    assert len(files) == len(list(tmp_path.glob("target/merged/*/part-*"))) == 5
+    assert len(files) == len(list(tmp_path.glob("target/merged/*/*.csv"))) == 6
+    named = {row.folder: Path(row.path.removeprefix("file:")) for row in merged.files.collect()}
+    assert named.keys() == {folder for folder, *_ in REPORT_FILES} - {"no parts"}
+    assert set(named.values()) == set(tmp_path.glob("target/merged/*/topics.csv"))
     assert files["folder=whole"][4] == ["1", 'кот,,say",a\\', "0.5,2.5E-4"]
     assert files["folder=k%3D10 50%25"] == [
         [*HEADER.split(","), "remark", "remark.1"],
@@ -107,6 +110,7 @@ def test_an_audit_covers_every_folder(spark, root):
         ("whole", 4, 5, 0, True, [2, 3], [0]),
         ("broken", 1, 1, 7, False, [0, 1, 2, 3], []),
         ("k=10 50%", 3, 3, 0, False, [0, 1], [2]),
+        ("run-2025-03-01T10:00+01", 1, 1, 0, False, [0, 1, 2, 3], []),
         ("007", 1, 1, 0, False, [0, 1, 2, 3], []),
         ("no topic", 1, 0, 1, False, [0, 1, 2, 3], []),
         ("no parts", 0, 0, 0, True, [0, 1, 2, 3], []),

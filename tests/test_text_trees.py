@@ -4,10 +4,11 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward_library import HEADER, RAW_FILES
-from tests.helpers import assert_same_rows, write_tree
+from tests.helpers import assert_same_rows, plan_of, write_tree
 from themeloom.models.lda import Lda
 from themeloom.operators.vocabulary import EmptyVocabularyError
 from themeloom.plans.audits import audit_text_tree
@@ -16,6 +17,7 @@ from themeloom.plans.topics import topics_from_files
 from themeloom.queries.corpus import audit_file_tree
 from themeloom.queries.inputs import Library
 from themeloom.sources.reports import read_report
+from themeloom.sources.scratch import shared_folder
 from themeloom.sources.text_tree import import_text_tree, read_text_tree
 
 TEXTS = brute_force.tree_texts(RAW_FILES)
@@ -46,6 +48,20 @@ def test_other_patterns_and_leaving_out_empty_files(spark, root):
         read_text_tree(spark, f"{root}/not there")
 
 
+def test_one_folder_is_read_by_many_tasks_and_no_text_is_shuffled(spark, tmp_path):
+    corpus = read_text_tree(spark, write_tree(tmp_path, [(f"texts/Russian/{n}.txt", b"x") for n in range(400)]))
+    per_task = [row["count"] for row in corpus.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == spark.sparkContext.defaultParallelism and max(per_task) < 2 * 400 / len(per_task) + 10
+    assert "file_bytes" not in plan_of(corpus).partition("Exchange")[2]
+
+
+def test_a_trial_opens_only_its_files(spark, root):
+    trial = read_text_tree(spark, root, first=3)
+    for path in sorted(TEXTS)[3:]:
+        Path(root, path).unlink()
+    assert_same_rows(trial.select("doc_id", "text"), sorted(TEXTS.items())[:3])
+
+
 def test_auditing_a_tree_agrees_with_auditing_its_table(spark, root, awkward_dir):
     on_disk = audit_text_tree(spark, root, Library(spark, awkward_dir).stop_lists)
     assert_same_rows(on_disk, audit_file_tree(spark, awkward_dir))
@@ -74,6 +90,13 @@ def test_the_topic_job_writes_a_fresh_report_and_its_duration(spark, root, stop_
     assert re.fullmatch(r"Pipeline duration: \d+\.\d\d seconds\n", Path(output, "duration.txt").read_text())
 
 
+def test_the_topic_job_keeps_only_its_top_terms_in_scratch(spark, root, stop_lists, tmp_path):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*.parquet"))
+    topics_from_files(spark, root, stop_lists, str(tmp_path / "output"), lda=Lda(n_topics=2, iterations=1))
+    assert all("top-terms" in str(path) for path in set(scratch.rglob("*.parquet")) - before)
+
+
 def test_a_tree_of_stop_words_fails_clearly_and_writes_nothing(spark, stop_lists, tmp_path):
     root = write_tree(tmp_path / "tree", [("texts/English/a.txt", b"the and"), ("texts/English/b.txt", b"")])
     with pytest.raises(EmptyVocabularyError):

@@ -25,6 +25,7 @@ def test_any_table_gives_one_merged_file(spark, stop_lists, tmp_path):
     table = frame(spark, rows, "key bigint, body string, language string")
     run = topics_from_table(table, stop_lists, str(tmp_path), "key", "body", "language", Lda(2, 2))
     (merged,) = tmp_path.glob("combined/**/*.csv")
+    assert merged.name == "topics.csv" and run.merged_file == f"file:{merged}"
     records = list(csv.DictReader(merged.read_text().splitlines()))
     lists = assert_ranked_topics(run.top_terms.collect(), n_topics=2, n_terms=4)
     assert [record["termWordsStr"] for record in records] == [",".join(terms) for terms in lists]

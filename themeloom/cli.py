@@ -3,13 +3,15 @@
 import argparse
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.models.lda import Lda
 from themeloom.operators.stop_lists import StopLists
 from themeloom.plans import audits, features, reports, topics
-from themeloom.sources.files import many_small_files
+from themeloom.queries.inputs import outputs_in
+from themeloom.sources.filesystem import Location
 from themeloom.sources.tables import checked_corpus, write_table
 from themeloom.sources.text_tree import DEFAULT_PATTERN, read_text_tree
 from themeloom.streaming.intake import FileIntake, ReportCollector
@@ -109,7 +111,7 @@ def _topics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find the topics of a tree of text files."""
     arguments = _topic_arguments(spark, options)
     if options.trial:
-        corpus = read_text_tree(spark, options.source, options.pattern)
+        corpus = read_text_tree(spark, options.source, options.pattern, first=options.trial)
         _print_run(topics.trial_run(corpus, n_docs=options.trial, **arguments))
     else:
         _print_run(topics.topics_from_files(spark, options.source, pattern=options.pattern, **arguments))
@@ -139,28 +141,30 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
 def _audit_texts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check which files of a tree a run would skip or misread."""
     audit = audits.audit_text_tree(spark, options.source, _stop_lists(spark, options), options.pattern)
-    write_table(audit, f"{options.output}/text_audit").groupBy("status").count().show()
+    write_table(audit, f"{options.output}/text_audit", replace=True).groupBy("status").count().show()
 
 
 def _audit_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check result folders for lost parts, repeated topics and broken records."""
-    write_table(audits.audit_result_folders(spark, options.source, options.folders), f"{options.output}/report_audit")
+    audit = audits.audit_result_folders(spark, options.source, options.folders)
+    write_table(audit, f"{options.output}/report_audit", replace=True)
 
 
 def _watch_texts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the term counts of every new text file to a table."""
     intake = FileIntake(spark, options.output, _stop_lists(spark, options))
-    with many_small_files(spark):
-        intake.start(options.source, options.pattern, options.interval).awaitTermination()
+    intake.start(options.source, options.pattern, options.interval).awaitTermination()
 
 
 def _watch_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the records of every new report part to a table."""
     collector = ReportCollector(spark, options.output)
-    with many_small_files(spark):
-        collector.start(options.source, options.folders, options.interval).awaitTermination()
+    collector.start(options.source, options.folders, options.interval).awaitTermination()
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made analysis and store its result as a Parquet table named after it."""
-    write_table(options.analysis(spark, options.source), f"{options.output}/{options.analysis.__name__}")
+    """Run a ready-made analysis into a table named after it. Its models and reports go to a numbered folder."""
+    table = f"{options.output}/{options.analysis.__name__}"
+    folders = (f"{table}-files/run-{number}" for number in count(1))
+    with outputs_in(next(folder for folder in folders if not Location(spark, folder).exists())):
+        write_table(options.analysis(spark, options.source), table, replace=True)

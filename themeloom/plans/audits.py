@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from themeloom.functions.paths import is_hidden, matches_pattern
 from themeloom.operators.audits import audit_files, audit_reports, inspect_files
 from themeloom.operators.stop_lists import StopLists
 from themeloom.sources.files import list_entries, read_files
 from themeloom.sources.reports import list_result_files, read_report_lines
+from themeloom.sources.scratch import materialize
 from themeloom.sources.text_tree import DEFAULT_PATTERN
 
 
@@ -13,10 +15,13 @@ def audit_text_tree(
     spark: SparkSession, root: str, stop_lists: StopLists, pattern: str = DEFAULT_PATTERN
 ) -> DataFrame:
     """`audit_files` for every file below ``root``. Only the files that a run would read are opened."""
-    encodings = inspect_files(read_files(spark, root, pattern)).drop("n_bytes")
-    return audit_files(list_entries(spark, root).join(encodings, "file_path", "left"), stop_lists, pattern)
+    listing = materialize(list_entries(spark, root), "tree")
+    texts = listing.where(matches_pattern("file_path", pattern) & ~is_hidden("file_path"))
+    encodings = inspect_files(read_files(texts, root)).drop("n_bytes")
+    return audit_files(listing.join(encodings, "file_path", "left"), stop_lists, pattern)
 
 
 def audit_result_folders(spark: SparkSession, root: str, folders: str = "*", n_topics: int = 10) -> DataFrame:
     """`audit_reports` for the folders below ``root`` that match the pattern ``folders``."""
-    return audit_reports(list_result_files(spark, root, folders), read_report_lines(spark, root, folders), n_topics)
+    files = list_result_files(spark, root, folders)
+    return audit_reports(files, read_report_lines(files, root), n_topics)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.csv_lines import field_named
-from themeloom.functions.paths import matches_pattern
+from themeloom.functions.paths import folder_of, matches_pattern
 from themeloom.operators.lookup import lookup_join
-from themeloom.sources.files import many_small_files
-from themeloom.sources.filesystem import escape_glob
+from themeloom.sources.files import list_files, many_small_files, rename_files
+from themeloom.sources.filesystem import Location, escape_glob
 from themeloom.sources.reports import (
     GOOD,
     HEADER,
@@ -28,11 +28,14 @@ from themeloom.sources.tables import spread, write_table
 
 log = logging.getLogger(__name__)
 
+MERGED_NAME = "topics.csv"
+
 
 @dataclass(frozen=True)
 class MergedReports:
-    """The outputs of `merge_reports`, read back."""
+    """The outputs of `merge_reports`, read back. ``files`` has the ``path`` of each ``folder``'s merged file."""
 
+    files: DataFrame
     records: DataFrame
     bad_records: DataFrame
     errors: DataFrame
@@ -52,14 +55,16 @@ def merge_reports(spark: SparkSession, root: str, target: str, folders: str = "*
 
     These subfolders of ``target`` are replaced:
 
-    - ``merged/folder=<name>/``: one file with one header and doubled quotes, sorted by topic. It has the
+    - ``merged/folder=<name>/topics.csv``: one header and doubled quotes, sorted by topic. It has the
       report's columns and then every other column of any part. Repeated records stay.
+    - ``files/``: the path of each folder's merged file.
     - ``bad_records/``: the lines that are no valid record, with their file and what is wrong.
     - ``errors/``: the folders that have no parts, or the pattern if it matches none. The rest are merged.
     """
-    with scratch_scope(spark), many_small_files(spark):
+    with scratch_scope(spark):
         has_parts = F.count_if(matches_pattern("file_name", PART_NAMES)) > 0
-        listing = list_result_files(spark, root, folders).groupBy("folder").agg(has_parts.alias("has_parts"))
+        files = list_result_files(spark, root, folders)
+        listing = files.groupBy("folder").agg(has_parts.alias("has_parts"))
         found = ScratchTable(listing, "result-folders", n_folders=F.count("*"), n_merged=F.count_if("has_parts"))
         n_folders, n_merged = found.metrics["n_folders"], found.metrics["n_merged"]
         partless = found.rows.where(~F.col("has_parts"))
@@ -68,10 +73,11 @@ def merge_reports(spark: SparkSession, root: str, target: str, folders: str = "*
         if n_merged < max(n_folders, 1):
             log.error("only %d of %d result folders have part files; see %s/errors", n_merged, n_folders, target)
 
-        lines = materialize(read_report_lines(spark, root, folders), "report-lines")
+        lines = materialize(read_report_lines(files, root), "report-lines")
         _write_merged_files(found.rows.where("has_parts"), lines, f"{target}/merged")
         errors = partless.select("folder", F.lit("no part files").alias("error"))
         return MergedReports(
+            files=write_table(_name_merged_files(spark, f"{target}/merged"), f"{target}/files", replace=True),
             records=read_merged_reports(spark, f"{target}/merged"),
             bad_records=write_table(bad_records(lines), f"{target}/bad_records", replace=True),
             errors=write_table(errors, f"{target}/errors", replace=True),
@@ -90,8 +96,8 @@ def load_reports(spark: SparkSession, root: str, target: str, folders: str = "*"
 
     Replaces ``records``, ``bad_records`` and ``rejected_parts``, those with another header, in ``target``.
     """
-    with scratch_scope(spark), many_small_files(spark):
-        lines = materialize(read_report_lines(spark, root, folders), "report-lines")
+    with scratch_scope(spark):
+        lines = materialize(read_report_lines(list_result_files(spark, root, folders), root), "report-lines")
         accepted = F.col("header") == ",".join(REPORT_COLUMNS)
         rejected = lines.where(~accepted & (F.col("status") == HEADER)).select("folder", "file_name", "header")
         return LoadedReports(
@@ -126,3 +132,13 @@ def _write_merged_files(folders: DataFrame, lines: DataFrame, path: str) -> None
         cells = ordered.select("folder", *[F.col("values")[column] for column in range(width)])
         writer = cells.write.partitionBy("folder").options(**VERBATIM_FIELDS, escape='"')
         writer.csv(path, mode="append" if number else "overwrite")
+
+
+def _name_merged_files(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the random names of the files just written by `MERGED_NAME`, and return ``folder, path``."""
+    subfolder = folder_of("file_path")
+    written = list_files(spark, path, f"*/{PART_NAMES}").withColumn("target", F.concat(subfolder, F.lit(f"/{MERGED_NAME}")))
+    # Spark percent-encodes partition values, and leaves plus signs as they are.
+    folder = F.url_decode(F.replace(F.substr(subfolder, F.lit(len("folder=") + 1)), F.lit("+"), F.lit("%2B")))
+    absolute = F.concat(F.lit(f"{Location(spark, path)}/"), "target")
+    return rename_files(written, path).select(folder.alias("folder"), absolute.alias("path"))

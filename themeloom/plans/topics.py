@@ -8,7 +8,9 @@ A run writes into its output folder:
 """
 
 import time
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +22,9 @@ from themeloom.operators.vectors import tf_idf_features
 from themeloom.plans.reports import merge_reports
 from themeloom.sources.filesystem import Location
 from themeloom.sources.reports import shape_report, write_report
-from themeloom.sources.scratch import materialize, scratch_path
+from themeloom.sources.scratch import materialize, materialize_steps
 from themeloom.sources.tables import checked_corpus
-from themeloom.sources.text_tree import DEFAULT_PATTERN, import_text_tree
+from themeloom.sources.text_tree import DEFAULT_PATTERN, read_text_tree
 
 FULL_RUN = Lda(n_topics=10, iterations=10, seed=42)
 TRIAL_RUN = Lda(n_topics=10, iterations=3, seed=42)
@@ -41,6 +43,7 @@ class TopicRun:
     n_docs: int
     vocabulary_size: int
     seconds: float
+    merged_file: str | None = None
 
 
 def topics_from_files(
@@ -53,9 +56,11 @@ def topics_from_files(
     n_terms: int = 10,
 ) -> TopicRun:
     """Find the topics of the text files that match ``pattern`` below ``root``. Each file is read once."""
-    started = time.monotonic()
-    corpus = import_text_tree(spark, root, scratch_path(spark, "corpus"), pattern)
-    return _run(corpus, stop_lists, output, lda, n_terms, started)
+
+    def load() -> DataFrame:
+        return materialize(read_text_tree(spark, root, pattern), "corpus")
+
+    return _run(spark, load, stop_lists, output, lda, n_terms)
 
 
 def topics_from_table(
@@ -69,11 +74,10 @@ def topics_from_table(
     n_terms: int = 10,
 ) -> TopicRun:
     """Find the topics of any table with a unique id, a text and a language, and merge the report."""
-    started = time.monotonic()
-    corpus = checked_corpus(table, id_column, text_column, lang_column)
-    run = _run(corpus, stop_lists, output, lda, n_terms, started)
-    merge_reports(table.sparkSession, output, f"{output}/combined", REPORT_FOLDER)
-    return run
+    spark, load = table.sparkSession, partial(checked_corpus, table, id_column, text_column, lang_column)
+    run = _run(spark, load, stop_lists, output, lda, n_terms)
+    merged = merge_reports(spark, output, f"{output}/combined", REPORT_FOLDER)
+    return replace(run, merged_file=merged.files.first().path)
 
 
 def trial_run(
@@ -88,18 +92,30 @@ def trial_run(
 
     The results go to a subfolder named after the trial's size, so they never replace a full run's.
     """
-    started = time.monotonic()
-    subset = materialize(first_documents(corpus, n_docs), "subset") if n_docs else corpus
+
+    def load() -> DataFrame:
+        return materialize(first_documents(corpus, n_docs), "subset") if n_docs else corpus
+
     folder = f"{output}/trial-{n_docs or 'all'}-documents-{lda.iterations}-iterations"
-    return _run(subset, stop_lists, folder, lda, n_terms, started)
+    return _run(corpus.sparkSession, load, stop_lists, folder, lda, n_terms)
+
+
+def _run(
+    spark: SparkSession, load: Callable[[], DataFrame], stop_lists: StopLists, output: str, lda: Lda, n_terms: int
+) -> TopicRun:
+    """Of all the scratch tables of a run, the loaded corpus included, only the top terms outlast it."""
+    started, sizes = time.monotonic(), {}
 
+    def find_topics() -> DataFrame:
+        corpus = load()
+        features = tf_idf_features(preprocess(corpus, stop_lists))
+        sizes.update(n_docs=corpus.count(), vocabulary_size=features.vocabulary.size)
+        return LdaRun.on(features, [lda]).top_terms(features.vocabulary, n_terms)
 
-def _run(corpus: DataFrame, stop_lists: StopLists, output: str, lda: Lda, n_terms: int, started: float) -> TopicRun:
-    features = tf_idf_features(preprocess(corpus, stop_lists))
-    top_terms = materialize(LdaRun.on(features, [lda]).top_terms(features.vocabulary, n_terms), "top-terms")
+    top_terms = materialize_steps(spark, find_topics, "top-terms")
     seconds = time.monotonic() - started
 
     report_folder = f"{output}/{REPORT_FOLDER}"
     write_report(shape_report(gather_descriptions(top_terms)).sortWithinPartitions("topic"), report_folder)
-    Location(corpus.sparkSession, f"{output}/duration.txt").write_text(DURATION_FORMAT.format(seconds))
-    return TopicRun(top_terms, report_folder, corpus.count(), features.vocabulary.size, seconds)
+    Location(spark, f"{output}/duration.txt").write_text(DURATION_FORMAT.format(seconds))
+    return TopicRun(top_terms, report_folder, seconds=seconds, **sizes)

@@ -1,6 +1,8 @@
 """A book library's tables, in the shapes that operators take."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,18 @@ _BOOK_NAMES = {
     "n_single_doc": "n_single_book",
 }
 
+_output_root: ContextVar[str | None] = ContextVar("output_root", default=None)
+
+
+@contextmanager
+def outputs_in(folder: str) -> Iterator[None]:
+    """Keep in the new ``folder`` the models, reports and tables that one analysis stores on the way to its rows."""
+    token = _output_root.set(folder)
+    try:
+        yield
+    finally:
+        _output_root.reset(token)
+
 
 class Library:
     """The tables in one ``data_dir``."""
@@ -32,7 +46,9 @@ class Library:
         return read_table(self.spark, self.data_dir, name, spread_by)
 
     def output_folder(self, label: str) -> str:
-        return scratch_path(self.spark, label)
+        """Where to store an output: below the folder of `outputs_in`, or else until the application ends."""
+        root = _output_root.get()
+        return f"{root}/{label}" if root else scratch_path(self.spark, label)
 
     @cached_property
     def stop_lists(self) -> StopLists:

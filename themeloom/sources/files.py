@@ -1,107 +1,108 @@
 """Whole files below a root folder, named by their path relative to it.
 
 Patterns are relative too, such as ``texts/*/*.txt``; see `themeloom.functions.paths.pattern_regex`.
+
+A tree is listed once, in tasks, through ``pyarrow.fs``. Only paths and sizes are then shuffled, and evenly filled
+tasks open the files. Spark's own file sources would hold every name in one process, give no row for an empty file
+and fail on a folder with a colon in its name.
 """
 
-import posixpath
+import math
+import os
 import re
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, suppress
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.paths import is_hidden, matches_pattern, pattern_regex
+from themeloom.functions.paths import is_hidden, pattern_regex
 from themeloom.session import session_defaults
-from themeloom.sources.filesystem import Location, escape_glob
-from themeloom.sources.tables import empty_table
+from themeloom.sources.filesystem import Location
+from themeloom.sources.scratch import ScratchTable, materialize
+
+LISTING_SCHEMA = "file_path string, n_bytes bigint"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64())])
+_LISTING_FIELDS = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64())])
 _LISTING_BATCH_ROWS = 10_000
 _FAN_OUT_LEVELS = 3
 _SCHEME_AND_HOST = r"\A([^:/]+):(?://([^/]*))?"
 
-# A stream skips files that are older than its newest by more than this. No file is too old for us.
-ANY_FILE_AGE = "365000d"
+_TASK_BYTES = 128 << 20
+_OPEN_COST_BYTES = 8 << 10
+_BATCH_BYTES = 8 << 20
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
-    """A context that tunes the session for scans of many small files."""
+    """A context that tunes Spark's own readers for many small files."""
     settings = {
         # One listing task per core instead of one per path.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         # Up to a thousand files per task instead of 32.
         "spark.sql.files.openCostInBytes": 128 << 10,
-        # Looking for a stream's log behind a wildcard finds nothing, but logs a stack trace.
-        "spark.sql.streaming.fileStreamSink.ignoreMetadata": True,
     }
     return session_defaults(spark, settings)
 
 
-def read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """``file_path, file_bytes`` of the matching files that are neither hidden nor empty."""
-    if not Location(spark, root).exists():
-        raise FileNotFoundError(f"there is no folder {root}")
-    try:
-        with many_small_files(spark):
-            return _load(spark, spark.read, root, pattern)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty_table(spark, "file_path string, file_bytes binary")
-
-
-def stream_files(spark: SparkSession, root: str, pattern: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """`read_files` as a stream that delivers each file once, whatever its modification time."""
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _load(spark, reader, root, pattern)
-
-
-def _load(spark: SparkSession, reader, root: str, pattern: str) -> DataFrame:
-    root = str(Location(spark, root))
-    folders, names = posixpath.split(escape_glob(pattern, keep="*?"))
-    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # Recursive lookup keeps Spark from reading partition columns into folder names such as "k=10".
-    reader = reader.option("pathGlobFilter", names).option("recursiveFileLookup", True)
-    if root.startswith("file:"):
-        # Hadoop's checksumming layer fails on colons in names and on stale .crc files left by copying.
-        reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
-        reader = reader.option("fs.file.impl.disable.cache", True)
-    root_length = len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/"))
-    below_root = F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(root_length + 2))
-    files = reader.load(posixpath.join(escape_glob(root), folders))
-    files = files.select(below_root.alias("file_path"), F.col("content").alias("file_bytes"))
-    return files.where(matches_pattern("file_path", pattern) & ~is_hidden("file_path"))
-
-
-def list_entries(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+def list_entries(spark: SparkSession, root: str, pattern: str | None = None, with_parents: bool = False) -> DataFrame:
     """``file_path, n_bytes`` of what matches ``pattern``, or of all files. Folders have a null size.
 
-    Spark's readers give no row for empty or hidden files, such as ``_SUCCESS``; this listing does. It
-    runs in tasks, one folder level after another, through ``pyarrow.fs``.
+    Folders are opened one level after another, each by one task. A missing ``root`` raises ``FileNotFoundError``.
+
+    :param with_parents: also give the folders of the last level, with a slash at the end of their paths.
     """
-    root = str(Location(spark, root))
-    cores = spark.sparkContext.defaultParallelism
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"there is no folder {root}")
     levels = pattern.split("/") if pattern else ["*"] * _FAN_OUT_LEVELS
     entries = spark.range(0, 1, 1, 1).select(F.lit("").alias("file_path"), F.lit(None).cast("bigint").alias("n_bytes"))
-    for depth, names in enumerate(levels, start=1):
+    for depth, names in enumerate(levels):
         if pattern:
             entries = entries.where(F.isnull("n_bytes"))
-        if depth > 1:
-            entries = entries.repartition(cores, "file_path")
-        recursive = not pattern and depth == len(levels)
-        entries = entries.mapInArrow(partial(_open_folders, root, pattern_regex(names), recursive), entries.schema)
+        if depth and re.search(r"[*?]", levels[depth - 1]):
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        is_last = depth == len(levels) - 1
+        options = {"recursive": is_last and not pattern, "with_parents": is_last and with_parents}
+        entries = entries.mapInArrow(partial(_open_folders, str(location), names, **options), LISTING_SCHEMA)
     return entries if pattern else entries.where(F.isnotnull("n_bytes"))
 
 
+def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """`list_entries` without folders and hidden files."""
+    return list_entries(spark, root, pattern).where(F.isnotnull("n_bytes") & ~is_hidden("file_path"))
+
+
+def read_files(listing: DataFrame, root: str) -> DataFrame:
+    """``file_path, file_bytes`` of exactly the files in a listing of ``root``. The listing is computed once."""
+    spark = listing.sparkSession
+    cost = F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)
+    files = ScratchTable(listing.select("file_path", "n_bytes"), "listing", n_files=F.count("*"), cost=cost)
+    cores = min(spark.sparkContext.defaultParallelism, files.metrics["n_files"])
+    n_tasks = max(1, cores, math.ceil((files.metrics["cost"] or 0) / _TASK_BYTES))
+    read = partial(_read_contents, str(Location(spark, root)))
+    return files.rows.repartition(n_tasks, "file_path").mapInArrow(read, "file_path string, file_bytes binary")
+
+
+def rename_files(moves: DataFrame, root: str) -> DataFrame:
+    """Move each ``file_path`` below ``root`` to its ``target``, and return the moves. A retried task skips those done."""
+    location, moves = str(Location(moves.sparkSession, root)), materialize(moves, "moves")
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = arrow_filesystem(location)
+        for batch in batches:
+            for move in batch.to_pylist():
+                if filesystem.get_file_info(f"{base}/{move['file_path']}").is_file:
+                    filesystem.move(f"{base}/{move['file_path']}", f"{base}/{move['target']}")
+            yield batch
+
+    moves.mapInArrow(rename, moves.schema).write.format("noop").mode("append").save()
+    return moves
+
+
 def arrow_filesystem(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The ``pyarrow`` file system and path for an absolute Hadoop path, for use inside tasks."""
     scheme, authority, path = re.fullmatch(f"(?s){_SCHEME_AND_HOST}(.*)", location.rstrip("/")).groups()
@@ -112,21 +113,52 @@ def arrow_filesystem(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _open_folders(
-    root: str, names: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+    root: str, names: str, batches: Iterator[pa.RecordBatch], recursive: bool, with_parents: bool
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder by those of its entries whose name matches. Files pass through."""
     filesystem, base = arrow_filesystem(root)
+    wanted = re.compile(pattern_regex(names))
 
     def entries() -> Iterator[dict]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             if entry["n_bytes"] is not None:
                 yield entry
                 continue
-            folder = f"{base}/{entry['file_path']}".rstrip("/")
-            for found in filesystem.get_file_info(pyarrow.fs.FileSelector(folder, recursive=recursive)):
-                if re.fullmatch(names, found.base_name):
-                    yield {"file_path": found.path[len(base) + 1 :], "n_bytes": found.size if found.is_file else None}
+            if with_parents:
+                yield {"file_path": f"{entry['file_path']}/", "n_bytes": None}
+            for path, size in _folder_entries(filesystem, f"{base}/{entry['file_path']}".rstrip("/"), recursive):
+                if wanted.fullmatch(path.rpartition("/")[2]):
+                    yield {"file_path": path[len(base) + 1 :], "n_bytes": size}
 
     remaining = entries()
     while rows := list(islice(remaining, _LISTING_BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(rows, _LISTING_SCHEMA)
+        yield pa.RecordBatch.from_pylist(rows, _LISTING_FIELDS)
+
+
+def _folder_entries(filesystem: pyarrow.fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+    """Paths and sizes. A mounted folder is streamed; of any other ``pyarrow`` gives all names at once."""
+    if not isinstance(filesystem, pyarrow.fs.LocalFileSystem):
+        for found in filesystem.get_file_info(pyarrow.fs.FileSelector(folder, recursive=recursive)):
+            yield found.path, found.size if found.is_file else None
+        return
+    # In a watched tree, temporary files and folders vanish while it is listed.
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                yield entry.path, None if entry.is_dir() else entry.stat().st_size
+            if recursive and entry.is_dir():
+                yield from _folder_entries(filesystem, entry.path, recursive)
+
+
+def _read_contents(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = arrow_filesystem(root)
+    files, size = [], 0
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        with filesystem.open_input_file(f"{base}/{path}") as file:
+            files.append({"file_path": path, "file_bytes": file.read()})
+        size += len(files[-1]["file_bytes"])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)

@@ -18,10 +18,11 @@ from themeloom.functions.csv_lines import (
     split_fields,
     strict_int,
 )
-from themeloom.functions.paths import file_name_of, folder_of
+from themeloom.functions.paths import file_name_of, folder_of, matches_pattern
 from themeloom.functions.text import decode_utf8
-from themeloom.sources.files import list_entries, read_files, stream_files
+from themeloom.sources.files import list_entries, read_files
 from themeloom.sources.filesystem import escape_glob
+from themeloom.sources.scratch import materialize
 
 # The report format: its columns, the names of its part files and the marker of a finished write.
 REPORT_COLUMNS = ("topic", "termWordsStr", "termWeightsStr")
@@ -64,22 +65,25 @@ def read_report(spark: SparkSession, folder: str, schema: StructType | str = REP
 
 
 def list_result_files(spark: SparkSession, root: str, folders: str = "*") -> DataFrame:
-    """``folder, file_name, n_bytes`` of every file in the result folders; nulls for a folder with none."""
-    found = list_entries(spark, root, folders).where(F.isnull("n_bytes")).select(F.col("file_path").alias("folder"))
-    files = list_entries(spark, root, f"{folders}/*").where(F.isnotnull("n_bytes"))
-    return files.select(*_origin(), "n_bytes").unionByName(found, allowMissingColumns=True)
+    """A stored listing of the folders below ``root`` that match the pattern ``folders``.
+
+    It has ``folder, file_name, n_bytes`` for every file, and one row with only ``folder`` for every folder.
+    """
+    entries = list_entries(spark, root, f"{folders}/*", with_parents=True).select(*_origin(), "n_bytes")
+    files = entries.where(F.isnotnull("n_bytes") | (F.col("file_name") == ""))
+    return materialize(files.withColumn("file_name", F.nullif("file_name", F.lit(""))), "result-files")
 
 
-def read_report_lines(spark: SparkSession, root: str, folders: str = "*") -> DataFrame:
-    """`parse_report_parts` for the parts in the folders below ``root`` that match the pattern ``folders``."""
-    return parse_report_parts(_as_parts(read_files(spark, root, f"{folders}/{PART_NAMES}")))
+def read_report_lines(result_files: DataFrame, root: str) -> DataFrame:
+    """`report_lines` of the parts in a listing by `list_result_files`."""
+    parts = result_files.where(matches_pattern("file_name", PART_NAMES))
+    return report_lines(read_files(parts.withColumn("file_path", F.concat_ws("/", "folder", "file_name")), root))
 
 
-def stream_report_lines(
-    spark: SparkSession, root: str, folders: str = "*", max_files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_report_lines` as a stream that delivers each part once."""
-    return parse_report_parts(_as_parts(stream_files(spark, root, f"{folders}/{PART_NAMES}", max_files_per_batch)))
+def report_lines(files: DataFrame) -> DataFrame:
+    """`parse_report_parts` for ``file_path, file_bytes`` rows. An empty file has no line, not even a header."""
+    filled = files.where(F.octet_length("file_bytes") > 0)
+    return parse_report_parts(filled.select(*_origin(), decode_utf8(F.col("file_bytes")).alias("file_text")))
 
 
 def parse_report_parts(parts: DataFrame) -> DataFrame:
@@ -122,7 +126,3 @@ def bad_records(lines: DataFrame) -> DataFrame:
 
 def _origin() -> list[Column]:
     return [folder_of("file_path").alias("folder"), file_name_of("file_path").alias("file_name")]
-
-
-def _as_parts(files: DataFrame) -> DataFrame:
-    return files.select(*_origin(), decode_utf8(F.col("file_bytes")).alias("file_text"))

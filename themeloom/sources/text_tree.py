@@ -4,44 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from themeloom.functions.paths import is_hidden, language_of
+from themeloom.functions.paths import language_of
 from themeloom.functions.text import decode_utf8
-from themeloom.sources.files import list_entries, many_small_files, read_files, stream_files
+from themeloom.sources.files import list_files, read_files
+from themeloom.sources.scratch import scratch_scope
 from themeloom.sources.tables import CORPUS_SCHEMA, write_table
 
 DEFAULT_PATTERN = "texts/*/*.txt"
 
 
 def read_text_tree(
-    spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN, include_empty: bool = True
+    spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN, include_empty: bool = True, first: int | None = None
 ) -> DataFrame:
     """The corpus of the matching files whose names start with neither ``_`` nor ``.``.
 
-    A document's id is its path below ``root``. Zero-byte files are documents too and count in the IDF;
-    finding them takes a second listing, which ``include_empty=False`` saves.
-    """
-    files = read_files(spark, root, pattern)
-    if include_empty:
-        empty = list_entries(spark, root, pattern).where((F.col("n_bytes") == 0) & ~is_hidden("file_path"))
-        files = files.unionByName(empty.select("file_path", F.lit(b"").alias("file_bytes")))
-    return _as_corpus(files)
-
+    A document's id is its path below ``root``. Zero-byte files are documents too and count in the IDF.
 
-def stream_text_tree(
-    spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The non-empty documents of a text tree as they arrive. Files must appear whole, as by renaming."""
-    return _as_corpus(stream_files(spark, root, pattern, max_files_per_batch))
+    :param first: for a trial, open only so many files, those with the smallest paths.
+    """
+    listing = list_files(spark, root, pattern)
+    if not include_empty:
+        listing = listing.where(F.col("n_bytes") > 0)
+    if first:
+        listing = listing.orderBy("file_path").limit(first)
+    return corpus_of_files(read_files(listing, root))
 
 
 def import_text_tree(spark: SparkSession, root: str, target: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Pack a tree's many small files into a new Parquet corpus at ``target`` and return that."""
-    corpus = read_text_tree(spark, root, pattern).to(StructType.fromDDL(CORPUS_SCHEMA))
-    with many_small_files(spark):
-        return write_table(corpus.hint("rebalance", "doc_id"), target)
+    with scratch_scope(spark):
+        return write_table(read_text_tree(spark, root, pattern).to(StructType.fromDDL(CORPUS_SCHEMA)), target)
 
 
-def _as_corpus(files: DataFrame) -> DataFrame:
+def corpus_of_files(files: DataFrame) -> DataFrame:
+    """The corpus of ``file_path, file_bytes`` rows."""
     return files.select(
         F.col("file_path").alias("doc_id"),
         language_of("file_path").alias("lang"),

@@ -8,9 +8,11 @@ from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import preprocess, term_counts
 from themeloom.operators.weights import score_documents
 from themeloom.sources.committed import VersionedTable
-from themeloom.sources.reports import BAD_RECORD_SCHEMA, RECORD_SCHEMA, bad_records, good_records, stream_report_lines
-from themeloom.sources.text_tree import DEFAULT_PATTERN, stream_text_tree
+from themeloom.sources.reports import BAD_RECORD_SCHEMA, PART_NAMES, RECORD_SCHEMA, bad_records, good_records, report_lines
+from themeloom.sources.scratch import materialize
+from themeloom.sources.text_tree import DEFAULT_PATTERN, corpus_of_files
 from themeloom.streaming.feeds import first_deliveries, start_batches
+from themeloom.streaming.trees import watch_files
 
 
 class FileIntake:
@@ -20,18 +22,11 @@ class FileIntake:
         self._spark, self._folder, self._stop_lists = spark, folder, stop_lists
         self._counts = VersionedTable(spark, f"{folder}/term_counts")
 
-    def start(
-        self,
-        root: str,
-        pattern: str = DEFAULT_PATTERN,
-        interval: str | None = None,
-        max_files_per_batch: int | None = None,
-    ) -> StreamingQuery:
-        corpus = stream_text_tree(self._spark, root, pattern, max_files_per_batch)
-        return start_batches(corpus, self._folder, self.process, interval)
+    def start(self, root: str, pattern: str = DEFAULT_PATTERN, interval: str | None = None) -> StreamingQuery:
+        return watch_files(self._spark, root, pattern, self._folder, self.process, interval)
 
-    def process(self, corpus: DataFrame, batch_number: int) -> None:
-        self._counts.commit_once(batch_number, term_counts(preprocess(corpus, self._stop_lists)))
+    def process(self, files: DataFrame, batch_number: int) -> None:
+        self._counts.commit_once(batch_number, term_counts(preprocess(corpus_of_files(files), self._stop_lists)))
 
     def term_counts(self) -> DataFrame:
         return self._counts.read_all("doc_id string, lang string, term string, tf bigint")
@@ -63,13 +58,11 @@ class ReportCollector:
         self._records = VersionedTable(spark, f"{folder}/records")
         self._bad_records = VersionedTable(spark, f"{folder}/bad_records")
 
-    def start(
-        self, root: str, folders: str = "*", interval: str | None = None, max_files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        lines = stream_report_lines(self._spark, root, folders, max_files_per_batch)
-        return start_batches(lines, self._folder, self.process, interval)
+    def start(self, root: str, folders: str = "*", interval: str | None = None) -> StreamingQuery:
+        return watch_files(self._spark, root, f"{folders}/{PART_NAMES}", self._folder, self.process, interval)
 
-    def process(self, lines: DataFrame, batch_number: int) -> None:
+    def process(self, files: DataFrame, batch_number: int) -> None:
+        lines = materialize(report_lines(files), "report-lines")
         self._bad_records.commit_once(batch_number, bad_records(lines))
         self._records.commit_once(batch_number, good_records(lines))
 
