@@ -7,6 +7,9 @@ All stages but the last return the columns of ``documents`` and drop any others.
 any column and repeated rows or ids; a row is always judged by its own text.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from themeloom.llm.queries import tokenizer_path
 from themeloom.llm.simhash import drop_near_duplicates
 from themeloom.llm.substrings import remove_repeated_spans
 from themeloom.llm.tables import is_held_out, read_table, read_texts
-from themeloom.sources.scratch import ScratchTable
+from themeloom.sources.scratch import materialize_steps
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -76,12 +79,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. At most two stages' results are on disk at a time."""
-    docs, previous = read_texts(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
-        stored = ScratchTable(stage(spark, docs, sf_dir), name)
-        if previous:
-            previous.discard()
-        docs, previous = stored.rows, stored
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = tuple(STAGES)) -> DataFrame:
+    """Apply the stages to the table ``documents``. A stage's input and working tables go once its result is stored."""
+    if not stages:
+        return read_texts(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return materialize_steps(spark, lambda: stage(spark, run(spark, sf_dir, earlier), sf_dir), name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and store its token ids.")
+    parser.add_argument("source", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the table of token ids")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.source).write.parquet(options.output)
