@@ -29,7 +29,7 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those for which no language is likelier than all the others together.
 
-    The languages are learnt from the labels of two thirds of ``docs``. If these teach none, any text with a letter stays.
+    Languages are learnt from the labels of two thirds of ``docs``. Without any, all texts with a letter stay.
     """
     model = train_language_model(docs.where(~is_held_out(3)))
     is_accepted = F.col("score") > MIN_LANGUAGE_SCORE if model.languages else F.col("n_words") > 0

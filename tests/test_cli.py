@@ -41,7 +41,7 @@ def test_a_command_writes_its_table_and_can_be_rerun(sources, tmp_path, command,
 
 @pytest.mark.parametrize(
     ("analysis", "stored"),
-    [("saved_topics.write_topic_reports", "report/*.csv"), ("training.model_save_and_apply", "**/topic_model/*.parquet")],
+    [("saved_topics.write_topic_reports", "report/*.csv"), ("training.model_save_and_apply", "**/topic_model/part-*")],
 )
 def test_an_analysis_leaves_what_it_stores_in_the_output_folder(sources, tmp_path, analysis, stored):
     assert main(["analyse", sources["tables"], str(tmp_path / "output"), analysis]) == 0

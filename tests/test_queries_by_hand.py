@@ -147,7 +147,7 @@ def test_documents_keywords(check, awkward_dir):
     tokens = [(row["doc_id"], row["lang"], (row["text"] or "").lower().split()) for row in rows]
     sizes = Counter(row["lang"] for row in rows)
     holders = Counter((lang, token) for _, lang, words in tokens if lang for token in set(words))
-    bags = {doc: Counter(word for word in words if 2 * holders[lang, word] <= sizes[lang]) for doc, lang, words in tokens}
+    bags = {doc: Counter(w for w in words if 2 * holders[lang, w] <= sizes[lang]) for doc, lang, words in tokens}
     check(keywords.documents_keywords, keyword_rows(Corpus(bags)))
 
 
@@ -206,9 +206,9 @@ def test_topic_prevalence(check, books, model):
 
 
 def test_topic_top_books(check, books, model):
-    expected = []
+    bags, expected = [(path, bag) for path, bag in books.counts.items() if bag], []
     for n, topic in enumerate(model):
-        means = {path: np.mean([topic.get(t, 0.0) for t in bag.elements()]) for path, bag in books.counts.items() if bag}
+        means = {path: np.mean([topic.get(term, 0.0) for term in bag.elements()]) for path, bag in bags}
         expected += [(n, rank, path, books.counts[path].total(), p) for rank, path, p in ranked(means, 12) if p > 0]
     check(saved_topics.topic_top_books, expected)
 

@@ -145,7 +145,8 @@ class LdaRun:
 
     def _model_of(self, vocabulary: Vocabulary, weights: DataFrame) -> TopicModel:
         terms = vocabulary.terms.join(weights.hint("merge"), "term_index")
-        return TopicModel(terms, vocabulary.size, tuple(self._sums.summary().tolist()), tuple(self._doc_priors.tolist()))
+        totals, doc_priors = tuple(self._sums.summary().tolist()), tuple(self._doc_priors.tolist())
+        return TopicModel(terms, vocabulary.size, totals, doc_priors)
 
     def _fit_doc_priors(self) -> np.ndarray:
         priors, spans = self._doc_priors, _spans([lda.n_topics for lda in self._settings])

@@ -137,7 +137,8 @@ def _write_merged_files(folders: DataFrame, lines: DataFrame, path: str) -> None
 def _name_merged_files(spark: SparkSession, path: str) -> DataFrame:
     """Replace the random names of the files just written by `MERGED_NAME`, and return ``folder, path``."""
     subfolder = folder_of("file_path")
-    written = list_files(spark, path, f"*/{PART_NAMES}").withColumn("target", F.concat(subfolder, F.lit(f"/{MERGED_NAME}")))
+    target = F.concat(subfolder, F.lit(f"/{MERGED_NAME}"))
+    written = list_files(spark, path, f"*/{PART_NAMES}").withColumn("target", target)
     # Spark percent-encodes partition values, and leaves plus signs as they are.
     folder = F.url_decode(F.replace(F.substr(subfolder, F.lit(len("folder=") + 1)), F.lit("+"), F.lit("%2B")))
     absolute = F.concat(F.lit(f"{Location(spark, path)}/"), "target")

@@ -88,7 +88,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
 
 
 def rename_files(moves: DataFrame, root: str) -> DataFrame:
-    """Move each ``file_path`` below ``root`` to its ``target``, and return the moves. A retried task skips those done."""
+    """Move each ``file_path`` below ``root`` to its ``target``; return the moves. A retry skips those done."""
     location, moves = str(Location(moves.sparkSession, root)), materialize(moves, "moves")
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +135,9 @@ def _open_folders(
         yield pa.RecordBatch.from_pylist(rows, _LISTING_FIELDS)
 
 
-def _folder_entries(filesystem: pyarrow.fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+def _folder_entries(
+    filesystem: pyarrow.fs.FileSystem, folder: str, recursive: bool
+) -> Iterator[tuple[str, int | None]]:
     """Paths and sizes. A mounted folder is streamed; of any other ``pyarrow`` gives all names at once."""
     if not isinstance(filesystem, pyarrow.fs.LocalFileSystem):
         for found in filesystem.get_file_info(pyarrow.fs.FileSelector(folder, recursive=recursive)):

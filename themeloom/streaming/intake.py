@@ -8,7 +8,14 @@ from themeloom.operators.stop_lists import StopLists
 from themeloom.operators.terms import preprocess, term_counts
 from themeloom.operators.weights import score_documents
 from themeloom.sources.committed import VersionedTable
-from themeloom.sources.reports import BAD_RECORD_SCHEMA, PART_NAMES, RECORD_SCHEMA, bad_records, good_records, report_lines
+from themeloom.sources.reports import (
+    BAD_RECORD_SCHEMA,
+    PART_NAMES,
+    RECORD_SCHEMA,
+    bad_records,
+    good_records,
+    report_lines,
+)
 from themeloom.sources.scratch import materialize
 from themeloom.sources.text_tree import DEFAULT_PATTERN, corpus_of_files
 from themeloom.streaming.feeds import first_deliveries, start_batches

@@ -36,8 +36,8 @@ def watch_files(
     def on_batch(_: DataFrame, number: int) -> None:
         with scratch_scope(spark):
             if not arrivals[number].is_committed():
-                unseen = list_files(spark, root, pattern).join(arrivals.read_all(LISTING_SCHEMA), "file_path", "left_anti")
-                new = ScratchTable(unseen, "arrivals", n_files=F.count("*"))
+                listing, seen = list_files(spark, root, pattern), arrivals.read_all(LISTING_SCHEMA)
+                new = ScratchTable(listing.join(seen, "file_path", "left_anti"), "arrivals", n_files=F.count("*"))
                 if not new.metrics["n_files"]:
                     return
                 arrivals[number].commit(new.rows)
