@@ -113,7 +113,7 @@ def components(nodes, links) -> dict:
 
 
 def simhash_components(prints: dict[int, int], max_distance: int = 3) -> dict[int, int]:
-    close = ((a, b) for a, x in prints.items() for b, y in prints.items() if ((x ^ y) % 2**64).bit_count() <= max_distance)
+    close = ((a, b) for a in prints for b in prints if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance)
     return components(prints, close)
 
 

@@ -61,7 +61,8 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     rng = random.Random(0)
     lists = [[rng.randrange(rng.choice([256, 50_257, 99_999])) for _ in range(n)] for n in range(40)] + [[50_256]]
     expected = [(ids, library.decode(ids, skip_special_tokens=False)) for ids in lists] + [(None, ""), ([None, -1], "")]
-    assert_same_rows(decode_ids(frame(spark, [row[:1] for row in expected], "token_ids array<int>"), tokenizer), expected)
+    rows = frame(spark, [row[:1] for row in expected], "token_ids array<int>")
+    assert_same_rows(decode_ids(rows, tokenizer), expected)
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark, path, tmp_path):

@@ -64,7 +64,8 @@ def test_a_wrapper_with_a_suspect_name_does_not_hide_the_page(wrapper):
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = "<ARTICLE><header><h1>A &amp; B</h1></header><p><b>1 &lt;p&gt; 2 < 3<br><p>caf&#233;\n\t<i>au</i>&nbsp; <a>lait</a>"
+    page = "<ARTICLE><header><h1>A &amp; B</h1></header><p><b>1 &lt;p&gt; 2 < 3<br>"
+    page += "<p>caf&#233;\n\t<i>au</i>&nbsp; <a>lait</a>"
     assert extract(page) == "A & B\n1 <p> 2 < 3\ncafé au lait"
 
 
@@ -85,6 +86,6 @@ def test_odd_rows(spark):
         (5, long, "\n".join(f"{n} {FIRST}" for n in range(3000))),
         *[(6, BODY, TEXT)] * 2,
     ]
-    pages = frame(spark, [(*row[:2], 0, "clash") for row in rows], "page_id long, html string, text int, n_chars string")
+    pages = frame(spark, [(*row[:2], 0, 0) for row in rows], "page_id long, html string, text int, n_chars int")
     assert_same_rows(extract_main_text(pages), [(*row, len(row[2])) for row in rows])
     assert extract_main_text(pages.where("false")).collect() == []

@@ -61,11 +61,13 @@ def test_a_stage_takes_odd_rows(spark, data_dir, name, surviving):
 def test_texts_in_no_learnt_language_go_unless_there_are_no_labels(spark, data_dir):
     identify, foreign = STAGES[0][1], (99, prose(50, 0, "ru"), None)
     assert_same_rows(identify(spark, documents(spark, [*CLEAN, foreign]), data_dir), documents(spark, CLEAN))
-    assert_same_rows(identify(spark, documents(spark, [foreign, (1, "1", None)]), data_dir), documents(spark, [foreign]))
+    unlabelled = documents(spark, [foreign, (1, "1", None)])
+    assert_same_rows(identify(spark, unlabelled, data_dir), documents(spark, [foreign]))
 
 
 def test_a_cut_text_gets_its_new_length(spark, data_dir):
-    cut = dict(STAGES)["substring_dedup"](spark, documents(spark, [(n, f"{PASSAGE} é{n}", None) for n in (1, 22)]), data_dir)
+    docs = documents(spark, [(n, f"{PASSAGE} é{n}", None) for n in (1, 22)])
+    cut = dict(STAGES)["substring_dedup"](spark, docs, data_dir)
     assert_same_rows(cut.select("text", "n_chars"), [("é1", 2), ("é22", 3)])
 
 

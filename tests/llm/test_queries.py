@@ -35,10 +35,10 @@ def test_held_out_languages_are_predicted(spark, small_dir):
 def test_archived_pages(spark, medium_dir):
     pages = rows_of(medium_dir, "pages")
     first = {page["html"]: page["page_id"] for page in sorted(pages, key=lambda page: -page["page_id"])}
-    expected = [
-        (page, len(body.encode()), sha256(body), *(("response", None) if first[body] == page else ("revisit", first[body])))
-        for page, body in ((page["page_id"], page["html"]) for page in pages)
-    ]
+    expected = []
+    for page, body in ((page["page_id"], page["html"]) for page in pages):
+        kind = ("response", None) if first[body] == page else ("revisit", first[body])
+        expected.append((page, len(body.encode()), sha256(body), *kind))
     assert_same_rows(queries.warc_revisits(spark, medium_dir), expected)
 
 
@@ -86,7 +86,8 @@ def test_resampling_prefers_good_documents_that_it_has_not_seen(spark, medium_di
 def test_main_text_is_the_article(spark, medium_dir):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     expected = [(page["page_id"], page["url"], article(page["html"])) for page in rows_of(medium_dir, "pages")]
     assert_same_rows(queries.html_main_text(spark, medium_dir), [(*row, len(row[2])) for row in expected])

@@ -56,7 +56,7 @@ class BpeTokenizer:
         ids, letters = spec["model"]["vocab"], _byte_letters()
         special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         byte_of_letter = {letter: byte for byte, letter in enumerate(letters)}
-        spelled = {index: bytes(map(byte_of_letter.get, token)) for token, index in ids.items() if token not in special_ids}
+        spelled = {ids[token]: bytes(map(byte_of_letter.get, token)) for token in ids.keys() - special_ids}
         spelled |= {index: token.encode() for token, index in special_ids.items()}
         tokens = [spelled.get(index, b"") for index in range(max(spelled) + 1)]
 

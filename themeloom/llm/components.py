@@ -15,15 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, neighbour = F.col("node"), F.col("neighbour")
     edges = ScratchTable(_downwards(links).distinct(), "edges")
     while True:
-        both_ways = edges.rows.union(edges.rows.select(neighbour, node))
-        around = both_ways.groupBy(node).agg(F.least(F.min(neighbour), node).alias("least"), F.count("*").alias("degree"))
+        nodes = edges.rows.union(edges.rows.select(neighbour, node)).groupBy(node)
+        around = nodes.agg(F.least(F.min(neighbour), node).alias("least"), F.count("*").alias("degree"))
         hubs = ScratchTable(around, "hubs", unsettled=F.count_if((F.col("least") < node) & (F.col("degree") > 1)))
         if not hubs.metrics["unsettled"]:
             hubs.discard()
             return edges.rows.toDF("node", "root")
 
-        targets = hubs.rows.select(node.alias("neighbour"), "least")
-        large_star = ScratchTable(edges.rows.join(targets, "neighbour").select(node, F.col("least").alias("neighbour")), "edges")
+        hooked = edges.rows.join(hubs.rows.select(node.alias("neighbour"), "least"), "neighbour")
+        large_star = ScratchTable(hooked.select(node, F.col("least").alias("neighbour")), "edges")
         lowest = ScratchTable(large_star.rows.groupBy(node).agg(F.min(neighbour).alias("least")), "hubs")
         moved = large_star.rows.join(lowest.rows, "node").select(neighbour, "least")
         small_star = ScratchTable(_downwards(moved.union(lowest.rows).toDF("node", "neighbour")).distinct(), "edges")

@@ -45,7 +45,7 @@ class HashedGrams:
         return np.concatenate([unigrams, bigrams]), np.concatenate([tokens.owners, tokens.owners[pairs]])
 
     def count(self, docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """For each bucket, the sum over all ``text`` of its counts and of their roots. A task sends each bucket once."""
+        """Per bucket, the sum over all ``text`` of its counts and of their roots. A task sends each bucket once."""
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, roots = np.zeros((2, len(self)))

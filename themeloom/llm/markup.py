@@ -139,9 +139,8 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]
 
 def _names_furniture(attributes: str) -> bool:
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name in ("class", "id", "role") and FURNITURE_NAMES.intersection(_NAME.findall(_LAYOUT_SWITCH.sub("", value))):
-            return True
-        if name == "hidden" or name == "style" and _INVISIBLE.search(value):
+        names = _NAME.findall(_LAYOUT_SWITCH.sub("", value)) if name in ("class", "id", "role") else []
+        if FURNITURE_NAMES.intersection(names) or name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return True
     return False
 

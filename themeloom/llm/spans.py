@@ -17,7 +17,8 @@ def merged_spans(spans: DataFrame, key: str) -> DataFrame:
     parts = F.col("parts")
     opening = F.filter(parts, lambda part, i: F.coalesce(part["start"] > F.get(parts, i - 1)["end"], F.lit(True)))
     closing = F.filter(parts, lambda part, i: F.coalesce(part["end"] < F.get(parts, i + 1)["start"], F.lit(True)))
-    return gathered.select(key, F.arrays_zip(opening["start"].alias("start"), closing["end"].alias("end")).alias("spans"))
+    merged = F.arrays_zip(opening["start"].alias("start"), closing["end"].alias("end"))
+    return gathered.select(key, merged.alias("spans"))
 
 
 def word_ranges(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

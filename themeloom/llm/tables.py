@@ -23,7 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of texts. A small one in fewer files than there are cores is dealt out to them by its id."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < cores and Location(spark, f"{data_dir}/{name}.parquet").total_bytes() < _SMALL_TABLE_BYTES:
+    location = Location(spark, f"{data_dir}/{name}.parquet")
+    if len(table.inputFiles()) < cores and location.total_bytes() < _SMALL_TABLE_BYTES:
         return table.repartition(cores, table.columns[0])
     return table
 

@@ -87,7 +87,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     content = [name for name in ("payload_digest", "payload_bytes", "payload") if name in records.columns]
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
 
-    offered = responses.select(F.col("record_id").alias("refers_to_id"), F.struct("page_id", *content).alias("original"))
+    offered = responses.select("record_id", F.struct("page_id", *content)).toDF("refers_to_id", "original")
     wanted = offered.join(revisits.select("refers_to_id").distinct(), "refers_to_id", "left_semi")
     originals = materialize(wanted.dropDuplicates(["refers_to_id"]), "revisited")
     resolved = lookup_join(revisits, originals, ["refers_to_id"], "left").withColumns(

@@ -66,7 +66,7 @@ class Words:
         return np.flatnonzero(self.remaining >= length)
 
     def window_hashes(self, firsts: np.ndarray, length: int) -> np.ndarray:
-        """Rolling polynomial hashes of the ``length`` words from each of ``firsts``, at the same cost for any length."""
+        """Rolling polynomial hashes of the ``length`` words from each of ``firsts``, at one cost for any length."""
         sums, inverse_powers = self._polynomial
         return mix((sums[firsts + length] - sums[firsts]) * inverse_powers[firsts])
 
