@@ -38,6 +38,21 @@ def test_the_distribution_alone_finds_the_article_among_nameless_boxes():
     assert extract(page) == extract(page.replace("><", ">\n  <")) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<table><tr><td>{LINKS}<td>{BODY}<td>{prose(20, 3)}<tr><td>© Site</table>",
+        f"<div><h1>Title</h1><div><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div></div><div>© Site</div>",
+        f"<main><h1>Title</h1><div><p>{FIRST}</div><div><h2 id=search>Short.</h2></div>{LINKS}<p>{SECOND}</main>",
+        f'<div id=main><div class=post><header>{BODY.replace("</h1>", "</h1></header>")}</div><p>{SECOND}</div>',
+        f"<main><article>{BODY}</article><div><p>{prose(900, 3)}</p></div></main>",
+    ],
+    ids=["table", "boxes as paragraphs", "sections", "named box", "article beside longer text"],
+)
+def test_other_layouts(page):
+    assert extract(page) == TEXT
+
+
 @pytest.mark.parametrize(
     "furniture",
     [

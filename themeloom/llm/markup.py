@@ -13,21 +13,24 @@ from typing import NamedTuple
 # HTML elements by the part that they play in a page.
 RAW_TEXT = "script style title textarea noscript iframe template"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = set("html body main article section div center table form header footer nav aside dialog".split())
+CONTAINERS = set("html body main article section div center table td form header footer nav aside dialog".split())
 PARAGRAPHS = set(
-    "p h1 h2 h3 h4 h5 h6 br hr pre blockquote address ul ol menu li dl dt dd tr td th caption figure figcaption "
+    "p h1 h2 h3 h4 h5 h6 br hr pre blockquote address ul ol menu li dl dt dd tr th caption figure figcaption "
     "details summary fieldset hgroup".split()
 )
 FURNITURE = set("nav menu header footer aside dialog button select label svg canvas audio video object".split())
 
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark the article, and those that mark page furniture.
+STORY_NAMES = set("article main story post entry content".split())
 FURNITURE_NAMES = set(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar footer contentinfo "
     "copyright sidebar aside complementary widget related recommended share sharing social notice cookie cookies "
-    "consent banner alert popup modal dialog newsletter subscribe signup login search ad ads advert adverts "
-    "advertisement advertising sponsor sponsored promo comment comments reply replies discussion".split()
+    "consent banner alert popup modal dialog newsletter subscribe signup login search form invisible "
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo "
+    "comment comments reply replies discussion".split()
 )
 
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
 _BLOCKS = CONTAINERS | PARAGRAPHS
 _ENDED_BY = {"p": _BLOCKS - {"br"}, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["dt", "dd"], {"dt", "dd"}) | dict.fromkeys(["td", "th"], {"td", "th", "tr"})
@@ -57,10 +60,11 @@ class Line(NamedTuple):
 class _Element:
     tag: str
     parent: "_Element | None"
-    suspect: bool = False
+    names: frozenset[str] = frozenset()
     size: int = 0
     has_blocks: bool = False
     has_headline: bool = False
+    has_story: bool = False
     is_furniture: bool = False
     in_link: bool = False
     in_story: bool = False
@@ -69,23 +73,26 @@ class _Element:
 def strip_markup(page: str, gap: int) -> list[Line]:
     """The lines of a page, with ``gap`` blank ones at the edges of containers.
 
-    If an ``article`` holds a headline, it is the page's story: it is not broken by gaps, and other text is blanked.
+    No gap follows a headline. If the markup names an article that holds one, that is the page's *story*: nothing
+    in it leaves a blank line, and text outside it is left out.
     """
     elements, events = _parse(page)
     _classify(elements)
     has_story = any(element.in_story and element.size for element in elements)
-    lines, pieces = [], []
+    lines, pieces, wants_gap = [], [], False
     for element, text in events:
         if text is not None:
             if not element.is_furniture and element.in_story == has_story:
                 pieces.append((element, html.unescape(text)))
             continue
-        if pieces and (line := _line(pieces)).text:
+        if pieces and (line := _line(pieces)).text and (line.length or not has_story):
             lines.append(line)
+            wants_gap = element.tag != "h1"
         pieces = []
         is_layout = element.tag in CONTAINERS and element.has_blocks and not element.is_furniture
-        if is_layout and not element.parent.in_story and lines and lines[-1].text:
+        if wants_gap and is_layout and not element.parent.in_story:
             lines += [Line("", 0)] * gap
+            wants_gap = False
     return lines
 
 
@@ -124,7 +131,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]
         elif tag:
             while tag in _ENDED_BY.get(blocks[-1].tag, ()):
                 close(blocks[-1].tag)
-            current = _Element(tag, current, suspect=tag == "form" or _names_furniture(match["attributes"]))
+            current = _Element(tag, current, _names(tag, match["attributes"]))
             elements.append(current)
             n_open[tag] += 1
             if tag in _BLOCKS:
@@ -137,26 +144,43 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]
     return elements, [*events, (current, page[position:]), (root, None)]
 
 
-def _names_furniture(attributes: str) -> bool:
+def _names(tag: str, attributes: str) -> frozenset[str]:
+    """The words by which an element says what it is. The id of a heading only repeats its text."""
+    names = [tag] if tag == "form" else []
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        names = _NAME.findall(_LAYOUT_SWITCH.sub("", value)) if name in ("class", "id", "role") else []
-        if FURNITURE_NAMES.intersection(names) or name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            return True
-    return False
+        if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
+            names += _NAME.findall(_LAYOUT_SWITCH.sub("", value))
+        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
+            names.append("invisible")
+    return frozenset(names)
 
 
 def _classify(elements: list[_Element]) -> None:
-    """Pass sizes up the tree and roles down. A suspect with the headline and most of the text wraps the page."""
+    """Pass sizes up the tree and roles down. No name makes furniture of a box with the headline and most text."""
     root, *others = elements
     for element in reversed(others):
         element.parent.size += element.size
         element.parent.has_headline |= element.has_headline or element.tag == "h1"
+
+    def holds_most(element: _Element) -> bool:
+        return element.has_headline and 2 * element.size > root.size
+
+    def is_marked(element: _Element) -> bool:
+        wraps_page = element.tag in ("html", "body", "main") or holds_most(element)
+        return element.tag in FURNITURE or not wraps_page and not FURNITURE_NAMES.isdisjoint(element.names)
+
+    for element in others:
+        element.is_furniture = element.parent.is_furniture or is_marked(element)
+    for element in reversed(others):
+        is_named = element.tag == "div" and holds_most(element) and not STORY_NAMES.isdisjoint(element.names)
+        is_story = is_named or element.tag in ("article", "main") and element.has_headline
+        element.in_story = is_story and not element.has_story and not element.is_furniture
+        element.parent.has_story |= element.has_story or element.in_story
     for element in others:
         parent = element.parent
-        wraps_page = element.tag in ("html", "body", "main") or element.has_headline and 2 * element.size > root.size
-        is_heading = element.tag == "h1" or element.has_headline and element.tag in ("header", "div")
-        is_marked = element.tag in FURNITURE or element.suspect and not wraps_page
-        element.is_furniture = parent.is_furniture or is_marked and not (is_heading and parent.in_story)
-        starts_story = element.tag == "article" and element.has_headline
-        element.in_story = (parent.in_story or starts_story) and not element.is_furniture
-        element.in_link = parent.in_link or element.tag == "a" and not (parent.in_story and parent.tag in ("p", "h1"))
+        if parent.in_story:
+            is_heading = element.tag == "h1" or element.has_headline and element.tag in ("header", "div")
+            element.is_furniture = is_marked(element) and not is_heading
+            element.in_story = not element.is_furniture
+        is_prose = parent.in_story and (parent.tag == "p" or parent.tag in _HEADINGS)
+        element.in_link = parent.in_link or element.tag == "a" and not is_prose
