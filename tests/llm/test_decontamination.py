@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, docs_of, prose
+from themeloom.llm import decontamination
 from themeloom.llm.batches import content_key
 from themeloom.llm.decontamination import Containment, contained_items, flag_contaminated, signature_length
 from themeloom.sources.scratch import ScratchTable
@@ -28,10 +29,10 @@ def test_whole_and_partial_items_in_documents_of_all_sizes(request, session, thr
         leak = " ".join(words[: len(words) - rng.choice([0, 0, 2, 5, 9, 14])])
         texts[n] = f"{prose(rng.choice([0, 9, 200, 5000]), 1000 + n)} {leak} {prose(rng.randrange(30), 2000 + n)}"
     docs = docs_of(spark, texts.items()).select("doc_id", "text", content_key("text").alias("text_key"))
-    found = contained_items(docs, items_of(spark, items.items()), Containment(threshold=threshold)).join(docs, "text_key")
-    expected = brute_force.containments(texts, items, threshold)
+    found = contained_items(docs, items_of(spark, items.items()), Containment(threshold=threshold))
+    expected = [(*pair, share) for pair, share in brute_force.containments(texts, items, threshold).items()]
     assert 50 < len(expected) < 100
-    assert_same_rows(found.select("doc_id", "item_id", "containment"), [(*pair, share) for pair, share in expected.items()])
+    assert_same_rows(found.join(docs, "text_key").select("doc_id", "item_id", "containment"), expected)
 
 
 def test_thresholds_ties_and_odd_items(spark):
@@ -49,6 +50,15 @@ def test_thresholds_ties_and_odd_items(spark):
     assert_same_rows(flagged.select("doc_id", "text", "contaminated", "n_items", "item_id", "containment"), rows)
 
 
+def test_a_stock_phrase_of_many_items_makes_no_candidates(spark):
+    phrase = prose(20, 999)
+    items = items_of(spark, [(n, f"{phrase} {prose(20, n)}") for n in range(30)])
+    docs = docs_of(spark, [(n, f"{phrase} {prose(20, n)} end") for n in range(29, 60)])
+    with patch.object(decontamination, "_verify", side_effect=decontamination._verify) as verify:
+        assert_same_rows(contained_items(docs, items).drop("text_key"), [(29, 1.0)])
+    assert verify.call_args.args[0].count() == 1
+
+
 def test_signatures_grow_with_the_partition_but_stay_a_share_of_it():
     lengths = [signature_length(size, reach=0.3) for size in (8, 1024, 2**20)]
     assert lengths[0] == 8 and 0.3 * 1024 < lengths[1] < 0.5 * 1024 and 0.3 < lengths[2] / 2**20 < 0.31

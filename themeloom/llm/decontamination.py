@@ -16,7 +16,7 @@ Pairs whose signatures share enough values are verified on the shingles themselv
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themeloom.llm.batches import content_key, unused_name, valid_text
@@ -27,6 +27,7 @@ MISS_PROBABILITY = 1e-9
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SPARE_MATCHES = 2
+_STOCK_PHRASE_ITEMS = 8
 _PARTITIONS_PER_DOUBLING = 2
 _UPPER_BOUNDS = [math.ceil(2 ** (step / _PARTITIONS_PER_DOUBLING)) for step in range(31 * _PARTITIONS_PER_DOUBLING + 1)]
 
@@ -96,15 +97,23 @@ def contained_items(docs: DataFrame, items: DataFrame, rule: Containment | None
 
 
 def _item_signatures(item_sets: DataFrame, rule: Containment) -> DataFrame:
-    """One row per ``value`` of each item's signature."""
-    size = F.array_size("shingles")
-    length = rule.may_lack(F.lit(_UPPER_BOUNDS)[_partition(size)]) + _SPARE_MATCHES
-    signature = F.slice("hashes", 1, length.cast("int"))
-    return item_sets.select(
+    """One row per ``value`` of each item's signature.
+
+    Any values of an item would do. Those that many items share, as in a stock phrase, are taken last, because each
+    would pair all these items with every document that has the phrase.
+    """
+    values = item_sets.select("item_key", F.array_size("hashes").alias("size"), F.explode("hashes").alias("value"))
+    stock = values.groupBy("value").count().where(F.col("count") > _STOCK_PHRASE_ITEMS)
+    order = Window.partitionBy("item_key").orderBy(F.asc_nulls_first("count"), "value")
+    ranked = lookup_join(values, stock, ["value"], "left").withColumn("rank", F.row_number().over(order))
+
+    size = F.col("size")
+    length = F.least(rule.may_lack(F.lit(_UPPER_BOUNDS)[_partition(size)]) + _SPARE_MATCHES, size)
+    return ranked.where(F.col("rank") <= length).select(
         "item_key",
         (size - rule.may_lack(size)).alias("fewest_shared"),
-        (F.array_size(signature) - rule.may_lack(size)).alias("min_matches"),
-        F.explode(signature).alias("value"),
+        (length - rule.may_lack(size)).alias("min_matches"),
+        "value",
     )
 
 
