@@ -66,8 +66,12 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: Containment | Non
         F.min_by("item_id", F.struct(-F.col("containment"), F.isnull("item_id"), "item_id")).alias("item_id"),
         F.max("containment").alias("containment"),
     )
-    per_text = contained_items(docs, items, rule).groupBy("text_key").agg(summary).toDF(key, found)
-    marked = lookup_join(docs.withColumn(key, content_key("text")), materialize(per_text, "contaminated"), [key], "left")
+
+    def search() -> DataFrame:
+        return contained_items(docs, items, rule).groupBy("text_key").agg(summary).toDF(key, found)
+
+    per_text = materialize_steps(docs.sparkSession, search, "leaks")
+    marked = lookup_join(docs.withColumn(key, content_key("text")), per_text, [key], "left")
     results = {
         "contaminated": F.col(found).isNotNull(),
         "n_items": F.coalesce(F.col(found)["n_items"], F.lit(0)),
@@ -78,22 +82,19 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: Containment | Non
 
 
 def contained_items(docs: DataFrame, items: DataFrame, rule: Containment | None = None) -> DataFrame:
-    """A stored row of ``text_key, item_id, containment`` for each distinct text and each item that it contains."""
+    """A row of ``text_key, item_id, containment`` for each distinct text and each item that it contains."""
     rule = rule or Containment()
     texts = docs.select(content_key("text").alias("text_key"), "text")
     items = items.select(content_key("text").alias("item_key"), "item_id", "text")
+    item_texts = _with_words(items.drop("item_id").distinct())
+    item_sets = materialize(item_texts.select("item_key", _shingles(rule).alias("shingles"), _hashes(rule)), "items")
 
-    def search() -> DataFrame:
-        item_texts = _with_words(items.drop("item_id").distinct())
-        item_sets = materialize(item_texts.select("item_key", _shingles(rule), _hashes(rule)), "item-sets")
-        index = materialize(_item_signatures(item_sets, rule), "item-index")
-        hits = lookup_join(_document_signatures(texts, index, rule), index.drop("fewest_shared"), ["value"])
-        tallies = hits.groupBy("text_key", "item_key", "min_matches").count()
-        candidates = tallies.where(F.col("count") >= F.col("min_matches")).select("text_key", "item_key")
-        verified = _verify(materialize(candidates, "candidates"), texts, item_sets, rule)
-        return verified.join(items.drop("text").distinct(), "item_key").select("text_key", "item_id", "containment")
-
-    return materialize_steps(docs.sparkSession, search, "contained-items")
+    index = _item_signatures(item_sets, rule)
+    hits = lookup_join(_document_signatures(texts, index, rule), index.drop("fewest_shared"), ["value"])
+    tallies = hits.groupBy("text_key", "item_key", "min_matches").count()
+    candidates = tallies.where(F.col("count") >= F.col("min_matches")).select("text_key", "item_key")
+    verified = _verify(materialize(candidates, "candidates"), texts, item_sets, rule)
+    return verified.join(items.drop("text").distinct(), "item_key").select("text_key", "item_id", "containment")
 
 
 def _item_signatures(item_sets: DataFrame, rule: Containment) -> DataFrame:
@@ -141,15 +142,14 @@ def signature_length(n_shingles: int, reach: float) -> int:
 def _verify(candidates: DataFrame, texts: DataFrame, item_sets: DataFrame, rule: Containment) -> DataFrame:
     """The candidates that reach the threshold. Only their texts are read again, and copies only once."""
     suspects = lookup_join(texts, candidates.select("text_key"), ["text_key"], "left_semi").distinct()
-    pairs = candidates.join(item_sets.select("item_key", F.col("shingles").alias("wanted")), "item_key")
-    compared = _with_words(pairs.join(suspects, "text_key")).select(
-        "text_key",
-        "item_key",
-        F.array_size("wanted").alias("size"),
-        F.array_size(F.array_intersect(_shingles(rule), "wanted")).alias("shared"),
-    )
-    size, shared = F.col("size"), F.col("shared")
-    contained = materialize(compared, "compared").where(size - shared <= rule.may_lack(size))
+    sized = item_sets.withColumn("size", F.array_size("shingles"))
+    wanted = sized.select("item_key", "size", F.explode("shingles").alias("shingle"))
+    shingles = _with_words(suspects).select("text_key", F.explode(_shingles(rule)).alias("shingle"))
+    held = lookup_join(shingles, wanted.select("shingle"), ["shingle"], "left_semi")
+    found = candidates.join(wanted, "item_key").join(held, ["text_key", "shingle"], "left_semi")
+
+    size, shared = F.col("size"), F.col("count")
+    contained = found.groupBy("text_key", "item_key", "size").count().where(size - shared <= rule.may_lack(size))
     return contained.select("text_key", "item_key", (shared / size).alias("containment"))
 
 
@@ -171,7 +171,7 @@ def _map_shingles(rule: Containment, function) -> Column:
 
 
 def _shingles(rule: Containment) -> Column:
-    return _map_shingles(rule, lambda words: F.concat_ws(" ", words)).alias("shingles")
+    return _map_shingles(rule, lambda words: F.concat_ws(" ", words))
 
 
 def _hashes(rule: Containment) -> Column:
