@@ -42,13 +42,13 @@ def test_any_differing_bytes_spare_some_index_key(max_distance):
         assert any(not mask & sum(0xFF << 8 * place for place in places) for mask in masks)
 
 
-@pytest.mark.parametrize(("max_distance", "tile_size"), [(3, 1024), (3, 8), (1, 8), (5, 64)])
-def test_links_connect_what_all_close_pairs_do(spark, max_distance, tile_size):
+@pytest.mark.parametrize(("max_distance", "max_list"), [(3, 1024), (3, 8), (1, 2), (5, 64)])
+def test_links_connect_what_all_close_pairs_do(spark, max_distance, max_list):
     rng = random.Random(1)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(20))]
     flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))) for _ in range(900))
     prints = {signed(rng.choice(centres + centres[:1] * 10) ^ flip) for flip in flips}
-    links = fingerprint_links(frame(spark, zip(prints), "fingerprint bigint"), max_distance, tile_size).collect()
+    links = fingerprint_links(frame(spark, zip(prints), "fingerprint bigint"), max_distance, max_list).collect()
     expected = brute_force.simhash_components({value: value for value in prints}, max_distance)
     assert brute_force.components(prints, links) == expected
 

@@ -9,7 +9,7 @@ chosen such that every pair that reaches the minimum meets in at least one. No l
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -77,32 +77,47 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return kept.drop(key)
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, tile_size: int = 1024) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, max_list: int = 1024) -> DataFrame:
     """Links ``node, neighbour`` that connect distinct values of ``fingerprint`` just as all close pairs would.
 
-    A posting list longer than ``tile_size`` is cut into tiles, and each two tiles meet in a task of their own.
-    Tasks return a spanning forest of the pairs that they verify, so a crowd yields few links per member.
+    A posting list longer than ``max_list`` is split on further bits, again and again if need be. The bits that it
+    leaves open are dealt into ``max_distance + 1`` parts, and a close pair agrees in at least one. So a fingerprint
+    has a bounded number of partners in a crowd of any size. Tasks return only a spanning forest of the close pairs.
     """
-    if not 0 <= max_distance < _N_BYTES:
-        raise ValueError(f"max_distance must be from 0 to {_N_BYTES - 1}, not {max_distance}")
-    fingerprint = F.col("fingerprint")
-    keys = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in index_masks(_N_BYTES - max_distance)]
-    postings = fingerprints.select(fingerprint, F.explode(F.array(*keys)).alias("key"))
-    shared = materialize(postings.groupBy("key").count().where(F.col("count") > 1), "posting-lists")
-
-    n_tiles = F.ceil(F.col("count") / tile_size)
-    tiled = postings.join(shared, "key").select(
-        "key",
-        fingerprint,
-        F.pmod(F.xxhash64(fingerprint), n_tiles).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("other"),
-        (n_tiles == 1).alias("is_whole"),
-    )
-    meetings = tiled.where(F.col("is_whole") | (F.col("own") != F.col("other"))).select(
-        fingerprint, F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")
-    )
-    lists = spread(meetings, "meeting").groupBy("meeting").agg(F.collect_list(fingerprint).alias("members"))
-    return lists.select("members").mapInArrow(partial(_link_lists, max_distance), "node bigint, neighbour bigint")
+    if not 0 <= max_distance < _N_BYTES or max_list < 2**max_distance:
+        raise ValueError(f"max_distance must be from 0 to {_N_BYTES - 1}, and max_list at least 2 to that power")
+    postings = _post(fingerprints.withColumn("key", F.lit(0)), F.lit(index_masks(_N_BYTES - max_distance)))
+    is_long, short_lists = F.col("count") > max_list, []
+    while True:
+        sizes = postings.groupBy("key", "mask").count().where(F.col("count") > 1)
+        finer = F.when(is_long, _finer_masks(F.col("mask"), max_distance + 1)).alias("finer")
+        shared = ScratchTable(sizes.select("key", "count", finer), "posting-lists", n_long=F.count_if(is_long))
+        members = postings.join(shared.rows, "key")
+        if not shared.metrics["n_long"]:
+            break
+        members = materialize(members, "postings")
+        short_lists.append(members.where(~is_long))
+        postings = _post(members.where(is_long), F.col("finer"))
+
+    lists = spread(reduce(DataFrame.union, short_lists, members), "key").groupBy("key")
+    gathered = lists.agg(F.collect_list("fingerprint").alias("members")).drop("key")
+    return gathered.mapInArrow(partial(_link_lists, max_distance), "node bigint, neighbour bigint")
+
+
+def _post(members: DataFrame, masks: Column) -> DataFrame:
+    """Enter each member of a list into one sublist per mask, by its bits under that mask."""
+    posted = members.select("key", "fingerprint", F.explode(masks.cast("array<bigint>")).alias("mask"))
+    return posted.withColumn("key", F.xxhash64("key", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+
+
+def _finer_masks(mask: Column, n_parts: int) -> Column:
+    bits = F.expr("transform(sequence(0, 63), n -> shiftleft(1L, n))")
+    open_bits = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
+
+    def with_part(part: int) -> Column:
+        return F.aggregate(F.filter(open_bits, lambda _, n: n % n_parts == part), mask, lambda a, b: a.bitwiseOR(b))
+
+    return F.array(*map(with_part, range(n_parts)))
 
 
 def index_masks(min_matches: int) -> list[int]:
