@@ -191,4 +191,5 @@ def test_stability_reports_every_topic_of_every_run(spark, small_dir):
     rows = training.topic_stability(spark, small_dir).collect()
     assert sorted(row[:2] for row in rows) == [(seed, topic) for seed in (42, 43, 44) for topic in range(10)]
     assert sum(row.corpus_share for row in rows) == pytest.approx(3)
-    assert all(0 < row.similarity <= 1 and len(row.top_terms) == 10 for row in rows)
+    assert all(0 < row.similarity <= 1 if row.corpus_share > 1e-100 else row.similarity == 0 for row in rows)
+    assert all(len(row.top_terms) == 10 for row in rows)

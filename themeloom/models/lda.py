@@ -30,6 +30,8 @@ _WARM_UP_SHARE = 0.7
 _START_SMOOTHING_IN_MEAN_WEIGHTS = 4.0
 
 _INFERENCE_TOLERANCE = 1e-4
+# Even shares are close to a saddle, where a document moves little although it has not settled.
+_MIN_PASSES = 5
 _MAX_PASSES = 500
 _LEARNT_PRIORS = np.geomspace(1e-3, 1e3, 4000)
 _PRIOR_SPREAD = 0.02
@@ -55,7 +57,7 @@ class Lda:
     doc_prior: float | None = None
     term_prior: float | None = None
     learn_doc_prior: bool = False
-    tolerance: float = 0.02
+    tolerance: float = 0.03
 
     def __post_init__(self):
         if self.n_topics < 2 or self.iterations < 1 or self.seed < 0:
@@ -265,12 +267,12 @@ def _settle(
     scale = np.broadcast_to(scale / scale.max(axis=1, keepdims=True), (block.n_docs, len(priors)))
     shares, amounts = np.empty(scale.shape), np.ones(scale.shape) if start is None else start.copy()
     docs, moving = np.arange(block.n_docs), np.ones(block.n_docs, bool)
-    for _ in range(_MAX_PASSES):
+    for n_passes in range(1, _MAX_PASSES + 1):
         tried = _expected(amounts[docs] + priors) * scale[docs]
         received = allocation.per_document(tried)
         moved = np.abs(received - amounts[docs]).sum(axis=1) / 2
         shares[docs[moving]], amounts[docs[moving]] = tried[moving], received[moving]
-        moving &= moved > tolerance * received.sum(axis=1)
+        moving &= (moved > tolerance * received.sum(axis=1)) | (n_passes < _MIN_PASSES)
         if not moving.any():
             break
         if moving.mean() < 0.5:

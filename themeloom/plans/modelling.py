@@ -111,6 +111,7 @@ def compare_seeds(
     matched with the closest topic of every other run by the Bhattacharyya coefficient of their whole term
     distributions before smoothing, which runs from 0 to 1. ``similarity`` is the mean over those runs,
     ``n_recurrences`` counts the runs that reach ``min_similarity``, and a topic is stable if all do.
+    A topic that no document uses resembles nothing.
     """
     if len(set(seeds)) != len(seeds) or len(seeds) < 2:
         raise ValueError(f"comparing runs needs at least two different seeds, got {seeds}")
