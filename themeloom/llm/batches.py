@@ -2,16 +2,19 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from themeloom.session import session_defaults
+
 # A kernel takes the texts, then any further columns, and returns one array for each field of its result.
 Kernel = Callable[..., Sequence]
 
@@ -55,6 +58,11 @@ def map_texts(
     return rows.select(*inputs).mapInArrow(apply, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A context in which Spark hands over texts in batches little larger than a chunk, to leave room for a model."""
+    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": LARGE_CHUNK_BYTES})
+
+
 def record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.llm.batches import LARGE_CHUNK_BYTES, map_texts
+from themeloom.llm.batches import LARGE_CHUNK_BYTES, map_texts, small_batches
 from themeloom.llm.lexicon import most_frequent
 from themeloom.llm.scoring import Lookups
 from themeloom.llm.words import Words, bytes_of, lists_of
@@ -94,7 +94,8 @@ def train_ppm(docs: DataFrame, order: int = 4) -> PpmModel:
     suffixes = grams.groupBy("gram").agg(count).select(F.posexplode(keys).alias("order", "key"), "count")
     # Method C counts one escape for each distinct symbol of a context. A context has at most 254 branches.
     mass = F.sum(F.col("count") + 1).over(Window.partitionBy(F.shiftright("key", 8)))
-    branches = ScratchTable(suffixes.groupBy("key", "order").agg(count).withColumn("mass", mass), "ppm-counts")
+    with small_batches(docs.sparkSession):
+        branches = ScratchTable(suffixes.groupBy("key", "order").agg(count).withColumn("mass", mass), "ppm-counts")
 
     symbols = branches.rows.withColumn("log_probability", F.log10(F.col("count") / F.col("mass"))).drop("mass")
     trie = materialize(symbols.unionByName(_escapes(branches.rows, order)), "ppm-trie")

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.batches import unused_name, with_text_columns
+from themeloom.llm.batches import small_batches, unused_name, with_text_columns
 from themeloom.llm.words import lists_of, sum_between
 from themeloom.sources.scratch import materialize
 
-DEFAULT_FREQUENT_BYTES = 32 << 20
+DEFAULT_FREQUENT_BYTES = 16 << 20
 
 
 class Lookups(NamedTuple):
@@ -67,7 +67,9 @@ def score_texts(
         for name, model in models.items()
     )
     tallied = with_text_columns(docs, lambda texts: [_tally(part, texts) for part in shared.value], schema, "text")
-    stored = materialize(tallied.select(*keep, *tallies.values(), F.monotonically_increasing_id().alias(row)), "tallies")
+    numbered = tallied.select(*keep, *tallies.values(), F.monotonically_increasing_id().alias(row))
+    with small_batches(docs.sparkSession):
+        stored = materialize(numbered, "tallies")
 
     scored, results = stored, []
     for name, model in models.items():

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.batches import LARGE_CHUNK_BYTES, map_texts
+from themeloom.llm.batches import LARGE_CHUNK_BYTES, map_texts, small_batches
 from themeloom.llm.lexicon import Lexicon, most_frequent
 from themeloom.llm.scoring import Lookups
 from themeloom.llm.words import Words, bounds_of, bytes_of, strings_of
@@ -65,7 +65,8 @@ def train_unigram(docs: DataFrame, smoothing: float = 0.5) -> UnigramModel:
     """
     partial = map_texts(docs, _count_tokens, "token string, count bigint", "text", chunk_bytes=LARGE_CHUNK_BYTES)
     counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
-    stored = ScratchTable(counts, "unigrams", n_tokens=F.sum("count"), n_distinct=F.count("*"))
+    with small_batches(docs.sparkSession):
+        stored = ScratchTable(counts, "unigrams", n_tokens=F.sum("count"), n_distinct=F.count("*"))
     return UnigramModel(stored.rows, stored.metrics["n_tokens"] or 0, stored.metrics["n_distinct"], smoothing)
 
 
