@@ -24,7 +24,7 @@ LARGE_CHUNK_BYTES = 1 << 22
 
 
 def with_text_columns(
-    rows: DataFrame, kernel: Kernel, schema: str, text: Column | str, *more: Column, chunk_bytes: int = SMALL_CHUNK_BYTES
+    rows: DataFrame, kernel: Kernel, schema: str, text: str, *more: Column, chunk_bytes: int = SMALL_CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, of which ``kernel`` gives one value per text. They replace any of their names."""
     struct = StructType.fromDDL(schema)
@@ -44,7 +44,7 @@ def with_text_columns(
 
 
 def map_texts(
-    rows: DataFrame, kernel: Kernel, schema: str, text: Column | str, *more: Column, chunk_bytes: int = SMALL_CHUNK_BYTES
+    rows: DataFrame, kernel: Kernel, schema: str, text: str, *more: Column, chunk_bytes: int = SMALL_CHUNK_BYTES
 ) -> DataFrame:
     """The rows, any number of them, that ``kernel`` makes of each chunk of texts."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -81,9 +81,9 @@ def chunks(columns: Sequence[pa.Array], chunk_bytes: int) -> Iterator[list[pa.Ar
         yield [texts[first:end].cast(pa.string()), *(column[first:end] for column in others)]
 
 
-def valid_text(text: Column | str) -> Column:
-    """The text with U+FFFD in place of bytes that are not UTF-8."""
-    return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
+def valid_text(name: str) -> Column:
+    """A column's text with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
 
 
 def content_key(text: Column | str) -> Column:

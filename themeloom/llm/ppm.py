@@ -32,6 +32,7 @@ ALPHABET_SIZE = 254
 MAX_ORDER = 6
 
 _ENTRY_BYTES = 16
+_UNIFORM = -math.log10(ALPHABET_SIZE)
 
 
 @dataclass(frozen=True)
@@ -71,13 +72,13 @@ class PpmModel:
         walks = steps.groupBy("token").agg(
             F.max(F.when(~is_escape, step)).alias("match"), F.collect_list(F.when(is_escape, step)).alias("escapes")
         )
-        uniform = F.lit(-math.log10(ALPHABET_SIZE))
+        uniform = F.lit(_UNIFORM)
         match_order = F.coalesce("match.order", F.lit(-1))
         taken = F.filter(F.sort_array("escapes"), lambda escape: escape["order"] > match_order)
         total = F.aggregate(taken["log_probability"], F.coalesce("match.log_probability", uniform), lambda a, b: a + b)
         coded = walks.select("token", total.alias("log_probability"), (match_order == self.order).alias("known"))
-        untrained = {"log_probability": F.coalesce("log_probability", uniform), "known": F.col("known").eqNullSafe(True)}
-        return tokens.join(materialize(coded, "ppm-walks"), "token", "left").withColumns(untrained)
+        untrained = {"log_probability": _UNIFORM, "known": False}
+        return tokens.join(materialize(coded, "ppm-walks"), "token", "left").fillna(untrained)
 
 
 def train_ppm(docs: DataFrame, order: int = 4) -> PpmModel:

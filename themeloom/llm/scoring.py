@@ -90,4 +90,5 @@ def _tally(frequent: FrequentTokens, texts: pa.Array) -> pa.Array:
     bounds, positions, rare = frequent.look_up(texts)
     rare_bounds = np.searchsorted(np.flatnonzero(positions < 0), bounds)
     scores = sum_between(frequent.log_probabilities[positions[positions >= 0]], bounds - rare_bounds)
-    return pa.StructArray.from_arrays([np.diff(bounds), scores, lists_of(rare, rare_bounds)], ["n_tokens", "score", "rare"])
+    fields = [np.diff(bounds), scores, lists_of(rare, rare_bounds)]
+    return pa.StructArray.from_arrays(fields, ["n_tokens", "score", "rare"])
