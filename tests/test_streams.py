@@ -103,6 +103,25 @@ def test_file_intake_counts_every_file_however_old(spark, library, folder, tmp_p
     assert_same_rows(job.term_counts(), expected)
 
 
+def test_files_that_came_during_a_stop_or_while_running_are_found(spark, library, folder, tmp_path):
+    def deliver(name: str) -> str:
+        return write_tree(tmp_path / "tree", [(f"texts/English/{name}.txt", name.encode())])
+
+    job = FileIntake(spark, folder, library.stop_lists)
+    with stop_before_commit("term_counts"), pytest.raises(StreamingQueryException, match="Stop"):
+        job.start(deliver("first")).awaitTermination()
+    job.start(deliver("second")).awaitTermination()
+    assert_same_rows(job.term_counts().select("term"), [("first",), ("second",)])
+
+    query = job.start(deliver("second"), interval="1 second")
+    try:
+        Path(deliver(".third"), "texts/English/.third.txt").rename(tmp_path / "tree/texts/English/third.txt")
+        assert any(query.awaitTermination(1) or job.term_counts().count() == 3 for _ in range(60))
+    finally:
+        query.stop()
+    assert_same_rows(job.term_counts().select("term"), [("first",), ("second",), (".third",)])
+
+
 def test_report_parts_are_collected_once(spark, folder, tmp_path):
     def deliver(half: int) -> str:
         return write_result_folders(tmp_path / "results", REPORT_FILES[half::2])

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from themeloom.sources.committed import VersionedTable
+from themeloom.sources.buckets import BucketStore, KeyedTable
 from themeloom.sources.files import LISTING_SCHEMA, list_files, read_files
 from themeloom.sources.scratch import ScratchTable, scratch_scope
+from themeloom.sources.tables import empty_table
+
+_ARRIVALS = KeyedTable("files", "file_path", fold=lambda rows: rows)
 
 
 def watch_files(
@@ -31,17 +34,24 @@ def watch_files(
     :param folder: where the job keeps its checkpoint and its arrivals.
     :param interval: how often to look, such as ``"1 minute"``. Without it the query looks once and ends.
     """
-    arrivals = VersionedTable(spark, f"{folder}/arrivals")
+    arrivals = BucketStore(spark, f"{folder}/arrivals")
+    if not arrivals.exists():
+        first = arrivals.first_version(n_buckets=1)
+        first.add(_ARRIVALS, empty_table(spark, f"{LISTING_SCHEMA}, batch bigint"))
+        arrivals.commit(first)
 
     def on_batch(_: DataFrame, number: int) -> None:
+        seen = arrivals.latest()
         with scratch_scope(spark):
-            if not arrivals[number].is_committed():
-                listing, seen = list_files(spark, root, pattern), arrivals.read_all(LISTING_SCHEMA)
-                new = ScratchTable(listing.join(seen, "file_path", "left_anti"), "arrivals", n_files=F.count("*"))
+            if seen.facts.get("batch") != number:
+                unseen = list_files(spark, root, pattern).join(seen.read(_ARRIVALS), "file_path", "left_anti")
+                new = ScratchTable(unseen, "arrivals", n_files=F.count("*"))
                 if not new.metrics["n_files"]:
                     return
-                arrivals[number].commit(new.rows)
-            handle(read_files(arrivals[number].read(), root), number)
+                seen.add(_ARRIVALS, new.rows.withColumn("batch", F.lit(number).cast("bigint")))
+                seen.facts["batch"] = number
+                arrivals.commit(seen)
+            handle(read_files(seen.read(_ARRIVALS).where(F.col("batch") == number), root), number)
 
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
