@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -13,20 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from themeloom.session import session_defaults
-
 # A kernel takes the texts, then any further columns, and returns one array for each field of its result.
 Kernel = Callable[..., Sequence]
 
 # Small chunks keep a kernel's arrays in the processor's cache. Large ones repay work done once per distinct word.
 SMALL_CHUNK_BYTES = 1 << 19
-LARGE_CHUNK_BYTES = 1 << 22
+LARGE_CHUNK_BYTES = 3 << 19
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_text_columns(
     rows: DataFrame, kernel: Kernel, schema: str, text: str, *more: Column, chunk_bytes: int = SMALL_CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, of which ``kernel`` gives one value per text. They replace any of their names."""
+    use_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -47,6 +47,7 @@ def map_texts(
     rows: DataFrame, kernel: Kernel, schema: str, text: str, *more: Column, chunk_bytes: int = SMALL_CHUNK_BYTES
 ) -> DataFrame:
     """The rows, any number of them, that ``kernel`` makes of each chunk of texts."""
+    use_small_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +59,14 @@ def map_texts(
     return rows.select(*inputs).mapInArrow(apply, schema)
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager:
-    """A context in which Spark hands over texts in batches little larger than a chunk, to leave room for a model."""
-    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": LARGE_CHUNK_BYTES})
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Spark hand over texts a chunk at a time, unless the session has a setting of its own.
+
+    Both sides keep several buffers of a batch's size, which by default is 64 MiB. The setting is left in place,
+    because it is read only when the caller runs the query.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, LARGE_CHUNK_BYTES)
 
 
 def record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:

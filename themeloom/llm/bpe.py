@@ -26,7 +26,7 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 340_000
 _LONGEST_CACHED_PIECE = 32
 
 

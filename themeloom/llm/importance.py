@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.batches import LARGE_CHUNK_BYTES, chunks, valid_text, with_text_columns
+from themeloom.llm.batches import LARGE_CHUNK_BYTES, chunks, use_small_batches, valid_text, with_text_columns
 from themeloom.llm.words import BETWEEN_WHITE_SPACE, Words
 from themeloom.operators.ranking import number_rows
 from themeloom.sources.scratch import ScratchTable
@@ -49,7 +49,7 @@ class HashedGrams:
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, roots = np.zeros((2, len(self)))
-            for (texts,) in (chunk for batch in batches for chunk in chunks(batch.columns, LARGE_CHUNK_BYTES // 2)):
+            for (texts,) in (chunk for batch in batches for chunk in chunks(batch.columns, LARGE_CHUNK_BYTES)):
                 buckets, owners = self.of(texts)
                 entries, in_text = np.unique(owners << 32 | buckets, return_counts=True)
                 counts += np.bincount(buckets, minlength=len(self))
@@ -57,6 +57,7 @@ class HashedGrams:
             used = np.flatnonzero(counts)
             yield pa.record_batch({"bucket": used, "count": counts[used], "roots": roots[used]})
 
+        use_small_batches(docs.sparkSession)
         schema = "bucket bigint, count double, roots double"
         partial = docs.select(valid_text("text").alias("text")).mapInArrow(count_partition, schema)
         buckets, *sums = partial.groupBy("bucket").sum("count", "roots").toArrow().columns
