@@ -17,7 +17,7 @@ from themeloom.plans.topics import topics_from_files
 from themeloom.queries.corpus import audit_file_tree
 from themeloom.queries.inputs import Library
 from themeloom.sources.reports import read_report
-from themeloom.sources.scratch import shared_folder
+from themeloom.sources.scratch import scratch_folder, scratch_scope
 from themeloom.sources.text_tree import import_text_tree, read_text_tree
 
 TEXTS = brute_force.tree_texts(RAW_FILES)
@@ -91,10 +91,10 @@ def test_the_topic_job_writes_a_fresh_report_and_its_duration(spark, root, stop_
 
 
 def test_the_topic_job_keeps_only_its_top_terms_in_scratch(spark, root, stop_lists, tmp_path):
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(scratch.rglob("*.parquet"))
-    topics_from_files(spark, root, stop_lists, str(tmp_path / "output"), lda=Lda(n_topics=2, iterations=1))
-    assert all("top-terms" in str(path) for path in set(scratch.rglob("*.parquet")) - before)
+    with scratch_scope(spark):
+        scratch = Path(str(scratch_folder(spark, "probe")).removeprefix("file:")).parent
+        topics_from_files(spark, root, stop_lists, str(tmp_path / "output"), lda=Lda(n_topics=2, iterations=1))
+        assert sorted(folder.name.rpartition("-")[0] for folder in scratch.iterdir()) == ["probe", "top-terms"]
 
 
 def test_a_tree_of_stop_words_fails_clearly_and_writes_nothing(spark, stop_lists, tmp_path):
