@@ -67,5 +67,5 @@ def test_empty_tables(spark):
     docs, nothing = docs_of(spark, ODD_ROWS[:5]), docs_of(spark, [])
     model = fit_importance(nothing, docs)
     assert not model.log_ratios.any()
-    assert sample_size(draw_order(docs, model), nothing) == 5
+    assert [sample_size(draw_order(docs, model), wanted) for wanted in (nothing, docs)] == [5, 2]
     assert draw_order(nothing, model).collect() == []

@@ -73,7 +73,7 @@ class ImportanceModel:
 
 
 def fit_importance(
-    target: DataFrame, raw: DataFrame, grams: HashedGrams | None = None, doubt: float = 3.0
+    target: DataFrame, raw: DataFrame, grams: HashedGrams | None = None, doubt: float = 3.5
 ) -> ImportanceModel:
     """Fit both models to every ``text`` of their corpus. If either has no token, all ratios are 1.
 
@@ -138,9 +138,10 @@ def draw_order(docs: DataFrame, model: ImportanceModel, seed: int = 42) -> DataF
 def sample_size(ranked: DataFrame, wanted: DataFrame, recall: float = 0.98) -> int:
     """About the least k at which the top k of `draw_order` hold the share ``recall`` of the ``doc_id`` in ``wanted``.
 
-    These should be good documents that the target model has not seen. If there are none, k takes all rows.
+    These should be good documents that the target model has not seen. Those without a token do not count.
+    If none is left, k takes all rows.
     """
-    ranks = ranked.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    ranks = ranked.where(F.col("n_grams") > 0).join(wanted.select("doc_id"), "doc_id", "left_semi")
     return ranks.agg(F.percentile_approx("rank", recall)).first()[0] or ranked.count()
 
 
