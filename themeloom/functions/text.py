@@ -12,7 +12,12 @@ OUTER_PUNCTUATION = r"\A\p{P}++|(?<!\p{P})\p{P}++\z"
 
 def tokens_of(text: Column | str) -> Column:
     """Lowercase a text and split it at white space. Punctuation stays attached; null has no tokens."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    return pieces_of(F.lower(text))
+
+
+def pieces_of(text: Column | str) -> Column:
+    """Split a text at white space, keeping its case. Null has no pieces."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
 def strip_punctuation(token: Column | str) -> Column:

@@ -105,6 +105,11 @@ class LdaRun:
         width = sum(lda.n_topics for lda in settings)
         return cls(DocumentMatrix(features.vectors, width, features.count_entries()), settings)
 
+    @property
+    def doc_priors(self) -> tuple[float, ...]:
+        """The document prior of each topic after the last iteration."""
+        return tuple(self._doc_priors.tolist())
+
     def term_weights(self, heaviest: int | None = None) -> DataFrame:
         """``term_index, topic_weights`` for the terms that occur in the vectors.
 
@@ -147,8 +152,7 @@ class LdaRun:
 
     def _model_of(self, vocabulary: Vocabulary, weights: DataFrame) -> TopicModel:
         terms = vocabulary.terms.join(weights.hint("merge"), "term_index")
-        totals, doc_priors = tuple(self._sums.summary().tolist()), tuple(self._doc_priors.tolist())
-        return TopicModel(terms, vocabulary.size, totals, doc_priors)
+        return TopicModel(terms, vocabulary.size, tuple(self._sums.summary().tolist()), self.doc_priors)
 
     def _fit_doc_priors(self) -> np.ndarray:
         priors, spans = self._doc_priors, _spans([lda.n_topics for lda in self._settings])

@@ -68,6 +68,11 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap // 24))))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against the `broadcast_budget`."""
+    return _fits(table, broadcast_budget(table.sparkSession))
+
+
 def hot_keys(demand: DataFrame, budget: int) -> DataFrame:
     """Of ``key_hash, hits, size`` rows, the keys whose share of all hits is at least their share of the budget.
 

@@ -1,6 +1,6 @@
 """From a corpus to its terms. A document is one row, so none of these steps shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import strip_punctuation, tokens_of
@@ -51,20 +51,24 @@ def term_bags(documents: DataFrame) -> DataFrame:
     Sorting a document's terms puts equal ones side by side; a count is the length of such a run.
     """
     terms, edges = F.col("terms"), F.col("run_edges")
-    gaps = F.sequence(F.lit(0), F.size(terms))
-    run_edges = F.filter(gaps, lambda gap: ~F.get(terms, gap - 1).eqNullSafe(F.get(terms, gap)))
     bag = F.transform(
         F.slice(edges, 2, F.size(edges)),
         lambda end, run: F.struct(terms[end - 1].alias("term"), (end - edges[run]).cast("bigint").alias("tf")),
     )
     return (
         documents.withColumn("terms", F.sort_array(terms))
-        .withColumn("run_edges", run_edges)
+        .withColumn("run_edges", run_edges(terms))
         .withColumn("bag", bag)
         .drop("terms", "run_edges")
     )
 
 
+def run_edges(values: Column) -> Column:
+    """The positions at which a run of equal values starts, and then the array's size. An empty array has none."""
+    gaps = F.sequence(F.lit(0), F.size(values))
+    return F.filter(gaps, lambda gap: ~F.get(values, gap - 1).eqNullSafe(F.get(values, gap)))
+
+
 def unpack_bags(bags: DataFrame) -> DataFrame:
     """Replace ``bag`` by ``term, tf`` rows."""
     return bags.select("*", F.inline_outer("bag")).drop("bag").where(F.col("term").isNotNull())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.models import plsa
-from themeloom.operators import coherence, descriptions, topic_usage
+from themeloom.operators import coherence, descriptions, segments, topic_usage
 from themeloom.plans.modelling import load_model, save_model
 from themeloom.queries.inputs import SAVED_TOPIC_KEYS, Library, as_books
 from themeloom.queries.sql import PROBABILITIES, WITH_TERMS, WITH_WEIGHTS, assignments_sql
@@ -158,3 +158,10 @@ def refine_saved_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = library.output_folder("refined-model")
     save_model(refined, folder)
     return load_model(spark, folder).matrix().select("topic", "term", "probability")
+
+
+def topic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every book cut into stretches that keep to one saved topic."""
+    library = Library(spark, data_dir)
+    stretches = segments.segment_by_topic(library.book_terms, library.saved_model)
+    return as_books(stretches, "file_path", "segment", "topic", "first_position", "last_position", "n_known", "score")

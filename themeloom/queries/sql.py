@@ -2,12 +2,20 @@
 
 
 def tokens_sql(text: str) -> str:
-    """The token list of a text. DuckDB lowercases letter by letter, so dotted I and final sigma go first."""
+    """The token list of a text."""
+    return pieces_sql(lowered_sql(text))
+
+
+def lowered_sql(text: str) -> str:
+    """A text in lower case. DuckDB lowercases letter by letter, so dotted I and final sigma go first."""
     cased, ignorable = r"\p{Lu}\p{Ll}\p{Lt}", r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:·‘’"
     final_sigma = f"([{cased}][{ignorable}]*)Σ([{ignorable}]*(?:[^{cased}{ignorable}]|$))"
     dotted = f"replace(coalesce({text}, ''), 'İ', 'i' || chr(775))"
-    lowered = rf"lower(regexp_replace({dotted}, '{final_sigma}', '\1ς\2', 'g'))"
-    return rf"regexp_extract_all({lowered}, '[^\t-\r\x1c-\x20\x{{85}}\p{{Z}}]+')"
+    return rf"lower(regexp_replace({dotted}, '{final_sigma}', '\1ς\2', 'g'))"
+
+
+def pieces_sql(text: str) -> str:
+    return rf"regexp_extract_all({text}, '[^\t-\r\x1c-\x20\x{{85}}\p{{Z}}]+')"
 
 
 def stripped_sql(token: str) -> str:
