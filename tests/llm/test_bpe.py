@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import ODD_ROWS, docs_of
 from themeloom.llm.bpe import BpeTokenizer, decode_ids, encode_texts
+from themeloom.llm.pieces import PieceSplitter
 from themeloom.llm.queries import TOKENIZER_FILE
 
 PIECES = [*"aaaeth1 2  \n\t\r\x0b\x1c\x85\xa0　​é́ß漢²\U0001f600.-'", "'s", "'LL", "<|endoftext|>", "<|end"]
@@ -42,6 +43,20 @@ def test_any_text_encodes_as_in_the_library_and_back(tokenizer, library, text):
     assert tokenizer.decode(ids).to_pylist() == [text]
 
 
+def test_every_code_point_is_a_letter_digit_space_or_sign_as_in_the_library(library):
+    splitter = PieceSplitter([])
+    for first in range(0, 0x40000, 0x800):
+        if first != 0xD800:
+            text = "".join(f"a{letter}1{letter}" for letter in map(chr, range(first, first + 0x800)))
+            expected = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+            assert list(splitter.split(pa.array([text]))) == [expected]
+
+
+def test_letters_of_recent_unicode_versions_encode_as_in_the_library(tokenizer, library):
+    texts = [f"a{letter}'s .{letter}1" for letter in "\u1c89\u088f\ua7ce\U00011de0\U000323b0"]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_lower_ranks_then_earlier_places_merge_first_and_stale_entries_are_skipped():
     a, b, c = b"abc"
     ranks = [{} for _ in range(260)]

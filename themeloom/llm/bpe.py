@@ -13,17 +13,14 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.llm.batches import with_text_columns
+from themeloom.llm.pieces import PieceSplitter
 from themeloom.llm.words import bounds_of, bytes_of, lengths_of, lists_of
 from themeloom.sources.filesystem import Location
 
-# The split pattern of byte-level vocabularies: contractions, letters, digits, other signs and white space.
-PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 _CACHED_PIECES = 340_000
@@ -47,6 +44,9 @@ class BpeTokenizer:
     merged: list[int]
     special_ids: dict[str, int]
 
+    def __post_init__(self):
+        self._splitter = PieceSplitter(self.special_ids)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BpeTokenizer":
         """Read a JSON file of the ``tokenizers`` library. Any but plain byte-level BPE raises ``ValueError``."""
@@ -101,7 +101,7 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text; an empty one for a null."""
-        packed = [self._encode_text(text or "") for text in texts.to_pylist()]
+        packed = [b"".join(map(self._cache.__getitem__, pieces)) for pieces in self._splitter.split(texts)]
         return lists_of(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(ids) // 4 for ids in packed]))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -112,25 +112,12 @@ class BpeTokenizer:
         texts = np.split(data, offsets[bounds_of(lengths_of(id_lists))[1:]])[:-1]
         return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        """The ids as packed 32-bit numbers, which are cheap to cache and to concatenate."""
-        pieces, specials = self._patterns
-        packed = []
-        for index, part in enumerate(specials.split(text)):
-            if index % 2:
-                packed.append(array("i", [self.special_ids[part]]).tobytes())
-            else:
-                packed.extend(map(self._cache.__getitem__, pieces.findall(part)))
-        return b"".join(packed)
-
-    @cached_property
-    def _patterns(self) -> tuple[regex.Pattern, regex.Pattern]:
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        return regex.compile(PIECE_PATTERN), regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+    def _ids_of(self, piece: str) -> list[int]:
+        return [self.special_ids[piece]] if piece in self.special_ids else self.merge(piece.encode())
 
     @cached_property
     def _cache(self) -> dict[str, bytes]:
-        return _PieceCache(self.merge)
+        return _PieceCache(self._ids_of)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -140,12 +127,12 @@ class BpeTokenizer:
 class _PieceCache(dict):
     """The packed ids of the short pieces that one worker has met. It starts afresh when it is full."""
 
-    def __init__(self, merge: Callable[[bytes], list[int]]):
+    def __init__(self, ids_of: Callable[[str], list[int]]):
         super().__init__()
-        self._merge = merge
+        self._ids_of = ids_of
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._merge(piece.encode())).tobytes()
+        packed = array("i", self._ids_of(piece)).tobytes()
         if len(self) >= _CACHED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_CACHED_PIECE:
