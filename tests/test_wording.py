@@ -1,6 +1,7 @@
 """Phrases and proper names, on cases worked by hand."""
 
 import math
+import time
 
 import pytest
 
@@ -72,5 +73,13 @@ def test_a_name_is_in_at_most_a_tenth_of_its_language(request, session):
     assert_same_rows(proper_names(corpus_of(request.getfixturevalue(session), rows)), expected)
 
 
+def test_a_very_long_book_takes_linear_time(spark):
+    text = " ".join(f"w{n}x Ada" for n in range(100_000))
+    started = time.monotonic()
+    names = proper_names(corpus_of(spark, [("long", None, text)]).repartition(1))
+    assert_same_rows(names, [("long", None, "ada", 100_000, 100_000, 100_000, 1)])
+    assert time.monotonic() - started < 60
+
+
 def test_an_empty_corpus_has_no_names(spark):
     assert proper_names(corpus_of(spark, [])).collect() == []

@@ -70,7 +70,8 @@ def _summaries(corpus: DataFrame, min_capitalized: int, min_percent: int) -> Dat
     return (
         corpus.select("doc_id", "lang", pieces_of("text").alias("pieces"))
         .withColumn("uses", F.sort_array(F.transform(pieces, use)))
-        .withColumn("words", uses["word"])
+        # Catalyst takes ``uses.word`` for cheap, and would build that array again for every word of a document.
+        .withColumn("words", F.transform(uses, lambda one: one["word"]))
         .withColumn("edges", run_edges(words))
         .withColumn("candidates", candidates)
         .select("doc_id", "lang", F.array_distinct(words).alias("distinct_words"), "candidates")
