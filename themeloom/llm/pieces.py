@@ -1,5 +1,6 @@
 """Cutting text into the pieces within which a byte-level vocabulary merges bytes."""
 
+import re
 import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -12,7 +13,8 @@ import pyarrow.compute as pc
 import regex
 
 # The split pattern of byte-level vocabularies: contractions, letters, digits, other signs and white space.
-PIECE_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECE_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 
 # The letters and digits added in Unicode 15.1 and 16.0, the version by which the tokenizers library splits.
 _ADDED_UP_TO_UNICODE_16 = (
@@ -23,40 +25,42 @@ _ADDED_UP_TO_UNICODE_16 = (
     r"\U0001CCF0-\U0001CCF9\U0001E5D0-\U0001E5ED\U0001E5F0-\U0001E5FA\U0002EBF0-\U0002EE5D"
 )
 
-_PLAIN_SIGN = "\ufffd"
+_LAST_OF_BASIC_PLANE = 0xFFFF
 
 
 class PieceSplitter:
     """Splits by `PIECE_PATTERN` as Unicode 16.0 defines it, around the strings of ``special_tokens``.
 
     Letters and digits assigned since then count as other signs, so a newer ``regex`` package changes no token.
+    Most texts stay in the basic plane, where a character's class is one lookup. They get a pattern of their own.
     """
 
     def __init__(self, special_tokens: Iterable[str]):
         longest_first = sorted(special_tokens, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._too_new = regex.compile(f"[{_PLAIN_SIGN}{_newer_than_unicode_16()}]")
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._basic, self._full = _pattern(_LAST_OF_BASIC_PLANE), _pattern(sys.maxunicode)
 
     def split(self, texts: pa.Array) -> Iterator[list[str]]:
         """The pieces of each text, special tokens among them. A null text has none."""
         texts = texts.fill_null("")
-        has_new = pc.match_substring_regex(texts, self._too_new.pattern)
-        for text, needs_masking in zip(texts.to_pylist(), has_new.to_pylist(), strict=True):
-            split_plain = self._split_masked if needs_masking else PIECE_PATTERN.findall
-            pieces = []
+        leaves_plane = pc.match_substring_regex(texts, r"[\x{10000}-\x{10FFFF}]")
+        for text, is_wide in zip(texts.to_pylist(), leaves_plane.to_pylist(), strict=True):
+            pattern, pieces = self._full if is_wide else self._basic, []
             for index, part in enumerate(self._specials.split(text)):
-                pieces += [part] if index % 2 else split_plain(part)
+                pieces += [part] if index % 2 else pattern.findall(part)
             yield pieces
 
-    def _split_masked(self, text: str) -> list[str]:
-        return [text[slice(*match.span())] for match in PIECE_PATTERN.finditer(self._too_new.sub(_PLAIN_SIGN, text))]
-
 
 @cache
-def _newer_than_unicode_16() -> str:
-    """The ranges that ``regex`` knows as letters or digits, but neither Python nor Unicode 16.0 does."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    known = regex.findall(rf"[\p{{L}}\p{{N}}](?<![{_ADDED_UP_TO_UNICODE_16}])", everything)
-    newer = [letter for letter in known if unicodedata.category(letter) == "Cn"]
-    runs = [list(run) for _, run in groupby(enumerate(newer), lambda entry: ord(entry[1]) - entry[0])]
-    return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+def _pattern(last_code_point: int) -> re.Pattern:
+    """`PIECE_PATTERN` with its classes spelled out up to a code point."""
+    alphabet = np.arange(last_code_point + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    added = set(re.findall(f"[{_ADDED_UP_TO_UNICODE_16}]", alphabet))
+
+    def ranges(kind: str) -> str:
+        known = regex.findall(kind, alphabet)
+        members = [char for char in known if char in added or unicodedata.category(char) != "Cn"]
+        runs = [list(run) for _, run in groupby(enumerate(members), lambda entry: ord(entry[1]) - entry[0])]
+        return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+
+    return re.compile(PIECE_PATTERN.format(**{name: ranges(kind) for name, kind in _CLASSES.items()}))
