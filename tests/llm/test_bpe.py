@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -57,6 +58,13 @@ def test_letters_of_recent_unicode_versions_encode_as_in_the_library(tokenizer,
     assert tokenizer.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
 
+def test_a_full_cache_stays_bounded_and_changes_no_id(tokenizer, library, monkeypatch):
+    monkeypatch.setattr("themeloom.llm.bpe._CACHED_PIECES", 16)
+    fresh, text = replace(tokenizer), " ".join(f"the {n}" for n in range(200))
+    assert fresh.encode(pa.array([text, text])).to_pylist() == [library.encode(text).ids] * 2
+    assert len(fresh._cache) <= 16 and "the" in fresh._cache
+
+
 def test_lower_ranks_then_earlier_places_merge_first_and_stale_entries_are_skipped():
     a, b, c = b"abc"
     ranks = [{} for _ in range(260)]

@@ -125,7 +125,10 @@ class BpeTokenizer:
 
 
 class _PieceCache(dict):
-    """The packed ids of the short pieces that one worker has met. It starts afresh when it is full."""
+    """The packed ids of the short pieces that one worker has met.
+
+    When it is full the latest arrivals go, because the pieces that are met first are mostly the frequent ones.
+    """
 
     def __init__(self, ids_of: Callable[[str], list[int]]):
         super().__init__()
@@ -134,7 +137,8 @@ class _PieceCache(dict):
     def __missing__(self, piece: str) -> bytes:
         packed = array("i", self._ids_of(piece)).tobytes()
         if len(self) >= _CACHED_PIECES:
-            self.clear()
+            for _ in range(_CACHED_PIECES // 8):
+                self.popitem()
         if len(piece) <= _LONGEST_CACHED_PIECE:
             self[piece] = packed
         return packed
