@@ -1,51 +1,29 @@
-"""The rows that pass between blocks of documents and shards of the vocabulary. All of this runs in tasks.
+"""The rows that pass between stacks of blocks and shards of the vocabulary. All of this runs in tasks.
 
-One row holds everything that one block has for one shard: the ``keys`` and their ``sums`` as packed arrays.
+One row holds everything that one stack has for one shard: the ``keys`` and their ``sums`` as packed arrays.
+To a shard a stack is one large block, and its number is in the column ``block``.
 """
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from themeloom.models.block import Block
+from themeloom.models.packing import pack_keys, pack_sparse, unpack_sparse
+from themeloom.models.stack import Stack, keys_of, union
 
-SUMS_SCHEMA = "block int, shard int, keys binary, sums binary, dtype string, state binary, summary array<double>"
+SUMS_SCHEMA = "block int, shard int, keys binary, sums binary, state binary, summary array<double>"
 
-
-def pack_block(vectors: pa.Table, n_shards: int) -> pa.Table:
-    """The one row that stands for a block's vectors. Their order of arrival does not matter."""
-    vectors = vectors.sort_by("doc_id")
-    block = Block.of(
-        n_entries=pc.list_value_length(vectors["indices"]).to_numpy().astype(np.int64),
-        terms=pc.list_flatten(vectors["indices"]).to_numpy(),
-        weights=pc.list_flatten(vectors["weights"]).to_numpy(),
-        corpora=vectors["corpus"].to_numpy(),
-        vocabulary_sizes=vectors["vocabulary_size"].to_numpy(),
-        n_shards=n_shards,
-    )
-    return pa.table(
-        {
-            "block": vectors["block"][:1],
-            "packed": [pickle.dumps(vars(block))],
-            "doc_ids": pa.ListArray.from_arrays([0, len(vectors)], vectors["doc_id"].combine_chunks()),
-            "terms": [block.keys[block.keys >= 0]],
-            "n_entries": [block.n_entries.sum()],
-            "weight": [block.weights.sum()],
-        }
-    )
-
-
-def unpack_block(row: pa.Table) -> Block:
-    return Block(**pickle.loads(row["packed"][0].as_buffer()))
+_CELLS_AT_A_TIME = 1_000_000
 
 
-def send(number: int, keys: np.ndarray, partial: np.ndarray, state: np.ndarray | None, n_shards: int) -> pa.Table:
-    """One row per shard with a block's partial sums.
+def send(number: int, keys: np.ndarray, partial: np.ndarray, state, n_shards: int) -> pa.Table:
+    """One row per shard with a stack's partial sums.
 
-    One of them also carries the block's state there and back. Which one varies by block, so that the
+    One of them also carries the stack's state there and back. Which one varies by stack, so that the
     states of all documents do not meet in one shard.
     """
     shards, starts = np.unique(keys % n_shards, return_index=True)
@@ -53,9 +31,8 @@ def send(number: int, keys: np.ndarray, partial: np.ndarray, state: np.ndarray |
         {
             "block": np.full(len(shards), number, np.int32),
             "shard": shards.astype(np.int32),
-            "keys": _slices(keys, starts[1:]),
-            "sums": _slices(partial, starts[1:]),
-            "dtype": pa.repeat(partial.dtype.char, len(shards)),
+            "keys": _column(map(pack_keys, np.split(keys, starts[1:]))),
+            "sums": _column(map(pack_sparse, np.split(partial, starts[1:]))),
             "state": _only_at(number % len(shards), len(shards), pickle.dumps(state), pa.binary()),
             "summary": pa.nulls(len(shards), pa.list_(pa.float64())),
         }
@@ -63,38 +40,44 @@ def send(number: int, keys: np.ndarray, partial: np.ndarray, state: np.ndarray |
 
 
 def reply(rows: pa.Table, summarize: Callable | None) -> pa.Table:
-    """The rows that a shard received, with each partial sum replaced by the sum over all blocks."""
-    rows = _ordered(rows, "block")
-    keys, values = _keys_and_sums(rows)
-    distinct, positions = np.unique(keys, return_inverse=True)
-    sums = np.stack([np.bincount(positions, column) for column in values.T]).T.astype(values.dtype, order="C")
-    cuts = np.cumsum(pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize)[:-1]
-    summary = summarize(distinct, sums).ravel() if summarize else None
-    replaced = {
-        "sums": _slices(sums.take(positions, axis=0), cuts),
-        "summary": _only_at(0, len(rows), summary, pa.list_(pa.float64())),
-    }
-    return pa.table({name: rows[name] for name in rows.column_names} | replaced)
-
-
-def receive(block: Block, rows: pa.Table | None) -> tuple[np.ndarray | None, np.ndarray | None]:
-    """A block's term matrix and state, from the shards' replies or from ``term_index, weights`` rows."""
+    """The rows that a shard received, with each partial sum replaced by the sum over all stacks."""
+    distinct, sums = union(keys_of(rows)), None
+    positions = [np.searchsorted(distinct, keys) for keys in keys_of(rows)]
+    for row in np.argsort(rows["block"].to_numpy()):
+        partial = unpack_sparse(rows["sums"][row].as_buffer())
+        if sums is None:
+            sums = np.zeros((len(distinct), partial.shape[1]))
+        sums[positions[row]] += partial
+    sums = sums.astype(partial.dtype, copy=False)
+    rows = _replaced(rows, "sums", _column(pack_sparse(sums.take(places, axis=0)) for places in positions))
+    return with_summary(rows, summarize, distinct, sums) if summarize else rows
+
+
+def with_summary(rows: pa.Table, summarize: Callable, keys: np.ndarray, sums: np.ndarray) -> pa.Table:
+    """Add what ``summarize`` makes of a term matrix to the summary that the rows carry."""
+    summary = sum(summarize(*portion).ravel() for portion in _portions(keys, sums))
+    summary = sum(map(np.array, rows["summary"].drop_null().to_pylist()), summary)
+    return _replaced(rows, "summary", _only_at(0, len(rows), summary, pa.list_(pa.float64())))
+
+
+def receive(stack: Stack | Block, rows: pa.Table | None) -> tuple:
+    """A stack's term matrix and state, from the shards' replies or from ``term_index, weights`` rows."""
     if rows is None:
         return None, None
     if "term_index" in rows.column_names:
-        values = pc.list_flatten(rows["weights"]).to_numpy().reshape(len(rows), -1)
-        matrix = np.zeros((len(block.keys), values.shape[1]))
-        matrix[block.rows_of(rows["term_index"].to_numpy())] = values
+        matrix = np.zeros((len(stack.keys), len(rows["weights"][0])))
+        for batch in filter(len, rows.to_batches()):
+            values = pc.list_flatten(batch["weights"]).to_numpy().reshape(len(batch), -1)
+            matrix[stack.rows_of(batch["term_index"].to_numpy())] = values
         return matrix, None
-    rows = _ordered(rows, "shard")
-    return _keys_and_sums(rows)[1], pickle.loads(rows["state"].drop_null()[0].as_buffer())
+    return _gather(rows, len(stack.keys), stack.rows_of), pickle.loads(rows["state"].drop_null()[0].as_buffer())
 
 
-def shard_terms(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's distinct terms and their sums, from its replies."""
-    keys, sums = _keys_and_sums(replies)
-    keys, first = np.unique(keys, return_index=True)
-    return keys[keys >= 0], sums[first[keys >= 0]].astype(np.float64)
+def shard_terms(replies: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A shard's distinct terms and their sums, from its replies, in portions of bounded size."""
+    distinct = union(keys_of(replies))
+    for keys, sums in _portions(distinct, _gather(replies, len(distinct), distinct.searchsorted)):
+        yield keys[keys >= 0], sums[keys >= 0].astype(np.float64)
 
 
 def to_arrow(values: np.ndarray) -> pa.Array:
@@ -104,28 +87,29 @@ def to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
-def _ordered(rows: pa.Table, column: str) -> pa.Table:
-    """Sort the rows, unless they are in order already: they are few but large."""
-    return rows if (np.diff(rows[column].to_numpy()) > 0).all() else rows.sort_by(column)
+def _gather(replies: pa.Table, n_keys: int, rows_of: Callable) -> np.ndarray:
+    matrix = None
+    for keys, packed in zip(keys_of(replies), replies["sums"], strict=True):
+        sums = unpack_sparse(packed.as_buffer())
+        if matrix is None:
+            matrix = np.zeros((n_keys, sums.shape[1]), sums.dtype)
+        matrix[rows_of(keys)] = sums
+    return matrix
 
 
-def _keys_and_sums(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(_joined(rows["keys"]), np.int64)
-    return keys, np.frombuffer(_joined(rows["sums"]), rows["dtype"][0].as_py()).reshape(len(keys), -1)
+def _portions(keys: np.ndarray, sums: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    size = max(1, _CELLS_AT_A_TIME // max(1, sums.shape[1]))
+    return ((keys[first : first + size], sums[first : first + size]) for first in range(0, len(keys), size))
 
 
-def _joined(column: pa.ChunkedArray) -> pa.Buffer:
-    """The bytes of all values of a binary column, one after another."""
-    parts = pa.ListArray.from_arrays([0, len(column)], column.combine_chunks())
-    return pc.binary_join(parts, pa.scalar(b"", column.type))[0].as_buffer()
+def _column(values: Iterator[bytes]) -> pa.ChunkedArray:
+    """A chunk per value: they are few but large, and one array would hold them all a second time."""
+    return pa.chunked_array([pa.array([value], pa.binary()) for value in values])
 
 
-def _slices(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The bytes of the rows between the cuts, as binary values that share the memory of ``values``."""
-    offsets = pa.array(np.concatenate([[0], cuts, [len(values)]]) * values[0].nbytes, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.binary(), len(cuts) + 1, buffers)
+def _replaced(rows: pa.Table, name: str, column: pa.Array | pa.ChunkedArray) -> pa.Table:
+    return rows.set_column(rows.column_names.index(name), name, column)
 
 
-def _only_at(row: int, n_rows: int, value, kind: pa.DataType) -> pa.Array:
-    return pa.concat_arrays([pa.nulls(row, kind), pa.array([value], kind), pa.nulls(n_rows - row - 1, kind)])
+def _only_at(row: int, n_rows: int, value, kind: pa.DataType) -> pa.ChunkedArray:
+    return pa.chunked_array([pa.array([value if number == row else None], kind) for number in range(n_rows)])

@@ -95,7 +95,7 @@ class LdaRun:
         with matrix:
             for stretch in [[number] for number in numbers] if learns else [numbers]:
                 steps = [partial(_train, settings, self._doc_priors, number, matrix.mean_weight) for number in stretch]
-                self._sums = matrix.iterate(steps, self._sums, partial(_topic_totals, settings))
+                self._sums = matrix.iterate(steps, self._sums, partial(_topic_totals, settings), _traces(settings))
                 if learns and matrix.n_docs:
                     self._doc_priors = self._fit_doc_priors()
 
@@ -103,7 +103,7 @@ class LdaRun:
     def on(cls, features: Features, settings: Sequence[Lda]) -> "LdaRun":
         features.vocabulary.require_terms()
         width = sum(lda.n_topics for lda in settings)
-        return cls(DocumentMatrix(features.vectors, width, features.count_entries()), settings)
+        return cls(DocumentMatrix(features.rows, width, features.count_entries()), settings)
 
     @property
     def doc_priors(self) -> tuple[float, ...]:
@@ -212,7 +212,7 @@ def updated_terms(model: TopicModel, matrix: DocumentMatrix, lda: Lda) -> DataFr
     totals = np.array([model.totals])
     steps = [partial(_train_further, lda, totals, number, matrix.mean_weight) for number in range(lda.iterations)]
     with matrix:
-        learnt = matrix.term_table(matrix.iterate(steps, _load(matrix, model)))
+        learnt = matrix.term_table(matrix.iterate(steps, _load(matrix, model), traces=_traces([lda])))
     summed = F.zip_with("topic_weights", "weights", lambda old, new: old + new)
     terms = model.terms.join(learnt, "term_index", "left")
     return terms.withColumn("topic_weights", F.coalesce(summed, "topic_weights")).drop("weights")
@@ -302,7 +302,7 @@ def _train(
     block: Block,
     sums: np.ndarray | None,
     last_amounts: np.ndarray | None,
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray | None]:
     per_term, per_document = [], []
     for lda, span in zip(settings, _spans([lda.n_topics for lda in settings]), strict=True):
         smoothing, is_warming = _smoothing(lda, iteration, mean_weight)
@@ -313,9 +313,11 @@ def _train(
             totals = block.totals(sums)[:, span] + smoothing * block.vocabulary_sizes
         start = None if is_warming else last_amounts[:, span]
         shares, amounts = _settle(block, allocation, totals, doc_priors[span], lda.tolerance, start)
-        per_term.append(_sparse(allocation.per_term(shares, amounts), lda))
+        per_term.append(allocation.per_term(shares, amounts))
         per_document.append(amounts)
-    return np.hstack(per_term, dtype=np.float32), np.hstack(per_document)
+    # During the warm-up every iteration starts its documents afresh, so their amounts need not travel.
+    is_needed = any(lda.learn_doc_prior or not _smoothing(lda, iteration + 1, mean_weight)[1] for lda in settings)
+    return np.hstack(per_term, dtype=np.float32), np.hstack(per_document) if is_needed else None
 
 
 def _train_further(
@@ -336,12 +338,12 @@ def _train_further(
     else:
         allocation, totals = _allocation(block, old_weights + sums + extra), totals + block.totals(sums)
     shares, amounts = _settle(block, allocation, totals, lda.first_doc_priors, lda.tolerance)
-    return _sparse(allocation.per_term(shares, amounts), lda), old_weights
+    return allocation.per_term(shares, amounts), old_weights
 
 
-def _sparse(per_term: np.ndarray, lda: Lda) -> np.ndarray:
+def _traces(settings: Sequence[Lda]) -> np.ndarray:
     """Most terms end up in one topic. Zeroing their traces in the others lets the shuffle compress them away."""
-    return per_term * (per_term > _TRACE_IN_PRIORS * lda.prior)
+    return np.repeat([_TRACE_IN_PRIORS * lda.prior for lda in settings], [lda.n_topics for lda in settings])
 
 
 def _add_priors(settings: Sequence[Lda], terms: np.ndarray, sums: np.ndarray) -> np.ndarray:

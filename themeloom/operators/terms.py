@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.text import strip_punctuation, tokens_of
 from themeloom.operators.stop_lists import StopLists
+from themeloom.sources.scratch import ScratchTable
 
 
 def first_documents(corpus: DataFrame, n: int | None) -> DataFrame:
@@ -63,6 +64,12 @@ def term_bags(documents: DataFrame) -> DataFrame:
     )
 
 
+def store_bags(documents: DataFrame) -> tuple[DataFrame, int]:
+    """The `term_bags` in the shared folder and their number, for jobs that would tokenize the texts repeatedly."""
+    table = ScratchTable(term_bags(documents), "bags", wordy=True, n_docs=F.count("*"))
+    return table.rows, table.metrics["n_docs"]
+
+
 def run_edges(values: Column) -> Column:
     """The positions at which a run of equal values starts, and then the array's size. An empty array has none."""
     gaps = F.sequence(F.lit(0), F.size(values))

@@ -1,7 +1,11 @@
 """Sparse document vectors, as ascending 64-bit ``indices`` and the ``weights`` that go with them."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +13,28 @@ from pyspark.sql.types import StructType
 
 from themeloom.functions.numbers import euclidean_norm
 from themeloom.operators.lookup import lookup_join
-from themeloom.operators.terms import term_counts
+from themeloom.operators.terms import store_bags, term_counts, unpack_bags
 from themeloom.operators.vocabulary import Vocabulary, build_vocabulary
-from themeloom.operators.weights import document_frequency, inverse_document_frequency
+from themeloom.operators.weights import bag_frequency, with_idf
 
 _MAX_ML_VECTOR_SIZE = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Features:
-    """A corpus ready for training: its vectors and the vocabulary, with ``df``, that was built from it."""
+    """A corpus ready for training: its vectors and the vocabulary, with ``df``, that was built from it.
 
-    vectors: DataFrame
+    ``rows`` are the vectors next to their ``lang``, if that is known.
+    """
+
+    rows: DataFrame
     vocabulary: Vocabulary
 
+    @property
+    def vectors(self) -> DataFrame:
+        """``doc_id, vocabulary_size, indices, weights``."""
+        return self.rows.drop("lang")
+
     def count_entries(self) -> int:
         """The number of entries in all vectors, read off the vocabulary without building them."""
         return self.vocabulary.terms.agg(F.sum("df")).first()[0] or 0
@@ -40,6 +52,48 @@ def assemble_vectors(entries: DataFrame, weight: Column, *keys: str) -> DataFram
     )
 
 
+def vectorize_bags(bags: DataFrame, dictionary: DataFrame, weight: Column, *keys: str) -> DataFrame:
+    """``doc_id, <keys>, indices, weights`` for stored bags, and their ``lang`` if they have one.
+
+    Entries travel under a number for their document, because an id such as a path is several times their size.
+
+    :param dictionary: ``<keys>, term, term_index, df`` of these bags, and whatever ``weight`` needs besides ``tf``.
+    """
+    numbered = bags.withColumn("number", _distinct_hash(bags, ["doc_id", *keys]))
+    entries = lookup_join(unpack_bags(numbered.select("number", *keys, "bag")), dictionary, [*keys, "term"], hits="df")
+    runs = entries.select("number", "term_index", weight.cast("double").alias("weight")).mapInArrow(
+        _gather_runs, "number bigint, indices array<bigint>, weights array<double>"
+    )
+    labels = [name for name in dict.fromkeys(["doc_id", *keys, "lang"]) if name in bags.columns]
+    parts = runs.select("number", F.struct("indices", "weights").alias("run")).unionByName(
+        numbered.select("number", F.struct(*labels).alias("label")), allowMissingColumns=True
+    )
+    # The runs are gathered already, so aggregating before the shuffle would only sort and spill them.
+    groups = parts.repartition("number").groupBy("number")
+    gathered = groups.agg(F.min("label").alias("label"), F.collect_list("run").alias("runs")).where(F.size("runs") > 0)
+    joined = gathered.select("label.*", *(F.flatten(f"runs.{name}").alias(name) for name in ("indices", "weights")))
+    ordered = joined.select(*labels, F.sort_array(F.arrays_zip("indices", "weights")).alias("entries"))
+    return ordered.select(*labels, "entries.indices", "entries.weights")
+
+
+def _distinct_hash(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns under which no two different values of them in ``rows`` collide."""
+    value = F.struct(*columns)
+    for salt in count():
+        number = F.xxhash64(F.lit(salt), *columns, *(F.isnull(name) for name in columns))
+        if rows.groupBy(number).agg((F.min(value) != F.max(value)).alias("collides")).where("collides").isEmpty():
+            return number
+
+
+def _gather_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of consecutive entries of the same document."""
+    for batch in filter(len, batches):
+        numbers = batch["number"].to_numpy()
+        edges = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1], [True]])).astype(np.int32)
+        indices, weights = (pa.ListArray.from_arrays(edges, batch[name]) for name in ("term_index", "weight"))
+        yield pa.record_batch({"number": numbers[edges[:-1]], "indices": indices, "weights": weights})
+
+
 def vectorize(documents: DataFrame, vocabulary: Vocabulary, keep_empty: bool = False) -> DataFrame:
     """Vectors of any documents in a given vocabulary: ``tf * idf`` if it has an ``idf``, else ``tf``.
 
@@ -54,23 +108,38 @@ def vectorize_own_counts(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame
     return _vectors(counts, vocabulary, "inner", hits="df")
 
 
+def vectorize_own_bags(bags: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like `vectorize_own_counts` for stored bags. Their ``lang``, if they have one, stays."""
+    vectors = vectorize_bags(bags, vocabulary.terms, _weight_in(vocabulary))
+    return _sized(vectors, vocabulary, *{"lang"}.intersection(bags.columns))
+
+
 def _vectors(counts: DataFrame, vocabulary: Vocabulary, how: str, hits: str | None) -> DataFrame:
     entries = lookup_join(counts.select("doc_id", "term", "tf"), vocabulary.terms, ["term"], how, hits)
-    factor = F.col("idf") if "idf" in vocabulary.terms.columns else F.lit(1.0)
+    return _sized(assemble_vectors(entries, _weight_in(vocabulary)), vocabulary)
+
+
+def _weight_in(vocabulary: Vocabulary) -> Column:
+    return F.col("tf") * (F.col("idf") if "idf" in vocabulary.terms.columns else F.lit(1.0))
+
+
+def _sized(vectors: DataFrame, vocabulary: Vocabulary, *others: str) -> DataFrame:
     size = F.lit(vocabulary.size).cast("bigint").alias("vocabulary_size")
-    return assemble_vectors(entries, F.col("tf") * factor).select("doc_id", size, "indices", "weights")
+    return vectors.select("doc_id", size, "indices", "weights", *others)
 
 
 def tf_idf_features(documents: DataFrame) -> Features:
     """TF-IDF vectors over all terms of the documents."""
-    vocabulary = build_vocabulary(inverse_document_frequency(documents))
-    return Features(vectorize_own_counts(term_counts(documents), vocabulary), vocabulary)
+    bags, n_docs = store_bags(documents)
+    vocabulary = build_vocabulary(with_idf(bag_frequency(bags), n_docs))
+    return Features(vectorize_own_bags(bags, vocabulary), vocabulary)
 
 
 def count_features(documents: DataFrame, min_df: int = 1) -> Features:
     """Raw count vectors over the terms held by at least ``min_df`` documents."""
-    vocabulary = build_vocabulary(document_frequency(documents).where(F.col("df") >= min_df))
-    return Features(vectorize_own_counts(term_counts(documents), vocabulary), vocabulary)
+    bags, _ = store_bags(documents)
+    vocabulary = build_vocabulary(bag_frequency(bags).where(F.col("df") >= min_df))
+    return Features(vectorize_own_bags(bags, vocabulary), vocabulary)
 
 
 def has_weight() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from themeloom.functions.numbers import idf_of
 from themeloom.functions.text import hashed_feature
 from themeloom.operators.lookup import lookup_join
-from themeloom.operators.terms import distinct_terms, term_counts
+from themeloom.operators.terms import distinct_terms, term_counts, unpack_bags
 from themeloom.operators.vocabulary import encode_terms
 from themeloom.sources.scratch import materialize
 
@@ -23,6 +23,11 @@ def document_frequency(documents: DataFrame) -> DataFrame:
     return distinct_terms(documents).groupBy("term").agg(F.count("*").alias("df"))
 
 
+def bag_frequency(bags: DataFrame) -> DataFrame:
+    """The `document_frequency` of documents whose terms are counted already."""
+    return unpack_bags(bags).groupBy("term").agg(F.count("*").alias("df"))
+
+
 def with_idf(frequencies: DataFrame, n_docs: int) -> DataFrame:
     """Add ``idf`` to rows with a ``df``, for a corpus of ``n_docs`` documents."""
     return frequencies.withColumn("idf", idf_of(F.col("df"), n_docs))

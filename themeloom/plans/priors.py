@@ -41,8 +41,8 @@ def topics_with_priors(documents: DataFrame, output: str, lda: Lda = LEARNING_RU
 
     def train() -> DataFrame:
         features = tf_idf_features(documents)
-        vectors = materialize(features.vectors, "vectors")
-        run = LdaRun.on(replace(features, vectors=vectors), [lda])
+        vectors = materialize(features.rows, "vectors")
+        run = LdaRun.on(replace(features, rows=vectors), [lda])
         _publish_report(shape_report(gather_descriptions(run.top_terms(features.vocabulary, n_terms))), output)
 
         # Training keeps weights in single precision, so the totals are taken from the vectors.

@@ -21,6 +21,8 @@ _LARGE_ROW_OPTIONS = {
     "parquet.column.statistics.enabled": False,
 }
 
+_TEXT_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 # Once a table is stored, its shuffle files are dead. Spark would keep them until some later garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -77,18 +79,19 @@ class ScratchTable:
 
     ``metrics`` are aggregates taken while writing, at no extra pass. They are exact, because Spark
     counts each partition of a job's last stage once however often its task is retried.
-    ``large_rows`` is for rows of many megabytes.
+    ``large_rows`` is for rows of many megabytes, and ``wordy`` for tables of text, which repay a stronger codec.
     """
 
-    def __init__(self, rows: DataFrame, label: str, large_rows: bool = False, **metrics: Column):
+    def __init__(self, rows: DataFrame, label: str, large_rows: bool = False, wordy: bool = False, **metrics: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, label)
         self.path = f"{self._folder}/rows"
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
+        options = (_LARGE_ROW_OPTIONS if large_rows else {}) | (_TEXT_OPTIONS if wordy else {})
         with session_defaults(spark, _FREE_SHUFFLE_FILES):
-            rows.write.options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(self.path)
+            rows.write.options(**options).parquet(self.path)
         self.metrics = observation.get if metrics else {}
         self.rows = spark.read.schema(rows.schema).parquet(escape_glob(self.path))
 

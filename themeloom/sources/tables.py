@@ -34,12 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequenc
     """Read ``<data_dir>/<name>.parquet``.
 
     Tokenizing costs far more than scanning, so a table with fewer row groups than there are cores is
-    hash-partitioned by the columns ``spread_by``. A larger one is never shuffled.
+    hash-partitioned by the columns ``spread_by``. A larger one, or one with a file per core, is never shuffled.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(escape_glob(path))
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and Location(spark, path).total_bytes() < cores * _ROW_GROUP_BYTES:
+    if spread_by and Location(spark, path).total_bytes() < cores * _ROW_GROUP_BYTES and len(table.inputFiles()) < cores:
         return table.repartition(cores, *spread_by)
     return table
 
