@@ -15,8 +15,8 @@ from themeloom.operators.descriptions import gather_descriptions
 from themeloom.operators.lookup import lookup_join
 from themeloom.operators.ranking import number_rows, top_k
 from themeloom.operators.stop_lists import StopLists
-from themeloom.operators.terms import preprocess, term_counts
-from themeloom.operators.vectors import Features, assemble_vectors, vectorize
+from themeloom.operators.terms import preprocess, store_bags
+from themeloom.operators.vectors import Features, vectorize, vectorize_bags
 from themeloom.operators.weights import idf_within
 from themeloom.sources.committed import CommittedTable
 from themeloom.sources.scratch import ScratchTable, materialize, scratch_scope
@@ -58,14 +58,16 @@ def topics_per_language(documents: DataFrame, lda: Lda, n_terms: int = 10, min_d
     Every language gets term indices of its own, so all models train in the same passes, and a large
     language is spread over as many tasks as it needs. Languages below ``min_docs`` are left out.
     """
-    terms, _ = number_rows(idf_within(documents, "lang", min_docs), ["term", "lang"], "term_index")
+    bags, _ = store_bags(documents.select("doc_id", "lang", "terms"))
+    idf = idf_within(bags.select("lang", F.col("bag.term").alias("terms")), "lang", min_docs)
+    terms, _ = number_rows(idf, ["term", "lang"], "term_index")
     sizes = terms.groupBy("lang").agg(
         F.min("term_index").alias("corpus"), F.count("*").alias("vocabulary_size"), F.sum("df").alias("n_entries")
     )
     languages = ScratchTable(sizes, "languages", n_entries=F.sum("n_entries"))
     dictionary = terms.select("lang", "term", "term_index", "df", "idf")
-    entries = lookup_join(term_counts(documents), dictionary, ["lang", "term"], hits="df")
-    vectors = lookup_join(assemble_vectors(entries, F.col("tf") * F.col("idf"), "lang"), languages.rows, ["lang"])
+    weighted = vectorize_bags(bags, dictionary, F.col("tf") * F.col("idf"), "lang")
+    vectors = lookup_join(weighted, languages.rows, ["lang"])
 
     run = LdaRun(DocumentMatrix(vectors, lda.n_topics, languages.metrics["n_entries"] or 0), [lda])
     model = materialize(terms.join(run.term_weights(), "term_index"), "model")
