@@ -20,7 +20,7 @@ def cluster_documents(
     ``distance`` is the squared distance to the mean of the document's final cluster. The run ends early
     once no more than the share ``tolerance`` of the documents changes cluster.
     """
-    with DocumentMatrix(unit_vectors(features.vectors), n_clusters, features.count_entries()) as matrix:
+    with DocumentMatrix(unit_vectors(features.rows), n_clusters, features.count_entries()) as matrix:
         lots = matrix.document_table(lambda block, *_: {"lot": _draw_lots(block, seed)}, None, "lot double")
         winning_lots = [row.lot for row in lots.select("lot").distinct().orderBy("lot").take(n_clusters)]
         sums = matrix.iterate([partial(_place_seeds, winning_lots, seed)], None, _summarize)
