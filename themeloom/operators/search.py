@@ -6,24 +6,47 @@ from pyspark.sql import functions as F
 from themeloom.functions.numbers import COSINE_DECIMALS, comparable
 from themeloom.operators.lookup import lookup_join
 from themeloom.operators.ranking import number_rows, top_k
-from themeloom.operators.terms import distinct_terms, term_counts
-from themeloom.operators.weights import inverse_document_frequency
+from themeloom.operators.terms import distinct_terms, store_bags, term_counts, unpack_bags
+from themeloom.operators.weights import bag_frequency, inverse_document_frequency
 from themeloom.sources.scratch import materialize
 
 
-def inverted_index(documents: DataFrame, block_size: int = 128) -> DataFrame:
+def inverted_index(documents: DataFrame, block_size: int = 128, max_task_df: int = 1_000_000) -> DataFrame:
     """``term, block, df, doc_ids, counts``: each term's documents in id order, ``block_size`` to a row.
 
-    All postings are numbered in one global order, which splits a common term over as many tasks as it
-    needs. A posting's place under its term is its number minus that of the term's first posting.
+    The postings of a term in up to ``max_task_df`` documents meet in one task, so they are shuffled only once.
+    A more common term is split over as many tasks as it needs.
     """
-    counts = term_counts(documents.select("doc_id", "terms"))
+    bags, n_docs = store_bags(documents.select("doc_id", "terms"))
+    counts = unpack_bags(bags)
+    if n_docs <= max_task_df:
+        return _cut_blocks(_place_within_terms(counts), block_size)
+    common_terms = bag_frequency(bags).where(F.col("df") > max_task_df).select("term")
+    common_terms = F.broadcast(materialize(common_terms, "common-terms"))
+    rare = _place_within_terms(counts.join(common_terms, "term", "left_anti"))
+    common = _place_across_tasks(counts.join(common_terms, "term", "left_semi"))
+    return _cut_blocks(rare, block_size).unionByName(_cut_blocks(common, block_size))
+
+
+def _place_within_terms(counts: DataFrame) -> DataFrame:
+    """Add each posting's ``place`` under its term, from 0, and the term's ``df``."""
+    in_order = Window.partitionBy("term").orderBy("doc_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns({"place": F.row_number().over(in_order) - 1, "df": F.count("*").over(whole)})
+
+
+def _place_across_tasks(counts: DataFrame) -> DataFrame:
+    """Like `_place_within_terms`. A place is the posting's number in one global order, less that of the first."""
     postings, _ = number_rows(counts, ["term", "doc_id"], "number")
     extents = postings.groupBy("term").agg(F.min("number").alias("first"), F.count("*").alias("df"))
     placed = lookup_join(postings, materialize(extents, "term-extents"), ["term"], hits="df")
-    block = F.floor((F.col("number") - F.col("first")) / block_size).cast("int").alias("block")
+    return placed.withColumn("place", F.col("number") - F.col("first"))
+
+
+def _cut_blocks(placed: DataFrame, block_size: int) -> DataFrame:
+    block = F.floor(F.col("place") / block_size).cast("int").alias("block")
     blocks = placed.groupBy("term", block, "df").agg(
-        F.sort_array(F.collect_list(F.struct("number", "doc_id", "tf"))).alias("postings")
+        F.sort_array(F.collect_list(F.struct("place", "doc_id", "tf"))).alias("postings")
     )
     return blocks.select(
         "term", "block", "df", F.col("postings.doc_id").alias("doc_ids"), F.col("postings.tf").alias("counts")
