@@ -3,8 +3,8 @@
 A weight is ``tf * ln(N / df)``, without smoothing or scaling by length. ``N`` counts every document, even
 one without terms, and a term found in all documents keeps its rows with weight zero.
 
-Weighting reads the documents once for the frequencies and again for the counts. That is cheaper than
-storing or shuffling the counts, which take more room than the text.
+Weighting a small corpus reads the documents once for the frequencies and again for the counts. Once the
+frequencies may outgrow a broadcast, the join reads the counts twice, so `tf_idf` stores them and tokenizes once.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.numbers import idf_of
 from themeloom.functions.text import hashed_feature
-from themeloom.operators.lookup import lookup_join
-from themeloom.operators.terms import distinct_terms, term_counts, unpack_bags
+from themeloom.operators.lookup import broadcast_budget, lookup_join
+from themeloom.operators.terms import distinct_terms, store_bags, term_counts, unpack_bags
 from themeloom.operators.vocabulary import encode_terms
 from themeloom.sources.scratch import materialize
 
+# A generous guess at what each document adds to the table of frequencies.
+_VOCABULARY_BYTES_PER_DOCUMENT = 2000
+
 
 def document_frequency(documents: DataFrame) -> DataFrame:
     """``term, df``: the number of documents holding each term."""
@@ -46,8 +49,13 @@ def weigh_counts(counts: DataFrame, frequencies: DataFrame, n_docs: int) -> Data
 
 def tf_idf(documents: DataFrame) -> DataFrame:
     """Replace ``terms`` by one ``term, tf, df, tfidf`` row per distinct term."""
-    frequencies = materialize(document_frequency(documents), "frequencies")
-    return weigh_counts(term_counts(documents), frequencies, documents.count())
+    n_docs = documents.count()
+    if n_docs * _VOCABULARY_BYTES_PER_DOCUMENT <= broadcast_budget(documents.sparkSession):
+        counts, frequencies = term_counts(documents), document_frequency(documents)
+    else:
+        bags, _ = store_bags(documents)
+        counts, frequencies = unpack_bags(bags), bag_frequency(bags)
+    return weigh_counts(counts, materialize(frequencies, "frequencies"), n_docs)
 
 
 def encoded_tf_idf(documents: DataFrame, numbered_terms: DataFrame) -> DataFrame:
