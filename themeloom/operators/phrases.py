@@ -1,5 +1,11 @@
 """Two-word phrases: learning them from a corpus, and joining them so that each counts as one term."""
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +14,10 @@ from themeloom.sources.scratch import materialize
 
 _SCORE_DECIMALS = 9
 
+# The followers of a term are dealt into this many lots, so that those of a common term go to different tasks.
+_N_LOTS = 8
+_FOLLOWERS_SCHEMA = "first string, lot int, second string, n bigint"
+
 
 def learn_phrases(documents: DataFrame, min_count: int = 5, min_score: float = 0.5) -> DataFrame:
     """``first, second, n_pair, n_first, n_second, score``: the pairs of different terms that keep together.
@@ -17,9 +27,8 @@ def learn_phrases(documents: DataFrame, min_count: int = 5, min_score: float = 0
     """
     # A term is counted as a pair without a second half, so one pre-aggregated shuffle gives both kinds of count.
     is_term = F.col("second").isNull()
-    alone = F.array(F.lit(None).cast("string"))
-    seconds = F.when(F.col("second") != F.col("first"), F.concat(alone, F.array("second"))).otherwise(alone)
-    counts = _neighbours(documents).withColumn("second", F.explode(seconds)).groupBy("first", "second").count()
+    followers = documents.select("terms").mapInArrow(count_followers, _FOLLOWERS_SCHEMA).repartition("first", "lot")
+    counts = followers.groupBy("first", "lot", "second").agg(F.sum("n").alias("count")).drop("lot")
     frequent = materialize(counts.where(F.col("count") >= min_count), "phrase-counts")
     total = documents.agg(F.sum(F.array_size("terms"))).first()[0] or 0
 
@@ -53,6 +62,35 @@ def apply_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
     return marked.withColumns(results).drop("phrase_starts")
 
 
+def count_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``first, lot, second, n``: how often other terms follow each term in a batch. Null counts the term itself.
+
+    Most pairs are rare, so a table of all pairs of a task would spill. These come in order, and so compress well.
+    """
+    for batch in batches:
+        encoded = batch["terms"].flatten().dictionary_encode()
+        terms, codes = encoded.dictionary, encoded.indices.fill_null(-1).to_numpy().astype(np.int64)
+        if not len(terms):
+            continue
+        docs, firsts, seconds = pc.list_parent_indices(batch["terms"]).to_numpy(), codes[:-1], codes[1:]
+        is_pair = (docs[:-1] == docs[1:]) & (firsts != seconds) & (firsts >= 0) & (seconds >= 0)
+        alone = codes[codes >= 0]
+        firsts = np.concatenate([firsts[is_pair], alone])
+        seconds = np.concatenate([seconds[is_pair], np.full(len(alone), len(terms))])
+
+        lots = np.array([zlib.crc32(term) % _N_LOTS for term in terms.cast(pa.binary()).to_numpy(False)] + [0])
+        cells, counts = np.unique((firsts * _N_LOTS + lots[seconds]) * len(lots) + seconds, return_counts=True)
+        rows, seconds = np.divmod(cells, len(lots))
+        yield pa.record_batch(
+            {
+                "first": terms.take(rows // _N_LOTS),
+                "lot": (rows % _N_LOTS).astype(np.int32),
+                "second": terms.take(pa.array(seconds, mask=seconds == len(terms))),
+                "n": counts,
+            }
+        )
+
+
 def _neighbours(documents: DataFrame) -> DataFrame:
     """``doc_id, place, first, second`` for each occurrence of a term. The last of a document has no second."""
     terms = F.col("terms")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from themeloom.operators.phrases import apply_phrases, learn_phrases
-from themeloom.sources.scratch import materialize, scratch_scope
+from themeloom.sources.scratch import ScratchTable, scratch_scope
 from themeloom.sources.tables import write_table
 
 
@@ -20,6 +20,6 @@ class PhrasedCorpus:
 def store_with_phrases(documents: DataFrame, output: str, min_count: int = 5, min_score: float = 0.5) -> PhrasedCorpus:
     """Write the new tables ``phrases`` and ``documents`` into ``output``. The input is computed only once."""
     with scratch_scope(documents.sparkSession):
-        documents = materialize(documents, "terms")
+        documents = ScratchTable(documents, "terms", wordy=True).rows
         phrases = write_table(learn_phrases(documents, min_count, min_score), f"{output}/phrases")
         return PhrasedCorpus(phrases, write_table(apply_phrases(documents, phrases), f"{output}/documents"))
