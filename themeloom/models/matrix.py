@@ -34,6 +34,8 @@ DEFAULT_BLOCK_CELLS = 6_000_000
 
 # Both the packed entries of a stack and the cells of its term matrix stay within this multiple of a block's cells.
 _STACK_IN_BLOCK_CELLS = 4
+# A stack holds the old and the new state of its documents, each a row of the model's width.
+_STATES_PER_DOCUMENT = 2
 _MIN_WIDTH = 8
 _MIN_ENTRIES_PER_TASK = 25_000
 _MAX_PARTITIONS = 20_000
@@ -302,9 +304,10 @@ def _stack(blocks: DataFrame, wave: int, width: int, max_cells: int) -> tuple[Da
     """Deal blocks, in the order of their languages, into as few whole waves of even stacks as fit ``max_cells``.
 
     Returns the blocks with their stack's number in ``block``, and the number of stacks. Only the size of each
-    block is collected.
+    block is collected: that of its entries or, for very short documents, that of their states.
     """
-    _, serials, sizes = np.array(sorted(blocks.select("kin", "serial", "n_entries").collect())).T
+    size = F.greatest("n_entries", F.size("doc_ids").cast("bigint") * _STATES_PER_DOCUMENT * width)
+    _, serials, sizes = np.array(sorted(blocks.select("kin", "serial", size).collect())).T
     middles, needed = (np.cumsum(sizes) - sizes / 2) / sizes.sum(), sizes.sum() / max_cells
     while True:
         n_stacks = min(len(sizes), wave * math.ceil(needed / wave))
