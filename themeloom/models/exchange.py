@@ -20,7 +20,9 @@ SUMS_SCHEMA = "block int, shard int, keys binary, sums binary, state binary, sum
 _CELLS_AT_A_TIME = 1_000_000
 
 
-def send(number: int, keys: np.ndarray, partial: np.ndarray, state, n_shards: int) -> pa.Table:
+def send(
+    number: int, keys: np.ndarray, partial: np.ndarray, state, n_shards: int, offsets: np.ndarray | None = None
+) -> pa.Table:
     """One row per shard with a stack's partial sums.
 
     One of them also carries the stack's state there and back. Which one varies by stack, so that the
@@ -32,14 +34,14 @@ def send(number: int, keys: np.ndarray, partial: np.ndarray, state, n_shards: in
             "block": np.full(len(shards), number, np.int32),
             "shard": shards.astype(np.int32),
             "keys": _column(map(pack_keys, np.split(keys, starts[1:]))),
-            "sums": _column(map(pack_sparse, np.split(partial, starts[1:]))),
+            "sums": _column(pack_sparse(part, offsets) for part in np.split(partial, starts[1:])),
             "state": _only_at(number % len(shards), len(shards), pickle.dumps(state), pa.binary()),
             "summary": pa.nulls(len(shards), pa.list_(pa.float64())),
         }
     )
 
 
-def reply(rows: pa.Table, summarize: Callable | None) -> pa.Table:
+def reply(rows: pa.Table, summarize: Callable | None, offsets: np.ndarray | None = None) -> pa.Table:
     """The rows that a shard received, with each partial sum replaced by the sum over all stacks."""
     distinct, sums = union(keys_of(rows)), None
     positions = [np.searchsorted(distinct, keys) for keys in keys_of(rows)]
@@ -49,7 +51,7 @@ def reply(rows: pa.Table, summarize: Callable | None) -> pa.Table:
             sums = np.zeros((len(distinct), partial.shape[1]))
         sums[positions[row]] += partial
     sums = sums.astype(partial.dtype, copy=False)
-    rows = _replaced(rows, "sums", _column(pack_sparse(sums.take(places, axis=0)) for places in positions))
+    rows = _replaced(rows, "sums", _column(pack_sparse(sums.take(places, axis=0), offsets) for places in positions))
     return with_summary(rows, summarize, distinct, sums) if summarize else rows
 
 

@@ -92,10 +92,12 @@ class LdaRun:
         self._matrix, self._settings = matrix, settings
         self._sums, self._doc_priors = None, np.concatenate([lda.first_doc_priors for lda in settings])
         learns, numbers = any(lda.learn_doc_prior for lda in settings), range(settings[0].iterations)
+        totals, traces = partial(_topic_totals, settings), _traces(settings)
         with matrix:
             for stretch in [[number] for number in numbers] if learns else [numbers]:
                 steps = [partial(_train, settings, self._doc_priors, number, matrix.mean_weight) for number in stretch]
-                self._sums = matrix.iterate(steps, self._sums, partial(_topic_totals, settings), _traces(settings))
+                offsets = [_next_smoothing(settings, number, matrix.mean_weight) for number in stretch]
+                self._sums = matrix.iterate(steps, self._sums, totals, traces, offsets)
                 if learns and matrix.n_docs:
                     self._doc_priors = self._fit_doc_priors()
 
@@ -290,6 +292,14 @@ def _smoothing(lda: Lda, iteration: int, mean_weight: float) -> tuple[float, boo
     return lda.prior * max(1.0, _START_SMOOTHING_IN_MEAN_WEIGHTS * mean_weight / lda.prior) ** warmth, warmth > 0
 
 
+def _next_smoothing(settings: Sequence[Lda], iteration: int, mean_weight: float) -> np.ndarray | None:
+    """Per topic, what the warm-up will add to an iteration's sums. Later sums and the final ones have nothing."""
+    smoothings, warming = zip(*(_smoothing(lda, iteration + 1, mean_weight) for lda in settings), strict=True)
+    if iteration + 1 == settings[0].iterations or not all(warming):
+        return None
+    return np.repeat(smoothings, [lda.n_topics for lda in settings]).astype(np.float32)
+
+
 def _random_topics(lda: Lda, block: Block) -> np.ndarray:
     return -np.log(keyed_uniform(block.keys, lda.n_topics, lda.seed)).astype(np.float32)
 

@@ -1,4 +1,4 @@
-"""Compact, lossless forms of the arrays that training stores and shuffles."""
+"""Compact forms of the arrays that training stores and shuffles."""
 
 import math
 import pickle
@@ -36,15 +36,22 @@ def unpack_keys(packed: bytes | pa.Buffer) -> np.ndarray:
     return np.cumsum(unpack(packed))
 
 
-def pack_sparse(matrix: np.ndarray) -> bytes:
-    """A matrix in which a zero takes at most one bit."""
+def pack_sparse(matrix: np.ndarray, offsets: np.ndarray | None = None) -> bytes:
+    """A matrix in which a zero takes at most one bit.
+
+    :param offsets: per column, the float32 that the reader adds to a float32 matrix before any use. Each cell is
+        then stored as the number of floats from the offset up to that sum, without the bits that the addition drops.
+    """
+    if offsets is not None:
+        matrix = np.add(matrix, offsets, dtype=np.float32).view(np.int32) - offsets.view(np.int32)
     filled = matrix != 0
-    return pickle.dumps((matrix.shape, pack(np.packbits(filled)), pack(matrix.compress(filled.ravel()))))
+    return pickle.dumps((matrix.shape, offsets, pack(np.packbits(filled)), pack(matrix.compress(filled.ravel()))))
 
 
 def unpack_sparse(packed: bytes | pa.Buffer) -> np.ndarray:
-    shape, filled, values = pickle.loads(packed)
+    shape, offsets, filled, values = pickle.loads(packed)
     values = unpack(values)
     cells = np.zeros(math.prod(shape), values.dtype)
     cells[np.flatnonzero(np.unpackbits(unpack(filled)).view(bool))] = values
-    return cells.reshape(shape)
+    cells = cells.reshape(shape)
+    return cells if offsets is None else (cells + offsets.view(np.int32)).view(np.float32) - offsets
