@@ -72,7 +72,12 @@ def receive(stack: Stack | Block, rows: pa.Table | None) -> tuple:
             values = pc.list_flatten(batch["weights"]).to_numpy().reshape(len(batch), -1)
             matrix[stack.rows_of(batch["term_index"].to_numpy())] = values
         return matrix, None
-    return _gather(rows, len(stack.keys), stack.rows_of), pickle.loads(rows["state"].drop_null()[0].as_buffer())
+    return _gather(rows, len(stack.keys), stack.rows_of), next(states_of(rows))
+
+
+def states_of(rows: pa.Table | pa.RecordBatch) -> Iterator:
+    """The states that the rows carry, one for each stack."""
+    return (pickle.loads(state.as_buffer()) for state in rows["state"] if state.is_valid)
 
 
 def shard_terms(replies: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.numbers import best_position, vector_sum
+from themeloom.functions.numbers import best_position
 from themeloom.models.block import Allocation, Block, keyed_uniform
 from themeloom.models.matrix import DocumentMatrix, TermSums
 from themeloom.models.topic_model import TopicModel
@@ -159,12 +159,11 @@ class LdaRun:
     def _fit_doc_priors(self) -> np.ndarray:
         priors, spans = self._doc_priors, _spans([lda.n_topics for lda in self._settings])
 
-        def readout(block: Block, _, amounts: np.ndarray) -> dict[str, np.ndarray]:
+        def summed_log_shares(amounts: np.ndarray) -> np.ndarray:
             posteriors = [amounts[:, span] + priors[span] for span in spans]
-            return {"logs": np.hstack([_digamma(part) - _digamma(part.sum(axis=1))[:, None] for part in posteriors])}
+            return np.hstack([_digamma(part) - _digamma(part.sum(axis=1))[:, None] for part in posteriors]).sum(axis=0)
 
-        log_shares = self._matrix.document_table(readout, self._sums, "logs array<double>")
-        means = np.array(log_shares.agg(vector_sum(F.col("logs"), len(priors))).first()[0]) / self._matrix.n_docs
+        means = self._matrix.total_over_states(summed_log_shares, self._sums) / self._matrix.n_docs
         fitted = (
             _fit_dirichlet(priors[span], means[span]) if lda.learn_doc_prior else priors[span]
             for lda, span in zip(self._settings, spans, strict=True)

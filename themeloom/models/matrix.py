@@ -13,7 +13,7 @@ executor costs no more than those few.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import zip_longest
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from themeloom.models.block import Block
-from themeloom.models.exchange import SUMS_SCHEMA, receive, reply, send, shard_terms, to_arrow, with_summary
+from themeloom.models.exchange import SUMS_SCHEMA, receive, reply, send, shard_terms, states_of, to_arrow, with_summary
 from themeloom.models.stack import Stack, block_schema, keys_of, pack_block, pack_blocks, union
 from themeloom.operators.lookup import lookup_join
 from themeloom.sources.scratch import ScratchTable
@@ -220,6 +220,16 @@ class DocumentMatrix:
 
         return _add_summaries(self._on_stacks(measure_stack, sums, "summary array<double>"))
 
+    def total_over_states(self, measure: Callable[[np.ndarray], np.ndarray], sums: TermSums) -> np.ndarray:
+        """Like `total_over_blocks` for a measure of the state alone, which reads no block and no term matrix."""
+
+        def measure_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for states in states_of(batch):
+                    yield pa.record_batch({"summary": [sum(measure(state).ravel() for state in states)]})
+
+        return _add_summaries(sums.rows.select("state").mapInArrow(measure_states, "summary array<double>"))
+
     def total_over_terms(self, measure: Callable[[np.ndarray], np.ndarray], sums: TermSums) -> np.ndarray:
         """The sum over all parts of the term matrix of the few numbers that ``measure`` makes of a part."""
 
