@@ -284,12 +284,20 @@ class DocumentMatrix:
 
     def _on_stacks(self, function: Callable, sums: TermSums | None, schema: str, *columns: str) -> DataFrame:
         n_shards = self.n_stacks
+
+        def run(rows: pa.Table, inbox: pa.Table | None) -> pa.Table:
+            result = function(Stack(rows, n_shards), inbox)
+            # Python workers are reused in turns, and each idle one would hold on to what its last stack freed.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
+            return result
+
         # The alias gives the key a new identity; the other side of the cogroup may stem from the blocks too.
         blocks = self._blocks.select(F.col("block").alias("block"), "serial", "keys", "packed", *columns)
         if sums is None:
-            return blocks.groupBy("block").applyInArrow(lambda rows: function(Stack(rows, n_shards), None), schema)
+            return blocks.groupBy("block").applyInArrow(lambda rows: run(rows, None), schema)
         groups = blocks.groupBy("block").cogroup(self._spread(sums.rows, "block").groupBy("block"))
-        return groups.applyInArrow(lambda rows, inbox: function(Stack(rows, n_shards), inbox), schema)
+        return groups.applyInArrow(run, schema)
 
     def _shards(self, sums: TermSums) -> GroupedData:
         return self._spread(sums.rows.drop("state", "summary"), "shard").groupBy("shard")

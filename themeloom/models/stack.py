@@ -12,6 +12,7 @@ from themeloom.models.packing import pack, pack_keys, unpack, unpack_keys
 
 # A language with less than this share of a block is packed together with the next.
 _MIN_FILL = 0.05
+_KEYS_AT_A_TIME = 1_000_000
 
 
 def block_schema(id_type: str) -> str:
@@ -63,8 +64,18 @@ def keys_of(rows: pa.Table) -> Iterator[np.ndarray]:
 
 
 def union(key_lists: Iterable[np.ndarray]) -> np.ndarray:
-    """The distinct keys, ascending."""
-    keys = np.concatenate(list(key_lists))
+    """The distinct keys, ascending. Repeats are dropped on the way, so memory follows the result, not the lists."""
+    held, n_new = [], 0
+    for keys in key_lists:
+        if n_new > _KEYS_AT_A_TIME:
+            held, n_new = [_distinct(held)], 0
+        held.append(keys)
+        n_new += len(keys)
+    return _distinct(held)
+
+
+def _distinct(key_lists: list[np.ndarray]) -> np.ndarray:
+    keys = np.concatenate(key_lists)
     keys.sort()
     return keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
 

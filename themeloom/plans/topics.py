@@ -110,6 +110,8 @@ def _run(
         corpus = load()
         features = tf_idf_features(preprocess(corpus, stop_lists))
         sizes.update(n_docs=corpus.count(), vocabulary_size=features.vocabulary.size)
+        # Building the vectors and packing them in one task would take a second Python worker per core.
+        features = replace(features, rows=materialize(features.rows, "vectors"))
         return LdaRun.on(features, [lda]).top_terms(features.vocabulary, n_terms)
 
     top_terms = materialize_steps(spark, find_topics, "top-terms")
