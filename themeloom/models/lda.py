@@ -112,10 +112,11 @@ class LdaRun:
         """The document prior of each topic after the last iteration."""
         return tuple(self._doc_priors.tolist())
 
-    def term_weights(self, heaviest: int | None = None) -> DataFrame:
+    def term_weights(self, heaviest: int | None = None, labels: DataFrame | None = None) -> DataFrame:
         """``term_index, topic_weights`` for the terms that occur in the vectors.
 
         :param heaviest: leave out terms that cannot be among so many heaviest of any topic.
+        :param labels: a table with one row per ``term_index`` to join the weights to.
         """
         settings = self._settings
 
@@ -126,15 +127,16 @@ class LdaRun:
                 return terms[kept], weights[kept]
             return terms, weights
 
-        return self._matrix.term_table(self._sums, finish).withColumnRenamed("weights", "topic_weights")
+        return self._matrix.term_table(self._sums, finish, labels).withColumnRenamed("weights", "topic_weights")
 
     def model(self, vocabulary: Vocabulary) -> TopicModel:
         """The trained weights next to the vocabulary's terms, ``df`` and ``idf``."""
-        return self._model_of(vocabulary, self.term_weights())
+        return self._model_of(vocabulary, self.term_weights(labels=vocabulary.terms))
 
     def top_terms(self, vocabulary: Vocabulary, n: int) -> DataFrame:
         """The same as the model's `TopicModel.top_terms`, without joining its whole vocabulary."""
-        return self._model_of(vocabulary, self.term_weights(n)).top_terms(n)
+        terms = vocabulary.terms.join(self.term_weights(n).hint("merge"), "term_index")
+        return self._model_of(vocabulary, terms).top_terms(n)
 
     def scores(self) -> DataFrame:
         """What `score_vectors` gives, for the training documents."""
@@ -152,8 +154,7 @@ class LdaRun:
             sum(lda.n_topics for lda in self._settings), -1
         )
 
-    def _model_of(self, vocabulary: Vocabulary, weights: DataFrame) -> TopicModel:
-        terms = vocabulary.terms.join(weights.hint("merge"), "term_index")
+    def _model_of(self, vocabulary: Vocabulary, terms: DataFrame) -> TopicModel:
         return TopicModel(terms, vocabulary.size, tuple(self._sums.summary().tolist()), self.doc_priors)
 
     def _fit_doc_priors(self) -> np.ndarray:

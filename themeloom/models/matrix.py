@@ -20,6 +20,7 @@ from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -185,10 +186,12 @@ class DocumentMatrix:
         """Hand each stack its part of a stored ``term_index, weights`` table that covers all its terms."""
         return TermSums(lookup_join(self._terms, term_weights, ["term_index"]))
 
-    def term_table(self, sums: TermSums, finish: Callable | None = None) -> DataFrame:
+    def term_table(self, sums: TermSums, finish: Callable | None = None, labels: DataFrame | None = None) -> DataFrame:
         """``term_index, weights`` for every term of the matrix.
 
         :param finish: maps some of the terms and their sums to the terms and weights to return.
+        :param labels: a table with one row per ``term_index`` to join the result to. It is brought to the shards,
+            because the unpacked weights are several times its size.
         """
 
         def export(replies: pa.Table) -> pa.Table:
@@ -197,7 +200,20 @@ class DocumentMatrix:
                 pa.table({"term_index": terms, "weights": to_arrow(weights)}) for terms, weights in portions
             )
 
-        return self._shards(sums).applyInArrow(export, "term_index bigint, weights array<double>")
+        def export_labelled(replies: pa.Table, rows: pa.Table) -> pa.Table:
+            rows = rows.drop_columns("shard")
+            if not len(replies) or not len(rows):
+                return rows[:0].append_column("weights", to_arrow(np.zeros((0, 1))))
+            table = export(replies)
+            places = pc.index_in(table["term_index"], rows["term_index"].combine_chunks())
+            return rows.take(places).append_column("weights", table["weights"]).filter(places.is_valid())
+
+        if labels is None:
+            return self._shards(sums).applyInArrow(export, "term_index bigint, weights array<double>")
+        labels = labels.select("term_index", *labels.drop("term_index").columns)
+        placed = labels.select(F.pmod("term_index", self.n_stacks).cast("int").alias("shard"), "*")
+        groups = self._shards(sums).cogroup(self._spread(placed, "shard").groupBy("shard"))
+        return groups.applyInArrow(export_labelled, f"{labels.schema.toNullable().toDDL()}, weights array<double>")
 
     def document_table(self, readout: Readout, sums: TermSums | None, schema: str) -> DataFrame:
         """``doc_id`` and the columns of ``schema``, which ``readout`` computes for each block."""
