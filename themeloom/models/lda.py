@@ -326,7 +326,11 @@ def _train(
         per_term.append(allocation.per_term(shares, amounts))
         per_document.append(amounts)
     # During the warm-up every iteration starts its documents afresh, so their amounts need not travel.
-    is_needed = any(lda.learn_doc_prior or not _smoothing(lda, iteration + 1, mean_weight)[1] for lda in settings)
+    # Nor do they after the last one, because scoring starts afresh too.
+    is_needed = any(
+        lda.learn_doc_prior or (iteration + 1 < lda.iterations and not _smoothing(lda, iteration + 1, mean_weight)[1])
+        for lda in settings
+    )
     return np.hstack(per_term, dtype=np.float32), np.hstack(per_document) if is_needed else None
 
 
