@@ -94,7 +94,7 @@ class Block:
 
     def mix(self, doc_matrix: np.ndarray, entry_rows: np.ndarray) -> np.ndarray:
         """For each entry, the dot product of its document's row and its term's."""
-        return (entry_rows @ doc_matrix[self.owners, :, None])[:, :, 0]
+        return (entry_rows @ doc_matrix.take(self.owners, axis=0)[:, :, None])[:, :, 0]
 
     def to_documents(self, entry_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each document, the weighted sum of its terms' rows."""

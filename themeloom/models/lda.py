@@ -273,12 +273,15 @@ def _settle(
     scale = np.broadcast_to(scale / scale.max(axis=1, keepdims=True), (block.n_docs, len(priors)))
     shares, amounts = np.empty(scale.shape), np.ones(scale.shape) if start is None else start.copy()
     docs, moving = np.arange(block.n_docs), np.ones(block.n_docs, bool)
-    for n_passes in range(1, _MAX_PASSES + 1):
-        tried = _expected(amounts[docs] + priors) * scale[docs]
+    for _ in range(1, _MIN_PASSES):
+        amounts[:] = allocation.per_document(_expected(amounts + priors) * scale)
+    for _ in range(_MIN_PASSES, _MAX_PASSES + 1):
+        before = amounts.take(docs, axis=0)
+        tried = _expected(before + priors) * scale[docs]
         received = allocation.per_document(tried)
-        moved = np.abs(received - amounts[docs]).sum(axis=1) / 2
+        moved = np.abs(received - before).sum(axis=1) / 2
         shares[docs[moving]], amounts[docs[moving]] = tried[moving], received[moving]
-        moving &= (moved > tolerance * received.sum(axis=1)) | (n_passes < _MIN_PASSES)
+        moving &= moved > tolerance * received.sum(axis=1)
         if not moving.any():
             break
         if moving.mean() < 0.5:

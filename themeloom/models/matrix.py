@@ -331,11 +331,11 @@ def _add_summaries(rows: DataFrame) -> np.ndarray:
 def _add_up(stack: Stack, step: Step, sums: np.ndarray | None, states: list | None) -> tuple[np.ndarray, list]:
     """Run a step on each block of a stack; return the sum of their partial sums, and their new states."""
     total, new_states = None, []
-    for block, *inputs in stack.blocks(sums, states):
-        part, state = step(block, *inputs)
+    for places, inputs in stack.placed_blocks(sums, states):
+        part, state = step(*inputs)
         if total is None:
             total = np.zeros((len(stack.keys), part.shape[1]), part.dtype)
-        total[stack.rows_of(block.keys)] += part
+        total[places] = total.take(places, axis=0) + part
         new_states.append(state)
     return total, new_states
 

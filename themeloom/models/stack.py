@@ -102,10 +102,15 @@ class Stack:
 
     def blocks(self, term_matrix: np.ndarray | None = None, states: Sequence | None = None) -> Iterator[tuple]:
         """Each block with its own rows of the stack's term matrix and its own state."""
+        return (inputs for _, inputs in self.placed_blocks(term_matrix, states))
+
+    def placed_blocks(self, term_matrix: np.ndarray | None, states: Sequence | None) -> Iterator[tuple]:
+        """Each of `blocks`, after the places of its keys in the stack's term matrix."""
         for place, row in enumerate(self._order):
             packed = pickle.loads(self._rows["packed"][row].as_buffer())
             fields = {name: unpack(values) for name, values in packed.items()}
             fields["term_rows"] = fields["term_rows"].astype(np.intp)
             block = Block(keys=unpack_keys(self._rows["keys"][row].as_buffer()), **fields)
-            own_rows = None if term_matrix is None else term_matrix.take(self.rows_of(block.keys), axis=0)
-            yield block, own_rows, states[place] if states else None
+            places = self.rows_of(block.keys)
+            own_rows = None if term_matrix is None else term_matrix.take(places, axis=0)
+            yield places, (block, own_rows, states[place] if states else None)
