@@ -38,6 +38,15 @@ def test_only_outer_punctuation_is_stripped(spark):
     assert tokenize(books, keep_punctuation=False).first().tokens == ["don't", "$5", "a-b", "x", long_run]
 
 
+def test_punctuation_is_stripped_in_one_scan_of_the_text(spark):
+    texts = [None, "!" * 200_000, "\U00010100a\U00010100b\U00010100 \U00010100 (\U0001d11e)", ".x,".join(WHITE_SPACE)]
+    books = corpus_of(spark, [(str(n), None, text) for n, text in enumerate(texts)]).repartition(2)
+    tokenized = tokenize(books, keep_punctuation=False)
+    assert "lambdafunction" not in plan_of(tokenized)
+    expected = [[], [], ["a\U00010100b", "\U0001d11e"], ["x"] * (len(WHITE_SPACE) - 1)]
+    assert [row.tokens for row in sorted(tokenized.collect())] == expected
+
+
 def test_language_is_the_parent_folder(spark):
     paths = frame(spark, [("texts/German/a.txt",), ("Old Norse/a.txt",), ("a.txt",), ("/a.txt",)], "path string")
     assert [row[0] for row in paths.select(language_of("path")).collect()] == ["German", "Old Norse", None, ""]

@@ -4,7 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space plus the separators U+001C to U+001F. Java's \s covers only part of these.
-SEPARATORS = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\p{Z}]"
+_SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\p{Z}"
+SEPARATORS = f"[{_SPACES}]"
+
+# A piece of text from its first to its last character that is not punctuation.
+_STRIPPED_PIECE = rf"(?!\p{{P}})[^{_SPACES}]*[^{_SPACES}\p{{P}}]"
 
 # The look-behind keeps the search linear in tokens with long inner runs of punctuation.
 OUTER_PUNCTUATION = r"\A\p{P}++|(?<!\p{P})\p{P}++\z"
@@ -15,6 +19,11 @@ def tokens_of(text: Column | str) -> Column:
     return pieces_of(F.lower(text))
 
 
+def stripped_tokens_of(text: Column | str) -> Column:
+    """What `strip_punctuation` leaves of the `tokens_of` a text, found in one scan. None of them is empty."""
+    return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(_STRIPPED_PIECE), 0)
+
+
 def pieces_of(text: Column | str) -> Column:
     """Split a text at white space, keeping its case. Null has no pieces."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.text import strip_punctuation, tokens_of
+from themeloom.functions.text import stripped_tokens_of, tokens_of
 from themeloom.operators.stop_lists import StopLists
 from themeloom.sources.scratch import ScratchTable
 
@@ -23,9 +23,7 @@ def first_documents(corpus: DataFrame, n: int | None) -> DataFrame:
 
 def tokenize(corpus: DataFrame, keep_punctuation: bool = True) -> DataFrame:
     """Replace the column ``text`` by its lowercased ``tokens``."""
-    tokens = tokens_of("text")
-    if not keep_punctuation:
-        tokens = F.array_remove(F.transform(tokens, strip_punctuation), "")
+    tokens = tokens_of("text") if keep_punctuation else stripped_tokens_of("text")
     return corpus.withColumn("tokens", tokens).drop("text")
 
 
