@@ -8,7 +8,7 @@ The result depends on the data and the seed, not on partitioning or row order, u
 Inside an iteration, an amount plus its prior counts as at least 0.04, so priors below that act alike there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -38,6 +38,7 @@ _PRIOR_SPREAD = 0.02
 _TRACE_IN_PRIORS = 1e-4
 # exp(digamma(0.04)) is about 1e-11. Smaller amounts count as this, so no product underflows a float32.
 _SMALLEST_AMOUNT = 0.04
+_TERMS_AT_A_TIME = 10_000
 _SCORES_SCHEMA = "n_entries bigint, weight double, shares array<double>, log_likelihoods array<double>"
 
 
@@ -252,8 +253,14 @@ def _expected(amounts: np.ndarray) -> np.ndarray:
     return exp_digamma(np.maximum(amounts, _SMALLEST_AMOUNT, dtype=np.float32))
 
 
+def _in_portions(function: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """Apply a function of each term's row to a few terms at a time, which keeps its intermediate arrays small."""
+    portions = np.split(rows, range(_TERMS_AT_A_TIME, len(rows), _TERMS_AT_A_TIME))
+    return np.concatenate([function(portion) for portion in portions])
+
+
 def _allocation(block: Block, weights: np.ndarray) -> Allocation:
-    return Allocation(block, _expected(weights))
+    return Allocation(block, _in_portions(_expected, weights))
 
 
 def _settle(
@@ -272,20 +279,21 @@ def _settle(
     scale = 1 / _expected(totals)
     scale = np.broadcast_to(scale / scale.max(axis=1, keepdims=True), (block.n_docs, len(priors)))
     shares, amounts = np.empty(scale.shape), np.ones(scale.shape) if start is None else start.copy()
-    docs, moving = np.arange(block.n_docs), np.ones(block.n_docs, bool)
-    for _ in range(1, _MIN_PASSES):
-        amounts[:] = allocation.per_document(_expected(amounts + priors) * scale)
-    for _ in range(_MIN_PASSES, _MAX_PASSES + 1):
-        before = amounts.take(docs, axis=0)
-        tried = _expected(before + priors) * scale[docs]
-        received = allocation.per_document(tried)
-        moved = np.abs(received - before).sum(axis=1) / 2
-        shares[docs[moving]], amounts[docs[moving]] = tried[moving], received[moving]
-        moving &= moved > tolerance * received.sum(axis=1)
-        if not moving.any():
-            break
-        if moving.mean() < 0.5:
-            allocation, docs, moving = allocation.only(moving), docs[moving], moving[moving]
+    for docs, run in allocation.runs():
+        moving = np.ones(len(docs), bool)
+        for _ in range(1, _MIN_PASSES):
+            amounts[docs] = run.per_document(_expected(amounts.take(docs, axis=0) + priors) * scale[docs])
+        for _ in range(_MIN_PASSES, _MAX_PASSES + 1):
+            before = amounts.take(docs, axis=0)
+            tried = _expected(before + priors) * scale[docs]
+            received = run.per_document(tried)
+            moved = np.abs(received - before).sum(axis=1) / 2
+            shares[docs[moving]], amounts[docs[moving]] = tried[moving], received[moving]
+            moving &= moved > tolerance * received.sum(axis=1)
+            if not moving.any():
+                break
+            if moving.mean() < 0.5:
+                run, docs, moving = run.only(moving), docs[moving], moving[moving]
     return shares.astype(np.float32), amounts.astype(np.float32)
 
 
@@ -304,7 +312,10 @@ def _next_smoothing(settings: Sequence[Lda], iteration: int, mean_weight: float)
 
 
 def _random_topics(lda: Lda, block: Block) -> np.ndarray:
-    return -np.log(keyed_uniform(block.keys, lda.n_topics, lda.seed)).astype(np.float32)
+    def draw(keys: np.ndarray) -> np.ndarray:
+        return -np.log(keyed_uniform(keys, lda.n_topics, lda.seed)).astype(np.float32)
+
+    return _in_portions(draw, block.keys)
 
 
 def _train(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.paths import is_hidden, pattern_regex
-from themeloom.session import session_defaults
+from themeloom.session import SMALL_BATCH_BYTES, session_defaults
 from themeloom.sources.filesystem import Location
 from themeloom.sources.scratch import ScratchTable, materialize
 
@@ -34,7 +34,6 @@ _SCHEME_AND_HOST = r"\A([^:/]+):(?://([^/]*))?"
 
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 8 << 10
-_BATCH_BYTES = 8 << 20
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
@@ -159,7 +158,7 @@ def _read_contents(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         with filesystem.open_input_file(f"{base}/{path}") as file:
             files.append({"file_path": path, "file_bytes": file.read()})
         size += len(files[-1]["file_bytes"])
-        if size >= _BATCH_BYTES:
+        if size >= SMALL_BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(files)
             files, size = [], 0
     if files:
